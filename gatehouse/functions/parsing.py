@@ -5,6 +5,8 @@ after a JSON value. Deliveries and messages are checked to the letter, so that a
 set aside instead of being loaded with a guess.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,10 +39,9 @@ def strict_cast(text: Column, data_type: str) -> Column:
 def csv_cells(line: Column) -> Column:
     """The cells of a CSV line as written, or null if a double quote is out of place."""
     closed = F.concat(line, F.lit(","))
-    return F.when(
-        closed.rlike(rf"\A(?:(?:{_CELL}),)*+\z"),
-        F.regexp_extract_all(closed, F.lit(rf"({_CELL}),"), 1),
-    )
+    is_well_quoted = closed.rlike(rf"\A(?:(?:{_CELL}),)*+\z")
+    quoted_cells = F.regexp_extract_all(closed, F.lit(rf"({_CELL}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, quoted_cells)
 
 
 def cell_text(cell: Column) -> Column:
@@ -49,27 +50,41 @@ def cell_text(cell: Column) -> Column:
     return F.nullif(F.when(cell.startswith('"'), inner).otherwise(cell), F.lit(""))
 
 
-def json_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON object, else null.
+def sealed_json(text: Column) -> Column:
+    """A text parsed as the JSON array `[text, seal]`; null if that is not valid JSON.
 
-    The parser stops at the end of the first value and overlooks what follows. The text is therefore
-    parsed as `[text, seal]`: the seal comes out second only if nothing else stood behind the
-    object. It is the text's own hash, so the text cannot forge it.
+    Spark's parser stops at the end of the first value and overlooks what follows. The seal comes out
+    second only if nothing else stood behind that value. It is the text's own hash, so the text cannot
+    forge it.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_whole = F.try_variant_get(sealed, "$[1]", "bigint") == seal
-    return F.when(is_whole & text.rlike(r"\A\s*\{"), F.try_variant_get(sealed, "$[0]", "variant"))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def is_one_json_object(text: Column, sealed: Column) -> Column:
+    """Whether a text, given with its `sealed_json`, is one JSON object and nothing more."""
+    return text.rlike(r"\A\s*\{") & (F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text))
 
 
-def json_field(document: Column, name: str) -> Column:
-    """A top-level field as a variant; null if it is absent."""
-    return F.try_variant_get(document, f"$.{name}", "variant")
+def json_object(sealed: Column) -> Column:
+    """The whole object of a `sealed_json` as a variant."""
+    return F.try_variant_get(sealed, "$[0]", "variant")
+
+
+def json_fields(sealed: Column, names: Iterable[str]) -> Column:
+    """Some top-level fields of a `sealed_json` as a struct of variants; an absent one is null."""
+    members = ", ".join(f"`{name}`: variant" for name in names)
+    return F.try_variant_get(sealed, "$[0]", f"struct<{members}>")
 
 
 def json_value(field: Column, data_type: str) -> Column:
     """The value of a field if it is a JSON string or a 64-bit integer, as asked for, else null."""
-    return F.when(F.schema_of_variant(field) == data_type.upper(), field.try_cast(data_type))
+    # Casting a number's text is faster than casting the variant.
+    value = field if data_type == "string" else F.to_json(field)
+    return F.when(has_json_type(field, data_type), value.try_cast(data_type))
+
+
+def has_json_type(field: Column, data_type: str) -> Column:
+    return F.schema_of_variant(field) == data_type.upper()
 
 
 def json_type(field: Column) -> Column:

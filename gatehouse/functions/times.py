@@ -14,6 +14,8 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
 
 def utc(text: str) -> datetime:
     """The instant that an ISO date or time without an offset denotes in UTC."""

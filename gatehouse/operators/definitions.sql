@@ -55,18 +55,17 @@ passcard_row AS (
     QUALIFY row_id = max(row_id) OVER (PARTITION BY passcard_key, loaded_at)
 ),
 
-latest_person AS (SELECT DISTINCT ON (person_key) * FROM person_row ORDER BY loaded_at DESC),
-latest_department AS (SELECT DISTINCT ON (department_key) * FROM department_row ORDER BY loaded_at DESC),
-latest_location AS (SELECT DISTINCT ON (location_key) * FROM location_row ORDER BY loaded_at DESC),
-latest_passcard AS (SELECT DISTINCT ON (passcard_key) * FROM passcard_row ORDER BY loaded_at DESC),
+latest_person AS (FROM person_row QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY person_key)),
+latest_department AS (FROM department_row QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY department_key)),
+latest_location AS (FROM location_row QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY location_key)),
+latest_passcard AS (FROM passcard_row QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY passcard_key)),
 latest_gate AS (
-    SELECT DISTINCT ON (gate_key) *,
-           CASE WHEN regexp_full_match(throughput, '[0-9]{1,9}') THEN throughput::INT END AS rated_throughput
-    FROM gate_row ORDER BY loaded_at DESC
+    SELECT *, CASE WHEN regexp_full_match(throughput, '[0-9]{1,9}') THEN throughput::INT END AS rated_throughput
+    FROM gate_row QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY gate_key)
 ),
 place AS (
-    SELECT DISTINCT ON (gate_id) gate_id AS dm_gate_key, location_key, building_id, security_id, floor_number
-    FROM latest_location ORDER BY location_key
+    SELECT gate_id AS dm_gate_key, location_key, building_id, security_id, floor_number
+    FROM latest_location QUALIFY location_key = min(location_key) OVER (PARTITION BY gate_id)
 ),
 
 -- The inbox: files, their records, and the first fault of each record.

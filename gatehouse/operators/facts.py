@@ -1,5 +1,7 @@
 """Turning passages into facts: surrogate keys, date and time keys, and reasons for failing."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,32 +9,39 @@ from gatehouse.entities import GATE, PASSCARD, Entity
 from gatehouse.functions.keys import utc_date_id, utc_time_id
 from gatehouse.operators.history import END, START
 from gatehouse.operators.lookups import lookup
+from gatehouse.operators.passages import unique_passages
+
+# Gives an entity's versions with their attributes, effective dates and surrogate keys.
+Dimensions = Callable[[Entity], DataFrame]
 
 _BEFORE_ALL_MESSAGES = -(2**63)
 
 
 def first_per_id(rows: DataFrame) -> DataFrame:
-    """One row per id: an imported one if there is one, else that of the lowest `message_id`."""
+    """One row per id: one that came from no message if there is one, else that of the lowest `message_id`."""
+    if "message_id" not in rows.columns:
+        return unique_passages(rows)
     order = F.coalesce("message_id", F.lit(_BEFORE_ALL_MESSAGES))
     # Column by column the values are of fixed width, which lets Spark aggregate without sorting.
     firsts = (F.min_by(name, order).alias(name) for name in rows.columns if name != "id")
     return rows.groupBy("id").agg(*firsts)
 
 
-def current_keys(history: DataFrame, entity: Entity, *columns: Column | str) -> DataFrame:
-    """Each key's open version, with key, surrogate key and start named as in the fact table."""
-    return history.where(F.isnull(END)).select(
-        F.col(entity.key).alias(f"dm_{entity.key}"),
-        entity.surrogate_key,
-        F.col(START).alias(entity.since),
-        *columns,
-    )
-
+def with_fact_keys(passages: DataFrame, dimensions: Dimensions, *attributes: str) -> DataFrame:
+    """Resolve passages against the open versions of gates and cards, and add `reasons`.
 
-def with_fact_keys(passages: DataFrame, gates: DataFrame, cards: DataFrame) -> DataFrame:
-    """Resolve passages against the `current_keys` of gates and cards, and add `reasons`."""
-    keyed = lookup(lookup(passages, gates, "dm_gate_key"), cards, "dm_passcard_key")
-    return keyed.withColumns(
+    Any further `attributes` of the gate or the card are added as well.
+    """
+    for entity in (GATE, PASSCARD):
+        current = dimensions(entity).where(F.isnull(END))
+        keys = current.select(
+            F.col(entity.key).alias(f"dm_{entity.key}"),
+            entity.surrogate_key,
+            F.col(START).alias(entity.since),
+            *(name for name in attributes if name in entity.attributes),
+        )
+        passages = lookup(passages, keys, f"dm_{entity.key}")
+    return passages.withColumns(
         {
             "dm_date_id": utc_date_id("event_ts"),
             "dm_time_id": utc_time_id("event_ts"),

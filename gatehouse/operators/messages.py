@@ -1,39 +1,57 @@
 """Reading door messages: typed fields for the good ones and a reason for the others."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.functions.parsing import evaluated_once, json_field, json_object, json_value, strict_cast
+from gatehouse.functions.parsing import (
+    evaluated_once,
+    is_one_json_object,
+    json_fields,
+    json_value,
+    sealed_json,
+    strict_cast,
+)
 from gatehouse.schemas import MESSAGE_FIELDS
 
 
 def with_document(messages: DataFrame) -> DataFrame:
-    """Add `document`: the parsed payload if it is one strict JSON object, else null."""
-    return messages.withColumn("document", evaluated_once(json_object(F.col("payload"))))
+    """Add `document`: the `sealed_json` of a payload that is one strict JSON object, else null."""
+    payload, document = F.col("payload"), F.col("document")
+    parsed = messages.withColumn("document", evaluated_once(sealed_json(payload)))
+    return parsed.withColumn("document", F.when(is_one_json_object(payload, document), document))
+
+
+def with_declared_fields(messages: DataFrame) -> DataFrame:
+    """Add `fields`: the six declared fields as they were sent; null if the payload is no JSON object."""
+    fields = evaluated_once(json_fields(F.col("document"), MESSAGE_FIELDS))
+    return with_document(messages).withColumn("fields", fields).drop("document")
 
 
-def parsed_messages(messages: DataFrame) -> DataFrame:
+def parsed_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
     """Add the columns of a passage, and the `reason` for which a message is rejected, if any.
 
     A field of the wrong JSON type counts as absent and unknown fields are ignored. A message needs
     a non-empty id and non-zero keys of gate and card. Whatever else it lacks is left to the fact
-    load, which has the dimensions at hand.
+    load, which has the dimensions at hand. With `strict` all six declared fields are required, as by
+    a broker that enforces the topic's schema, and a message without one is rejected as 'schema'.
     """
-    fields = [
-        json_value(json_field(F.col("document"), name), data_type).alias(name)
-        for name, data_type in MESSAGE_FIELDS.items()
-    ]
+    values = {name: json_value(F.col("fields")[name], data_type) for name, data_type in MESSAGE_FIELDS.items()}
     reason = (
-        F.when(F.isnull("document"), "malformed")
+        F.when(F.isnull("fields"), "malformed")
         .when(F.coalesce("id", F.lit("")) == "", "id")
         .when(F.coalesce("dm_gate_key", F.lit(0)) == 0, "gate")
         .when(F.coalesce("dm_passcard_key", F.lit(0)) == 0, "passcard")
     )
+    if strict:
+        reason = reason.when(reduce(or_, map(F.isnull, MESSAGE_FIELDS)), "schema")
     return (
-        with_document(messages)
-        .select("*", *fields)
+        with_declared_fields(messages)
+        .withColumns(values)
         .withColumns({"event_ts": strict_cast(F.col("timestamp"), "timestamp"), "reason": reason})
-        .drop("document", "timestamp")
+        .drop("fields", "timestamp")
     )
 
 

@@ -27,9 +27,14 @@ def timed_passages(landed: DataFrame) -> DataFrame:
     return unique_passages(landed.where(F.isnotnull("event_ts")))
 
 
+def granted_rows(landed: DataFrame) -> DataFrame:
+    """The landed rows, copies included, of passages that have an event time and opened the gate."""
+    return landed.where(is_granted() & F.isnotnull("event_ts"))
+
+
 def granted_passages(landed: DataFrame) -> DataFrame:
     """The passages that have an event time and opened the gate."""
-    return timed_passages(landed.where(is_granted()))
+    return unique_passages(granted_rows(landed))
 
 
 def gate_places(landed_locations: DataFrame, *columns: str) -> DataFrame:
@@ -68,8 +73,8 @@ def swipes(landed: DataFrame) -> DataFrame:
     `starts_stay` marks an entry that is directly followed by an exit within `LONGEST_STAY`, and
     `ends_stay` marks that exit.
     """
-    passages = granted_passages(landed.where(has_direction()))
-    paired = with_neighbours(passages, ["dm_passcard_key", "dm_gate_key"], ["id", "dm_direction_id"])
+    rows = granted_rows(landed).where(has_direction())
+    paired = with_neighbours(rows, ["dm_passcard_key", "dm_gate_key"], ["id", "dm_direction_id"])
     return paired.withColumns(
         {
             "starts_stay": is_entry() & _is_partner("next", OUT),
@@ -96,7 +101,7 @@ def stays(landed: DataFrame) -> DataFrame:
 def moves(landed: DataFrame) -> DataFrame:
     """A card's consecutive granted passages at different gates, within `LONGEST_MOVE`."""
     return (
-        close_successors(granted_passages(landed), ["dm_passcard_key"], ["dm_gate_key"], LONGEST_MOVE)
+        close_successors(granted_rows(landed), ["dm_passcard_key"], ["dm_gate_key"], LONGEST_MOVE)
         .where(F.col("previous.dm_gate_key") != F.col("dm_gate_key"))
         .select(
             "dm_passcard_key",

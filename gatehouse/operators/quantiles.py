@@ -1,12 +1,14 @@
-"""Exact order statistics per group, without sorting or holding a whole group in one task."""
+"""Exact order statistics per group, without sorting or holding a crowded group in one task."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.functions.times import floor_div
 from gatehouse.operators.lookups import lookup
+from gatehouse.operators.skew import by_crowding
 
 Rank = Callable[[Column], Column]
 
@@ -20,19 +22,40 @@ def percentile_rank(percent: int) -> Rank:
     return lambda size: floor_div(size * percent + 99, 100)
 
 
-def values_at_ranks(
-    rows: DataFrame, keys: Sequence[str], value: str, ranks: dict[str, Rank]
-) -> DataFrame:
+def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, ranks: dict[str, Rank]) -> DataFrame:
     """Per group, the non-null values at given positions of their rising order, counted from 1.
 
-    `ranks` maps each output column to a function from the group's size to a position. A logarithmic
-    histogram, which aggregates on the map side, shows which cell holds a position. Only that cell's
-    values are fetched, and narrowed down once more before any are sorted. Null keys form groups too.
+    `ranks` maps each output column to a function from the group's size to a position. Null keys form
+    groups too. Ordinary groups are simply sorted and crowded ones are searched through histograms.
+    `rows` is read more than once.
     """
-    values = rows.where(F.isnotnull(value)).select(
-        F.struct(*keys).alias("group"), F.col(value).alias("value")
+    values = rows.where(F.isnotnull(value)).select(*keys, F.col(value).alias("value"))
+    return by_crowding(values, keys, partial(_by_sorting, keys, ranks), partial(_by_histograms, keys, ranks))
+
+
+def medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """The exact median per group that has a value; the mean of the middle two for an even count."""
+    middle = {"low": lambda size: floor_div(size + 1, 2), "high": lambda size: floor_div(size, 2) + 1}
+    mean = (F.col("low").cast("double") + F.col("high")) / 2
+    return values_at_ranks(rows, keys, value, middle).select(*keys, mean.alias(name))
+
+
+def _by_sorting(keys: Sequence[str], ranks: dict[str, Rank], values: DataFrame) -> DataFrame:
+    rising = Window.partitionBy(*keys).orderBy("value")
+    whole_group = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = values.withColumns({"place": F.row_number().over(rising), "size": F.count("*").over(whole_group)})
+    found = (
+        F.max(F.when(F.col("place") == rank(F.col("size")), F.col("value"))).alias(name) for name, rank in ranks.items()
     )
-    values = values.withColumn("coarse", _cell(_COARSE_CELLS))
+    return numbered.groupBy(*keys).agg(*found)
+
+
+def _by_histograms(keys: Sequence[str], ranks: dict[str, Rank], values: DataFrame) -> DataFrame:
+    """A logarithmic histogram, which aggregates on the map side, shows which cell holds a position.
+
+    Only that cell's values are fetched, and narrowed down once more before any are sorted.
+    """
+    values = values.select(F.struct(*keys).alias("group"), "value", _cell(_COARSE_CELLS).alias("coarse"))
     wanted = [
         F.struct(F.lit(name).alias("name"), rank(F.col("size")).cast("bigint").alias("rank"))
         for name, rank in ranks.items()
@@ -55,13 +78,6 @@ def values_at_ranks(
     return _holding_rank(finalists, "value").groupBy("group").agg(*found).select("group.*", *ranks)
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """The exact median per group that has a value; the mean of the middle two for an even count."""
-    middle = {"low": lambda size: floor_div(size + 1, 2), "high": lambda size: floor_div(size, 2) + 1}
-    mean = (F.col("low").cast("double") + F.col("high")) / 2
-    return values_at_ranks(rows, keys, value, middle).select(*keys, mean.alias(name))
-
-
 def _cell(cells_per_factor: int) -> Column:
     """A cell number that never falls as the value rises."""
     value = F.col("value").cast("double")

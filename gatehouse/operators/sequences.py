@@ -1,8 +1,7 @@
-"""Order-dependent operations on events, without sending a whole key to one task.
+"""Order-dependent operations on events, without sending a crowded key to one task.
 
-A window by gate or card would put all rows of the head office's entrance, or of a shared visitor
-card, into one task. These operators cut each key's timeline into slices and give exactly the result
-of the plain window. Events need a non-null `event_ts`; where order matters, `id` breaks ties.
+These operators cut a busy key's timeline into slices and give exactly the result of a plain window
+over the whole key. Events need a non-null `event_ts`; where order matters, `id` breaks ties.
 """
 
 from collections.abc import Sequence
@@ -12,53 +11,52 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.functions.times import MINUTE, micros, micros_between, shifted, slice_number
-from gatehouse.store.scratch import materialize
-
-# Up to this reach, copying events across slice borders is cheaper than a second shuffle.
-SHORT_REACH = 2 * MINUTE
+from gatehouse.operators.lookups import lookup
+from gatehouse.operators.skew import by_crowding
 
 
 def with_neighbours(events: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Add structs `previous` and `next` with `event_ts` and `columns` of the adjacent events.
+    """One row per `id`, with structs `previous` and `next` that describe the key's adjacent events.
 
-    Neighbours are first sought within each minute. Only a minute's first and last event can have
-    one outside it, so only those meet in the key's second window: two rows per minute at most.
+    The structs hold `event_ts` and `columns`. An ordinary key takes one shuffle: its sort brings the
+    copies of an event together, so they are dropped on the way. For a crowded key, neighbours are
+    first sought within each minute. Only a minute's first and last event can have one outside it, so
+    only those meet in the key's second window: two rows per minute at most.
     """
     neighbour = F.struct("event_ts", *columns)
-    minute = slice_number("event_ts", MINUTE)
-    in_minute = Window.partitionBy(*keys, "_slice").orderBy("event_ts", "id")
-    is_first = F.isnull(F.lag("event_ts").over(in_minute))
-    is_last = F.isnull(F.lead("event_ts").over(in_minute))
-    inside = events.withColumn("_slice", minute).withColumns(
-        {
-            "previous": F.lag(neighbour).over(in_minute),
-            "next": F.lead(neighbour).over(in_minute),
-            "_inner_slice": F.when(~is_first & ~is_last, F.col("_slice")),
-        }
-    )
-    among_borders = Window.partitionBy(*keys, "_inner_slice").orderBy("event_ts", "id")
-    return inside.withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag(neighbour).over(among_borders)),
-            "next": F.coalesce("next", F.lead(neighbour).over(among_borders)),
-        }
-    ).drop("_slice", "_inner_slice")
 
+    def in_one_window(rows: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy("event_ts", "id")
+        return (
+            rows.withColumn("_is_copy", F.lag("id").over(in_order).eqNullSafe(F.col("id")))
+            .where(~F.col("_is_copy"))
+            .withColumns({"previous": F.lag(neighbour).over(in_order), "next": F.lead(neighbour).over(in_order)})
+            .drop("_is_copy")
+        )
 
-def close_successors(
-    events: DataFrame, keys: Sequence[str], columns: Sequence[str], within: timedelta
-) -> DataFrame:
-    """The events whose direct predecessor is at most `within` earlier, with it as `previous`."""
-    if within > SHORT_REACH:
-        paired = with_neighbours(events, keys, columns).drop("next")
-    else:
-        in_slice = Window.partitionBy(*keys, "_slice").orderBy("event_ts", "id")
-        paired = (
-            events.withColumn("_slice", F.explode(_slices_reached(within)))
-            .withColumn("previous", F.lag(F.struct("event_ts", *columns)).over(in_slice))
-            .where(F.col("_slice") == _own_slice(within))
-            .drop("_slice")
+    def minute_by_minute(rows: DataFrame) -> DataFrame:
+        in_minute = Window.partitionBy(*keys, "_minute").orderBy("event_ts", "id")
+        among_borders = Window.partitionBy(*keys, "_inner_minute").orderBy("event_ts", "id")
+        return (
+            rows.dropDuplicates(["id"])
+            .withColumn("_minute", slice_number("event_ts", MINUTE))
+            .withColumns({"previous": F.lag(neighbour).over(in_minute), "next": F.lead(neighbour).over(in_minute)})
+            .withColumn("_inner_minute", F.when(F.isnotnull("previous") & F.isnotnull("next"), F.col("_minute")))
+            .withColumns(
+                {
+                    "previous": F.coalesce("previous", F.lag(neighbour).over(among_borders)),
+                    "next": F.coalesce("next", F.lead(neighbour).over(among_borders)),
+                }
+            )
+            .drop("_minute", "_inner_minute")
         )
+
+    return by_crowding(events, keys, in_one_window, minute_by_minute)
+
+
+def close_successors(events: DataFrame, keys: Sequence[str], columns: Sequence[str], within: timedelta) -> DataFrame:
+    """The events whose direct predecessor is at most `within` earlier, with it as `previous`."""
+    paired = with_neighbours(events, keys, columns).drop("next")
     return paired.where(micros_between("previous.event_ts", "event_ts") <= micros(within))
 
 
@@ -73,23 +71,27 @@ def with_first_after(
     """Add the first candidate of the same key that is strictly later, by at most `within`.
 
     The new struct `name` holds its `event_ts` and `columns`, which also break ties, or is null.
-    Both sides are sorted together and swept once, so no pairs are formed however dense they are.
+    Candidates may repeat, and are first narrowed down to the slices that hold an event; `events` is
+    read twice for that. Both sides are then sorted together and swept once, so no pairs are formed
+    however dense they are.
     """
+    group = [*keys, "_slice"]
+    events = events.withColumn("_slice", _own_slice(within))
     offered = candidates.select(
         *keys,
         "event_ts",
         F.struct("event_ts", *columns).alias("_candidate"),
         F.explode(_slices_reached(-within)).alias("_slice"),
     )
+    offered = lookup(offered, events.select(*group).distinct(), group, "left_semi").distinct()
     backwards = (
-        Window.partitionBy(*keys, "_slice")
+        Window.partitionBy(*group)
         .orderBy(F.desc("event_ts"), F.desc_nulls_first("_candidate"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     is_close = micros_between("event_ts", f"{name}.event_ts") <= micros(within)
     return (
-        events.withColumn("_slice", _own_slice(within))
-        .unionByName(offered, allowMissingColumns=True)
+        events.unionByName(offered, allowMissingColumns=True)
         .withColumn(name, F.last("_candidate", ignorenulls=True).over(backwards))
         .where(F.isnull("_candidate"))
         .withColumn(name, F.when(is_close, F.col(name)))
@@ -118,28 +120,36 @@ def trailing_counts(events: DataFrame, keys: Sequence[str], span: timedelta, nam
 
 
 def with_running_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    totals: dict[str, Column],
-    slice_width: timedelta = 15 * MINUTE,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict[str, Column]
 ) -> DataFrame:
-    """Add each key's cumulative sums, up to and including every row's peers in `order`.
+    """Add each key's cumulative sums up to and including every row; ties in `order` fall either way.
 
-    The first column of `order` is a timestamp. Sums run within slices of it, and each slice is
-    lifted by the totals of the slices before it. Keys must not be null.
+    The first column of `order` is a timestamp. A crowded key's sums run within its minutes, and each
+    minute is lifted by the totals of those before it. Keys and summed values must not be null, and
+    `rows` is read more than once.
     """
-    sliced = materialize(rows).withColumn("_slice", slice_number(order[0], slice_width))
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice")
-    lifts = [(F.sum(name).over(earlier_slices) - F.col(name)).alias(name) for name in totals]
-    offsets = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-        .select(*keys, "_slice", F.struct(*lifts).alias("_offset"))
-    )
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    sums = {name: F.col("_offset")[name] + F.sum(value).over(in_slice) for name, value in totals.items()}
-    return sliced.join(offsets, [*keys, "_slice"]).withColumns(sums).drop("_slice", "_offset")
+
+    def running(value: Column, *group: str) -> Column:
+        so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(value).over(so_far)
+
+    def in_one_window(part: DataFrame) -> DataFrame:
+        return part.withColumns({name: running(value, *keys) for name, value in totals.items()})
+
+    def minute_by_minute(part: DataFrame) -> DataFrame:
+        group = [*keys, "_minute"]
+        part = part.withColumn("_minute", slice_number(order[0], MINUTE))
+        by_minute = Window.partitionBy(*keys).orderBy("_minute")
+        lifts = [(F.sum(name).over(by_minute) - F.col(name)).alias(name) for name in totals]
+        offsets = (
+            part.groupBy(*group)
+            .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+            .select(*group, F.struct(*lifts).alias("_offset"))
+        )
+        sums = {name: F.col("_offset")[name] + running(value, *group) for name, value in totals.items()}
+        return part.join(offsets, group).withColumns(sums).drop("_minute", "_offset")
+
+    return by_crowding(rows, keys, in_one_window, minute_by_minute)
 
 
 def _slice_width(reach: timedelta) -> timedelta:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.entities import DEPARTMENT, GATE, LOCATION, PASSCARD, PERSON, Entity
-from gatehouse.operators.history import END, START, broken_keys, merge_versions, with_hash
+from gatehouse.operators.facts import Dimensions
+from gatehouse.operators.history import END, START, broken_keys, merge_versions, versions, with_hash, with_surrogate_key
 from gatehouse.plans.bootstrap import seed_static_tables
 from gatehouse.plans.dimension_links import DIMENSION_LINKS, STATIC_LINKS, with_links
 from gatehouse.plans.intake import land_files, table_inbox
@@ -19,7 +20,7 @@ from gatehouse.session import run_together
 from gatehouse.sources.inbox import Inbox
 from gatehouse.sources.tables import InputTables
 from gatehouse.store.run_log import Run
-from gatehouse.store.scratch import temporary_table
+from gatehouse.store.scratch import materialize, temporary_table
 from gatehouse.store.tables import ONCE, Mark
 from gatehouse.store.warehouse import Warehouse
 
@@ -91,15 +92,30 @@ def import_landed_rows(warehouse: Warehouse, inputs: InputTables, entity: Entity
     warehouse.table(landing_of(entity)).append(inputs.landed(entity), ONCE)
 
 
-def import_dimensions(warehouse: Warehouse, inputs: InputTables, *entities: Entity) -> None:
-    """Start those of the given dimensions that don't exist yet from the input's landed rows."""
+def import_dimension(warehouse: Warehouse, inputs: InputTables, entity: Entity) -> None:
+    """Start a dimension from the input's landed rows, unless it exists."""
+    if not warehouse.table(dimension_of(entity)).version():
+        import_landed_rows(warehouse, inputs, entity)
+        rebuild_dimension(warehouse, entity, verify=False)
 
-    def start(entity: Entity) -> None:
-        if not warehouse.table(dimension_of(entity)).version():
-            import_landed_rows(warehouse, inputs, entity)
-            rebuild_dimension(warehouse, entity, verify=False)
 
-    run_together(warehouse.spark, *(partial(start, entity) for entity in entities))
+def stored_dimensions(warehouse: Warehouse) -> Dimensions:
+    """A warehouse's dimensions, each as it is whenever it is asked for."""
+    return lambda entity: warehouse.read(dimension_of(entity))
+
+
+def landed_dimensions(inputs: InputTables, *reused: Entity) -> Dimensions:
+    """Dimensions worked out from an input's landed rows, with the surrogate keys that loading gives.
+
+    Those that a job is going to use several times are worked out only once.
+    """
+
+    def history(entity: Entity) -> DataFrame:
+        return with_surrogate_key(versions(inputs.landed(entity), entity), entity)
+
+    written = run_together(inputs.spark, *(partial(materialize, history(entity)) for entity in reused))
+    kept = dict(zip(reused, written, strict=True))
+    return lambda entity: kept[entity] if entity in kept else history(entity)
 
 
 def person_dimension_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -204,7 +220,7 @@ def _loaded(spark: SparkSession, data_dir: str, warehouse_dir: str | None, entit
     run_together(
         spark,
         partial(import_landed_rows, warehouse, inputs, entity),
-        *(partial(import_dimensions, warehouse, inputs, other) for other in DIMENSION_LINKS[entity].values()),
+        *(partial(import_dimension, warehouse, inputs, other) for other in DIMENSION_LINKS[entity].values()),
         *(partial(seed_static_tables, warehouse, inputs, table) for table in STATIC_LINKS[entity].values()),
     )
     load_dimension(warehouse, entity, table_inbox(warehouse, inputs))

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,71 +11,70 @@ from gatehouse.entities import GATE, PASSCARD, Entity
 from gatehouse.functions.codes import is_complete
 from gatehouse.functions.keys import utc_date_id
 from gatehouse.functions.times import utc, utc_date
-from gatehouse.operators.facts import current_keys, first_per_id, is_fact, reasons, with_fact_keys
-from gatehouse.operators.history import versions, with_surrogate_key
+from gatehouse.operators.facts import Dimensions, first_per_id, is_fact, reasons, with_fact_keys
+from gatehouse.operators.history import START
 from gatehouse.operators.lookups import lookup, not_stored
 from gatehouse.operators.passages import unique_passages
-from gatehouse.plans.dimensions import import_dimensions
-from gatehouse.schemas import FACT_ERRORS, FACTS, LANDED_PASSAGES, STAGED_PASSAGES, dimension_of
+from gatehouse.plans.dimensions import landed_dimensions, stored_dimensions
+from gatehouse.schemas import FACT_ERRORS, FACTS, LANDED_PASSAGES, STAGED_PASSAGES
 from gatehouse.session import run_together
+from gatehouse.sources.feeds import Feed, PublishedPassages, run_times
 from gatehouse.sources.tables import InputTables
-from gatehouse.store.scratch import temporary_table
-from gatehouse.store.tables import ONCE, Mark, distinct_days
+from gatehouse.store.run_log import Run
+from gatehouse.store.scratch import materialize, temporary_table
+from gatehouse.store.tables import ONCE, distinct_days
 from gatehouse.store.warehouse import Warehouse
 
+FIRST_LOAD_ENDS = utc("2024-03-18")
 
-def import_passages(warehouse: Warehouse, passages: DataFrame, mark: Mark = ONCE) -> None:
-    """Add passages that did not come through the topic to the landing table."""
-    warehouse.table(LANDED_PASSAGES).append(passages.withColumn("message_id", F.lit(None)), mark)
 
+def import_passages(warehouse: Warehouse, passages: DataFrame) -> None:
+    """Take over the passages that landed before this warehouse existed. Happens only once."""
+    warehouse.table(LANDED_PASSAGES).append(passages.withColumn("message_id", F.lit(None)), ONCE)
 
-def load_facts(warehouse: Warehouse, ids_may_be_reused: bool = False) -> None:
+
+def load_facts(
+    warehouse: Warehouse,
+    landed: Feed | None = None,
+    dimensions: Dimensions | None = None,
+    ids_may_be_reused: bool = False,
+) -> None:
     """Move what has landed since the last run to the fact table or the error table.
 
-    The mark is the version of the landing table, not an event time, so a passage is picked up
-    however late it comes. Repeats of stored facts are looked for on the days of the new passages.
-    If a producer may give an old id to an event of another day, `ids_may_be_reused` searches the ids
-    of all days.
+    Passages and dimensions are the warehouse's own unless others are given. Repeats of stored facts
+    are looked for on the days of the new passages. If a producer may give an old id to an event of
+    another day, `ids_may_be_reused` searches the ids of all days.
     """
-    landing, staging = warehouse.table(LANDED_PASSAGES), warehouse.table(STAGED_PASSAGES)
-    facts, errors = warehouse.table(FACTS), warehouse.table(FACT_ERRORS)
+    landed = landed or warehouse.table(LANDED_PASSAGES)
+    dimensions = dimensions or stored_dimensions(warehouse)
+    staging, facts = warehouse.table(STAGED_PASSAGES), warehouse.table(FACTS)
     run = warehouse.log.new_run("load_facts")
 
-    def publish_staged() -> None:
-        mark = Mark("landing", staging.mark("landing"))
-        if facts.has(mark) and errors.has(mark):
-            return
-        with run.step("publish") as counts:
-            staged = staging.read()
-            counts["facts"], counts["errors"] = run_together(
-                warehouse.spark,
-                partial(facts.append, staged.where(is_fact()), mark),
-                partial(errors.append, staged.where(~is_fact()), mark),
-            )
-
     # A run that stopped after staging is finished first, with exactly the rows that it had staged.
-    publish_staged()
+    _publish_staged(warehouse, run)
     with run.step("stage") as counts:
-        after, through = staging.mark("landing"), landing.version()
-        counts.update(old_mark=after, new_mark=through)
-        if through > after:
-            landed = landing.read_written(after, through)
+        end = landed.end()
+        after = staging.mark(end.source)
+        counts.update(old_mark=after, new_mark=end.position)
+        if end.position > after:
+            rows = landed.read_written(after, end.position)
             by_day = facts.version() and not ids_may_be_reused
-            stored = facts.read(distinct_days(landed, utc_date_id("event_ts")) if by_day else None)
-            stored_ids = stored.select("id").union(errors.read().select("id"))
-            new = not_stored(first_per_id(landed), stored_ids, ["id"])
-            counts["rows"] = staging.overwrite(resolve(new, warehouse), Mark("landing", through))
-    publish_staged()
+            stored = facts.read(distinct_days(rows, utc_date_id("event_ts")) if by_day else None)
+            stored_ids = stored.select("id").union(warehouse.read(FACT_ERRORS).select("id"))
+            new = not_stored(first_per_id(rows), stored_ids, ["id"])
+            counts["rows"] = staging.overwrite(with_fact_keys(new, dimensions), end)
+    _publish_staged(warehouse, run)
 
 
-def replay_errors(warehouse: Warehouse) -> None:
+def replay_errors(warehouse: Warehouse, dimensions: Dimensions | None = None) -> None:
     """Retry the error table against the current dimensions and move what resolves to the facts."""
     facts, errors = warehouse.table(FACTS), warehouse.table(FACT_ERRORS)
     if not errors.version():
         return
+    attempts = with_fact_keys(errors.read(), dimensions or stored_dimensions(warehouse))
     with (
         warehouse.log.new_run("replay_errors").step("replay") as counts,
-        temporary_table(resolve(errors.read(), warehouse), "replay") as retried,
+        temporary_table(attempts, "replay") as retried,
     ):
         resolved = retried.where(is_fact())
         if days := distinct_days(resolved):
@@ -85,46 +83,30 @@ def replay_errors(warehouse: Warehouse) -> None:
             counts["errors"] = errors.overwrite(retried.where(~is_fact()))
 
 
-def resolve(passages: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Give passages the keys of the warehouse's current gates and cards."""
-    gates, cards = (current_keys(warehouse.read(dimension_of(entity)), entity) for entity in (GATE, PASSCARD))
-    return with_fact_keys(passages, gates, cards)
-
-
-def instalments(passages: DataFrame, cutoffs: Sequence[datetime]) -> list[tuple[Mark, DataFrame]]:
-    """Split a backlog at rising times of publication into parts that are loaded one after another."""
-    parts = []
-    for number, (start, end) in enumerate(pairwise([None, *cutoffs, None]), start=1):
-        part = passages.where(F.col("published_at") >= start) if start else passages
-        part = part.where(F.col("published_at") < end) if end else part
-        parts.append((Mark("instalment", number), part))
-    return parts
-
-
 def fact_passage_load(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    cutoffs: Sequence[datetime] = (utc("2024-03-18"),),
+    cutoffs: Sequence[datetime] = (FIRST_LOAD_ENDS,),
 ) -> DataFrame:
-    """Load the passages with one incremental run per cutoff and a last one; return the fact table."""
+    """Load the passages into the fact table with surrogate, date and time keys, and return it.
+
+    There is one incremental run up to each cutoff of publication and a last one for the rest.
+    """
     warehouse, inputs = Warehouse.at(spark, warehouse_dir), InputTables(spark, data_dir)
-    import_dimensions(warehouse, inputs, GATE, PASSCARD)
-    for mark, passages in instalments(inputs.passages(), cutoffs):
-        import_passages(warehouse, passages, mark)
-        load_facts(warehouse)
+    dimensions = landed_dimensions(inputs, GATE, PASSCARD)
+    for until in run_times(inputs.passages(), cutoffs):
+        load_facts(warehouse, PublishedPassages(inputs.passages(), until), dimensions)
     return _with_input_codes(warehouse.read(FACTS))
 
 
 def fact_error_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the error table: each passage that cannot become a fact, with all reasons why."""
     inputs = InputTables(spark, data_dir)
-    gates, cards = (
-        current_keys(with_surrogate_key(versions(inputs.landed(entity), entity), entity), entity)
-        for entity in (GATE, PASSCARD)
-    )
+    resolved = with_fact_keys(inputs.passages(), landed_dimensions(inputs))
     errors = Warehouse.at(spark, warehouse_dir).table(FACT_ERRORS)
-    errors.overwrite(unique_passages(with_fact_keys(inputs.passages(), gates, cards).where(~is_fact())))
+    # Repeats are removed last, when only the few errors are left to shuffle.
+    errors.overwrite(unique_passages(resolved.where(~is_fact())))
     return _with_input_codes(errors.read().drop("published_at"))
 
 
@@ -137,28 +119,23 @@ def fact_error_replay(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     or card never came remain in the error table.
     """
     warehouse, inputs = Warehouse.at(spark, warehouse_dir), InputTables(spark, data_dir)
-    import_dimensions(warehouse, inputs, GATE, PASSCARD)
-
-    def with_runs(passages: DataFrame) -> DataFrame:
-        for entity in (GATE, PASSCARD):
-            passages = lookup(passages, _first_run_with_key(warehouse, entity), f"dm_{entity.key}")
-        return passages.withColumn("first_run", F.date_add(utc_date("published_at"), 1))
-
-    lacking = (F.isnull(run) | (F.col(run) > F.col("first_run")) for run in ("gate_run", "passcard_run"))
-    complete = unique_passages(inputs.passages().where(is_complete()))
-    first_attempts = with_runs(resolve(complete, warehouse)).withColumn("reasons", reasons(*lacking))
-    errors = warehouse.table(FACT_ERRORS)
-    with temporary_table(first_attempts, "first-attempts") as attempts:
-        run_together(
-            spark,
-            partial(warehouse.table(FACTS).append, attempts.where(is_fact()), ONCE),
-            partial(errors.append, attempts.where(~is_fact()), ONCE),
-        )
-    replay_errors(warehouse)
+    facts, errors = warehouse.table(FACTS), warehouse.table(FACT_ERRORS)
+    dimensions = landed_dimensions(inputs, GATE, PASSCARD)
+    complete = inputs.passages().where(is_complete())
+    failed = materialize(_first_attempts(complete, dimensions).where(~is_fact()).distinct())
+
+    stored_ids = facts.read().select("id").union(errors.read().select("id"))
+    new = not_stored(unique_passages(complete), stored_ids, ["id"])
+    run_together(
+        spark,
+        partial(facts.append, _first_attempts(new, dimensions).where(is_fact())),
+        partial(errors.append, not_stored(failed, stored_ids, ["id"])),
+    )
+    replay_errors(warehouse, dimensions)
 
     both_come = F.isnotnull("gate_run") & F.isnotnull("passcard_run")
     resolved_run = F.when(both_come, F.greatest("gate_run", "passcard_run"))
-    return with_runs(errors.read_marked(ONCE)).select(
+    return failed.select(
         "id",
         "dm_gate_key",
         "dm_passcard_key",
@@ -169,14 +146,36 @@ def fact_error_replay(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     )
 
 
-def _first_run_with_key(warehouse: Warehouse, entity: Entity) -> DataFrame:
-    first_versions = warehouse.read(dimension_of(entity)).where(F.col("version_no") == 1)
-    return first_versions.select(
-        F.col(entity.key).alias(f"dm_{entity.key}"),
-        F.date_add(utc_date("effective_start_date"), 1).alias(f"{entity.name}_run"),
-    )
+def _publish_staged(warehouse: Warehouse, run: Run) -> None:
+    """Append the staged rows to the fact and error tables, unless these have them already."""
+    staging = warehouse.table(STAGED_PASSAGES)
+    facts, errors = warehouse.table(FACTS), warehouse.table(FACT_ERRORS)
+    mark = staging.batches()[-1].mark if staging.version() else None
+    if not mark or (facts.has(mark) and errors.has(mark)):
+        return
+    with run.step("publish") as counts:
+        staged = staging.read()
+        counts["facts"], counts["errors"] = run_together(
+            warehouse.spark,
+            partial(facts.append, staged.where(is_fact()), mark),
+            partial(errors.append, staged.where(~is_fact()), mark),
+        )
+
+
+def _first_attempts(passages: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Resolve passages as the first nightly run after their publication does."""
+    passages = with_fact_keys(passages, dimensions).withColumn("first_run", F.date_add(utc_date("published_at"), 1))
+    for entity in (GATE, PASSCARD):
+        passages = lookup(passages, _first_run_with_key(dimensions(entity), entity), f"dm_{entity.key}")
+    lacking = (F.isnull(run) | (F.col(run) > F.col("first_run")) for run in ("gate_run", "passcard_run"))
+    return passages.withColumn("reasons", reasons(*lacking))
+
+
+def _first_run_with_key(history: DataFrame, entity: Entity) -> DataFrame:
+    first_run = F.date_add(utc_date(F.min(START)), 1)
+    return history.groupBy(F.col(entity.key).alias(f"dm_{entity.key}")).agg(first_run.alias(f"{entity.name}_run"))
 
 
 def _with_input_codes(passages: DataFrame) -> DataFrame:
-    """The warehouse keeps codes as wide as messages may send them; imported ones fit an int."""
+    """The warehouse keeps codes as wide as messages may send them; those of an input table fit an int."""
     return passages.withColumns({name: F.col(name).cast("int") for name in ("dm_status_id", "dm_direction_id")})

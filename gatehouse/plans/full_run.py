@@ -23,6 +23,9 @@ from gatehouse.streaming.landing import land_messages
 
 FULL_RUN = "full_run"
 
+# Jobs by name that run one after another.
+Chain = dict[str, Callable[[], None]]
+
 
 def run_warehouse(warehouse: Warehouse, inputs: InputTables, inbox: Inbox | None = None) -> None:
     """Run every load once. Jobs that don't depend on each other run side by side.
@@ -30,41 +33,13 @@ def run_warehouse(warehouse: Warehouse, inputs: InputTables, inbox: Inbox | None
     A failed job ends the run before anything that depends on it. The next call continues that run
     under its id and leaves out the jobs that succeeded.
     """
-    inbox = inbox or table_inbox(warehouse, inputs)
-
-    def dimension(entity: Entity) -> None:
-        import_landed_rows(warehouse, inputs, entity)
-        load_dimension(warehouse, entity, inbox)
-
-    def passages() -> None:
-        import_passages(warehouse, inputs.passages())
-        land_messages(warehouse, inputs.stream("passage_messages"))
-
-    def facts() -> None:
-        replay_errors(warehouse)
-        load_facts(warehouse, ids_may_be_reused=True)
-
-    stages: list[dict[str, Callable[[], None]]] = [
-        {"set_up": partial(set_up, warehouse, inputs)},
-        {"departments": partial(dimension, DEPARTMENT), "gates": partial(dimension, GATE)},
-        {"persons": partial(dimension, PERSON), "locations": partial(dimension, LOCATION)},
-        {"passcards": partial(dimension, PASSCARD), "passages": passages},
-        {"facts": facts},
-        {
-            "throughput_mart": partial(refresh_throughput_mart, warehouse),
-            "gate_analysis_mart": partial(refresh_gate_analysis_mart, warehouse),
-        },
-        {"catalog": partial(register_tables, warehouse, schemas.WAREHOUSE_TABLES)},
-    ]
-
     run = warehouse.log.last_run(FULL_RUN)
     done = run.succeeded_steps() if run else set()
     if not run or FULL_RUN in done:
         run, done = warehouse.log.new_run(FULL_RUN), set()
     with run.step(FULL_RUN):
-        for jobs in stages:
-            due = [partial(_run_job, run, name, job) for name, job in jobs.items() if name not in done]
-            run_together(warehouse.spark, *due)
+        for chains in _stages(warehouse, inputs, inbox or table_inbox(warehouse, inputs)):
+            run_together(warehouse.spark, *(partial(_run_chain, run, chain, done) for chain in chains))
 
 
 def table_counts(warehouse: Warehouse) -> DataFrame:
@@ -96,7 +71,39 @@ def warehouse_full_run(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return table_counts(warehouse)
 
 
-def _run_job(run: Run, name: str, job: Callable[[], None]) -> None:
-    run.record(name, "started")
-    with run.step(name):
-        job()
+def _stages(warehouse: Warehouse, inputs: InputTables, inbox: Inbox) -> list[list[Chain]]:
+    """The jobs of a run. A stage starts when the one before has ended; its chains are independent."""
+
+    def dimension(entity: Entity) -> None:
+        import_landed_rows(warehouse, inputs, entity)
+        load_dimension(warehouse, entity, inbox)
+
+    def dimensions(*entities: Entity) -> Chain:
+        return {entity.folder: partial(dimension, entity) for entity in entities}
+
+    def passages() -> None:
+        import_passages(warehouse, inputs.passages())
+        land_messages(warehouse, inputs.stream("passage_messages"))
+
+    def facts() -> None:
+        replay_errors(warehouse)
+        load_facts(warehouse, ids_may_be_reused=True)
+
+    return [
+        [{"set_up": partial(set_up, warehouse, inputs)}],
+        [dimensions(DEPARTMENT, PERSON, PASSCARD), dimensions(GATE, LOCATION), {"passages": passages}],
+        [{"facts": facts}],
+        [
+            {"throughput_mart": partial(refresh_throughput_mart, warehouse)},
+            {"gate_analysis_mart": partial(refresh_gate_analysis_mart, warehouse)},
+        ],
+        [{"catalog": partial(register_tables, warehouse, schemas.WAREHOUSE_TABLES)}],
+    ]
+
+
+def _run_chain(run: Run, chain: Chain, done: set[str]) -> None:
+    for name, job in chain.items():
+        if name not in done:
+            run.record(name, "started")
+            with run.step(name):
+                job()

@@ -23,7 +23,7 @@ from gatehouse.schemas import TableLayout, landing_of, ledger_of, quarantine_of
 from gatehouse.session import run_together
 from gatehouse.sources.inbox import Inbox, TableInbox
 from gatehouse.sources.tables import InputTables
-from gatehouse.store.scratch import temporary_table
+from gatehouse.store.scratch import materialize, temporary_table
 from gatehouse.store.tables import Mark
 from gatehouse.store.warehouse import Warehouse
 
@@ -103,14 +103,14 @@ def inbox_file_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     left alone.
     """
     lines = InputTables(spark, data_dir).read("inbox_lines")
-    for file in lines.select("file_path").where(F.isnull(route())).distinct().toLocalIterator():
-        logger.warning("%s has no route and stays in the inbox", file.file_path)
-    files = (
+    files = materialize(
         lines.groupBy("file_path")
         .agg(F.min("arrived_at").alias("arrived_at"), F.count_if(is_record()).alias("records"))
         .withColumn("entity", route())
         .withColumn("queue", F.coalesce("entity", F.lit("")))
     )
+    for file in files.where(F.isnull("entity")).toLocalIterator():
+        logger.warning("%s has no route and stays in the inbox", file.file_path)
     queued = with_running_totals(files, ["queue"], ["arrived_at", "file_path"], {"position": F.lit(1)})
     position = F.when(F.isnotnull("entity"), F.col("position"))
     return queued.select("file_path", "entity", "arrived_at", "records", position.alias("queue_position"))

@@ -1,12 +1,13 @@
 """The two data marts, refreshed incrementally.
 
-A mart's mark is the version of the fact table that it has taken in. A refresh rewrites only the days
-on which facts have been added since, however old these days are, and stores them together with the
-new mark in one step. So a rerun or a restart never counts a fact twice.
+A mart's mark tells how far it has taken in the facts. A refresh rewrites only the days on which facts
+have been added since, however old these days are, and stores them together with the new mark in one
+step. So a rerun or a restart never counts a fact twice.
 """
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,48 +15,57 @@ from pyspark.sql import functions as F
 from gatehouse.entities import GATE, PASSCARD
 from gatehouse.functions.codes import is_complete, is_denied, is_entry, is_exit, is_granted, rated_throughput
 from gatehouse.functions.times import MINUTE, slice_start, utc
-from gatehouse.operators.facts import is_fact
+from gatehouse.operators.facts import Dimensions, is_fact, with_fact_keys
+from gatehouse.operators.history import END
 from gatehouse.operators.lookups import lookup
 from gatehouse.operators.passages import unique_passages
-from gatehouse.plans.dimensions import import_dimensions
-from gatehouse.plans.facts import instalments, resolve
-from gatehouse.schemas import FACTS, GATE_ANALYSIS_MART, THROUGHPUT_MART, dimension_of
+from gatehouse.plans.dimensions import landed_dimensions, stored_dimensions
+from gatehouse.schemas import FACTS, GATE_ANALYSIS_MART, THROUGHPUT_MART, TableLayout
+from gatehouse.sources.feeds import Feed, PublishedPassages, run_times
 from gatehouse.sources.tables import InputTables
-from gatehouse.store.tables import Mark
 from gatehouse.store.warehouse import Warehouse
 
+THROUGHPUT_REFRESHES = (utc("2024-03-06 10:30:30"), utc("2024-03-18"))
+GATE_ANALYSIS_REFRESHES = (utc("2024-03-18 12:00"),)
 
-def refresh_throughput_mart(warehouse: Warehouse) -> None:
+
+class Refresh(NamedTuple):
+    """What a refresh may use: the new facts, and all facts and mart rows of the days that they touch."""
+
+    new_facts: DataFrame
+    facts_of_days: DataFrame
+    rows_of_days: DataFrame
+
+
+def refresh_throughput_mart(
+    warehouse: Warehouse, facts: Feed | None = None, dimensions: Dimensions | None = None
+) -> None:
     """Add new facts to the counts per gate and minute. Old facts are not read again."""
-    facts, mart = warehouse.table(FACTS), warehouse.table(THROUGHPUT_MART)
-    with warehouse.log.new_run("refresh_throughput_mart").step("refresh") as counts:
-        after, through = mart.mark("facts"), facts.version()
-        days = facts.partitions_written(after, through)
-        added = facts.read_written(after, through).select(
+
+    def minutes(refresh: Refresh) -> DataFrame:
+        added = refresh.new_facts.select(
             F.col("dm_gate_key").alias("gate_key"),
             "dm_date_id",
             slice_start("event_ts", MINUTE).alias("minute_start"),
             F.lit(1).alias("throughput"),
         )
-        minutes = (
-            added.unionByName(mart.read(days).drop("dm_gate_id"))
+        return (
+            added.unionByName(refresh.rows_of_days.drop("dm_gate_id"))
             .groupBy("gate_key", "dm_date_id", "minute_start")
             .agg(F.sum("throughput").alias("throughput"))
         )
-        rows = lookup(minutes, _current_gates(warehouse), "gate_key")
-        counts.update(old_mark=after, new_mark=through, days=len(days))
-        counts["rows"] = mart.overwrite_partitions(rows, Mark("facts", through))
 
+    _refresh(warehouse, THROUGHPUT_MART, minutes, facts, dimensions)
 
-def refresh_gate_analysis_mart(warehouse: Warehouse) -> None:
+
+def refresh_gate_analysis_mart(
+    warehouse: Warehouse, facts: Feed | None = None, dimensions: Dimensions | None = None
+) -> None:
     """Recompute the days that got new facts, since distinct cards cannot be added up."""
-    facts, mart = warehouse.table(FACTS), warehouse.table(GATE_ANALYSIS_MART)
-    with warehouse.log.new_run("refresh_gate_analysis_mart").step("refresh") as counts:
-        after, through = mart.mark("facts"), facts.version()
-        days = facts.partitions_written(after, through)
-        gate_days = (
-            facts.read(days, version=through)
-            .groupBy(F.col("dm_gate_key").alias("gate_key"), "dm_date_id")
+
+    def gate_days(refresh: Refresh) -> DataFrame:
+        return (
+            refresh.facts_of_days.groupBy(F.col("dm_gate_key").alias("gate_key"), "dm_date_id")
             .agg(
                 F.count("*").alias("passages"),
                 F.count_if(is_entry()).alias("entries"),
@@ -66,20 +76,19 @@ def refresh_gate_analysis_mart(warehouse: Warehouse) -> None:
             )
             .withColumn("denied_share", F.col("denied") / F.col("passages"))
         )
-        rows = lookup(gate_days, _current_gates(warehouse), "gate_key")
-        counts.update(old_mark=after, new_mark=through, days=len(days))
-        counts["rows"] = mart.overwrite_partitions(rows, Mark("facts", through))
+
+    _refresh(warehouse, GATE_ANALYSIS_MART, gate_days, facts, dimensions)
 
 
 def throughput_mart_refresh(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    cutoffs: Sequence[datetime] = (utc("2024-03-06 10:30:30"), utc("2024-03-18")),
+    cutoffs: Sequence[datetime] = THROUGHPUT_REFRESHES,
 ) -> DataFrame:
     """Passages per gate and minute, refreshed at each cutoff of publication and at the end."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    _refresh_as_facts_arrive(warehouse, InputTables(spark, data_dir), cutoffs, refresh_throughput_mart)
+    _refresh_as_published(warehouse, InputTables(spark, data_dir), cutoffs, refresh_throughput_mart)
     return warehouse.read(THROUGHPUT_MART).drop("dm_date_id")
 
 
@@ -87,27 +96,48 @@ def gate_analysis_mart_refresh(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    cutoffs: Sequence[datetime] = (utc("2024-03-18 12:00"),),
+    cutoffs: Sequence[datetime] = GATE_ANALYSIS_REFRESHES,
 ) -> DataFrame:
     """Daily traffic and denials per gate, refreshed at each cutoff of publication and at the end."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    _refresh_as_facts_arrive(warehouse, InputTables(spark, data_dir), cutoffs, refresh_gate_analysis_mart)
+    _refresh_as_published(warehouse, InputTables(spark, data_dir), cutoffs, refresh_gate_analysis_mart)
     return warehouse.read(GATE_ANALYSIS_MART)
 
 
-def _current_gates(warehouse: Warehouse) -> DataFrame:
-    gates = warehouse.read(dimension_of(GATE)).where(F.col("current_flag") == "Y")
-    return gates.select("gate_key", "dm_gate_id", rated_throughput().alias("rated_throughput"))
-
-
-def _refresh_as_facts_arrive(
+def _refresh(
+    warehouse: Warehouse,
+    layout: TableLayout,
+    summarise: Callable[[Refresh], DataFrame],
+    facts: Feed | None,
+    dimensions: Dimensions | None,
+) -> None:
+    """Replace the days that got new facts. Facts and gates are the warehouse's own by default."""
+    mart, facts = warehouse.table(layout), facts or warehouse.table(FACTS)
+    gates = (dimensions or stored_dimensions(warehouse))(GATE).where(F.isnull(END))
+    gates = gates.select("gate_key", "dm_gate_id", rated_throughput().alias("rated_throughput"))
+    with warehouse.log.new_run(f"refresh_{layout.name}").step("refresh") as counts:
+        end, marks = facts.end(), mart.marks()
+        if marks.keys() - {end.source}:
+            raise ValueError(f"{layout.name} was built from another source, whose facts would count twice")
+        after, through = marks.get(end.source, 0), end.position
+        counts.update(old_mark=after, new_mark=through)
+        if through > after:
+            days = facts.partitions_written(after, through) if after else None
+            rows = summarise(Refresh(facts.read_written(after, through), facts.read(days, through), mart.read(days)))
+            counts["rows"] = mart.overwrite_partitions(lookup(rows, gates, "gate_key"), end)
+
+
+def _refresh_as_published(
     warehouse: Warehouse,
     inputs: InputTables,
     cutoffs: Sequence[datetime],
-    refresh: Callable[[Warehouse], None],
+    refresh: Callable[[Warehouse, Feed, Dimensions], None],
 ) -> None:
-    import_dimensions(warehouse, inputs, GATE, PASSCARD)
-    # Copies of a passage share their time of publication, so no id is in two instalments.
-    for mark, passages in instalments(inputs.passages().where(is_complete()), cutoffs):
-        warehouse.table(FACTS).append(resolve(unique_passages(passages), warehouse).where(is_fact()), mark)
-        refresh(warehouse)
+    """Feed a mart straight from an input's passages, without storing a fact table in between."""
+    dimensions = landed_dimensions(inputs, GATE, PASSCARD)
+
+    def to_facts(passages: DataFrame) -> DataFrame:
+        return with_fact_keys(unique_passages(passages.where(is_complete())), dimensions).where(is_fact())
+
+    for until in run_times(inputs.passages(), cutoffs):
+        refresh(warehouse, PublishedPassages(inputs.passages(), until, to_facts), dimensions)

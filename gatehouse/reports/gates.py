@@ -28,6 +28,7 @@ from gatehouse.operators.passages import granted_passages, timed_passages
 from gatehouse.operators.quantiles import percentile_rank, values_at_ranks
 from gatehouse.operators.sequences import trailing_counts
 from gatehouse.sources.tables import InputTables
+from gatehouse.store.scratch import materialize
 
 HOURS_OF_WEEK = 7 * 24
 
@@ -58,9 +59,8 @@ def gate_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     controller that buffers.
     """
     lag = F.col("lag")
-    lags = timed_passages(InputTables(spark, data_dir).passages()).select(
-        "dm_gate_key", micros_between("event_ts", "published_at").alias("lag")
-    )
+    passages = timed_passages(InputTables(spark, data_dir).passages())
+    lags = materialize(passages.select("dm_gate_key", micros_between("event_ts", "published_at").alias("lag")))
     ranks = {"median_lag_us": percentile_rank(50), "p99_lag_us": percentile_rank(99)}
     return (
         lags.groupBy("dm_gate_key")

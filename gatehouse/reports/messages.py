@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.functions.parsing import json_field, json_type, json_value
+from gatehouse.functions.parsing import has_json_type, json_object, json_type
 from gatehouse.functions.times import utc_date
-from gatehouse.operators.messages import with_document
+from gatehouse.operators.messages import with_declared_fields, with_document
 from gatehouse.schemas import MESSAGE_FIELDS
 from gatehouse.sources.tables import InputTables
 
@@ -18,7 +18,7 @@ def message_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     Only types are checked, so a zero, an empty text and an impossible time are all valid.
     """
     findings = (
-        with_document(InputTables(spark, data_dir).read("passage_messages"))
+        with_declared_fields(InputTables(spark, data_dir).read("passage_messages"))
         .select(
             "message_id",
             utc_date("published_at").alias("publish_date"),
@@ -37,7 +37,7 @@ def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every top-level field and JSON type that occurs, how often, and when it was seen."""
     documents = with_document(InputTables(spark, data_dir).read("passage_messages").distinct())
     return (
-        documents.lateralJoin(spark.tvf.variant_explode(F.col("document").outer()))
+        documents.lateralJoin(spark.tvf.variant_explode(json_object(F.col("document").outer())))
         .groupBy(F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("messages"),
@@ -49,10 +49,10 @@ def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _finding(name: str, data_type: str) -> Column:
-    field = json_field(F.col("document"), name)
+    field = F.col("fields")[name]
     return (
-        F.when(F.isnull("document"), "unreadable")
+        F.when(F.isnull("fields"), "unreadable")
         .when(F.isnull(field) | F.is_variant_null(field), "missing")
-        .when(F.isnull(json_value(field, data_type)), "wrong_type")
+        .when(~has_json_type(field, data_type), "wrong_type")
         .otherwise("valid")
     )

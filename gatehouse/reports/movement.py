@@ -10,7 +10,7 @@ from gatehouse.functions.times import HOUR, MINUTE, SECOND, micros, utc, utc_dat
 from gatehouse.operators.graphs import both_ways, connected_components, earliest_arrivals, page_rank
 from gatehouse.operators.itemsets import frequent_sets
 from gatehouse.operators.lookups import lookup
-from gatehouse.operators.passages import granted_passages, moves
+from gatehouse.operators.passages import granted_passages, granted_rows, moves
 from gatehouse.operators.sequences import close_successors
 from gatehouse.sources.tables import InputTables
 from gatehouse.store.scratch import materialize
@@ -73,9 +73,9 @@ def companion_groups(
 
     Two cards are linked if one directly followed the other through a gate on `min_days` days.
     """
-    passages = granted_passages(InputTables(spark, data_dir).passages().where(has_direction()))
+    rows = granted_rows(InputTables(spark, data_dir).passages()).where(has_direction())
     links = materialize(
-        _encounters(passages, ["dm_gate_key", "dm_direction_id"], together)
+        _encounters(rows, ["dm_gate_key", "dm_direction_id"], together)
         .groupBy("source", "target")
         .agg(F.count_distinct(utc_date("at")).alias("days"))
         .where(F.col("days") >= min_days)
@@ -102,9 +102,9 @@ def contact_chain_tracing(
     Cards that follow each other through a gate within a minute are in contact.
     """
     landed = InputTables(spark, data_dir).passages()
-    passages = granted_passages(landed)
     if incident_gate is None:
-        busiest = passages.groupBy("dm_gate_key").count().orderBy(F.desc("count"), "dm_gate_key").first()
+        traffic = granted_passages(landed).groupBy("dm_gate_key").count()
+        busiest = traffic.orderBy(F.desc("count"), "dm_gate_key").first()
         incident_gate = busiest and busiest.dm_gate_key
     sources = (
         landed.where(is_granted() & (F.col("dm_gate_key") == F.lit(incident_gate)))
@@ -112,7 +112,7 @@ def contact_chain_tracing(
         .groupBy(F.col("dm_passcard_key").alias("node"))
         .agg(F.min("event_ts").alias("reached_at"))
     )
-    recent = granted_passages(landed.where(F.col("event_ts") >= incident_at - MINUTE))
+    recent = granted_rows(landed).where(F.col("event_ts") >= incident_at - MINUTE)
     contacts = both_ways(materialize(_encounters(recent, ["dm_gate_key"], MINUTE)))
     return earliest_arrivals(contacts, sources, max_hops).select(
         F.col("node").alias("dm_passcard_key"), "hops", "reached_at"

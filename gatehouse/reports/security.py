@@ -14,7 +14,7 @@ from gatehouse.operators.lookups import lookup, lookup_as_of
 from gatehouse.operators.passages import (
     LONGEST_STAY,
     gate_places,
-    granted_passages,
+    granted_rows,
     timed_passages,
     unique_passages,
     with_card,
@@ -30,9 +30,9 @@ def anti_passback_violations(spark: SparkSession, data_dir: str, double_tap: tim
 
     A repeat within `double_tap` is only an impatient holder.
     """
-    passages = granted_passages(InputTables(spark, data_dir).passages().where(has_direction()))
+    rows = granted_rows(InputTables(spark, data_dir).passages()).where(has_direction())
     return (
-        close_successors(passages, ["dm_passcard_key", "dm_gate_key"], ["id", "dm_direction_id"], LONGEST_STAY)
+        close_successors(rows, ["dm_passcard_key", "dm_gate_key"], ["id", "dm_direction_id"], LONGEST_STAY)
         .where(F.col("previous.dm_direction_id") == F.col("dm_direction_id"))
         .where(micros_between("previous.event_ts", "event_ts") > micros(double_tap))
         .select(
@@ -50,14 +50,14 @@ def anti_passback_violations(spark: SparkSession, data_dir: str, double_tap: tim
 def impossible_travel(spark: SparkSession, data_dir: str, within: timedelta = 30 * MINUTE) -> DataFrame:
     """Cards seen in two cities too soon after each other, which suggests a copy."""
     inputs = InputTables(spark, data_dir)
-    cities = (
+    cities = materialize(
         gate_places(inputs.landed(LOCATION), "building_id")
         .join(inputs.read("buildings").where(F.isnotnull("city")), "building_id")
         .select("dm_gate_key", "city")
     )
-    passages = lookup(timed_passages(inputs.passages()), cities, "dm_gate_key", "inner")
+    rows = lookup(inputs.passages().where(F.isnotnull("event_ts")), cities, "dm_gate_key", "inner")
     return (
-        close_successors(passages, ["dm_passcard_key"], ["id", "city"], within)
+        close_successors(rows, ["dm_passcard_key"], ["id", "city"], within)
         .where(F.col("previous.city") != F.col("city"))
         .select(
             "id",
@@ -92,18 +92,9 @@ def denial_bursts(
         )
         .where(F.col("attempts") >= min_attempts)
     )
-    # At most one of a card's bursts ends in a slice, so a granted passage meets no more than two.
-    last_slice = slice_number("ended_at", pause)
-    aftermath = bursts.withColumn("slice", F.explode(F.array(last_slice, last_slice + 1)))
-    got_in = (
-        passages.where(is_granted())
-        .withColumn("slice", slice_number("event_ts", pause))
-        .join(aftermath, card_slice)
-        .where(micros_between("ended_at", "event_ts").between(1, micros(pause)))
-        .select("dm_passcard_key", "started_at", F.lit(True).alias("then_granted"))
-        .distinct()
-    )
-    return bursts.join(got_in, ["dm_passcard_key", "started_at"], "left").fillna({"then_granted": False})
+    ends = bursts.withColumn("event_ts", F.col("ended_at"))
+    followed = with_first_after(ends, granted_rows(passages), ["dm_passcard_key"], pause, "success")
+    return followed.select(*bursts.columns, F.isnotnull("success").alias("then_granted"))
 
 
 def tailgating_suspects(
@@ -115,11 +106,11 @@ def tailgating_suspects(
     successful retry, which rules the denial out anyway.
     """
     passages = InputTables(spark, data_dir).passages()
-    granted = granted_passages(passages)
-    denied = timed_passages(passages.where(is_denied() & has_direction()))
-    followed = with_first_after(
-        denied, granted, ["dm_gate_key", "dm_direction_id"], door_open, "opener", ["id", "dm_passcard_key"]
-    ).where(F.isnotnull("opener"))
+    granted = granted_rows(passages)
+    denied = materialize(timed_passages(passages.where(is_denied() & has_direction())))
+    lane = ["dm_gate_key", "dm_direction_id"]
+    with_opener = with_first_after(denied, granted, lane, door_open, "opener", ["id", "dm_passcard_key"])
+    followed = materialize(with_opener.where(F.isnotnull("opener")))
     return (
         with_first_after(followed, granted, ["dm_gate_key", "dm_passcard_key"], max(retry, door_open), "own")
         .where(F.isnull("own"))

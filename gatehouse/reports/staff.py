@@ -14,6 +14,7 @@ from gatehouse.operators.quantiles import medians
 from gatehouse.operators.staff import weekly_staff
 from gatehouse.reports.period import FIRST_MONDAY, REPORT_DAY
 from gatehouse.sources.tables import InputTables
+from gatehouse.store.scratch import materialize
 
 
 def person_change_classification(
@@ -127,15 +128,16 @@ def weekly_headcount_payroll(
     Later corrections never alter an earlier week. Those without a department form one of their own.
     """
     landed = InputTables(spark, data_dir).landed(PERSON)
-    staff = weekly_staff(landed, first_day, last_day, "department_id", "salary").select(
-        F.struct(F.col("day").alias("report_date"), "department_id").alias("team"), "salary"
-    )
-    return (
-        staff.groupBy("team")
-        .agg(F.count("*").alias("headcount"), F.sum("salary").alias("payroll"))
-        .join(medians(staff, ["team"], "salary", "median_salary"), "team", "left")
-        .select("team.*", "headcount", "payroll", "median_salary")
+    staff = materialize(
+        weekly_staff(landed, first_day, last_day, "department_id", "salary").select(
+            F.col("day").alias("report_date"), "department_id", "salary"
+        )
     )
+    team = ["report_date", "department_id"]
+    totals = staff.groupBy(*team).agg(F.count("*").alias("headcount"), F.sum("salary").alias("payroll"))
+    # As a struct, the missing department matches itself.
+    middles = medians(staff, team, "salary", "median_salary").select(F.struct(*team).alias("team"), "median_salary")
+    return totals.join(middles, F.struct(*team) == F.col("team"), "left").drop("team")
 
 
 def _changes(landed: DataFrame, *columns: str) -> DataFrame:

@@ -22,6 +22,10 @@ from gatehouse.operators.lookups import lookup
 from gatehouse.operators.passages import gate_places, stays, swipes
 from gatehouse.operators.sequences import with_running_totals
 from gatehouse.sources.tables import InputTables
+from gatehouse.store.scratch import materialize
+
+# Exits sort before entries of the same moment: stays that only touch don't overlap.
+_EXITS_FIRST = ["at", "change"]
 
 
 def passage_stays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,30 +53,29 @@ def location_daily_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     # A stay is shorter than a day, so it touches no dates but those of its ends.
     dates = F.array_distinct(F.array(utc_date("entered_at"), utc_date("left_at")))
     pieces = (
-        lookup(stays(inputs.passages()), gate_places(inputs.landed(LOCATION)), "dm_gate_key", "inner")
+        materialize(stays(inputs.passages()).select("dm_gate_key", "entered_at", "left_at"))
         .withColumn("use_date", F.explode(dates))
         .withColumn("entered_at", F.greatest("entered_at", midnight("use_date")))
         .withColumn("left_at", F.least("left_at", midnight(F.date_add("use_date", 1))))
         .where(F.col("entered_at") < F.col("left_at"))
     )
-    room_day = ["location_key", "use_date"]
-    changes = (
-        pieces.select(*room_day, _ends())
-        .groupBy(*room_day, "at")
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("entries"))
-    )
+    # A location names one gate, so its figures are those of that gate.
+    gate_day = ["dm_gate_key", "use_date"]
     inside, change = F.col("inside"), F.col("change")
     falls_empty = (inside - change > 0).cast("int") - (inside > 0).cast("int")
-    return (
-        with_running_totals(changes, room_day, ["at"], {"inside": change})
-        .groupBy(*room_day)
+    time_of_day = micros_between(midnight("use_date"), "at")
+    use = (
+        with_running_totals(pieces.select(*gate_day, _ends()), gate_day, _EXITS_FIRST, {"inside": change})
+        .groupBy(*gate_day)
         .agg(
-            F.sum("entries").alias("stays"),
-            _whole_seconds(F.sum(falls_empty * _exact_micros())).alias("busy_seconds"),
-            _whole_seconds(F.sum(-change * _exact_micros())).alias("person_seconds"),
+            F.count_if(change > 0).alias("stays"),
+            _whole_seconds(F.sum(_summable(falls_empty * time_of_day))).alias("busy_seconds"),
+            _whole_seconds(F.sum(_summable(-change * time_of_day))).alias("person_seconds"),
             F.max(inside).alias("peak_stays"),
         )
     )
+    placed = lookup(use, gate_places(inputs.landed(LOCATION)), "dm_gate_key", "inner")
+    return placed.select("location_key", *use.drop("dm_gate_key").columns)
 
 
 def stay_overlap_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,21 +84,21 @@ def stay_overlap_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     The others are those that began before it ended, less those that had ended when it began. The
     shared time is what the gate's total person-time grew by meanwhile, less the stay's own length.
     """
-    all_stays = stays(InputTables(spark, data_dir).passages())
+    all_stays = materialize(stays(InputTables(spark, data_dir).passages()))
+    moment = _summable(F.unix_micros("at"))
     is_start = F.col("change") > 0
     counts = (F.col("entered_at") < F.col("left_at")).cast("int")
     swept = with_running_totals(
         all_stays.select("*", _ends()),
         ["dm_gate_key"],
-        # Exits sort before entries of the same moment: stays that only touch don't overlap.
-        ["at", "change"],
+        _EXITS_FIRST,
         {
             "begun": F.when(is_start, counts).otherwise(0),
             "ended": F.when(is_start, 0).otherwise(counts),
-            "signed_times": counts * F.col("change") * _exact_micros(),
+            "signed_times": _summable(counts * F.col("change") * F.unix_micros("at")),
         },
     )
-    person_time = (F.col("begun") - F.col("ended")) * _exact_micros() - F.col("signed_times")
+    person_time = (F.col("begun") - F.col("ended")) * moment - F.col("signed_times")
     others = F.sum(F.when(is_start, -F.col("ended")).otherwise(F.col("begun"))) - 1
     shared = F.sum(-F.col("change") * person_time) - micros_between("entered_at", "left_at")
     return swept.groupBy(*all_stays.columns).agg(
@@ -110,9 +113,9 @@ def _ends() -> Column:
     return F.inline(F.array(*(F.struct(F.col(at).alias("at"), F.lit(change).alias("change")) for at, change in ends)))
 
 
-def _exact_micros() -> Column:
-    """The moment as a decimal, because sums of moments outgrow 64 bits."""
-    return F.unix_micros("at").cast("decimal(19,0)")
+def _summable(microseconds: Column) -> Column:
+    """Microseconds as a decimal, because their sums outgrow 64 bits."""
+    return microseconds.cast("decimal(19,0)")
 
 
 def _whole_seconds(total_micros: Column) -> Column:

@@ -1,0 +1,82 @@
+"""Growing sets of passages that an incremental job reads piece by piece.
+
+A job stores the `end` that it has reached with its output, and starts there next time. No position is
+an event time, so a passage is picked up however late it comes.
+"""
+
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
+from typing import Protocol
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gatehouse.functions.keys import utc_date_id
+from gatehouse.functions.times import EPOCH
+from gatehouse.store.tables import Mark, distinct_days
+
+# A time of publication is stored as this number, which reads as a date in a folder's name.
+_POSITION_FORMAT = "%Y%m%d%H%M%S%f"
+
+
+class Feed(Protocol):
+    """What incremental jobs need of their source. A stored table that is only appended to is one."""
+
+    def end(self) -> Mark:
+        """The mark of a reader that has taken in everything."""
+
+    def read_written(self, after: int, through: int) -> DataFrame:
+        """The rows between two positions."""
+
+    def partitions_written(self, after: int, through: int) -> set[int]:
+        """The event days on which the rows between two positions may lie."""
+
+    def read(self, partitions: Iterable[int] | None, version: int) -> DataFrame:
+        """All rows up to a position, or those of some event days."""
+
+
+@dataclass(frozen=True)
+class PublishedPassages:
+    """The passages of a table kept elsewhere that were published before `until`, read in place.
+
+    Positions are times of publication, which the broker hands out in rising order. The copies of a
+    passage share that time, so they are always read together, and `prepare` sees them all.
+    """
+
+    passages: DataFrame
+    until: datetime
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def end(self) -> Mark:
+        return Mark("published", int(self.until.astimezone(UTC).strftime(_POSITION_FORMAT)))
+
+    def read_written(self, after: int, through: int) -> DataFrame:
+        return self.prepare(self._between(after, through))
+
+    def partitions_written(self, after: int, through: int) -> set[int]:
+        return set(distinct_days(self._between(after, through), utc_date_id("event_ts")))
+
+    def read(self, partitions: Iterable[int] | None, version: int) -> DataFrame:
+        rows = self._between(0, version)
+        return self.prepare(rows if partitions is None else rows.where(utc_date_id("event_ts").isin(*partitions)))
+
+    def _between(self, after: int, through: int) -> DataFrame:
+        rows = self.passages.where(F.col("published_at") < _moment(through))
+        return rows.where(F.col("published_at") >= _moment(after)) if after else rows
+
+
+def run_times(passages: DataFrame, cutoffs: Sequence[datetime]) -> list[datetime]:
+    """Where the runs that work off a backlog end: at each cutoff within it, and just behind it.
+
+    No run ends later than that, so its mark never skips passages that are still to be published.
+    """
+    newest = passages.agg(F.unix_micros(F.max("published_at"))).first()[0]
+    if newest is None:
+        return []
+    end = EPOCH + timedelta(microseconds=newest + 1)
+    return [*sorted(cutoff for cutoff in cutoffs if cutoff < end), end]
+
+
+def _moment(position: int) -> datetime:
+    return datetime.strptime(f"{position:020d}", _POSITION_FORMAT).replace(tzinfo=UTC)

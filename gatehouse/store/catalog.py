@@ -1,8 +1,11 @@
 """Makes a warehouse's tables known to Spark's catalog, so that they can be queried in SQL."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from gatehouse.schemas import TableLayout, ddl
+from gatehouse.session import run_together
+from gatehouse.store.tables import StoredTable
 from gatehouse.store.warehouse import Warehouse
 
 
@@ -18,11 +21,19 @@ def register_tables(warehouse: Warehouse, layouts: Iterable[TableLayout]) -> Non
     """
     spark = warehouse.spark
     layouts = list(layouts)
+    existing = {}
     for layer in dict.fromkeys(layout.layer for layout in layouts):
-        location = _literal((warehouse.folder / layer).uri())
+        location = _literal((warehouse.folder / layer).address())
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database(warehouse, layer)} LOCATION {location}")
-    for layout in layouts:
-        _register_table(warehouse, layout, f"{database(warehouse, layout.layer)}.{layout.name}")
+        existing[layer] = registered_tables(warehouse, layer)
+
+    def register(layout: TableLayout) -> None:
+        name = f"{database(warehouse, layout.layer)}.{layout.name}"
+        if layout.name not in existing[layout.layer]:
+            _create_table(name, warehouse.table(layout))
+        _point_at_current_rows(name, warehouse.table(layout))
+
+    run_together(spark, *(partial(register, layout) for layout in layouts))
 
 
 def registered_tables(warehouse: Warehouse, layer: str) -> list[str]:
@@ -31,14 +42,18 @@ def registered_tables(warehouse: Warehouse, layer: str) -> list[str]:
     return [table.tableName for table in listed if not table.isTemporary]
 
 
-def _register_table(warehouse: Warehouse, layout: TableLayout, name: str) -> None:
-    spark = warehouse.spark
-    table = warehouse.table(layout)
-    partition_columns = ", ".join(filter(None, ["batch", layout.partition_by]))
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(layout.columns)}, batch string) USING parquet "
-        f"PARTITIONED BY ({partition_columns}) LOCATION {_literal(table.folder.uri())}"
+def _create_table(name: str, table: StoredTable) -> None:
+    partition_columns = ", ".join(filter(None, ["batch", table.partition_by]))
+    table.folder.spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.columns)}, batch string) USING parquet "
+        f"PARTITIONED BY ({partition_columns}) LOCATION {_literal(table.folder.address())}"
     )
+
+
+def _point_at_current_rows(name: str, table: StoredTable) -> None:
+    if not table.version():
+        return
+    spark = table.folder.spark
     live = set(table.live_paths())
     known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     if live - known:

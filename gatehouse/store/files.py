@@ -24,6 +24,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def address(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        file_system, path = self._open(self.path)
+        return file_system.makeQualified(path).toString()
+
     def uri(self) -> str:
         """The folder's full address, encoded the way Spark reports the paths of files."""
         file_system, path = self._open(self.path)

@@ -1,11 +1,13 @@
 """Parquet tables whose writes are atomic and safe to repeat.
 
-Every write goes to a new numbered folder and counts only once Spark has put `_SUCCESS` into it.
-Nothing is changed in place or deleted: readers never see half a write, a job may read the table
-that it replaces, and an attempt that failed leaves only a folder that nobody reads.
+Plain Parquet has no transactions, and overwriting a folder in place loses the table if the job dies
+halfway. So every write goes to a new numbered folder and counts only once Spark has put `_SUCCESS`
+into it. Readers never see half a write, a job may read the table that it replaces, and an attempt
+that failed leaves only a folder that nobody reads.
 """
 
 from collections.abc import Iterable
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,8 +23,8 @@ OVERWRITE_PARTITIONS = "partitions"
 
 def empty_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
-    nulls = (F.lit(None).cast(kind).alias(name) for name, kind in columns.items())
-    return spark.range(1).select(*nulls).limit(0)
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
 def distinct_days(rows: DataFrame, day: Column | str = "dm_date_id") -> list[int]:
@@ -34,6 +36,7 @@ class Mark(NamedTuple):
     """How far a write has read its source, such as a stream's batch or another table's version.
 
     It is stored with the rows in one step, and a write whose mark is already there does nothing.
+    Positions count from 1.
     """
 
     source: str
@@ -43,6 +46,8 @@ class Mark(NamedTuple):
 # For rows that are put into a table once, however often the job runs.
 ONCE = Mark("import", 1)
 
+_UNMARKED = "direct"
+
 
 class Batch(NamedTuple):
     """One write, as spelled in the name of its folder."""
@@ -83,16 +88,28 @@ class StoredTable:
         return self._write(rows, OVERWRITE_PARTITIONS, mark)
 
     def batches(self) -> list[Batch]:
+        """The finished writes, oldest first."""
         return [Batch.from_path(path) for path in self.folder.glob("batch=*/_SUCCESS")]
 
     def version(self) -> int:
         """The number of the last finished write; 0 if there is none."""
         return max((batch.version for batch in self.batches()), default=0)
 
+    def version_before(self, mark: Mark) -> int:
+        """The version that a write under `mark` builds on, whether or not it has happened yet."""
+        return max((batch.version for batch in takewhile(lambda b: b.mark != mark, self.batches())), default=0)
+
+    def end(self) -> Mark:
+        """The mark of a reader that has taken in all of this table."""
+        return Mark("version", self.version())
+
+    def marks(self) -> dict[str, int]:
+        """The position up to which each source is in this table."""
+        return dict(sorted(batch.mark for batch in self.batches() if batch.mark.source != _UNMARKED))
+
     def mark(self, source: str) -> int:
         """The position up to which `source` is in this table; 0 if nothing of it is."""
-        marks = (batch.mark for batch in self.batches())
-        return max((mark.position for mark in marks if mark.source == source), default=0)
+        return self.marks().get(source, 0)
 
     def has(self, mark: Mark) -> bool:
         return self.mark(mark.source) >= mark.position
@@ -103,8 +120,7 @@ class StoredTable:
 
     def read_written(self, after: int, through: int) -> DataFrame:
         """The rows of the writes between two versions, for jobs that take in only what is new."""
-        batches = [batch for batch in self.batches() if after < batch.version <= through]
-        return self.scan([batch.folder for batch in batches]).drop("batch")
+        return self.scan([b.folder for b in self.batches() if after < b.version <= through]).drop("batch")
 
     def read_marked(self, mark: Mark) -> DataFrame:
         """The rows that were written under a mark."""
@@ -112,20 +128,18 @@ class StoredTable:
 
     def partitions_written(self, after: int, through: int) -> set[int]:
         """The partitions that the writes between two versions touched."""
-        batches = [batch for batch in self.batches() if after < batch.version <= through]
-        return {partition for batch in batches for partition in self._paths_of(batch)}
+        return {part for b in self.batches() if after < b.version <= through for part in self._paths_of(b)}
 
-    def live_paths(
-        self, partitions: Iterable[int] | None = None, version: int | None = None
-    ) -> list[str]:
+    def live_paths(self, partitions: Iterable[int] | None = None, version: int | None = None) -> list[str]:
         """The folders, relative to the table's, whose rows no later write has replaced."""
         batches = [b for b in self.batches() if version is None or b.version <= version]
         first = max((i for i, batch in enumerate(batches) if batch.mode == OVERWRITE), default=0)
         live: dict[int | None, list[str]] = {}
         for batch in batches[first:]:
             for partition, path in self._paths_of(batch).items():
-                kept = live.get(partition, []) if batch.mode == APPEND else []
-                live[partition] = [*kept, path]
+                if batch.mode != APPEND:
+                    live[partition] = []
+                live.setdefault(partition, []).append(path)
         wanted = live if partitions is None else set(partitions)
         return [path for partition, paths in live.items() if partition in wanted for path in paths]
 
@@ -136,7 +150,7 @@ class StoredTable:
         if not paths:
             return empty_rows(spark, columns)
         reader = spark.read.schema(ddl(columns)).option("basePath", self.folder.path)
-        return reader.parquet(*(f"{self.folder.path}/{path}" for path in paths)).select(*columns)
+        return reader.parquet(*(f"{self.folder.path}/{path}" for path in paths)).selectExpr(*_typed(columns))
 
     def _paths_of(self, batch: Batch) -> dict[int | None, str]:
         if not self.partition_by:
@@ -149,8 +163,8 @@ class StoredTable:
             return 0
         attempts = (Batch.from_path(path).version for path in self.folder.glob("batch=*"))
         version = max(attempts, default=0) + 1
-        batch = Batch(version, mode, mark or Mark("direct", version))
-        rows = rows.select(*(F.col(name).cast(kind) for name, kind in self.columns.items()))
+        batch = Batch(version, mode, mark or Mark(_UNMARKED, version))
+        rows = rows.selectExpr(*_typed(self.columns))
         if self.partition_by:
             # Few files for a quiet day, while a busy day is still split over many tasks.
             rows = rows.hint("rebalance", self.partition_by)
@@ -174,14 +188,16 @@ class KeyedTable:
         self.compact_every = compact_every
         self.changes = StoredTable(folder, columns | {"removed": "boolean"})
 
+    def has(self, mark: Mark) -> bool:
+        return self.changes.has(mark)
+
     def upsert(self, rows: DataFrame, mark: Mark, remove_if: Column | None = None) -> int:
         """Store `rows`, at most one per key. Those that meet `remove_if` take their key out."""
         removed = F.lit(False) if remove_if is None else remove_if
-        rows = rows.select(*self.columns, removed.alias("removed"))
-        if len(self.changes.live_paths()) < self.compact_every:
-            return self.changes.append(rows, mark)
-        untouched = self.read().join(rows, self.key, "left_anti").withColumn("removed", F.lit(False))
-        return self.changes.overwrite(untouched.unionByName(rows.where(~F.col("removed"))), mark)
+        written = self.changes.append(rows.withColumn("removed", removed), mark)
+        if len(self.changes.live_paths()) > self.compact_every:
+            self.changes.overwrite(self.read().withColumn("removed", F.lit(False)))
+        return written
 
     def read(self, where: Column | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, narrowed down before anything is shuffled.
@@ -195,7 +211,11 @@ class KeyedTable:
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         if len(paths) > 1:
-            others = [name for name in self.changes.columns if name not in self.key]
-            newest = F.max_by(F.struct(*others), "batch").alias("newest")
-            rows = rows.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
+            version = F.substring_index("batch", ".", 1).cast("bigint")
+            newest = (F.max_by(name, version).alias(name) for name in self.changes.columns if name not in self.key)
+            rows = rows.groupBy(*self.key).agg(*newest)
         return rows.where(~F.col("removed")).select(*self.columns)
+
+
+def _typed(columns: Columns) -> list[str]:
+    return [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
 from gatehouse.functions.codes import is_denied
-from gatehouse.functions.times import HOUR, micros, slice_number
+from gatehouse.functions.times import HOUR, shifted, slice_number
 from gatehouse.operators.sessions import with_session_start
 from gatehouse.schemas import TableLayout
 from gatehouse.sources.tables import InputTables
@@ -40,11 +40,8 @@ def track_card_sessions(warehouse: Warehouse, passages: DataFrame, every: str |
     table = warehouse.keyed_table(CARD_SESSIONS, ["dm_passcard_key", "started_at"])
 
     def update(arrivals: Arrivals) -> int:
-        earliest = arrivals.new.agg(F.min(F.unix_micros("event_ts"))).first()[0]
-        if earliest is None:
-            return 0
         stored = table.read(
-            where=F.col("ended_at") >= F.timestamp_micros(F.lit(earliest - micros(LONGEST_PAUSE))),
+            where=F.col("ended_at") >= shifted(arrivals.since, -LONGEST_PAUSE),
             matching=arrivals.new.select("dm_passcard_key").distinct(),
         )
         spans = _spans(arrivals.new).unionByName(
@@ -61,10 +58,12 @@ def track_card_sessions(warehouse: Warehouse, passages: DataFrame, every: str |
     return table.read().withColumns(gates).drop("first", "last")
 
 
-def stream_card_sessions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_card_sessions(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stream the passages and return every card's visits, the open ones included."""
     passages = InputTables(spark, data_dir).stream("passages")
-    return track_card_sessions(Warehouse.at(spark, warehouse_dir), passages)
+    return track_card_sessions(Warehouse.at(spark, warehouse_dir), passages, every)
 
 
 def _spans(passages: DataFrame) -> DataFrame:

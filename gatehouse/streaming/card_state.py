@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from gatehouse.entities import PASSCARD
 from gatehouse.functions.codes import IN, has_direction, is_granted, last_valid_day
 from gatehouse.schemas import TableLayout
-from gatehouse.session import cached
 from gatehouse.sources.tables import InputTables
 from gatehouse.store.tables import Mark
 from gatehouse.store.warehouse import Warehouse
@@ -73,16 +72,20 @@ def track_current_passcards(warehouse: Warehouse, landed_cards: DataFrame, every
     return _upsert_changes(warehouse, CURRENT_PASSCARDS, PASSCARD.key, cards, every)
 
 
-def stream_card_presence(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_card_presence(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stream the passages and return where each card was last seen and which way it went."""
     passages = InputTables(spark, data_dir).stream("passages")
-    return track_card_presence(Warehouse.at(spark, warehouse_dir), passages)
+    return track_card_presence(Warehouse.at(spark, warehouse_dir), passages, every)
 
 
-def stream_passcard_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_passcard_upsert(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stream the landed card rows and return the current state of every card."""
     landed_cards = InputTables(spark, data_dir).stream(PASSCARD.input_table)
-    return track_current_passcards(Warehouse.at(spark, warehouse_dir), landed_cards)
+    return track_current_passcards(Warehouse.at(spark, warehouse_dir), landed_cards, every)
 
 
 def _upsert_changes(
@@ -91,9 +94,10 @@ def _upsert_changes(
     table = warehouse.keyed_table(layout, [key])
 
     def upsert(batch: DataFrame, mark: Mark) -> dict[str, int]:
-        # Counting runs the batch even if the table skips it as a replay, so Spark's state moves on.
-        with cached(batch) as changed:
-            return {"changed": changed.count(), "written": table.upsert(changed, mark)}
+        if table.has(mark):
+            # The table has this batch already, but Spark's state only moves on if the batch runs.
+            batch.write.format("noop").mode("append").save()
+        return {"changed": table.upsert(batch, mark)}
 
     run_stream(warehouse, layout.name, aggregation, upsert, every, output_mode="update")
     return table.read()

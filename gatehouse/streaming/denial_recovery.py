@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions.codes import is_denied, is_granted
-from gatehouse.functions.times import SECOND, floor_div, micros_between, slice_number
+from gatehouse.functions.times import SECOND, floor_div, micros_between
 from gatehouse.operators.sequences import with_first_after
 from gatehouse.schemas import TableLayout
 from gatehouse.sources.tables import InputTables
@@ -38,26 +38,22 @@ def match_denial_recoveries(warehouse: Warehouse, passages: DataFrame, every: st
     table = warehouse.keyed_table(DENIAL_RECOVERIES, ["id"])
 
     def update(arrivals: Arrivals) -> int:
-        denials = _close_to_new(arrivals.nearby.where(is_denied()), arrivals.new)
-        successes = arrivals.nearby.where(is_granted())
-        matched = with_first_after(denials, successes, _CARD_AT_GATE, LONGEST_WAIT, "recovery", ["id"])
+        denials, successes = (arrivals.nearby().where(outcome) for outcome in (is_denied(), is_granted()))
         wait_ms = floor_div(micros_between("event_ts", "recovery.event_ts"), 1000)
-        rows = matched.withColumns({"recovery_id": F.col("recovery.id"), "wait_ms": wait_ms})
-        return table.upsert(rows, arrivals.mark)
-
-    # A denial in a new passage's slice may be one wait later than it, and its success another.
-    follow_passages(warehouse, DENIAL_RECOVERIES.name, passages, update, 2 * LONGEST_WAIT, every)
+        changed = (
+            with_first_after(denials, successes, _CARD_AT_GATE, LONGEST_WAIT, "recovery", ["id", "is_new"])
+            .where(F.col("is_new") | F.col("recovery.is_new"))
+            .withColumns({"recovery_id": F.col("recovery.id"), "wait_ms": wait_ms})
+        )
+        return table.upsert(changed, arrivals.mark)
+
+    follow_passages(warehouse, DENIAL_RECOVERIES.name, passages, update, LONGEST_WAIT, every)
     return table.read()
 
 
-def stream_denial_recovery(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_denial_recovery(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stream the passages and return each denial with the success that followed it, if any."""
     passages = InputTables(spark, data_dir).stream("passages")
-    return match_denial_recoveries(Warehouse.at(spark, warehouse_dir), passages)
-
-
-def _close_to_new(denials: DataFrame, new: DataFrame) -> DataFrame:
-    """The denials in the time slice of a new passage of their card and gate, or in the one before."""
-    own = slice_number("event_ts", LONGEST_WAIT)
-    touched = new.select(*_CARD_AT_GATE, F.explode(F.array(own - 1, own)).alias("slice")).distinct()
-    return denials.withColumn("slice", own).join(touched, touched.columns, "left_semi")
+    return match_denial_recoveries(Warehouse.at(spark, warehouse_dir), passages, every)

@@ -1,59 +1,65 @@
 """Facts and errors straight from the topic, without waiting for the batch load."""
 
-from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.entities import GATE, PASSCARD, PERSON
 from gatehouse.functions.keys import utc_date_id
-from gatehouse.operators.facts import current_keys, is_fact, with_fact_keys
+from gatehouse.operators.facts import Dimensions, is_fact, with_fact_keys
+from gatehouse.operators.history import END
 from gatehouse.operators.lookups import lookup, not_stored
 from gatehouse.operators.messages import accepted, rejected
-from gatehouse.plans.dimensions import import_dimensions
-from gatehouse.schemas import DEAD_LETTERS, FACTS, TableLayout, dimension_of
-from gatehouse.session import cached
+from gatehouse.plans.dimensions import landed_dimensions, stored_dimensions
+from gatehouse.schemas import DEAD_LETTERS, FACTS, TableLayout
+from gatehouse.session import cached, run_together
 from gatehouse.sources.tables import InputTables
 from gatehouse.store.tables import Mark, distinct_days
 from gatehouse.store.warehouse import Warehouse
 from gatehouse.streaming.landing import checked_messages
 from gatehouse.streaming.runner import run_stream
 
+_PUBLISH_DAY = {"publish_date_id": "int"}
+
 _ENRICHED = FACTS.columns | {
     "message_id": "bigint",
     "gate_state": "string",
     "person_id": "string",
     "department_id": "string",
     "reasons": "string",
-    "publish_date_id": "int",
 }
 
-LIVE_FACTS = TableLayout("live", "fk_passage", _ENRICHED, "publish_date_id")
-LIVE_ERRORS = TableLayout("live", "error_fk_passage", _ENRICHED, "publish_date_id")
-LIVE_DEAD_LETTERS = replace(DEAD_LETTERS, name="enrichment_dead_letters")
+LIVE_FACTS = TableLayout("live", "fk_passage", _ENRICHED | _PUBLISH_DAY, "publish_date_id")
+LIVE_ERRORS = TableLayout("live", "error_fk_passage", _ENRICHED | _PUBLISH_DAY, "publish_date_id")
+LIVE_DEAD_LETTERS = TableLayout("live", "dead_letters", DEAD_LETTERS.columns | _PUBLISH_DAY, "publish_date_id")
 
 
-def enrich_messages(warehouse: Warehouse, messages: DataFrame, every: str | None = None) -> DataFrame:
+def enrich_messages(
+    warehouse: Warehouse, messages: DataFrame, every: str | None = None, dimensions: Dimensions | None = None
+) -> DataFrame:
     """Resolve each message once against the dimensions and return all facts and errors so far.
 
-    The dimensions are read anew for every batch, so their loads take effect without a restart. A
-    redelivery repeats the time of publication, so only that day's rows are searched for it.
+    The warehouse's own dimensions, which are the default, are read anew for every batch, so their
+    loads take effect without a restart. A message that one of the three tables holds is skipped,
+    which covers both a redelivery and a batch that is repeated after a stop. Either way its time of
+    publication is the same, so only that day's rows are searched.
     """
-    facts, errors = warehouse.table(LIVE_FACTS), warehouse.table(LIVE_ERRORS)
-    dead_letters = warehouse.table(LIVE_DEAD_LETTERS)
+    facts, errors, dead_letters = tables = [warehouse.table(t) for t in (LIVE_FACTS, LIVE_ERRORS, LIVE_DEAD_LETTERS)]
 
-    def enrich(batch: DataFrame, mark: Mark) -> dict[str, int]:
+    def enrich(batch: DataFrame, _: Mark) -> dict[str, int]:
         dated = batch.withColumn("publish_date_id", utc_date_id("published_at"))
-        with cached(checked_messages(dated)) as parsed:
-            days = distinct_days(parsed, "publish_date_id")
-            stored = facts.read(days).union(errors.read(days))
-            new = not_stored(accepted(parsed).distinct(), stored, ["message_id"])
-            with cached(_enriched(new, warehouse)) as enriched:
-                return {
-                    "facts": facts.append(enriched.where(is_fact()), mark),
-                    "errors": errors.append(enriched.where(~is_fact()), mark),
-                    "rejected": dead_letters.append(rejected(parsed), mark),
-                }
+        days = distinct_days(dated, "publish_date_id")
+        stored = reduce(DataFrame.union, (table.read(days).select("message_id") for table in tables))
+        new = checked_messages(not_stored(dated.distinct(), stored, ["message_id"]))
+        with cached(_enriched(new, dimensions or stored_dimensions(warehouse))) as enriched:
+            written = run_together(
+                warehouse.spark,
+                partial(facts.append, accepted(enriched).where(is_fact())),
+                partial(errors.append, accepted(enriched).where(~is_fact())),
+                partial(dead_letters.append, rejected(enriched)),
+            )
+        return dict(zip(("facts", "errors", "rejected"), written, strict=True))
 
     run_stream(warehouse, "enrich_messages", messages, enrich, every)
     return facts.read().union(errors.read())
@@ -62,8 +68,8 @@ def enrich_messages(warehouse: Warehouse, messages: DataFrame, every: str | None
 def stream_fact_enrichment(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Resolve the backlog of door messages as a stream and tell which table each one went to."""
     warehouse, inputs = Warehouse.at(spark, warehouse_dir), InputTables(spark, data_dir)
-    import_dimensions(warehouse, inputs, GATE, PERSON, PASSCARD)
-    return enrich_messages(warehouse, inputs.stream("passage_messages")).select(
+    dimensions = landed_dimensions(inputs, GATE, PASSCARD, PERSON)
+    return enrich_messages(warehouse, inputs.stream("passage_messages"), dimensions=dimensions).select(
         "message_id",
         "id",
         "dm_gate_key",
@@ -78,9 +84,7 @@ def stream_fact_enrichment(spark: SparkSession, data_dir: str, warehouse_dir: st
     )
 
 
-def _enriched(passages: DataFrame, warehouse: Warehouse) -> DataFrame:
-    gates = current_keys(warehouse.read(dimension_of(GATE)), GATE, F.col("state").alias("gate_state"))
-    cards = current_keys(warehouse.read(dimension_of(PASSCARD)), PASSCARD, "person_id")
-    persons = current_keys(warehouse.read(dimension_of(PERSON)), PERSON, "department_id")
-    departments = persons.select(F.col("dm_person_key").alias("person_id"), "department_id")
-    return lookup(with_fact_keys(passages, gates, cards), departments, "person_id")
+def _enriched(passages: DataFrame, dimensions: Dimensions) -> DataFrame:
+    holders = dimensions(PERSON).where(F.isnull(END)).select(F.col(PERSON.key).alias("person_id"), "department_id")
+    resolved = with_fact_keys(passages, dimensions, "state", "person_id").withColumnRenamed("state", "gate_state")
+    return lookup(resolved, holders, "person_id")

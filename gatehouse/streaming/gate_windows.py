@@ -1,24 +1,24 @@
 """Live windows of event time per gate: traffic counts and denial alerts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions.codes import is_denied, is_entry, is_exit, is_granted
-from gatehouse.functions.times import MINUTE
+from gatehouse.functions.times import MINUTE, slice_start
+from gatehouse.operators.lookups import lookup
 from gatehouse.schemas import TableLayout
 from gatehouse.sources.tables import InputTables
+from gatehouse.store.scratch import temporary_table
 from gatehouse.store.warehouse import Warehouse
 from gatehouse.streaming.passage_log import Arrivals, follow_passages
 
+COUNT_WINDOW = 5 * MINUTE
 MIN_ALERT_DENIALS = 3
 
 _WINDOW = {"dm_gate_key": "bigint", "window_start": "timestamp"}
+_COUNTS = {"passages": "bigint", "entries": "bigint", "exits": "bigint", "denied": "bigint"}
 
-GATE_THROUGHPUT = TableLayout(
-    "live",
-    "gate_throughput",
-    _WINDOW | {"passages": "bigint", "entries": "bigint", "exits": "bigint", "denied": "bigint"},
-)
+GATE_THROUGHPUT = TableLayout("live", "gate_throughput", _WINDOW | _COUNTS)
 
 DENIAL_ALERTS = TableLayout(
     "live",
@@ -28,16 +28,22 @@ DENIAL_ALERTS = TableLayout(
 
 
 def count_gate_throughput(warehouse: Warehouse, passages: DataFrame, every: str | None = None) -> DataFrame:
-    """Keep each gate's passages, entries, exits and denials per five minutes; return the table."""
+    """Keep each gate's passages, entries, exits and denials per five minutes; return the table.
+
+    A batch's counts are added to the stored ones, so earlier passages are not counted again.
+    """
     table = warehouse.keyed_table(GATE_THROUGHPUT, list(_WINDOW))
 
     def update(arrivals: Arrivals) -> int:
-        windows = _touched_windows(
-            arrivals,
-            F.window("event_ts", "5 minutes"),
+        added = arrivals.new.groupBy("dm_gate_key", slice_start("event_ts", COUNT_WINDOW).alias("window_start")).agg(
+            F.count("*").alias("passages"),
             F.count_if(is_granted() & is_entry()).alias("entries"),
             F.count_if(is_granted() & is_exit()).alias("exits"),
+            F.count_if(is_denied()).alias("denied"),
         )
+        is_recent = F.col("window_start") >= slice_start(arrivals.since, COUNT_WINDOW)
+        stored = table.read(where=is_recent, matching=added.select(*_WINDOW))
+        windows = added.unionByName(stored).groupBy(*_WINDOW).agg(*(F.sum(name).alias(name) for name in _COUNTS))
         return table.upsert(windows, arrivals.mark)
 
     follow_passages(warehouse, GATE_THROUGHPUT.name, passages, update, every=every)
@@ -47,46 +53,48 @@ def count_gate_throughput(warehouse: Warehouse, passages: DataFrame, every: str
 def raise_denial_alerts(warehouse: Warehouse, passages: DataFrame, every: str | None = None) -> DataFrame:
     """Keep the sliding ten-minute windows in which a gate refused at least half of its passages.
 
-    An alert is withdrawn if late granted passages bring the share below one half.
+    Denials are counted first, and all passages only in the few windows that have enough of them. An
+    alert is withdrawn if late granted passages bring the share below one half.
     """
     table = warehouse.keyed_table(DENIAL_ALERTS, list(_WINDOW))
 
     def update(arrivals: Arrivals) -> int:
-        windows = _touched_windows(
-            arrivals,
-            F.window("event_ts", "10 minutes", "5 minutes"),
-            F.count_distinct(F.when(is_denied(), F.col("dm_passcard_key"))).alias("denied_cards"),
+        windowed = (
+            arrivals.nearby()
+            .withColumn("window", F.window("event_ts", "10 minutes", "5 minutes"))
+            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         )
         # Denials only grow, so a window below the minimum has never been an alert.
-        suspects = windows.where(F.col("denied") >= MIN_ALERT_DENIALS)
-        return table.upsert(suspects, arrivals.mark, remove_if=2 * F.col("denied") < F.col("passages"))
+        denials = (
+            windowed.where(is_denied())
+            .groupBy(*_WINDOW)
+            .agg(F.count("*").alias("denied"), F.count_distinct("dm_passcard_key").alias("denied_cards"))
+            .where(F.col("denied") >= MIN_ALERT_DENIALS)
+        )
+        with temporary_table(denials, "suspect-windows") as suspects:
+            changed = (
+                lookup(windowed, suspects, list(_WINDOW), "inner")
+                .groupBy(*suspects.columns, "window_end")
+                .agg(F.count("*").alias("passages"), F.bool_or("is_new").alias("has_changed"))
+                .where("has_changed")
+            )
+            return table.upsert(changed, arrivals.mark, remove_if=2 * F.col("denied") < F.col("passages"))
 
     follow_passages(warehouse, DENIAL_ALERTS.name, passages, update, 10 * MINUTE, every)
     return table.read()
 
 
-def stream_gate_throughput(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_gate_throughput(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stream the passages and return the five-minute counts per gate."""
     passages = InputTables(spark, data_dir).stream("passages")
-    return count_gate_throughput(Warehouse.at(spark, warehouse_dir), passages)
+    return count_gate_throughput(Warehouse.at(spark, warehouse_dir), passages, every)
 
 
-def stream_denial_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_denial_alerts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stream the passages and return the alerts that point to a broken reader or an attack."""
     passages = InputTables(spark, data_dir).stream("passages")
-    return raise_denial_alerts(Warehouse.at(spark, warehouse_dir), passages)
-
-
-def _touched_windows(arrivals: Arrivals, window: Column, *measures: Column) -> DataFrame:
-    """Measure anew, over all their passages so far, the windows that got a new one."""
-
-    def windowed(passages: DataFrame) -> DataFrame:
-        bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-        return passages.withColumn("window", window).withColumns(bounds)
-
-    return (
-        windowed(arrivals.nearby)
-        .groupBy(*_WINDOW, "window_end")
-        .agg(F.count("*").alias("passages"), F.count_if(is_denied()).alias("denied"), *measures)
-        .join(windowed(arrivals.new).select(*_WINDOW).distinct(), list(_WINDOW), "left_semi")
-    )
+    return raise_denial_alerts(Warehouse.at(spark, warehouse_dir), passages, every)

@@ -18,17 +18,20 @@ UNIQUE_PASSAGES = TableLayout("live", "unique_passages", {"id": "string"} | LAND
 UNIQUE_PASSAGES_DEAD_LETTERS = replace(DEAD_LETTERS, name="unique_passages_dead_letters")
 
 
-def checked_messages(batch: DataFrame) -> DataFrame:
+def checked_messages(batch: DataFrame, strict: bool = False) -> DataFrame:
     """Parse a batch for caching: only rejected messages keep their raw text."""
-    return parsed_messages(batch).withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
+    return parsed_messages(batch, strict).withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
 
 
-def land_messages(warehouse: Warehouse, messages: DataFrame, every: str | None = None) -> None:
-    """Append accepted messages to the landing table and the others to the dead letters."""
+def land_messages(warehouse: Warehouse, messages: DataFrame, every: str | None = None, strict: bool = False) -> None:
+    """Append accepted messages to the landing table and the others to the dead letters.
+
+    With `strict` a message is only accepted if it has all six declared fields.
+    """
     landing, dead_letters = warehouse.table(LANDED_PASSAGES), warehouse.table(DEAD_LETTERS)
 
     def land(batch: DataFrame, mark: Mark) -> dict[str, int]:
-        with cached(checked_messages(batch)) as parsed:
+        with cached(checked_messages(batch, strict)) as parsed:
             return {
                 "accepted": landing.append(accepted(parsed), mark),
                 "rejected": dead_letters.append(rejected(parsed), mark),
@@ -63,16 +66,22 @@ def land_unique_passages(warehouse: Warehouse, messages: DataFrame, every: str |
     return landing.read()
 
 
-def passage_stream_landing(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def passage_stream_landing(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    every: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
     """Land the topic's backlog and return the landing table, in which redeliveries stay repeated."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    land_messages(warehouse, InputTables(spark, data_dir).stream("passage_messages"))
+    land_messages(warehouse, InputTables(spark, data_dir).stream("passage_messages"), every, strict)
     return warehouse.read(LANDED_PASSAGES).select("message_id", *PASSAGE)
 
 
 def stream_deduplicated_landing(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Land each door event of the backlog once, however often the topic delivers it."""
     messages = InputTables(spark, data_dir).stream("passage_messages")
-    return land_unique_passages(Warehouse.at(spark, warehouse_dir), messages)
+    return land_unique_passages(Warehouse.at(spark, warehouse_dir), messages, every)

@@ -20,7 +20,7 @@ from gatehouse.operators.lookups import not_stored
 from gatehouse.operators.passages import unique_passages
 from gatehouse.schemas import INPUT_TABLES, TableLayout
 from gatehouse.session import run_together
-from gatehouse.store.tables import Mark, distinct_days
+from gatehouse.store.tables import Mark
 from gatehouse.store.warehouse import Warehouse
 from gatehouse.streaming.runner import run_stream
 
@@ -28,12 +28,20 @@ LONGEST_DELAY = 48 * HOUR
 
 
 class Arrivals(NamedTuple):
-    """A batch's passages that were not seen before, and all passages so far on the days around."""
+    """A batch's passages that were not seen before, and the earlier ones of the days around them.
+
+    No new passage happened before `since`. It is null in the first batch, when nothing is stored.
+    """
 
     new: DataFrame
-    nearby: DataFrame
+    earlier: DataFrame
+    since: Column
     mark: Mark
 
+    def nearby(self) -> DataFrame:
+        """New and earlier passages together, told apart by `is_new`."""
+        return self.new.withColumn("is_new", F.lit(True)).union(self.earlier.withColumn("is_new", F.lit(False)))
+
 
 def side_table_of(job: str) -> TableLayout:
     """The passages that a job set aside for having no event time or coming too late."""
@@ -55,22 +63,36 @@ def follow_passages(
     columns = INPUT_TABLES["passages"] | {"dm_date_id": "int"}
     log = warehouse.table(TableLayout("live", f"{job}_passages", columns, "dm_date_id"))
     set_aside = warehouse.table(side_table_of(job))
-    days_in_reach = F.array(*(utc_date_id(shifted("event_ts", side * reach)) for side in (-1, 0, 1)))
 
     def admit(batch: DataFrame, mark: Mark) -> dict[str, int]:
+        version = log.version_before(mark)
+        days, *published = _extent(batch, reach) if version else ([], None, None)
+        first, last = (F.timestamp_micros(F.lit(moment).cast("bigint")) for moment in published)
+
+        def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
+            # Copies share their time of publication, by which the scan skips most stored files.
+            return not_stored(unique_passages(rows), stored.where(F.col("published_at").between(first, last)), ["id"])
+
+        earlier = log.read(days, version)
         usable = batch.where(_is_usable()).withColumn("dm_date_id", utc_date_id("event_ts"))
-        unusable = batch.where(~_is_usable())
-        days = distinct_days(usable, F.explode(days_in_reach)) if log.version() else None
         admitted, refused = run_together(
             warehouse.spark,
-            partial(log.append, not_stored(unique_passages(usable), log.read(days), ["id"]), mark),
-            partial(set_aside.append, not_stored(unique_passages(unusable), set_aside.read(), ["id"]), mark),
+            partial(log.append, unseen(usable, earlier), mark),
+            partial(set_aside.append, unseen(batch.where(~_is_usable()), set_aside.read()), mark),
         )
-        updated = update(Arrivals(log.read_marked(mark), log.read(days), mark))
+        updated = update(Arrivals(log.read_marked(mark), earlier, shifted(first, -LONGEST_DELAY), mark))
         return {"admitted": admitted, "set_aside": refused, "updated": updated}
 
     run_stream(warehouse, job, passages, admit, every)
 
 
+def _extent(batch: DataFrame, reach: timedelta) -> tuple[list[int], int | None, int | None]:
+    """The days within reach of a batch's usable passages, and its first and last publication."""
+    sides = (-1, 0, 1) if reach else (0,)
+    days = (F.collect_set(F.when(_is_usable(), utc_date_id(shifted("event_ts", side * reach)))) for side in sides)
+    published = F.unix_micros("published_at")
+    return tuple(batch.agg(F.array_distinct(F.concat(*days)), F.min(published), F.max(published)).first())
+
+
 def _is_usable() -> Column:
     return F.isnotnull("event_ts") & (micros_between("event_ts", "published_at") <= micros(LONGEST_DELAY))
