@@ -18,8 +18,9 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def utc(text: str) -> datetime:
-    """The instant that an ISO date or time without an offset denotes in UTC."""
-    return datetime.fromisoformat(text).replace(tzinfo=UTC)
+    """The instant that an ISO date or time denotes; without an offset it is taken to be in UTC."""
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
 def micros(span: timedelta) -> int:

@@ -36,6 +36,11 @@ GROUPINGS = {
     "by_time": ["is_weekend", "is_daytime"],
 }
 
+FEATURES = sorted({column for grouping in GROUPINGS.values() for column in grouping})
+
+# The regression sees log odds in steps of this size, so that like cases merge into one example.
+EVIDENCE_STEP = 0.25
+
 # A group's rate starts from this many imagined passages at the overall rate.
 PRIOR_PASSAGES = 10
 
@@ -78,11 +83,15 @@ def with_circumstances(passages: DataFrame, inputs: InputTables) -> DataFrame:
     )
 
 
+def half() -> Column:
+    """Which of two halves, 0 or 1, a training passage falls into."""
+    return F.pmod(F.xxhash64("id"), F.lit(2)).cast("int")
+
+
 def train_denial_model(warehouse: Warehouse, passages: DataFrame) -> None:
-    """Learn rates and weights from passages `with_circumstances`, and store both."""
-    columns = sorted({column for grouping in GROUPINGS.values() for column in grouping})
+    """Learn rates and weights from passages `with_circumstances` and their `half`, and store both."""
     cases, totals = materialize_and_measure(
-        passages.groupBy(*columns, F.pmod(F.xxhash64("id"), F.lit(2)).cast("int").alias("half")).agg(
+        passages.groupBy(*FEATURES, "half").agg(
             F.count("*").alias("passages"), F.count_if(is_denied()).alias("denials")
         ),
         passages=F.sum("passages"),
@@ -134,15 +143,13 @@ def denial_risk_model(
 ) -> DataFrame:
     """Train on the passages before `cutoff`, score the later ones, and log how well that went."""
     warehouse, inputs = Warehouse.at(spark, warehouse_dir), InputTables(spark, data_dir)
-    decided = inputs.passages().where(is_granted() | is_denied())
-    is_past = F.col("event_ts") < cutoff
-    train_denial_model(warehouse, with_circumstances(timed_passages(decided.where(is_past)), inputs))
-    later = with_circumstances(timed_passages(decided.where(~is_past)), inputs)
-    scored = materialize(
-        with_denial_risk(warehouse, later).select(
-            "id", "dm_gate_key", "dm_passcard_key", is_denied().alias("denied"), "risk"
-        )
-    )
+    decided = with_circumstances(timed_passages(inputs.passages().where(is_granted() | is_denied())), inputs)
+    # Only the passages to be scored keep their id, which is most of a row's bytes.
+    scored_id = F.when(F.col("event_ts") >= cutoff, F.col("id")).alias("id")
+    passages = materialize(decided.select(scored_id, "dm_status_id", half().alias("half"), *FEATURES))
+    train_denial_model(warehouse, passages.where(F.isnull("id")))
+    risks = with_denial_risk(warehouse, passages.where(F.isnotnull("id")))
+    scored = materialize(risks.select("id", "dm_gate_key", "dm_passcard_key", is_denied().alias("denied"), "risk"))
     with warehouse.log.new_run("denial_risk_model").step("evaluate") as quality:
         quality["area_under_curve"] = area_under_curve(scored)
     return scored
@@ -164,7 +171,9 @@ def _evidence(grouping: str, base_rate: float, halves: list[Column | int]) -> Co
 def _fit(cases: DataFrame) -> tuple[float, list[float]]:
     regression = GeneralizedLinearRegression(family="binomial", weightCol="passages", regParam=0.01, tol=1e-3)
     assembler = VectorAssembler(inputCols=list(GROUPINGS), outputCol="features")
-    examples = cases.select(*GROUPINGS, "passages", (F.col("denials") / F.col("passages")).alias("label"))
+    stepped = ((F.rint(F.col(name) / EVIDENCE_STEP) * EVIDENCE_STEP).alias(name) for name in GROUPINGS)
+    passages = F.sum("passages")
+    examples = cases.groupBy(*stepped).agg(passages.alias("passages"), (F.sum("denials") / passages).alias("label"))
     with temporary_table(examples, "denial-examples") as stored:
         model = regression.fit(assembler.transform(stored))
     return round(model.intercept, DECIMALS), [round(float(weight), DECIMALS) for weight in model.coefficients]

@@ -1,7 +1,8 @@
 """Statistics learned for several groupings of the same rows, such as per gate, per card and per both.
 
-They are aggregated in one shuffle and kept in one table with a partition per grouping. Such a model
-grows with the number of gates and cards, so it is applied by joins and never collected.
+They are aggregated in one shuffle and kept in one table with a partition per grouping, under a 64-bit
+hash of each group. Such a model grows with the number of gates and cards, so it is applied by joins
+and never collected.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ Groupings = dict[str, list[str]]
 
 
 def statistics_layout(name: str, statistics: Columns) -> TableLayout:
-    return TableLayout("models", name, {"grouping_no": "int", "group_key": "string"} | statistics, "grouping_no")
+    return TableLayout("models", name, {"grouping_no": "int", "group_key": "bigint"} | statistics, "grouping_no")
 
 
 def group_by_each(rows: DataFrame, groupings: Groupings) -> GroupedData:
@@ -27,12 +28,12 @@ def group_by_each(rows: DataFrame, groupings: Groupings) -> GroupedData:
 def with_statistics(rows: DataFrame, table: StoredTable, groupings: Groupings) -> DataFrame:
     """Add a struct per grouping with the statistics of the row's group; null for an unseen group."""
     statistics = [name for name in table.columns if name not in ("grouping_no", "group_key")]
-    stored = table.read()
     for number, (name, columns) in enumerate(groupings.items()):
-        groups = stored.where(F.col("grouping_no") == number).select("group_key", F.struct(*statistics).alias(name))
+        groups = table.read([number]).select("group_key", F.struct(*statistics).alias(name))
         rows = lookup(rows.withColumn("group_key", _group_key(columns)), groups, "group_key")
     return rows.drop("group_key")
 
 
 def _group_key(columns: list[str]) -> Column:
-    return F.struct(*columns).cast("string")
+    # The hash skips nulls, so it is also told where they are.
+    return F.xxhash64(*columns, *map(F.isnull, columns))

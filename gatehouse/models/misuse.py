@@ -29,8 +29,10 @@ UNSEEN_DAYS = 50
 # From this score on a day needs checking: its habits together have a chance of about 1 in 160,000.
 ALARM_SCORE = 12.0
 
-_HOLDER = ["person_id", "team"]
-_HABIT = ["kind", "habit"]
+# Each kind of habit and its column. Every day shows the first, which so counts a holder's days.
+_HABITS = {"presence": "is_present", "door": "dm_gate_key", "building": "building_id", "time": "time_block"}
+
+_DAYS_PER_WORD = 64
 
 
 def card_misuse_anomaly_scores(spark: SparkSession, data_dir: str, alarm_score: float = ALARM_SCORE) -> DataFrame:
@@ -39,61 +41,75 @@ def card_misuse_anomaly_scores(spark: SparkSession, data_dir: str, alarm_score:
     `score` is their sum. Passages of cards without a known holder have nothing to be compared with;
     `passcard_validity_check` reports those.
     """
-    shown = materialize(_habits_shown(InputTables(spark, data_dir)))
-
-    def of_kind(kind: str, column: str) -> Column:
-        return F.when(F.col("kind") == kind, F.col(column))
+    inputs = InputTables(spark, data_dir)
+    visits = materialize(_visits(inputs))
+    departments = latest_rows(inputs.landed(PERSON), PERSON, "department_id").withColumnRenamed(PERSON.key, "person_id")
+    # As a struct, the missing department is a team like any other in joins.
+    habits = lookup(_habit_days(visits), departments, "person_id").withColumn("team", F.struct("department_id"))
+    surprises = materialize(_surprises(materialize(habits)))
 
     kinds = ("door", "building", "time")
+    for kind in kinds:
+        of_kind = surprises.where(F.col("kind") == kind).select("person_id", "habit", F.struct("surprise", "team"))
+        visits = lookup(visits, of_kind.toDF("person_id", _HABITS[kind], kind), ["person_id", _HABITS[kind]])
     score = sum(F.col(f"{kind}_surprise") for kind in kinds)
     return (
-        shown.join(_surprises(shown), [*_HOLDER, *_HABIT])
-        .groupBy("dm_passcard_key", "event_date", "person_id", F.col("team.department_id").alias("department_id"))
+        visits.groupBy("dm_passcard_key", "event_date", "person_id", "door.team.department_id")
         .agg(
-            F.sum(of_kind("door", "passages")).alias("passages"),
-            F.sum(of_kind("door", "denied")).alias("denied"),
-            F.max(F.when(F.col("kind") == "door", F.struct("surprise", "habit"))).habit.alias("oddest_gate_key"),
-            *(F.zeroifnull(F.max(of_kind(kind, "surprise"))).alias(f"{kind}_surprise") for kind in kinds),
+            F.count("*").alias("passages"),
+            F.count_if("denied").alias("denied"),
+            *(F.zeroifnull(F.max(f"{kind}.surprise")).alias(f"{kind}_surprise") for kind in kinds),
         )
         .withColumns({"score": score, "needs_check": score >= alarm_score})
     )
 
 
-def _habits_shown(inputs: InputTables) -> DataFrame:
-    """One row per card, holder, day and habit."""
-    departments = latest_rows(inputs.landed(PERSON), PERSON, "department_id")
+def _visits(inputs: InputTables) -> DataFrame:
+    """One narrow row per passage, with its holder, day and habits."""
     passages = with_card(timed_passages(inputs.passages()), inputs.landed(PASSCARD), "person_id")
-    passages = lookup(passages, departments.withColumnRenamed(PERSON.key, "person_id"), "person_id")
-    passages = lookup(passages, gate_buildings(inputs.landed(LOCATION)), "dm_gate_key")
     day = utc_date("event_ts")
     hour_of_two_days = utc_hour("event_ts") + F.when(is_weekend(day), 24).otherwise(0)
-    habits = {
-        "door": F.col("dm_gate_key"),
-        "building": F.col("building_id"),
-        "time": floor_div(hour_of_two_days, HOURS_PER_TIME_BLOCK),
-    }
-    card_day = ["dm_passcard_key", "event_date", *_HOLDER]
-    # As a struct, the missing department is a team like any other in joins.
+    return lookup(passages, gate_buildings(inputs.landed(LOCATION)), "dm_gate_key").select(
+        "dm_passcard_key",
+        "person_id",
+        day.alias("event_date"),
+        "dm_gate_key",
+        "building_id",
+        floor_div(hour_of_two_days, HOURS_PER_TIME_BLOCK).alias("time_block"),
+        is_denied().alias("denied"),
+    )
+
+
+def _habit_days(visits: DataFrame) -> DataFrame:
+    """On how many different days each holder has shown each habit.
+
+    Days are united as the bits of a word, so a habit costs the shuffle one row and not one per day.
+    """
+    day = F.unix_date("event_date")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, F.lit(_DAYS_PER_WORD)))
+    kinds = [F.col(column).alias(kind) for kind, column in _HABITS.items()]
     return (
-        passages.withColumns(habits | {"event_date": day, "team": F.struct("department_id")})
-        .unpivot([*card_day, "dm_status_id"], list(habits), *_HABIT)
+        visits.withColumn("is_present", F.lit(1))
+        .unpivot(["person_id", "event_date"], kinds, "kind", "habit")
         .where(F.isnotnull("habit"))
-        .groupBy(*card_day, *_HABIT)
-        .agg(F.count("*").alias("passages"), F.count_if(is_denied()).alias("denied"))
+        .groupBy("person_id", "kind", "habit", floor_div(day, _DAYS_PER_WORD))
+        .agg(F.bit_count(F.bit_or(bit)).alias("days"))
+        .groupBy("person_id", "kind", "habit")
+        .agg(F.sum("days").alias("days"))
     )
 
 
-def _surprises(shown: DataFrame) -> DataFrame:
+def _surprises(habits: DataFrame) -> DataFrame:
     """The surprise of each habit that a holder has shown, with the day in question left out."""
-    days = F.count_distinct("event_date")
-    own_days = shown.groupBy(*_HOLDER).agg(days.alias("own_days"))
-    own_habits = shown.groupBy(*_HOLDER, *_HABIT).agg(days.alias("own_shown"))
-    team_days = own_days.groupBy("team").agg(F.sum("own_days").alias("team_days"))
-    team_habits = own_habits.groupBy("team", *_HABIT).agg(F.sum("own_shown").alias("team_shown"))
-    counts = lookup(lookup(own_habits, team_habits, ["team", *_HABIT]), lookup(own_days, team_days, "team"), _HOLDER)
-
-    among_colleagues = (F.col("team_shown") - F.col("own_shown") + 1) / (
-        F.col("team_days") - F.col("own_days") + UNSEEN_DAYS
+    in_team = habits.groupBy("team", "kind", "habit").agg(F.sum("days").alias("team_days"))
+    shown = lookup(habits, in_team, ["team", "kind", "habit"]).withColumns(
+        {"own": F.col("days") - 1, "colleagues": F.col("team_days") - F.col("days")}
+    )
+    is_presence = F.col("kind") == "presence"
+    present = shown.where(is_presence).select("person_id", F.struct("own", "colleagues").alias("present"))
+
+    among_colleagues = (F.col("colleagues") + 1) / (F.col("present.colleagues") + UNSEEN_DAYS)
+    chance = (F.col("own") + COLLEAGUE_DAYS * among_colleagues) / (F.col("present.own") + COLLEAGUE_DAYS)
+    return lookup(shown.where(~is_presence), present, "person_id").select(
+        "person_id", "team", "kind", "habit", (-F.log(chance)).alias("surprise")
     )
-    chance = (F.col("own_shown") - 1 + COLLEAGUE_DAYS * among_colleagues) / (F.col("own_days") - 1 + COLLEAGUE_DAYS)
-    return counts.select(*_HOLDER, *_HABIT, (-F.log(chance)).alias("surprise"))

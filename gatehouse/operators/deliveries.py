@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.entities import ENTITIES, Entity
 from gatehouse.functions.parsing import cell_text, csv_cells, evaluated_once, strict_cast
-from gatehouse.operators.lookups import lookup
+from gatehouse.operators.lookups import splittable
 
 
 def is_routed_to(entity: Entity) -> Column:
@@ -98,7 +98,7 @@ def lines_of_files(lines: DataFrame, files: DataFrame, how: str = "left_semi") -
     A file that arrives again under an old name, for example after a repair, is another file. An
     inner join adds the file's row as the struct `file`.
     """
-    files = files.select(F.struct(*files.columns).alias("file"))
+    files = splittable(files, "file_path").select(F.struct(*files.columns).alias("file"))
     same_name = F.col("file_path") == F.col("file.file_path")
     same_arrival = F.col("arrived_at").between(F.col("file.arrived_at"), F.col("file.completed_at"))
-    return lookup(lines, files, same_name & same_arrival, how)
+    return lines.join(files, same_name & same_arrival, how)

@@ -1,5 +1,7 @@
 """Graph algorithms as repeated joins and aggregations. No node's neighbours are ever collected."""
 
+from math import inf, sqrt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from gatehouse.operators.lookups import lookup
 from gatehouse.store.scratch import materialize, materialize_and_measure
 
 # Passes of PageRank that run as one query before its lineage is cut and its error is checked.
-_PASSES_PER_CHECK = 8
+_PASSES_PER_CHECK = 6
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -45,33 +47,37 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     """The weighted PageRank of each `node`, within `tolerance` of its exact value, relatively.
 
     Solves score = 1 + damping * inflow and scales the scores to sum to 1, which is the same as
-    letting dead ends pass their rank on evenly. If a pass moves no score by more than e, every score
-    is within the fraction e of its solution; scaling can double that. `edges` is read many times,
+    letting dead ends pass their rank on evenly. If no score misses its equation by more than e, every
+    score is within the fraction e of its solution; scaling can double that.
+
+    People mostly go back the way they came. On such a graph, passes with momentum (the second-order
+    method of Golub and Varga, 1961) converge about three times as fast as plain ones. They are given
+    up as soon as they fall behind the pace that plain passes guarantee. `edges` is read several times,
     so it should be a stored table.
     """
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     nodes = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
-    # A link of share 0 to itself keeps each node in the result and shows it its last score.
+    # A link of share 0 to itself keeps each node in the result and shows it its last scores.
     links = materialize(
         lookup(edges, outflow, "source", "inner")
         .select("source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share"))
         .unionByName(nodes.withColumns({"target": F.col("source"), "share": F.lit(0.0)}))
     )
-    new_score = 1 + F.sum(F.col("share") * F.col("score"))
-    last_score = F.max(F.when(F.col("source") == F.col("target"), F.col("score")))
-    scores = nodes.withColumn("score", F.lit(1 / (1 - damping)))
+    scores = nodes.withColumns(dict.fromkeys(["score", "last_score"], F.lit(1 / (1 - damping))))
+    momentum, total_miss = 2 / (1 + sqrt(1 - damping**2)) - 1, inf
     while True:
-        for _ in range(_PASSES_PER_CHECK):
-            scores = (
-                links.join(scores, "source")
-                .groupBy("target")
-                .agg(new_score.alias("score"), F.abs(new_score - last_score).alias("change"))
-                .withColumnRenamed("target", "source")
-            )
-        scores, measured = materialize_and_measure(scores, change=F.max("change"), total=F.sum("score"))
-        if (measured["change"] or 0) <= tolerance / (2 + tolerance):
-            rank = F.col("score") / F.lit(measured["total"])
+        scores, measured = materialize_and_measure(
+            _rank_passes(links, scores, momentum),
+            worst_miss=F.max("miss"),
+            total_miss=F.sum("miss"),
+            total=F.sum("last_score"),
+        )
+        if (measured["worst_miss"] or 0) <= tolerance / (2 + tolerance):
+            rank = F.col("last_score") / F.lit(measured["total"])
             return scores.select(F.col("source").alias("node"), rank.alias("rank"))
+        if measured["total_miss"] > total_miss * damping**_PASSES_PER_CHECK:
+            momentum = 0.0
+        total_miss = measured["total_miss"]
 
 
 def earliest_arrivals(contacts: DataFrame, sources: DataFrame, max_hops: int) -> DataFrame:
@@ -100,6 +106,23 @@ def earliest_arrivals(contacts: DataFrame, sources: DataFrame, max_hops: int) ->
     return reached.drop("improved_by")
 
 
+def _rank_passes(links: DataFrame, scores: DataFrame, momentum: float) -> DataFrame:
+    """Improve the scores a few times. `miss` is by how much `last_score` misses its equation."""
+    is_own = F.col("source") == F.col("target")
+    received = 1 + F.sum(F.col("share") * F.col("score"))
+    current, last = (F.max(F.when(is_own, F.col(name))) for name in ("score", "last_score"))
+    improved = [
+        (received + momentum * (received - last)).alias("score"),
+        current.alias("last_score"),
+        F.abs(received - current).alias("miss"),
+    ]
+    for _ in range(_PASSES_PER_CHECK):
+        # The scores stay where the last pass left them, so a pass is a single shuffle.
+        passed_on = links.join(scores.hint("shuffle_hash"), "source")
+        scores = passed_on.groupBy("target").agg(*improved).withColumnRenamed("target", "source")
+    return scores
+
+
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("source").agg(F.least(F.min("target"), "source").alias("least"))
     return lookup(edges, least, "source", "inner")

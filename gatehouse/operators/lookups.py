@@ -3,19 +3,27 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatehouse.functions.parsing import evaluated_once
 from gatehouse.operators.history import END, START
 
 
-def lookup(
-    rows: DataFrame, dimension: DataFrame, on: str | list[str] | Column, how: str = "left"
-) -> DataFrame:
+def lookup(rows: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join `rows` to a dimension without forcing a strategy.
 
     Spark broadcasts the dimension if it measures it as small, and otherwise splits the partitions
-    of hot keys. It can only split if both sides come straight out of a shuffle, which a dimension
-    that was just grouped by the same key would not; rebalancing it sees to that.
+    of hot keys.
+    """
+    return rows.join(splittable(dimension, on if isinstance(on, str) else on[0]), on, how)
+
+
+def splittable(dimension: DataFrame, key: str) -> DataFrame:
+    """Prepare the small side of a join so that Spark can split the other side's hot keys.
+
+    It can only do so if both sides come straight out of a shuffle, which a dimension that was just
+    grouped by the join key would not. Producing that column anew makes the join shuffle it again, and
+    costs nothing if it is broadcast.
     """
-    return rows.join(dimension.hint("rebalance"), on, how)
+    return dimension.withColumn(key, evaluated_once(F.col(key)))
 
 
 def lookup_as_of(
@@ -33,7 +41,7 @@ def lookup_as_of(
         & (F.col("_from") <= F.col(at))
         & (F.isnull("_until") | (F.col(at) < F.col("_until")))
     )
-    return lookup(rows, versions, in_force, how).drop("_key", "_from", "_until")
+    return rows.join(splittable(versions, "_key"), in_force, how).drop("_key", "_from", "_until")
 
 
 def not_stored(rows: DataFrame, stored: DataFrame, on: list[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Audit tables that are derived from a backlog as a whole: dead letters and dimension runs."""
+"""The audit of dimension loads, derived from the landed rows as a whole."""
 
 from functools import reduce
 
@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from gatehouse.entities import ENTITIES, Entity
 from gatehouse.functions.keys import row_hash
 from gatehouse.operators.history import load_order
-from gatehouse.operators.messages import parsed_messages, rejected
-from gatehouse.schemas import DEAD_LETTERS, TableLayout
+from gatehouse.schemas import TableLayout
 from gatehouse.sources.tables import InputTables
 from gatehouse.store.warehouse import Warehouse
 
@@ -29,17 +28,6 @@ DIMENSION_RUNS = TableLayout(
 )
 
 
-def passage_dead_letters(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Keep each rejected door message with its raw text and reason, to be repaired and sent again.
-
-    Messages that the dead-letter table holds from an earlier run are not added a second time.
-    """
-    dead_letters = Warehouse.at(spark, warehouse_dir).table(DEAD_LETTERS)
-    rejects = rejected(parsed_messages(InputTables(spark, data_dir).read("passage_messages")))
-    dead_letters.append(rejects.join(dead_letters.read().select("message_id").distinct(), "message_id", "left_anti"))
-    return dead_letters.read()
-
-
 def dimension_run_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Account for every row of every dimension load, and store the counts.
 

@@ -29,6 +29,13 @@ from gatehouse.store.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# So many files are named in the application's log. The audit tables list them all.
+LOGGED_FILES = 100
+
+_FAULTY_FILE = "%(file_path)s %(outcome)s: %(bad_records)d bad records, the first on line %(first_bad_line)d"
+
+UNROUTED_FILES = TableLayout("audit", "unrouted_files", {"file_path": "string", "arrived_at": "timestamp"})
+
 DELIVERY_AUDIT = TableLayout(
     "audit",
     "deliveries",
@@ -83,7 +90,7 @@ def land_files(
             warehouse.spark,
             lambda: landing.append(_with_run(good, entity)),
             lambda: quarantine_bad_records(warehouse, entity, lines),
-            lambda: _log_faulty_files(files),
+            lambda: _warn_of(files.where(F.col("bad_records") > 0), _FAULTY_FILE),
         )
         listed = ledger.append(files, Mark("landing", landing.version()))
     return {"files": listed, "landed": landed, "quarantined": quarantined}
@@ -96,7 +103,7 @@ def quarantine_bad_records(warehouse: Warehouse, entity: Entity, checked: DataFr
     return quarantine.append(bad.join(quarantine.read(), ["file_path", "arrived_at", "line_no"], "left_anti"))
 
 
-def inbox_file_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+def inbox_file_routing(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Tell for each file in the inbox which load it feeds and its place in that load's queue.
 
     Files queue by arrival, whatever time their names carry. Those without a route are logged and
@@ -109,8 +116,9 @@ def inbox_file_routing(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("entity", route())
         .withColumn("queue", F.coalesce("entity", F.lit("")))
     )
-    for file in files.where(F.isnull("entity")).toLocalIterator():
-        logger.warning("%s has no route and stays in the inbox", file.file_path)
+    unrouted = files.where(F.isnull("entity"))
+    Warehouse.at(spark, warehouse_dir).table(UNROUTED_FILES).overwrite(unrouted)
+    _warn_of(unrouted, "%(file_path)s has no route and stays in the inbox")
     queued = with_running_totals(files, ["queue"], ["arrived_at", "file_path"], {"position": F.lit(1)})
     position = F.when(F.isnotnull("entity"), F.col("position"))
     return queued.select("file_path", "entity", "arrived_at", "records", position.alias("queue_position"))
@@ -188,16 +196,9 @@ def _with_run(records: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def _log_faulty_files(files: DataFrame) -> None:
-    for file in files.where(F.col("bad_records") > 0).toLocalIterator():
-        logger.warning(
-            "%s %s: %d of %d records are bad, the first on line %d",
-            file.file_path,
-            file.outcome,
-            file.bad_records,
-            file.records,
-            file.first_bad_line,
-        )
+def _warn_of(files: DataFrame, message: str) -> None:
+    for file in files.orderBy("file_path").take(LOGGED_FILES):
+        logger.warning(message, file.asDict())
 
 
 def _content_fingerprint() -> Column:

@@ -1,16 +1,20 @@
-"""The department tree, which is deep and, as delivered, has loops and missing parents."""
+"""Departments: their tree, which is deep and has loops and missing parents, and their use of space."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.entities import DEPARTMENT, PERSON
+from gatehouse.entities import DEPARTMENT, LOCATION, PASSCARD, PERSON
 from gatehouse.functions.codes import is_employed
+from gatehouse.functions.times import seconds_between, utc_date, week_start
 from gatehouse.operators.hierarchy import paths_to_top, subtree_totals
-from gatehouse.operators.history import latest_rows
+from gatehouse.operators.history import latest_rows, versions
+from gatehouse.operators.lookups import lookup, lookup_as_of
+from gatehouse.operators.passages import gate_buildings, stays, with_card
 from gatehouse.reports.period import REPORT_DAY
 from gatehouse.sources.tables import InputTables
+from gatehouse.store.scratch import materialize
 
 
 def department_hierarchy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,5 +47,30 @@ def department_subtree_rollup(spark: SparkSession, data_dir: str, day: date = RE
     )
 
 
+def department_space_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's weekly share of the time spent in a building's rooms, to divide costs by.
+
+    A stay counts for the week and the holder's department at its start. Time that can be put down to
+    no department has a row of its own, so a building's shares sum to 1.
+    """
+    inputs = InputTables(spark, data_dir)
+    staff = versions(inputs.landed(PERSON), PERSON, "department_id").withColumnRenamed(PERSON.key, "person_id")
+    visits = lookup(stays(inputs.passages()), gate_buildings(inputs.landed(LOCATION)), "dm_gate_key", "inner")
+    visits = visits.withColumn("event_ts", F.col("entered_at"))
+    building_week = ["week_start", "building_id"]
+    usage = materialize(
+        lookup_as_of(with_card(visits, inputs.landed(PASSCARD), "person_id", how="left"), staff, "person_id")
+        .withColumn("week_start", week_start(utc_date("entered_at")))
+        .groupBy(*building_week, "department_id")
+        .agg(
+            F.count("*").alias("stays"),
+            F.count_distinct("dm_passcard_key").alias("cards"),
+            F.sum(seconds_between("entered_at", "left_at")).alias("stay_seconds"),
+        )
+    )
+    totals = usage.groupBy(*building_week).agg(F.sum("stay_seconds").alias("total"))
+    return lookup(usage, totals, building_week).withColumn("share", F.try_divide("stay_seconds", "total")).drop("total")
+
+
 def _tree(inputs: InputTables) -> DataFrame:
     return latest_rows(inputs.landed(DEPARTMENT), DEPARTMENT, "parent_id").toDF("node", "parent")

@@ -12,6 +12,7 @@ from gatehouse.functions.times import (
     HOUR,
     MINUTE,
     SECOND,
+    floor_div,
     micros,
     micros_between,
     seconds_between,
@@ -24,7 +25,7 @@ from gatehouse.functions.times import (
 )
 from gatehouse.operators.history import END, START, latest_rows, versions
 from gatehouse.operators.lookups import lookup, lookup_as_of
-from gatehouse.operators.passages import granted_passages, timed_passages
+from gatehouse.operators.passages import granted_passages, timed_passages, unique_passages
 from gatehouse.operators.quantiles import percentile_rank, values_at_ranks
 from gatehouse.operators.sequences import trailing_counts
 from gatehouse.sources.tables import InputTables
@@ -32,6 +33,12 @@ from gatehouse.store.scratch import materialize
 
 HOURS_OF_WEEK = 7 * 24
 
+# An event that claims to be older than this comes from a clock that has restarted.
+RESTARTED_CLOCK_LAG = 365 * DAY
+
+# So many times without a fraction of a second are no coincidence.
+MIN_WHOLE_SECONDS = 3
+
 
 def gate_state_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gate's periods of one operating state, with the passages that it saw meanwhile."""
@@ -75,6 +82,30 @@ def gate_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gate_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a gate's clock was at fault: silent, fast, restarted or too coarse.
+
+    Days go by publication, since the gate's own dates are what is in doubt. `seconds_ahead` is the
+    least by which a fast clock must be set back.
+    """
+    lead = micros_between("published_at", "event_ts")
+    is_ahead = lead > micros(SECOND)
+    is_whole = F.unix_micros("event_ts") % micros(SECOND) == 0
+    return (
+        unique_passages(InputTables(spark, data_dir).passages())
+        .groupBy("dm_gate_key", utc_date("published_at").alias("publish_date"))
+        .agg(
+            F.count("*").alias("passages"),
+            F.count_if(F.isnull("event_ts")).alias("untimed"),
+            F.count_if(is_ahead).alias("ahead"),
+            F.count_if(lead < -micros(RESTARTED_CLOCK_LAG)).alias("restarted"),
+            ((F.count("event_ts") >= MIN_WHOLE_SECONDS) & F.bool_and(is_whole)).alias("whole_seconds_only"),
+            floor_div(F.max(F.when(is_ahead, lead)), micros(SECOND)).alias("seconds_ahead"),
+        )
+        .where((F.col("untimed") + F.col("ahead") + F.col("restarted") > 0) | F.col("whole_seconds_only"))
+    )
+
+
 def gate_peak_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gate's busiest sixty seconds of a day, as a share of its rated throughput."""
     inputs = InputTables(spark, data_dir)

@@ -55,6 +55,27 @@ def dimension_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans.select(*links.columns)
 
 
+def stale_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that the latest full lists no longer name, and how many loads in a row they missed.
+
+    Absence closes no version, so a gate that was taken down stays current until someone notices it
+    here. Passcards are left out, because their deliveries are not full lists.
+    """
+    inputs = InputTables(spark, data_dir)
+
+    def keys_of(entity: Entity) -> DataFrame:
+        rows = inputs.landed(entity).where(F.isnotnull(entity.key))
+        return rows.select(F.lit(entity.folder), F.col(entity.key).cast("string"), "loaded_at")
+
+    listed = reduce(DataFrame.union, map(keys_of, (PERSON, DEPARTMENT, GATE, LOCATION)))
+    listed = listed.toDF("entity", "entity_key", "last_listed_at")
+    load = ["entity", "last_listed_at"]
+    later_loads = F.row_number().over(Window.partitionBy("entity").orderBy(F.desc("last_listed_at"))) - 1
+    loads = listed.select(*load).distinct().withColumn("missed_loads", later_loads)
+    keys = listed.groupBy("entity", "entity_key").agg(F.max("last_listed_at").alias("last_listed_at"))
+    return lookup(keys, loads.where(F.col("missed_loads") > 0), load, "inner").select(*keys.columns, "missed_loads")
+
+
 def fact_high_water_mark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What daily loads would lose if they took only passages after the greatest event time so far.
 
@@ -95,7 +116,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     passages = landed.groupBy(*landed.columns).agg(F.count("*").alias("copies"))
     for entity in (GATE, PASSCARD):
         keys = inputs.landed(entity).select(entity.key).distinct()
-        passages = lookup(passages, keys, F.col(f"dm_{entity.key}") == F.col(entity.key))
+        passages = lookup(passages, keys.withColumn(f"dm_{entity.key}", F.col(entity.key)), f"dm_{entity.key}")
     fate = (
         F.when(~is_complete(), "incomplete")
         .when(F.isnull(GATE.key), "unknown_gate")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.entities import GATE, PASSCARD, PERSON, Entity
-from gatehouse.functions.codes import is_complete
-from gatehouse.functions.keys import utc_date_id, utc_time_id
+from gatehouse.functions.codes import is_complete, is_denied
+from gatehouse.functions.keys import date_id, utc_date_id, utc_time_id
+from gatehouse.functions.times import utc_date
 from gatehouse.operators.history import END, START, latest_rows, versions
 from gatehouse.operators.lookups import lookup, lookup_as_of
 from gatehouse.operators.passages import timed_passages, unique_passages
@@ -62,3 +63,24 @@ def passage_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.groupBy(
         "year", "month", "day_is_weekday", "hours", "status_code", "direction", "gate_state", "security_name"
     ).agg(F.count("*").alias("passages"), F.count_distinct("dm_passcard_key").alias("cards"))
+
+
+def calendar_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages, denials and distinct cards per day, with all that the date dimension says of it.
+
+    Every day from the first to the last publication has a row, so that an outage shows as a zero.
+    """
+    landed = InputTables(spark, data_dir).passages()
+    traffic = (
+        timed_passages(landed)
+        .groupBy(utc_date("event_ts").alias("date"))
+        .agg(
+            F.count("*").alias("passages"),
+            F.count_if(is_denied()).alias("denied"),
+            F.count_distinct("dm_passcard_key").alias("cards"),
+        )
+    )
+    period = F.sequence(utc_date(F.min("published_at")), utc_date(F.max("published_at")))
+    published_days = landed.agg(period.alias("dates")).select(F.explode("dates").alias("date"))
+    days = published_days.join(traffic, "date", "full").fillna(0).withColumn("id", date_id("date"))
+    return static.date_dimension(spark).join(days, "id").drop("date").withColumnRenamed("id", "dm_date_id")

@@ -29,6 +29,7 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and partition counts come from spark-submit or `settings`."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
         # Recording the Python call site of every column expression slows down planning.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

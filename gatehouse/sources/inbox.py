@@ -90,7 +90,9 @@ class FolderInbox:
         )
 
     def _relative(self, uri: Column) -> Column:
-        encoded = F.substr(uri, F.lit(len(self.folder.uri()) + 2))
+        """A file's path below the inbox. Levels are counted, as one address has several spellings."""
+        levels = sum(bool(name) for name in self.folder.address().split("/"))
+        encoded = F.regexp_replace(uri, rf"\A([^/]+/+){{{levels}}}", "")
         return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 

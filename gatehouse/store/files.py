@@ -29,11 +29,6 @@ class Folder:
         file_system, path = self._open(self.path)
         return file_system.makeQualified(path).toString()
 
-    def uri(self) -> str:
-        """The folder's full address, encoded the way Spark reports the paths of files."""
-        file_system, path = self._open(self.path)
-        return file_system.makeQualified(path).toUri().toString()
-
     def has(self, name: str) -> bool:
         file_system, path = self._open(f"{self.path}/{name}")
         return file_system.exists(path)

@@ -1,5 +1,6 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,19 +10,38 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from gatehouse.store.files import Folder, TemporaryFolder
 
+_SCRATCH_SETTING = "spark.gatehouse.scratchFolder"
+
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
+    """This application's part of `spark.checkpoint.dir`. Only a local session may do without one."""
+    if path := spark.conf.get(_SCRATCH_SETTING, None):
+        return Folder(spark, path)
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="gatehouse-"))
         path = context.getCheckpointDir()
     return Folder(spark, path) / f"gatehouse-{context.applicationId}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Give the jobs in a block a new scratch folder, which is removed when the block ends.
+
+    Their results may rest on it, so they must be written or collected inside the block.
+    """
+    outer = shared_folder(spark)
+    with TemporaryFolder(outer, "run") as folder:
+        spark.conf.set(_SCRATCH_SETTING, folder.path)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SCRATCH_SETTING, outer.path)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> Folder:
     return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 

@@ -22,7 +22,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str, name: str | None = None):
         self.spark = configure(spark)
         self.folder = Folder(spark, path)
-        self.name = name or f"gatehouse_{sha256(self.folder.uri().encode()).hexdigest()[:12]}"
+        self.name = name or f"gatehouse_{sha256(self.folder.address().encode()).hexdigest()[:12]}"
         self.log = RunLog(self.folder / "audit" / "run_log")
 
     @classmethod

@@ -44,14 +44,17 @@ def track_card_sessions(warehouse: Warehouse, passages: DataFrame, every: str |
             where=F.col("ended_at") >= shifted(arrivals.since, -LONGEST_PAUSE),
             matching=arrivals.new.select("dm_passcard_key").distinct(),
         )
-        spans = _spans(arrivals.new).unionByName(
-            stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True
+        spans = _spans(arrivals.new).withColumn("is_stored", F.lit(False))
+        spans = spans.unionByName(stored.withColumn("is_stored", F.lit(True)))
+        # A stored session that no longer starts one counts for its new session and removes its own row.
+        is_absorbed = F.col("is_stored") & (F.col("started_at") != F.col("session_start"))
+        row_start = F.when(F.col("removes"), F.col("started_at")).otherwise(F.col("session_start"))
+        sessions = _merged(
+            with_session_start(spans, ["dm_passcard_key"], LONGEST_PAUSE)
+            .withColumn("removes", F.explode(F.when(is_absorbed, F.lit([False, True])).otherwise(F.lit([False]))))
+            .groupBy("dm_passcard_key", row_start, "removes")
         )
-        spans = with_session_start(spans, ["dm_passcard_key"], LONGEST_PAUSE)
-        sessions = _merged(spans.groupBy("dm_passcard_key", "session_start"))
-        is_absorbed = F.col("started_at") != F.col("session_start")
-        absorbed = spans.where(F.col("is_stored") & is_absorbed).drop("is_stored")
-        return table.upsert(sessions.unionByName(absorbed), arrivals.mark, remove_if=is_absorbed)
+        return table.upsert(sessions, arrivals.mark, remove_if=F.col("removes"))
 
     follow_passages(warehouse, CARD_SESSIONS.name, passages, update, every=every)
     gates = {"first_gate_key": F.col("first.dm_gate_key"), "last_gate_key": F.col("last.dm_gate_key")}

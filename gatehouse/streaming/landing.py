@@ -23,10 +23,17 @@ def checked_messages(batch: DataFrame, strict: bool = False) -> DataFrame:
     return parsed_messages(batch, strict).withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
 
 
-def land_messages(warehouse: Warehouse, messages: DataFrame, every: str | None = None, strict: bool = False) -> None:
+def land_messages(
+    warehouse: Warehouse,
+    messages: DataFrame,
+    every: str | None = None,
+    strict: bool = False,
+    job: str = "land_messages",
+) -> None:
     """Append accepted messages to the landing table and the others to the dead letters.
 
-    With `strict` a message is only accepted if it has all six declared fields.
+    With `strict` a message is only accepted if it has all six declared fields. `job` names the
+    checkpoint, so each source of messages needs a name of its own.
     """
     landing, dead_letters = warehouse.table(LANDED_PASSAGES), warehouse.table(DEAD_LETTERS)
 
@@ -37,7 +44,7 @@ def land_messages(warehouse: Warehouse, messages: DataFrame, every: str | None =
                 "rejected": dead_letters.append(rejected(parsed), mark),
             }
 
-    run_stream(warehouse, "land_messages", messages, land, every)
+    run_stream(warehouse, job, messages, land, every)
 
 
 def land_unique_passages(warehouse: Warehouse, messages: DataFrame, every: str | None = None) -> DataFrame:
