@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gatehouse.functions.times import DAY, HOUR, MINUTE, SECOND, utc
 from gatehouse.jobs import PACKAGES, Job, all_jobs, jobs_in
 from gatehouse.plans.full_run import run_warehouse, table_counts
+from gatehouse.plans.intake import open_inbox
 from gatehouse.session import build_session
-from gatehouse.sources.inbox import FolderInbox
 from gatehouse.sources.tables import InputTables
 from gatehouse.sources.topic import json_line_messages, kafka_messages
 from gatehouse.store.scratch import scratch_space
@@ -59,9 +59,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.warehouse_dir, options.name)
-    inbox = FolderInbox(spark, options.inbox_dir) if options.inbox_dir else None
-    run_warehouse(warehouse, InputTables(spark, options.data_dir), inbox)
+    warehouse, inputs = Warehouse(spark, options.warehouse_dir, options.name), InputTables(spark, options.data_dir)
+    run_warehouse(warehouse, inputs, open_inbox(warehouse, inputs, options.inbox_dir), not options.trust_ids)
     _deliver(table_counts(warehouse))
 
 
@@ -95,6 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--data-dir", required=True, help="the folder of the input tables")
     load.add_argument("--warehouse-dir", required=True)
     load.add_argument("--inbox-dir", help="a folder of CSV deliveries, instead of the table inbox_lines")
+    load.add_argument("--trust-ids", action="store_true", help="look for a repeated id only on its own event day")
     load.add_argument("--name", help="what the warehouse's databases in the catalog start with")
 
     land = commands.add_parser("land", help="append door messages to a warehouse's landing table")

@@ -9,7 +9,8 @@ class Entity:
 
     `cells` maps column names to Spark types in the order of a record's cells; the first is the key.
     With `loads_as_one_run` all waiting files take effect together, when the last one arrived;
-    otherwise each file takes effect at its own arrival.
+    otherwise each file takes effect at its own arrival. With `has_run_table` a run's rows land in a
+    table of their own, which the next run overwrites, before they join the landing history.
     """
 
     name: str
@@ -18,6 +19,7 @@ class Entity:
     file_prefix: str = ""
     file_suffix: str = ""
     loads_as_one_run: bool = False
+    has_run_table: bool = False
 
     @property
     def key(self) -> str:
@@ -88,6 +90,7 @@ GATE = Entity(
         "state": "string",
         "throughput": "string",
     },
+    has_run_table=True,
 )
 
 LOCATION = Entity(
@@ -101,6 +104,7 @@ LOCATION = Entity(
         "floor_number": "bigint",
         "description": "string",
     },
+    has_run_table=True,
 )
 
 PASSCARD = Entity(

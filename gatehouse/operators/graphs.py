@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.operators.lookups import lookup
+from gatehouse.operators.skew import crowded_keys
 from gatehouse.store.scratch import materialize, materialize_and_measure
 
 # Passes of PageRank that run as one query before its lineage is cut and its error is checked.
@@ -64,10 +65,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         .unionByName(nodes.withColumns({"target": F.col("source"), "share": F.lit(0.0)}))
     )
     scores = nodes.withColumns(dict.fromkeys(["score", "last_score"], F.lit(1 / (1 - damping))))
+    has_hubs = bool(crowded_keys(links, ["source"]))
     momentum, total_miss = 2 / (1 + sqrt(1 - damping**2)) - 1, inf
     while True:
         scores, measured = materialize_and_measure(
-            _rank_passes(links, scores, momentum),
+            _rank_passes(links, scores, momentum, has_hubs),
             worst_miss=F.max("miss"),
             total_miss=F.sum("miss"),
             total=F.sum("last_score"),
@@ -106,7 +108,7 @@ def earliest_arrivals(contacts: DataFrame, sources: DataFrame, max_hops: int) ->
     return reached.drop("improved_by")
 
 
-def _rank_passes(links: DataFrame, scores: DataFrame, momentum: float) -> DataFrame:
+def _rank_passes(links: DataFrame, scores: DataFrame, momentum: float, has_hubs: bool) -> DataFrame:
     """Improve the scores a few times. `miss` is by how much `last_score` misses its equation."""
     is_own = F.col("source") == F.col("target")
     received = 1 + F.sum(F.col("share") * F.col("score"))
@@ -117,8 +119,9 @@ def _rank_passes(links: DataFrame, scores: DataFrame, momentum: float) -> DataFr
         F.abs(received - current).alias("miss"),
     ]
     for _ in range(_PASSES_PER_CHECK):
-        # The scores stay where the last pass left them, so a pass is a single shuffle.
-        passed_on = links.join(scores.hint("shuffle_hash"), "source")
+        # Unless a hub's links must be split, the scores stay where they are and a pass is one shuffle.
+        scores = scores.hint("shuffle_hash")
+        passed_on = lookup(links, scores, "source", "inner") if has_hubs else links.join(scores, "source")
         scores = passed_on.groupBy("target").agg(*improved).withColumnRenamed("target", "source")
     return scores
 

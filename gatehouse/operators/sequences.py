@@ -1,62 +1,66 @@
 """Order-dependent operations on events, without sending a crowded key to one task.
 
-These operators cut a busy key's timeline into slices and give exactly the result of a plain window
+These operators cut a busy key's timeline into pieces and give exactly the result of a plain window
 over the whole key. Events need a non-null `event_ts`; where order matters, `id` breaks ties.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gatehouse.functions.times import MINUTE, micros, micros_between, shifted, slice_number
 from gatehouse.operators.lookups import lookup
 from gatehouse.operators.skew import by_crowding
+from gatehouse.store.scratch import materialize
 
 
-def with_neighbours(events: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def with_neighbours(
+    events: DataFrame, keys: Sequence[str], columns: Sequence[str], drawn_from: DataFrame | None = None
+) -> DataFrame:
     """One row per `id`, with structs `previous` and `next` that describe the key's adjacent events.
 
     The structs hold `event_ts` and `columns`. An ordinary key takes one shuffle: its sort brings the
-    copies of an event together, so they are dropped on the way. For a crowded key, neighbours are
-    first sought within each minute. Only a minute's first and last event can have one outside it, so
-    only those meet in the key's second window: two rows per minute at most.
+    copies of an event together, so they are dropped on the way. A crowded key is cut into ranges of
+    equal size, even if its clock stands still. Only a range's first and last event can have a
+    neighbour outside it, so only those meet in the key's second window.
+
+    If `events` is costly to compute, `drawn_from` names the table in which to look for crowded keys.
     """
     neighbour = F.struct("event_ts", *columns)
 
+    def in_order(*within: str) -> WindowSpec:
+        return Window.partitionBy(*keys, *within).orderBy("event_ts", "id")
+
+    def neighbours(*within: str) -> dict[str, Column]:
+        return {"previous": F.lag(neighbour).over(in_order(*within)), "next": F.lead(neighbour).over(in_order(*within))}
+
     def in_one_window(rows: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy(*keys).orderBy("event_ts", "id")
-        return (
-            rows.withColumn("_is_copy", F.lag("id").over(in_order).eqNullSafe(F.col("id")))
-            .where(~F.col("_is_copy"))
-            .withColumns({"previous": F.lag(neighbour).over(in_order), "next": F.lead(neighbour).over(in_order)})
-            .drop("_is_copy")
-        )
+        is_first_copy = ~F.lag("id").over(in_order()).eqNullSafe(F.col("id"))
+        return rows.withColumn("_counts", is_first_copy).where("_counts").withColumns(neighbours()).drop("_counts")
 
-    def minute_by_minute(rows: DataFrame) -> DataFrame:
-        in_minute = Window.partitionBy(*keys, "_minute").orderBy("event_ts", "id")
-        among_borders = Window.partitionBy(*keys, "_inner_minute").orderBy("event_ts", "id")
+    def range_by_range(rows: DataFrame) -> DataFrame:
         return (
-            rows.dropDuplicates(["id"])
-            .withColumn("_minute", slice_number("event_ts", MINUTE))
-            .withColumns({"previous": F.lag(neighbour).over(in_minute), "next": F.lead(neighbour).over(in_minute)})
-            .withColumn("_inner_minute", F.when(F.isnotnull("previous") & F.isnotnull("next"), F.col("_minute")))
-            .withColumns(
-                {
-                    "previous": F.coalesce("previous", F.lag(neighbour).over(among_borders)),
-                    "next": F.coalesce("next", F.lead(neighbour).over(among_borders)),
-                }
-            )
-            .drop("_minute", "_inner_minute")
+            _with_range(rows.dropDuplicates(["id"]), *keys, "event_ts", "id")
+            .withColumns(neighbours("_range"))
+            .withColumn("_inside", F.when(F.isnotnull("previous") & F.isnotnull("next"), F.col("_range")))
+            .withColumns({side: F.coalesce(side, across) for side, across in neighbours("_inside").items()})
+            .drop("_range", "_inside")
         )
 
-    return by_crowding(events, keys, in_one_window, minute_by_minute)
+    return by_crowding(events, keys, in_one_window, range_by_range, drawn_from)
 
 
-def close_successors(events: DataFrame, keys: Sequence[str], columns: Sequence[str], within: timedelta) -> DataFrame:
+def close_successors(
+    events: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    within: timedelta,
+    drawn_from: DataFrame | None = None,
+) -> DataFrame:
     """The events whose direct predecessor is at most `within` earlier, with it as `previous`."""
-    paired = with_neighbours(events, keys, columns).drop("next")
+    paired = with_neighbours(events, keys, columns, drawn_from).drop("next")
     return paired.where(micros_between("previous.event_ts", "event_ts") <= micros(within))
 
 
@@ -71,32 +75,28 @@ def with_first_after(
     """Add the first candidate of the same key that is strictly later, by at most `within`.
 
     The new struct `name` holds its `event_ts` and `columns`, which also break ties, or is null.
-    Candidates may repeat, and are first narrowed down to the slices that hold an event; `events` is
-    read twice for that. Both sides are then sorted together and swept once, so no pairs are formed
-    however dense they are.
+    Candidates may repeat, and are first narrowed down to the slices that hold an event. The distinct
+    moments of both sides are then sorted together and swept once, so no pairs are formed however
+    dense they are. `events` is read more than once.
     """
     group = [*keys, "_slice"]
-    events = events.withColumn("_slice", _own_slice(within))
+    asked = events.select(*keys, "event_ts", _own_slice(within).alias("_slice"))
     offered = candidates.select(
         *keys,
         "event_ts",
         F.struct("event_ts", *columns).alias("_candidate"),
         F.explode(_slices_reached(-within)).alias("_slice"),
     )
-    offered = lookup(offered, events.select(*group).distinct(), group, "left_semi").distinct()
-    backwards = (
-        Window.partitionBy(*group)
-        .orderBy(F.desc("event_ts"), F.desc_nulls_first("_candidate"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    is_close = micros_between("event_ts", f"{name}.event_ts") <= micros(within)
-    return (
-        events.unionByName(offered, allowMissingColumns=True)
-        .withColumn(name, F.last("_candidate", ignorenulls=True).over(backwards))
-        .where(F.isnull("_candidate"))
-        .withColumn(name, F.when(is_close, F.col(name)))
-        .drop("_slice", "_candidate")
+    later = Window.partitionBy(*group).orderBy(F.desc("event_ts")).rowsBetween(Window.unboundedPreceding, -1)
+    answers = (
+        lookup(offered, asked.select(*group).distinct(), group, "left_semi")
+        .unionByName(asked, allowMissingColumns=True)
+        .groupBy(*group, "event_ts")
+        .agg(F.min("_candidate").alias("_candidate"), F.bool_or(F.isnull("_candidate")).alias("_is_asked"))
+        .withColumn(name, F.last("_candidate", ignorenulls=True).over(later))
+        .where(F.col("_is_asked") & (micros_between("event_ts", f"{name}.event_ts") <= micros(within)))
     )
+    return lookup(events, answers.select(*keys, "event_ts", name), [*keys, "event_ts"])
 
 
 def trailing_counts(events: DataFrame, keys: Sequence[str], span: timedelta, name: str) -> DataFrame:
@@ -124,9 +124,8 @@ def with_running_totals(
 ) -> DataFrame:
     """Add each key's cumulative sums up to and including every row; ties in `order` fall either way.
 
-    The first column of `order` is a timestamp. A crowded key's sums run within its minutes, and each
-    minute is lifted by the totals of those before it. Keys and summed values must not be null, and
-    `rows` is read more than once.
+    A crowded key's sums run within ranges of equal size, and each range is lifted by the totals of
+    those before it. Keys and summed values must not be null, and `rows` is read more than once.
     """
 
     def running(value: Column, *group: str) -> Column:
@@ -136,20 +135,27 @@ def with_running_totals(
     def in_one_window(part: DataFrame) -> DataFrame:
         return part.withColumns({name: running(value, *keys) for name, value in totals.items()})
 
-    def minute_by_minute(part: DataFrame) -> DataFrame:
-        group = [*keys, "_minute"]
-        part = part.withColumn("_minute", slice_number(order[0], MINUTE))
-        by_minute = Window.partitionBy(*keys).orderBy("_minute")
-        lifts = [(F.sum(name).over(by_minute) - F.col(name)).alias(name) for name in totals]
+    def range_by_range(part: DataFrame) -> DataFrame:
+        group = [*keys, "_range"]
+        # The task that read a row breaks ties. Writing the ranges fixes them for the two uses below.
+        ranged = materialize(_with_range(part.withColumn("_task", F.spark_partition_id()), *keys, *order, "_task"))
+        by_range = Window.partitionBy(*keys).orderBy("_range")
+        lifts = [(F.sum(name).over(by_range) - F.col(name)).alias(name) for name in totals]
         offsets = (
-            part.groupBy(*group)
+            ranged.groupBy(*group)
             .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
             .select(*group, F.struct(*lifts).alias("_offset"))
         )
         sums = {name: F.col("_offset")[name] + running(value, *group) for name, value in totals.items()}
-        return part.join(offsets, group).withColumns(sums).drop("_minute", "_offset")
+        # There is an offset per range and at most one more per crowded key: three per shuffle partition.
+        return ranged.join(F.broadcast(offsets), group).withColumns(sums).drop("_task", "_range", "_offset")
+
+    return by_crowding(rows, keys, in_one_window, range_by_range)
+
 
-    return by_crowding(rows, keys, in_one_window, minute_by_minute)
+def _with_range(rows: DataFrame, *order: str) -> DataFrame:
+    """Add `_range`, a number that rises along `order` and gives each value about as many rows."""
+    return rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
 
 
 def _slice_width(reach: timedelta) -> timedelta:

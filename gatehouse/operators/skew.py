@@ -20,13 +20,15 @@ _SAMPLED_PER_CROWD = 50
 Method = Callable[[DataFrame], DataFrame]
 
 
-def by_crowding(rows: DataFrame, keys: Sequence[str], ordinary: Method, crowded: Method) -> DataFrame:
+def by_crowding(
+    rows: DataFrame, keys: Sequence[str], ordinary: Method, crowded: Method, drawn_from: DataFrame | None = None
+) -> DataFrame:
     """Apply one method to the rows of ordinary keys and another to those of crowded ones.
 
-    Both must give the same result, so the choice only affects speed. `rows` is read more than once,
-    so it should come straight from a stored table.
+    Both must give the same result, so the choice only affects speed. Crowded keys are looked for in a
+    first pass over `rows`, or over the table that they are `drawn_from` if that is cheaper to read.
     """
-    hashes = crowded_keys(rows, keys)
+    hashes = crowded_keys(drawn_from or rows, keys)
     if not hashes:
         return ordinary(rows)
     is_crowded = F.xxhash64(*keys).isin(hashes)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions.parsing import evaluated_once, strict_cast
+from gatehouse.operators.lookups import lookup
 from gatehouse.operators.messages import parsed_messages, rejected
 from gatehouse.schemas import DEAD_LETTERS, MESSAGE_FIELDS, ddl
 from gatehouse.sources.tables import InputTables
@@ -40,7 +41,8 @@ def passage_dead_letters(spark: SparkSession, data_dir: str, warehouse_dir: str
     """
     dead_letters = Warehouse.at(spark, warehouse_dir).table(DEAD_LETTERS)
     rejects = rejected(parsed_messages(InputTables(spark, data_dir).read("passage_messages")))
-    dead_letters.append(rejects.join(dead_letters.read().select("message_id").distinct(), "message_id", "left_anti"))
+    stored = dead_letters.read().select("message_id").distinct()
+    dead_letters.append(lookup(rejects, stored, "message_id", "left_anti"))
     return dead_letters.read()
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from gatehouse.entities import DEPARTMENT, GATE, LOCATION, PASSCARD, PERSON, Entity
 from gatehouse.operators.facts import Dimensions
 from gatehouse.operators.history import END, START, broken_keys, merge_versions, versions, with_hash, with_surrogate_key
+from gatehouse.operators.lookups import lookup
 from gatehouse.plans.bootstrap import seed_static_tables
 from gatehouse.plans.dimension_links import DIMENSION_LINKS, STATIC_LINKS, with_links
-from gatehouse.plans.intake import land_files, table_inbox
+from gatehouse.plans.intake import land_files, open_inbox
 from gatehouse.schemas import dimension_of, landing_of, ledger_of, staging_of
 from gatehouse.session import run_together
 from gatehouse.sources.inbox import Inbox
@@ -61,7 +62,7 @@ def merge_landed_rows(warehouse: Warehouse, entity: Entity, run: Run) -> None:
         if counts["out_of_order"]:
             keys = staged.select(entity.key).distinct()
             stored = stored.join(keys, entity.key, "left_anti")
-            landed = landing.read(version=mark.position).join(keys, entity.key, "left_semi")
+            landed = lookup(landing.read(version=mark.position), keys, entity.key, "left_semi")
             staged = with_hash(landed, entity)
         merged = with_links(merge_versions(stored, staged, entity), entity, warehouse)
         counts["versions"] = dimension.overwrite(merged, mark)
@@ -118,9 +119,11 @@ def landed_dimensions(inputs: InputTables, *reused: Entity) -> Dimensions:
     return lambda entity: kept[entity] if entity in kept else history(entity)
 
 
-def person_dimension_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def person_dimension_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Load the waiting person files and return every version, with the previous department."""
-    return _loaded(spark, data_dir, warehouse_dir, PERSON).select(
+    return _loaded(PERSON, spark, data_dir, warehouse_dir, inbox_dir).select(
         "dm_person_id",
         "person_key",
         "department_id",
@@ -140,10 +143,10 @@ def person_dimension_load(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 
 def department_dimension_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
     """Load the waiting department files and return every version, with its building if known."""
-    return _loaded(spark, data_dir, warehouse_dir, DEPARTMENT).select(
+    return _loaded(DEPARTMENT, spark, data_dir, warehouse_dir, inbox_dir).select(
         "dm_department_id",
         "department_key",
         "dm_building_id",
@@ -154,14 +157,19 @@ def department_dimension_load(
     )
 
 
-def gate_dimension_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def gate_dimension_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Load the waiting gate files and return every version."""
-    return _loaded(spark, data_dir, warehouse_dir, GATE).select("dm_gate_id", *GATE.cells, *_VERSION_COLUMNS)
+    gates = _loaded(GATE, spark, data_dir, warehouse_dir, inbox_dir)
+    return gates.select("dm_gate_id", *GATE.cells, *_VERSION_COLUMNS)
 
 
-def location_dimension_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def location_dimension_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Load the waiting location files and return every version, with building, level and gate."""
-    return _loaded(spark, data_dir, warehouse_dir, LOCATION).select(
+    return _loaded(LOCATION, spark, data_dir, warehouse_dir, inbox_dir).select(
         "dm_location_id",
         "location_key",
         "dm_building_id",
@@ -175,9 +183,11 @@ def location_dimension_load(spark: SparkSession, data_dir: str, warehouse_dir: s
     )
 
 
-def passcard_dimension_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def passcard_dimension_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Load all waiting passcard files as one run and return every version, with its holder's."""
-    return _loaded(spark, data_dir, warehouse_dir, PASSCARD).select(
+    return _loaded(PASSCARD, spark, data_dir, warehouse_dir, inbox_dir).select(
         "dm_passcard_id",
         "passcard_key",
         "person_id",
@@ -214,7 +224,9 @@ def person_history_backfill(spark: SparkSession, data_dir: str, warehouse_dir: s
     )
 
 
-def _loaded(spark: SparkSession, data_dir: str, warehouse_dir: str | None, entity: Entity) -> DataFrame:
+def _loaded(
+    entity: Entity, spark: SparkSession, data_dir: str, warehouse_dir: str | None, inbox_dir: str | None
+) -> DataFrame:
     """Import a dimension's past and the tables it points to, then load its waiting files."""
     warehouse, inputs = Warehouse.at(spark, warehouse_dir), InputTables(spark, data_dir)
     run_together(
@@ -223,7 +235,7 @@ def _loaded(spark: SparkSession, data_dir: str, warehouse_dir: str | None, entit
         *(partial(import_dimension, warehouse, inputs, other) for other in DIMENSION_LINKS[entity].values()),
         *(partial(seed_static_tables, warehouse, inputs, table) for table in STATIC_LINKS[entity].values()),
     )
-    load_dimension(warehouse, entity, table_inbox(warehouse, inputs))
+    load_dimension(warehouse, entity, open_inbox(warehouse, inputs, inbox_dir))
     return warehouse.read(dimension_of(entity))
 
 

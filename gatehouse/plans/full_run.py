@@ -11,7 +11,7 @@ from gatehouse.entities import DEPARTMENT, ENTITIES, GATE, LOCATION, PASSCARD, P
 from gatehouse.plans.bootstrap import set_up
 from gatehouse.plans.dimensions import import_landed_rows, load_dimension
 from gatehouse.plans.facts import import_passages, load_facts, replay_errors
-from gatehouse.plans.intake import table_inbox
+from gatehouse.plans.intake import open_inbox
 from gatehouse.plans.marts import refresh_gate_analysis_mart, refresh_throughput_mart
 from gatehouse.session import run_together
 from gatehouse.sources.inbox import Inbox
@@ -27,7 +27,7 @@ FULL_RUN = "full_run"
 Chain = dict[str, Callable[[], None]]
 
 
-def run_warehouse(warehouse: Warehouse, inputs: InputTables, inbox: Inbox | None = None) -> None:
+def run_warehouse(warehouse: Warehouse, inputs: InputTables, inbox: Inbox, ids_may_be_reused: bool = True) -> None:
     """Run every load once. Jobs that don't depend on each other run side by side.
 
     A failed job ends the run before anything that depends on it. The next call continues that run
@@ -38,7 +38,7 @@ def run_warehouse(warehouse: Warehouse, inputs: InputTables, inbox: Inbox | None
     if not run or FULL_RUN in done:
         run, done = warehouse.log.new_run(FULL_RUN), set()
     with run.step(FULL_RUN):
-        for chains in _stages(warehouse, inputs, inbox or table_inbox(warehouse, inputs)):
+        for chains in _stages(warehouse, inputs, inbox, ids_may_be_reused):
             run_together(warehouse.spark, *(partial(_run_chain, run, chain, done) for chain in chains))
 
 
@@ -64,14 +64,24 @@ def table_counts(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, (counts(name, layout) for name, layout in tables.items()))
 
 
-def warehouse_full_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Bring a warehouse up to date with a data folder and return the sizes of its tables."""
-    warehouse = Warehouse.at(spark, warehouse_dir)
-    run_warehouse(warehouse, InputTables(spark, data_dir))
+def warehouse_full_run(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    inbox_dir: str | None = None,
+    ids_may_be_reused: bool = True,
+) -> DataFrame:
+    """Bring a warehouse up to date with a data folder and return the sizes of its tables.
+
+    Where no producer ever gives an old id to an event of another day, turning `ids_may_be_reused`
+    off spares each run a scan over the ids of all stored facts.
+    """
+    warehouse, inputs = Warehouse.at(spark, warehouse_dir), InputTables(spark, data_dir)
+    run_warehouse(warehouse, inputs, open_inbox(warehouse, inputs, inbox_dir), ids_may_be_reused)
     return table_counts(warehouse)
 
 
-def _stages(warehouse: Warehouse, inputs: InputTables, inbox: Inbox) -> list[list[Chain]]:
+def _stages(warehouse: Warehouse, inputs: InputTables, inbox: Inbox, ids_may_be_reused: bool) -> list[list[Chain]]:
     """The jobs of a run. A stage starts when the one before has ended; its chains are independent."""
 
     def dimension(entity: Entity) -> None:
@@ -87,7 +97,7 @@ def _stages(warehouse: Warehouse, inputs: InputTables, inbox: Inbox) -> list[lis
 
     def facts() -> None:
         replay_errors(warehouse)
-        load_facts(warehouse, ids_may_be_reused=True)
+        load_facts(warehouse, ids_may_be_reused=ids_may_be_reused)
 
     return [
         [{"set_up": partial(set_up, warehouse, inputs)}],

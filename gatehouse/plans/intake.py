@@ -17,11 +17,11 @@ from gatehouse.operators.deliveries import (
     lines_of_files,
     route,
 )
-from gatehouse.operators.lookups import lookup, not_stored
+from gatehouse.operators.lookups import lookup
 from gatehouse.operators.sequences import with_running_totals
-from gatehouse.schemas import TableLayout, landing_of, ledger_of, quarantine_of
+from gatehouse.schemas import TableLayout, landing_of, ledger_of, quarantine_of, run_table_of
 from gatehouse.session import run_together
-from gatehouse.sources.inbox import Inbox, TableInbox
+from gatehouse.sources.inbox import FolderInbox, Inbox, TableInbox
 from gatehouse.sources.tables import InputTables
 from gatehouse.store.scratch import materialize, temporary_table
 from gatehouse.store.tables import Mark
@@ -53,8 +53,10 @@ DELIVERY_AUDIT = TableLayout(
 )
 
 
-def table_inbox(warehouse: Warehouse, inputs: InputTables) -> TableInbox:
-    """The inbox of a data folder, with its archive in the warehouse."""
+def open_inbox(warehouse: Warehouse, inputs: InputTables, inbox_dir: str | None = None) -> Inbox:
+    """A folder of CSV files or, without one, the input's table of lines with an archive in the warehouse."""
+    if inbox_dir:
+        return FolderInbox(warehouse.spark, inbox_dir)
     return TableInbox(inputs.read("inbox_lines"), warehouse.folder / "archive")
 
 
@@ -83,12 +85,12 @@ def land_files(
         if keep_good_records:
             files = files.replace("failed", "partly_loaded", "outcome")
         # A run that stopped just before the ledger has landed its files already.
-        unlisted = landing.read_written(ledger.mark("landing"), landing.version())
-        to_load = not_stored(files.where(F.col("outcome") != "failed"), unlisted, ["file_path", "arrived_at"])
+        unlisted = landing.read_written(ledger.mark("landing"), landing.version()).select("file_path", "arrived_at")
+        to_load = files.where(F.col("outcome") != "failed").join(unlisted.distinct(), unlisted.columns, "left_anti")
         good = lines_of_files(lines.where(is_record() & F.isnull("reason")), to_load, "inner")
         landed, quarantined, _ = run_together(
             warehouse.spark,
-            lambda: landing.append(_with_run(good, entity)),
+            lambda: _land(warehouse, entity, _with_run(good, entity)),
             lambda: quarantine_bad_records(warehouse, entity, lines),
             lambda: _warn_of(files.where(F.col("bad_records") > 0), _FAULTY_FILE),
         )
@@ -162,10 +164,12 @@ def delivery_load_audit(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return audit.read().drop("fingerprint")
 
 
-def person_file_landing(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def person_file_landing(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Land every good record of the waiting person files; bad ones don't hold up their file."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    inbox = table_inbox(warehouse, InputTables(spark, data_dir))
+    inbox = open_inbox(warehouse, InputTables(spark, data_dir), inbox_dir)
     with warehouse.log.new_run("land_person_files").step("land") as counts:
         counts.update(land_files(warehouse, PERSON, inbox, keep_good_records=True))
     return (
@@ -182,6 +186,13 @@ def _oldest_files(lines: DataFrame, count: int) -> DataFrame:
     return files.orderBy("arrived_at", "file_path").limit(count)
 
 
+def _land(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> int:
+    if entity.has_run_table:
+        warehouse.table(run_table_of(entity)).overwrite(rows)
+        rows = warehouse.read(run_table_of(entity))
+    return warehouse.table(landing_of(entity)).append(rows)
+
+
 def _with_run(records: DataFrame, entity: Entity) -> DataFrame:
     """Add the time and the id of the run in which each record takes effect."""
     if entity.loads_as_one_run:

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions.codes import has_direction, is_granted
@@ -18,7 +18,7 @@ from gatehouse.store.scratch import materialize
 
 def gate_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often people go from one gate to another, how many do, and how long the way takes."""
-    ways = (
+    ways = materialize(
         moves(InputTables(spark, data_dir).passages())
         .groupBy("from_gate", "to_gate")
         .agg(
@@ -27,7 +27,8 @@ def gate_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.avg("micros") / micros(SECOND)).alias("mean_seconds"),
         )
     )
-    return ways.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_gate")))
+    leaving = ways.groupBy("from_gate").agg(F.sum("moves").alias("leaving"))
+    return lookup(ways, leaving, "from_gate").withColumn("share", F.col("moves") / F.col("leaving")).drop("leaving")
 
 
 def gate_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,14 +50,14 @@ def anti_passback_violations(spark: SparkSession, data_dir: str, double_tap: tim
 def impossible_travel(spark: SparkSession, data_dir: str, within: timedelta = 30 * MINUTE) -> DataFrame:
     """Cards seen in two cities too soon after each other, which suggests a copy."""
     inputs = InputTables(spark, data_dir)
-    cities = materialize(
+    cities = (
         gate_places(inputs.landed(LOCATION), "building_id")
         .join(inputs.read("buildings").where(F.isnotnull("city")), "building_id")
         .select("dm_gate_key", "city")
     )
     rows = lookup(inputs.passages().where(F.isnotnull("event_ts")), cities, "dm_gate_key", "inner")
     return (
-        close_successors(rows, ["dm_passcard_key"], ["id", "city"], within)
+        close_successors(rows, ["dm_passcard_key"], ["id", "city"], within, drawn_from=inputs.passages())
         .where(F.col("previous.city") != F.col("city"))
         .select(
             "id",
@@ -83,7 +83,7 @@ def denial_bursts(
     )
     runs = with_session_start(spans, ["dm_passcard_key"], pause).select(*card_slice, "session_start")
     bursts = materialize(
-        denials.join(runs, card_slice)
+        lookup(denials, runs, card_slice, "inner")
         .groupBy("dm_passcard_key", F.col("session_start").alias("started_at"))
         .agg(
             F.max("event_ts").alias("ended_at"),

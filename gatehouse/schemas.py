@@ -113,6 +113,10 @@ def landing_of(entity: Entity) -> TableLayout:
     return TableLayout("landing", entity.dimension, _LOAD | entity.cells | FILE_LINEAGE)
 
 
+def run_table_of(entity: Entity) -> TableLayout:
+    return TableLayout("landing", f"{entity.dimension}_run", landing_of(entity).columns)
+
+
 def staging_of(entity: Entity) -> TableLayout:
     columns = landing_of(entity).columns | {"hash_key": "string"}
     return TableLayout("staging", entity.dimension, columns)

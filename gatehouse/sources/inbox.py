@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.entities import Entity
 from gatehouse.operators.deliveries import is_routed_to, lines_of_files
+from gatehouse.operators.lookups import lookup
 from gatehouse.schemas import INPUT_TABLES
 from gatehouse.store.files import Folder
 from gatehouse.store.tables import StoredTable, empty_rows
@@ -41,7 +42,7 @@ class TableInbox:
     def lines(self, entity: Entity) -> DataFrame:
         identity = ["file_path", "arrived_at"]
         archived = self.archived(entity).read().select(*identity).distinct()
-        return self._lines.where(is_routed_to(entity)).join(archived, identity, "left_anti")
+        return lookup(self._lines.where(is_routed_to(entity)), archived, identity, "left_anti")
 
     def archive(self, entity: Entity, files: DataFrame) -> None:
         lines = lines_of_files(self.lines(entity), files)
