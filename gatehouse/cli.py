@@ -60,7 +60,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse, inputs = Warehouse(spark, options.warehouse_dir, options.name), InputTables(spark, options.data_dir)
-    run_warehouse(warehouse, inputs, open_inbox(warehouse, inputs, options.inbox_dir), not options.trust_ids)
+    inbox = open_inbox(warehouse, inputs, options.inbox_dir)
+    run_warehouse(warehouse, inputs, inbox, ids_may_be_reused=not options.trust_ids, skip=options.skip)
     _deliver(table_counts(warehouse))
 
 
@@ -95,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--warehouse-dir", required=True)
     load.add_argument("--inbox-dir", help="a folder of CSV deliveries, instead of the table inbox_lines")
     load.add_argument("--trust-ids", action="store_true", help="look for a repeated id only on its own event day")
+    load.add_argument("--skip", nargs="+", default=(), metavar="JOB", help="such as 'messages' while `land` runs")
     load.add_argument("--name", help="what the warehouse's databases in the catalog start with")
 
     land = commands.add_parser("land", help="append door messages to a warehouse's landing table")

@@ -140,4 +140,5 @@ def _with_recommendation(cards: DataFrame, security_levels: DataFrame) -> DataFr
         .otherwise("keep")
     )
     recommended = F.when(F.col("action") == "reduce", narrowest.level).otherwise(F.col("current_level"))
-    return lookup(cards, options, "current_level").withColumn("action", action).withColumn("recommended_level", recommended)
+    judged = lookup(cards, options, "current_level").withColumn("action", action)
+    return judged.withColumn("recommended_level", recommended)

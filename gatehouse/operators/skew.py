@@ -56,3 +56,12 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     )
     sizeable = [(key, count) for key, count in largest if count >= min_rows * fraction]
     return [key for key, count in sizeable if count * most >= sample.get["rows"]]
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread rows that are costly to parse if they come in fewer pieces than the cluster has cores.
+
+    That is the case for a small file or a topic with few partitions. A large input is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

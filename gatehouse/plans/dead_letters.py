@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gatehouse.functions.parsing import evaluated_once, strict_cast
 from gatehouse.operators.lookups import lookup
 from gatehouse.operators.messages import parsed_messages, rejected
+from gatehouse.operators.skew import on_all_cores
 from gatehouse.schemas import DEAD_LETTERS, MESSAGE_FIELDS, ddl
 from gatehouse.sources.tables import InputTables
 from gatehouse.store.warehouse import Warehouse
@@ -40,7 +41,7 @@ def passage_dead_letters(spark: SparkSession, data_dir: str, warehouse_dir: str
     Messages that the dead-letter table holds from an earlier run are not added a second time.
     """
     dead_letters = Warehouse.at(spark, warehouse_dir).table(DEAD_LETTERS)
-    rejects = rejected(parsed_messages(InputTables(spark, data_dir).read("passage_messages")))
+    rejects = rejected(parsed_messages(on_all_cores(InputTables(spark, data_dir).read("passage_messages"))))
     stored = dead_letters.read().select("message_id").distinct()
     dead_letters.append(lookup(rejects, stored, "message_id", "left_anti"))
     return dead_letters.read()

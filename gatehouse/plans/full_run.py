@@ -1,6 +1,6 @@
 """The whole load in order of dependency: dimensions, door messages, facts and marts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,19 +27,24 @@ FULL_RUN = "full_run"
 Chain = dict[str, Callable[[], None]]
 
 
-def run_warehouse(warehouse: Warehouse, inputs: InputTables, inbox: Inbox, ids_may_be_reused: bool = True) -> None:
-    """Run every load once. Jobs that don't depend on each other run side by side.
+def run_warehouse(
+    warehouse: Warehouse, inputs: InputTables, inbox: Inbox, ids_may_be_reused: bool = True, skip: Iterable[str] = ()
+) -> None:
+    """Run every load once, but for those named in `skip`. Independent jobs run side by side.
 
     A failed job ends the run before anything that depends on it. The next call continues that run
     under its id and leaves out the jobs that succeeded.
     """
+    stages = _stages(warehouse, inputs, inbox, ids_may_be_reused)
+    if unknown := set(skip).difference(*(chain for chains in stages for chain in chains)):
+        raise ValueError(f"a full run has no job named {', '.join(sorted(unknown))}")
     run = warehouse.log.last_run(FULL_RUN)
     done = run.succeeded_steps() if run else set()
     if not run or FULL_RUN in done:
         run, done = warehouse.log.new_run(FULL_RUN), set()
     with run.step(FULL_RUN):
-        for chains in _stages(warehouse, inputs, inbox, ids_may_be_reused):
-            run_together(warehouse.spark, *(partial(_run_chain, run, chain, done) for chain in chains))
+        for chains in stages:
+            run_together(warehouse.spark, *(partial(_run_chain, run, chain, done.union(skip)) for chain in chains))
 
 
 def table_counts(warehouse: Warehouse) -> DataFrame:
@@ -91,17 +96,17 @@ def _stages(warehouse: Warehouse, inputs: InputTables, inbox: Inbox, ids_may_be_
     def dimensions(*entities: Entity) -> Chain:
         return {entity.folder: partial(dimension, entity) for entity in entities}
 
-    def passages() -> None:
-        import_passages(warehouse, inputs.passages())
-        land_messages(warehouse, inputs.stream("passage_messages"))
-
     def facts() -> None:
         replay_errors(warehouse)
         load_facts(warehouse, ids_may_be_reused=ids_may_be_reused)
 
+    door_events = {
+        "passages": lambda: import_passages(warehouse, inputs.passages()),
+        "messages": lambda: land_messages(warehouse, inputs.stream("passage_messages")),
+    }
     return [
         [{"set_up": partial(set_up, warehouse, inputs)}],
-        [dimensions(DEPARTMENT, PERSON, PASSCARD), dimensions(GATE, LOCATION), {"passages": passages}],
+        [dimensions(DEPARTMENT, PERSON, PASSCARD), dimensions(GATE, LOCATION), door_events],
         [{"facts": facts}],
         [
             {"throughput_mart": partial(refresh_throughput_mart, warehouse)},

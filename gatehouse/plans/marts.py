@@ -2,7 +2,8 @@
 
 A mart's mark tells how far it has taken in the facts. A refresh rewrites only the days on which facts
 have been added since, however old these days are, and stores them together with the new mark in one
-step. So a rerun or a restart never counts a fact twice.
+step. So a rerun or a restart never counts a fact twice. A day keeps the gates' surrogate keys and
+ratings as they were at its last refresh.
 """
 
 from collections.abc import Callable, Sequence
@@ -133,7 +134,10 @@ def _refresh_as_published(
     cutoffs: Sequence[datetime],
     refresh: Callable[[Warehouse, Feed, Dimensions], None],
 ) -> None:
-    """Feed a mart straight from an input's passages, without storing a fact table in between."""
+    """Feed a mart straight from an input's passages, without storing a fact table in between.
+
+    A passage is judged once, by the gates and cards known then. Only a full run retries it later.
+    """
     dimensions = landed_dimensions(inputs, GATE, PASSCARD)
 
     def to_facts(passages: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gatehouse.functions.parsing import has_json_type, json_object, json_type
 from gatehouse.functions.times import utc_date
 from gatehouse.operators.messages import with_declared_fields, with_document
+from gatehouse.operators.skew import on_all_cores
 from gatehouse.schemas import MESSAGE_FIELDS
 from gatehouse.sources.tables import InputTables
 
@@ -18,7 +19,7 @@ def message_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     Only types are checked, so a zero, an empty text and an impossible time are all valid.
     """
     findings = (
-        with_declared_fields(InputTables(spark, data_dir).read("passage_messages"))
+        with_declared_fields(on_all_cores(InputTables(spark, data_dir).read("passage_messages")))
         .select(
             "message_id",
             utc_date("published_at").alias("publish_date"),

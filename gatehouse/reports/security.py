@@ -143,7 +143,14 @@ def clearance_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         lookup(entries, rooms, "dm_gate_key", "inner")
         .join(cleared, cleared.columns, "left_anti")
         .select(
-            "id", "event_ts", "dm_passcard_key", "person_id", "dm_gate_key", "location_key", "card_level", "needed_level"
+            "id",
+            "event_ts",
+            "dm_passcard_key",
+            "person_id",
+            "dm_gate_key",
+            "location_key",
+            "card_level",
+            "needed_level",
         )
         .distinct()
     )

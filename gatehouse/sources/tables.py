@@ -9,7 +9,9 @@ from gatehouse.session import configure
 from gatehouse.store.files import Folder, escape_glob
 from gatehouse.store.warehouse import Warehouse
 
-MAX_BYTES_PER_BATCH = 256 * 2**30
+# The setting that holds the most input bytes of one batch, and its default. What is left waits for the next.
+BATCH_BYTES_SETTING = "spark.gatehouse.maxBytesPerBatch"
+BATCH_BYTES = 2**40
 
 # Where a loaded warehouse keeps the rows of each input table.
 _WAREHOUSE_TABLES = {
@@ -52,13 +54,13 @@ class InputTables:
         }
         return rows.withColumns(lacking)
 
-    def stream(self, name: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """A table as a stream that delivers each of its files once, also those added later."""
         # As a pattern the path may name a single file; a plain path would have to be a folder.
         pattern = f"{escape_glob(self.folder.path)}/{{{name}.parquet}}"
         return (
             self.spark.readStream.schema(schemas.ddl(schemas.INPUT_TABLES[name]))
-            .option("maxBytesPerTrigger", max_bytes_per_batch)
+            .option("maxBytesPerTrigger", self.spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
             .option("maxFileAge", "36500d")
             .parquet(pattern)
         )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.operators.facts import first_per_id
 from gatehouse.operators.messages import accepted, parsed_messages, rejected
+from gatehouse.operators.skew import on_all_cores
 from gatehouse.schemas import DEAD_LETTERS, LANDED_PASSAGES, PASSAGE, TableLayout
 from gatehouse.session import cached
 from gatehouse.sources.tables import InputTables
@@ -38,7 +39,7 @@ def land_messages(
     landing, dead_letters = warehouse.table(LANDED_PASSAGES), warehouse.table(DEAD_LETTERS)
 
     def land(batch: DataFrame, mark: Mark) -> dict[str, int]:
-        with cached(checked_messages(batch, strict)) as parsed:
+        with cached(checked_messages(on_all_cores(batch), strict)) as parsed:
             return {
                 "accepted": landing.append(accepted(parsed), mark),
                 "rejected": dead_letters.append(rejected(parsed), mark),
@@ -58,7 +59,7 @@ def land_unique_passages(warehouse: Warehouse, messages: DataFrame, every: str |
     dead_letters = warehouse.table(UNIQUE_PASSAGES_DEAD_LETTERS)
 
     def land(batch: DataFrame, mark: Mark) -> dict[str, int]:
-        with cached(checked_messages(batch)) as parsed:
+        with cached(checked_messages(on_all_cores(batch))) as parsed:
             offered = first_per_id(accepted(parsed).select(*UNIQUE_PASSAGES.columns))
             stored = landing.read(matching=offered.select("id")).select("id", F.col("message_id").alias("stored"))
             winners = offered.join(stored, "id", "left").where(

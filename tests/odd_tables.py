@@ -102,8 +102,8 @@ def _record(entity: str, key: int, pick) -> tuple:
         state = pick(["working", "Working ", "maintenance", " out of order", None])
         return key, pick(_TEXTS), state, pick(["30", "007", "0", "n/a", "30 ", "1234567890", None])
     if entity == "location":
-        gate = pick([key, key, key, key, 1, None])
-        return str(key), pick([1, 1, 2, 2, 3, 9, None]), pick([*range(1, 8), None]), gate, 1, pick([-1, 0, None]), "hall"
+        gate, building = pick([key, key, key, key, 1, None]), pick([1, 1, 2, 2, 3, 9, None])
+        return str(key), building, pick([*range(1, 8), None]), gate, 1, pick([-1, 0, None]), "hall"
     holder = pick(["p1", "p1", f"p{key % 16}", f"p{key % 16}", f"p{key % 7}"])
     expiry = pick([None, None, 21000101, 20240306, 20240401, 20240399, 19990101])
     return key, holder, pick([*range(1, 7), 9]), pick([20240101, 20240101, 20240302, 20240306, 20240307, -1]), expiry

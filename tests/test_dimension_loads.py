@@ -116,7 +116,9 @@ def test_a_load_that_stops_at_every_write_ends_like_one_that_never_stops(spark,
             assert table.count() == table.distinct().count()
 
 
-@pytest.mark.parametrize("job", [intake.person_file_landing, intake.delivery_load_audit, intake.delivery_record_quarantine])
+@pytest.mark.parametrize(
+    "job", [intake.person_file_landing, intake.delivery_load_audit, intake.delivery_record_quarantine]
+)
 def test_a_rerun_takes_no_file_twice(spark, odd_dir, warehouse, job):
     job(spark, odd_dir, warehouse.folder.path)
     assert_matches_spec(job(spark, odd_dir, warehouse.folder.path), job.__name__, odd_dir)

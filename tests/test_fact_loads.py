@@ -95,7 +95,7 @@ def test_the_next_full_run_takes_new_files_and_messages_and_retries_errors(spark
     assert rows_of(warehouse.read(FACT_ERRORS), "id", "reasons") == [("in", "gate")]
 
     leaving = payload(id="out", dm_gate_key=2, dm_direction_id=2, timestamp="2024-04-01 08:00:30 UTC")
-    lines = [("gates/new.csv", number, utc("2024-04-02"), line) for number, line in ((1, "header"), (2, "2,,working,9"))]
+    lines = [("gates/new.csv", number, utc("2024-04-02"), line) for number, line in ((1, "header"), (2, "2,,,"))]
     write_tables(tmp_path / "data", passage_messages=[entry, (2, utc("2024-04-02"), leaving)], inbox_lines=lines)
     warehouse_full_run(spark, data_dir, warehouse.folder.path)
     assert rows_of(warehouse.read(FACTS), "id") == [("in",), ("out",)]

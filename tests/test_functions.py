@@ -28,7 +28,7 @@ from tests.support import frame, rows_of
         ),
         (
             "timestamp",
-            {"2024-04-01 08:00:00 UTC": utc("2024-04-01 08:00"), "2024-04-01 08:00:00.25 UTC": utc("2024-04-01 08:00:00.25")},
+            {f"{text} UTC": utc(text) for text in ("2024-04-01 08:00:00", "2024-04-01 08:00:00.25")},
             ["2024-04-01 08:00:00", "2024-04-01 08:00:00 CET", "2024-04-01 8:00:00 UTC", "2024-04-01 08:00:00. UTC"],
         ),
     ],
@@ -84,8 +84,9 @@ def test_whole_seconds_go_down_on_both_sides_of_zero(spark):
 def test_date_dimension_agrees_with_the_calendar_on_every_day(spark):
     days = map(date.fromordinal, range(date(1899, 1, 1).toordinal(), date(2999, 1, 1).toordinal() + 1))
     expected = [
-        (int(f"{d:%Y%m%d}"), d.year, d.month, d.day, (d.month + 2) // 3, f"{d:%B}", int(f"{d:%w}"), f"{d:%A}", d.weekday() < 5)
-        for d in days
+        (int(f"{day:%Y%m%d}"), day.year, day.month, day.day, (day.month + 2) // 3)
+        + (f"{day:%B}", int(f"{day:%w}"), f"{day:%A}", int(day.weekday() < 5))
+        for day in days
     ]
     assert rows_of(static.date_dimension(spark)) == expected
 

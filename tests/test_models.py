@@ -20,6 +20,10 @@ from tests.odd_tables import odd_tables
 from tests.support import frame, landed, passage, query, rows_of, write_tables
 
 
+def with_opposite_outcome(row: tuple) -> tuple:
+    return *row[:3], {1: 3, 3: 1}.get(row[3], row[3]), *row[4:]
+
+
 def logged_quality(warehouse) -> dict[str, float]:
     return {name: float(value) for name, value in warehouse.log.read().first().details.items()}
 
@@ -76,7 +80,7 @@ def test_stay_lengths_beat_the_overall_median_and_cover_strangers(spark, medium_
 @pytest.mark.parametrize(
     ("job", "cutoff", "change", "columns"),
     [
-        (denial_risk_model, "2024-03-18", lambda row: [(*row[:3], {1: 3, 3: 1}.get(row[3], row[3]), *row[4:])], "id risk"),
+        (denial_risk_model, "2024-03-18", lambda row: [with_opposite_outcome(row)], "id risk"),
         (gate_traffic_forecast, "2024-03-25", lambda row: [], "dm_gate_key forecast_date forecast"),
     ],
 )
@@ -116,13 +120,14 @@ def office_dir(tmp_path_factory) -> str:
     passages += [passage(f"lab {day}", f"2024-02-{day:02} 10:00", gate=2, card=2) for day in days]
     passages.append(passage("night", "2024-02-18 02:00", gate=3, card=1, status=3))
     staff = [(f"p{n}", "d", 1, "Ann", "Lee", 1, None, None, None) for n in range(1, 7)]
+    rooms = [(str(gate), gate // 3, 4 - gate, gate, 1, 0, "") for gate in (1, 2, 3)]
     levels = {1: 1, 2: 1, 3: 3, 4: 4, 5: 9, 6: 2, 7: 1}
     return write_tables(
         tmp_path_factory.mktemp("office"),
         passages=passages,
         person_landing=landed(("2024-01-01", staff)),
         passcard_landing=landed(("2024-01-01", [(n, f"p{n}", level, 20240101, None) for n, level in levels.items()])),
-        location_landing=landed(("2024-01-01", [(str(gate), gate // 3, 4 - gate, gate, 1, 0, "") for gate in (1, 2, 3)])),
+        location_landing=landed(("2024-01-01", rooms)),
         security_levels=[(level, parent, None, None, None) for level, parent in ((1, 1), (2, 1), (3, 2), (4, 4))],
     )
 

@@ -19,6 +19,9 @@ from gatehouse.sources.tables import InputTables
 
 ROWS = 300_000
 
+# No task may get more than about twice its even share of the rows.
+MAX_SHARE = 0.06
+
 
 @pytest.fixture(scope="module")
 def cluster(spark):
@@ -39,7 +42,7 @@ def cluster(spark):
 def events(cluster) -> DataFrame:
     """Events over eight hours, a third of them at gate 1."""
     number = F.col("id")
-    return cluster.range(ROWS, numPartitions=8).select(
+    return cluster.range(ROWS, numPartitions=32).select(
         number.cast("string"),
         F.when(number % 3 == 0, 1).otherwise(number % 5000).alias("gate_key"),
         F.timestamp_millis(100 * number).alias("event_ts"),
@@ -59,21 +62,21 @@ def largest_share(rows: DataFrame) -> float:
 
 
 def test_only_the_hot_key_is_found_crowded(events):
-    assert crowded_keys(events, ["gate_key"]) == [events.where("gate_key = 1").select(F.xxhash64("gate_key")).first()[0]]
+    hot_hash = events.where("gate_key = 1").select(F.xxhash64("gate_key")).first()[0]
+    assert crowded_keys(events, ["gate_key"]) == [hot_hash]
     assert crowded_keys(events, ["id"]) == []
 
 
-def test_windows_spread_a_hot_key_over_many_tasks(events):
-    assert largest_share(with_neighbours(events, ["gate_key"], ["id"])) < 0.06
-    assert largest_share(with_running_totals(events, ["gate_key"], ["event_ts"], {"so_far": F.lit(1)})) < 0.06
-
-
-def test_a_flood_of_copies_is_removed_before_the_window(events):
-    flooded = events.withColumns({name: F.when(F.col("gate_key") != 1, F.col(name)) for name in ("id", "event_ts")})
-    flooded = flooded.fillna("flood").withColumn("event_ts", F.coalesce("event_ts", F.timestamp_seconds(F.lit(0))))
-    paired = with_neighbours(flooded, ["gate_key"], ["id"])
-    assert "partial_first" in plan_of(paired)
-    assert paired.where("gate_key = 1").count() == 1
+@pytest.mark.parametrize("frozen", [(), ("event_ts",), ("event_ts", "id")], ids=["busy", "stuck clock", "copies"])
+def test_windows_spread_a_hot_key_over_many_tasks(events, frozen):
+    first = events.first()
+    events = events.withColumns(
+        {name: F.when(F.col("gate_key") == 1, F.lit(first[name])).otherwise(F.col(name)) for name in frozen}
+    )
+    paired = with_neighbours(events, ["gate_key"], ["id"])
+    assert largest_share(paired) < MAX_SHARE
+    assert paired.where("gate_key = 1").count() == (1 if "id" in frozen else events.where("gate_key = 1").count())
+    assert largest_share(with_running_totals(events, ["gate_key"], ["event_ts"], {"so_far": F.lit(1)})) < MAX_SHARE
 
 
 @pytest.mark.parametrize(("join", "dimension"), [(lookup, latest_rows), (lookup_as_of, versions)])

@@ -7,11 +7,11 @@ import pytest
 from gatehouse.functions.times import utc
 from gatehouse.jobs import jobs_in
 from gatehouse.schemas import DEAD_LETTERS, LANDED_PASSAGES
-from gatehouse.sources.tables import InputTables
+from gatehouse.sources.tables import BATCH_BYTES_SETTING
 from gatehouse.streaming.card_sessions import stream_card_sessions
 from gatehouse.streaming.denial_recovery import stream_denial_recovery
 from gatehouse.streaming.gate_windows import GATE_THROUGHPUT, stream_denial_alerts, stream_gate_throughput
-from gatehouse.streaming.landing import land_messages
+from gatehouse.streaming.landing import passage_stream_landing
 from gatehouse.streaming.passage_log import side_table_of
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_spec, passage, payload, rows_of, write_tables
@@ -56,7 +56,9 @@ def test_landing_logs_the_counts_of_each_batch(spark, tmp_path, warehouse):
     for number in (1, 2):
         messages = [(number, utc("2024-04-01"), payload())] * 2 + [(-number, utc("2024-04-01"), None)]
         data_dir = write_tables(tmp_path / "data", passage_messages=messages)
-    land_messages(warehouse, InputTables(spark, data_dir).stream("passage_messages", max_bytes_per_batch=1))
+    file_by_file = spark.newSession()
+    file_by_file.conf.set(BATCH_BYTES_SETTING, "1")
+    passage_stream_landing(file_by_file, data_dir, warehouse.folder.path)
     counts = [("accepted", "2"), ("rejected", "1")]
     assert rows_of(warehouse.log.read(), "step", "details") == [("batch 0", counts), ("batch 1", counts)]
     assert (warehouse.read(LANDED_PASSAGES).count(), warehouse.read(DEAD_LETTERS).count()) == (4, 2)
@@ -73,7 +75,7 @@ def test_unusable_passages_are_set_aside_once(feed, warehouse):
 
 
 def test_a_late_passage_joins_two_sessions(feed):
-    apart = feed(stream_card_sessions, passage("a", "2024-03-01 12:00", gate=1), passage("c", "2024-03-02 08:00", gate=3))
+    apart = feed(stream_card_sessions, passage("a", "2024-03-01 12:00"), passage("c", "2024-03-02 08:00", gate=3))
     assert apart.count() == 2
     joined = feed(stream_card_sessions, passage("b", "2024-03-01 22:00", status=3, published="2024-03-03 22:00"))
     assert rows_of(joined) == [(1, utc("2024-03-01 12:00"), utc("2024-03-02 08:00"), 3, 1, 1, 3)]
