@@ -36,15 +36,16 @@ def frequent_sets(uses: DataFrame, min_support: int, wide_basket: int = WIDE_BAS
         )
         proposed = proposed.select(F.array(*names).alias("items"), "support", "item_support")
         if measured["deferred"]:
-            proposed = _add_deferred_support(proposed, uses)
+            proposed = _add_deferred_support(materialize(proposed), uses)
         return proposed.where(F.col("support") >= min_support)
 
     pair_occurrences = _pair_occurrences(uses.where(~F.col("deferred")))
     pairs = materialize(frequent(pair_occurrences, "a", "b"))
     pair_items = pairs.select(F.col("items")[0].alias("a"), F.col("items")[1].alias("b"))
-    kept = pair_occurrences.join(pair_items, ["a", "b"], "left_semi")
+    kept = materialize(pair_occurrences.join(pair_items, ["a", "b"], "left_semi"))
+    # A join that multiplies rows needs a shuffle's many tasks, however small its input is.
     triple_occurrences = (
-        kept.join(kept.withColumnsRenamed({"b": "c", "item_support": "other"}), ["basket", "a"])
+        kept.join(kept.withColumnsRenamed({"b": "c", "item_support": "other"}).hint("merge"), ["basket", "a"])
         .join(pair_items.toDF("b", "c"), ["b", "c"], "left_semi")
         .withColumn("item_support", F.greatest("item_support", "other"))
     )

@@ -34,9 +34,19 @@ def load_dimension(warehouse: Warehouse, entity: Entity, inbox: Inbox, max_files
     Files take effect oldest first, but are merged in one pass. A file with a bad record is logged
     and stays in the inbox, without holding up the files behind it.
     """
-    run = warehouse.log.new_run(f"load_{entity.dimension}")
-    with run.step("land") as counts:
+    land_deliveries(warehouse, entity, inbox, max_files)
+    merge_and_archive(warehouse, entity, inbox)
+
+
+def land_deliveries(warehouse: Warehouse, entity: Entity, inbox: Inbox, max_files: int | None = None) -> None:
+    """The first half of a load, which depends on no other table."""
+    with warehouse.log.new_run(f"land_{entity.folder}").step("land") as counts:
         counts.update(land_files(warehouse, entity, inbox, max_files))
+
+
+def merge_and_archive(warehouse: Warehouse, entity: Entity, inbox: Inbox) -> None:
+    """The second half of a load, which needs the tables that the dimension points to."""
+    run = warehouse.log.new_run(f"merge_{entity.folder}")
     merge_landed_rows(warehouse, entity, run)
     with run.step("archive"):
         inbox.archive(entity, warehouse.read(ledger_of(entity)).where(F.col("outcome") != "failed"))
@@ -93,6 +103,12 @@ def import_landed_rows(warehouse: Warehouse, inputs: InputTables, entity: Entity
     warehouse.table(landing_of(entity)).append(inputs.landed(entity), ONCE)
 
 
+def import_and_land(warehouse: Warehouse, inputs: InputTables, entity: Entity, inbox: Inbox) -> None:
+    """Fill an entity's landing table with its past, if that is still missing, and its waiting files."""
+    import_landed_rows(warehouse, inputs, entity)
+    land_deliveries(warehouse, entity, inbox)
+
+
 def import_dimension(warehouse: Warehouse, inputs: InputTables, entity: Entity) -> None:
     """Start a dimension from the input's landed rows, unless it exists."""
     if not warehouse.table(dimension_of(entity)).version():
@@ -229,13 +245,14 @@ def _loaded(
 ) -> DataFrame:
     """Import a dimension's past and the tables it points to, then load its waiting files."""
     warehouse, inputs = Warehouse.at(spark, warehouse_dir), InputTables(spark, data_dir)
+    inbox = open_inbox(warehouse, inputs, inbox_dir)
     run_together(
         spark,
-        partial(import_landed_rows, warehouse, inputs, entity),
+        partial(import_and_land, warehouse, inputs, entity, inbox),
         *(partial(import_dimension, warehouse, inputs, other) for other in DIMENSION_LINKS[entity].values()),
         *(partial(seed_static_tables, warehouse, inputs, table) for table in STATIC_LINKS[entity].values()),
     )
-    load_dimension(warehouse, entity, open_inbox(warehouse, inputs, inbox_dir))
+    merge_and_archive(warehouse, entity, inbox)
     return warehouse.read(dimension_of(entity))
 
 

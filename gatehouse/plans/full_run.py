@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gatehouse import schemas
 from gatehouse.entities import DEPARTMENT, ENTITIES, GATE, LOCATION, PASSCARD, PERSON, Entity
 from gatehouse.plans.bootstrap import set_up
-from gatehouse.plans.dimensions import import_landed_rows, load_dimension
+from gatehouse.plans.dimensions import import_and_land, merge_and_archive
 from gatehouse.plans.facts import import_passages, load_facts, replay_errors
 from gatehouse.plans.intake import open_inbox
 from gatehouse.plans.marts import refresh_gate_analysis_mart, refresh_throughput_mart
@@ -89,12 +89,11 @@ def warehouse_full_run(
 def _stages(warehouse: Warehouse, inputs: InputTables, inbox: Inbox, ids_may_be_reused: bool) -> list[list[Chain]]:
     """The jobs of a run. A stage starts when the one before has ended; its chains are independent."""
 
-    def dimension(entity: Entity) -> None:
-        import_landed_rows(warehouse, inputs, entity)
-        load_dimension(warehouse, entity, inbox)
+    def landing(entity: Entity) -> Chain:
+        return {f"land_{entity.folder}": partial(import_and_land, warehouse, inputs, entity, inbox)}
 
-    def dimensions(*entities: Entity) -> Chain:
-        return {entity.folder: partial(dimension, entity) for entity in entities}
+    def merges(*entities: Entity) -> Chain:
+        return {f"merge_{entity.folder}": partial(merge_and_archive, warehouse, entity, inbox) for entity in entities}
 
     def facts() -> None:
         replay_errors(warehouse)
@@ -106,7 +105,8 @@ def _stages(warehouse: Warehouse, inputs: InputTables, inbox: Inbox, ids_may_be_
     }
     return [
         [{"set_up": partial(set_up, warehouse, inputs)}],
-        [dimensions(DEPARTMENT, PERSON, PASSCARD), dimensions(GATE, LOCATION), door_events],
+        [*map(landing, ENTITIES)],
+        [merges(DEPARTMENT, PERSON, PASSCARD), merges(GATE, LOCATION), door_events],
         [{"facts": facts}],
         [
             {"throughput_mart": partial(refresh_throughput_mart, warehouse)},

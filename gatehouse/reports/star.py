@@ -44,13 +44,11 @@ def passage_star_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts and distinct cards by month, kind of day, hour, status, direction, gate state and level."""
     inputs = InputTables(spark, data_dir)
     gates = latest_rows(inputs.landed(GATE), GATE, "state").toDF("dm_gate_key", "gate_state")
-    cards = (
-        latest_rows(inputs.landed(PASSCARD), PASSCARD, "security_id")
-        .join(inputs.read("security_levels"), "security_id", "left")
-        .select(F.col(PASSCARD.key).alias("dm_passcard_key"), F.col("name").alias("security_name"))
-    )
+    cards = latest_rows(inputs.landed(PASSCARD), PASSCARD, "security_id").toDF("dm_passcard_key", "security_id")
+    levels = inputs.read("security_levels").select("security_id", F.col("name").alias("security_name"))
     facts = unique_passages(inputs.passages().where(is_complete()))
     facts = lookup(lookup(facts, gates, "dm_gate_key", "inner"), cards, "dm_passcard_key", "inner")
+    facts = lookup(facts, levels, "security_id")
     # The calendars and code tables are generated with a fixed size, so they are safe to broadcast.
     fixed_dimensions = (
         (utc_date_id("event_ts"), static.date_dimension(spark)),

@@ -56,6 +56,8 @@ class InputTables:
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream that delivers each of its files once, also those added later."""
+        if not self.folder.has(f"{name}.parquet"):
+            raise FileNotFoundError(f"{self.folder.path} has no table {name}")
         # As a pattern the path may name a single file; a plain path would have to be a folder.
         pattern = f"{escape_glob(self.folder.path)}/{{{name}.parquet}}"
         return (

@@ -48,6 +48,9 @@ ONCE = Mark("import", 1)
 
 _UNMARKED = "direct"
 
+# Some clusters turn this off, which would make every write invisible.
+_WRITES_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class Batch(NamedTuple):
     """One write, as spelled in the name of its folder."""
@@ -169,9 +172,8 @@ class StoredTable:
             # Few files for a quiet day, while a busy day is still split over many tasks.
             rows = rows.hint("rebalance", self.partition_by)
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(
-            f"{self.folder.path}/{batch.folder}", partitionBy=self.partition_by
-        )
+        writer = rows.observe(written, F.count("*").alias("rows")).write.option(_WRITES_SUCCESS_FILE, True)
+        writer.parquet(f"{self.folder.path}/{batch.folder}", partitionBy=self.partition_by)
         return written.get["rows"]
 
 

@@ -42,4 +42,7 @@ def run_stream(
         .foreachBatch(on_batch)
         .start()
     )
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -46,7 +46,11 @@ def test_message_files_and_csv_files_become_facts(tmp_path, warehouse, capsys):
         (tmp_path / name).write_text(text)
     target = ["--warehouse-dir", warehouse.folder.path]
     main(["land", *target, "--json-dir", str(tmp_path / "topic")])
-    main(["load", *target, "--data-dir", write_tables(tmp_path / "data"), "--inbox-dir", str(tmp_path / "inbox")])
+    sources = ["--data-dir", write_tables(tmp_path / "data"), "--inbox-dir", str(tmp_path / "inbox")]
+    with pytest.raises(ValueError, match="no job named letters"):
+        main(["load", *target, *sources, "--skip", "letters"])
+    main(["load", *target, *sources, "--skip", "messages"])
+    assert "messages" not in warehouse.log.last_run("full_run").succeeded_steps()
     assert rows_of(warehouse.read(FACTS), "id", "dm_date_id", "dm_time_id") == [("a", 20240401, "080000")]
     assert rows_of(warehouse.read(DEAD_LETTERS), "reason") == [("malformed",)]
     assert (tmp_path / "inbox/processed_gates/1.csv").exists()

@@ -82,7 +82,7 @@ def test_a_full_run_resumes_at_the_failed_job_and_a_rerun_changes_nothing(spark,
     assert_matches_spec(warehouse_full_run(spark, odd_dir, warehouse.folder.path), "warehouse_full_run", odd_dir)
     steps = rows_of(warehouse.log.read().where(f"run_id = '{run.id}'"), "step", "outcome")
     assert [outcome for step, outcome in steps if step == "facts"] == ["failed", "started", "started", "succeeded"]
-    assert [outcome for step, outcome in steps if step == "persons"] == ["started", "succeeded"]
+    assert [outcome for step, outcome in steps if step == "merge_persons"] == ["started", "succeeded"]
 
     assert_matches_spec(warehouse_full_run(spark, odd_dir, warehouse.folder.path), "warehouse_full_run", odd_dir)
     assert warehouse.log.last_run(full_run.FULL_RUN).id != run.id

@@ -12,6 +12,7 @@ from gatehouse.sources.tables import InputTables
 from gatehouse.store.catalog import database, register_tables
 from gatehouse.store.scratch import materialize, scratch_space, temporary_table
 from gatehouse.store.tables import Mark
+from gatehouse.store.warehouse import Warehouse
 from tests.support import assert_matches_spec, frame, rows_of
 
 COLUMNS = {"name": "string", "day": "int"}
@@ -46,6 +47,14 @@ def test_a_failed_overwrite_leaves_the_table_and_its_mark_as_they_were(warehouse
     assert rows_of(table.read(version=1)) == [("a", 1), ("b", 0)]
 
 
+def test_writes_count_also_where_success_files_are_turned_off(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    table = Warehouse(session, str(tmp_path)).table(PLAIN)
+    table.append(frame(session, [("a", 1)], **COLUMNS))
+    assert rows_of(table.read()) == [("a", 1)]
+
+
 def test_overwriting_partitions_keeps_the_others_also_in_the_catalog(warehouse, rows):
     table = warehouse.table(BY_DAY)
     table.append(rows(("a", 1), ("b", 2)))

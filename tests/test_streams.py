@@ -64,6 +64,11 @@ def test_landing_logs_the_counts_of_each_batch(spark, tmp_path, warehouse):
     assert (warehouse.read(LANDED_PASSAGES).count(), warehouse.read(DEAD_LETTERS).count()) == (4, 2)
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        passage_stream_landing(spark, str(tmp_path))
+
+
 def test_unusable_passages_are_set_aside_once(feed, warehouse):
     just_in_time = passage("just in time", "2024-03-01", published="2024-03-03")
     too_late = passage("too late", "2024-03-01", published="2024-03-03 00:00:00.000001")
