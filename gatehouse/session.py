@@ -32,6 +32,9 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
         "spark.ui.enabled": "false",
         # Recording the Python call site of every column expression slows down planning.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # The passes of an iterative job and the batches of a stream can then reuse their compiled code.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.codegen.useIdInClassName": "false",
     }
     builder = SparkSession.builder.appName("gatehouse").config(map=defaults | (settings or {}))
     return configure(builder.getOrCreate())

@@ -1,7 +1,9 @@
 """Every job on sample data, on awkward data and on no data, against its SQL statement if it has one."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -42,3 +44,5 @@ def test_awkward_data_gives_every_job_something_to_report_and_no_data_nothing(re
 def test_every_sql_statement_belongs_to_a_documented_job():
     assert SPECS.keys() <= JOBS.keys()
     assert all(job.__doc__ for job in JOBS.values())
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE)) == sorted(JOBS)
