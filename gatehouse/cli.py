@@ -1,4 +1,4 @@
-"""The command line: list jobs, run one, load the warehouse, or follow the message topic."""
+"""The command line: list jobs, run one, load the warehouse, follow the message topic, or ask in SQL."""
 
 import argparse
 import inspect
@@ -18,6 +18,7 @@ from gatehouse.plans.intake import open_inbox
 from gatehouse.session import build_session
 from gatehouse.sources.tables import InputTables
 from gatehouse.sources.topic import json_line_messages, kafka_messages
+from gatehouse.store.catalog import create_views
 from gatehouse.store.scratch import scratch_space
 from gatehouse.store.warehouse import Warehouse
 from gatehouse.streaming.landing import land_messages
@@ -26,6 +27,13 @@ SHOWN_ROWS = 30
 
 _UNITS = {"s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
 
+_FOLDER_HELP = {
+    "data_dir": "the folder of the input tables",
+    "warehouse_dir": "the warehouse to continue; without one, nothing that the job stores is kept",
+    "inbox_dir": "a folder of CSV deliveries, instead of the table inbox_lines",
+    "output_dir": "a new folder for the whole result; without one, its first rows are shown",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -70,6 +78,11 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> None:
     land_messages(Warehouse(spark, options.warehouse_dir), messages, options.every, options.strict, job="land_topic")
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    create_views(Warehouse(spark, options.warehouse_dir))
+    _deliver(spark.sql(options.statement), options.output_dir)
+
+
 def _deliver(result: DataFrame, output_dir: str | None = None) -> None:
     if output_dir:
         result.write.parquet(output_dir)
@@ -88,13 +101,13 @@ def _parser() -> argparse.ArgumentParser:
         run.set_defaults(action=_run, job=job)
         for parameter in _parameters(job):
             run.add_argument(f"--{parameter.name.replace('_', '-')}", **_option_for(parameter))
-        run.add_argument("--output-dir", help="a new folder for the whole result; else its first rows are shown")
+        run.add_argument("--output-dir", help=_FOLDER_HELP["output_dir"])
 
     load = commands.add_parser("load", help="bring a warehouse up to date: dimensions, facts and marts")
     load.set_defaults(action=_load)
-    load.add_argument("--data-dir", required=True, help="the folder of the input tables")
+    load.add_argument("--data-dir", required=True, help=_FOLDER_HELP["data_dir"])
     load.add_argument("--warehouse-dir", required=True)
-    load.add_argument("--inbox-dir", help="a folder of CSV deliveries, instead of the table inbox_lines")
+    load.add_argument("--inbox-dir", help=_FOLDER_HELP["inbox_dir"])
     load.add_argument("--trust-ids", action="store_true", help="look for a repeated id only on its own event day")
     load.add_argument("--skip", nargs="+", default=(), metavar="JOB", help="such as 'messages' while `land` runs")
     load.add_argument("--name", help="what the warehouse's databases in the catalog start with")
@@ -107,6 +120,12 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--json-dir", help="a folder of text files with one message per line")
     land.add_argument("--every", help="keep running with a batch per interval, such as '1 minute'")
     land.add_argument("--strict", action="store_true", help="reject messages that lack any declared field")
+
+    sql = commands.add_parser("sql", help="query a warehouse's tables, audits and run log")
+    sql.set_defaults(action=_sql)
+    sql.add_argument("statement", help="Spark SQL; SHOW VIEWS lists the tables")
+    sql.add_argument("--warehouse-dir", required=True)
+    sql.add_argument("--output-dir", help=_FOLDER_HELP["output_dir"])
     return parser
 
 
@@ -117,8 +136,8 @@ def _parameters(job: Job) -> list[inspect.Parameter]:
 
 def _option_for(parameter: inspect.Parameter) -> dict[str, Any]:
     """How a job's parameter is read from the command line, going by its annotation."""
-    if parameter.default is parameter.empty:
-        return {"required": True}
+    if parameter.name in _FOLDER_HELP:
+        return {"required": parameter.default is parameter.empty, "help": _FOLDER_HELP[parameter.name]}
     option, kind = {"default": parameter.default}, parameter.annotation
     if kind is bool:
         return option | {"action": argparse.BooleanOptionalAction}

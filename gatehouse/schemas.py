@@ -254,3 +254,6 @@ def quarantine_of(entity: Entity) -> TableLayout:
     """The bad records of an entity's deliveries, as they were written."""
     columns = INPUT_TABLES["inbox_lines"] | {"reason": "string"}
     return TableLayout("audit", f"{entity.name}_quarantine", columns)
+
+
+AUDIT_TABLES = (DEAD_LETTERS, *map(ledger_of, ENTITIES), *map(quarantine_of, ENTITIES))

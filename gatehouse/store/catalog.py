@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import partial
 
-from gatehouse.schemas import TableLayout, ddl
+from gatehouse.schemas import AUDIT_TABLES, WAREHOUSE_TABLES, TableLayout, ddl
 from gatehouse.session import run_together
 from gatehouse.store.tables import StoredTable
 from gatehouse.store.warehouse import Warehouse
@@ -42,6 +42,17 @@ def registered_tables(warehouse: Warehouse, layer: str) -> list[str]:
     return [table.tableName for table in listed if not table.isTemporary]
 
 
+def create_views(warehouse: Warehouse) -> None:
+    """Give the session a temporary view of each table as it is now, and one of the run log.
+
+    Landing and staging repeat the names of the target layer, so their views start with the layer.
+    """
+    for layout in (*WAREHOUSE_TABLES, *AUDIT_TABLES):
+        prefix = f"{layout.layer}_" if layout.layer in ("landing", "staging") else ""
+        warehouse.read(layout).createOrReplaceTempView(prefix + layout.name)
+    warehouse.log.read().createOrReplaceTempView("run_log")
+
+
 def _create_table(name: str, table: StoredTable) -> None:
     partition_columns = ", ".join(filter(None, ["batch", table.partition_by]))
     table.folder.spark.sql(

@@ -55,3 +55,7 @@ def test_message_files_and_csv_files_become_facts(tmp_path, warehouse, capsys):
     assert rows_of(warehouse.read(DEAD_LETTERS), "reason") == [("malformed",)]
     assert (tmp_path / "inbox/processed_gates/1.csv").exists()
     assert "throughput_datamart" in capsys.readouterr().out
+
+    star = "fk_passage JOIN dm_gate USING (dm_gate_id) JOIN dm_date ON dm_date.id = dm_date_id"
+    main(["sql", *target, f"SELECT state, day_name FROM {star}"])
+    assert "|working|  Monday|" in capsys.readouterr().out

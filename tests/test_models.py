@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import date
 from math import log
+from random import Random
 from statistics import median
 
 import numpy as np
@@ -24,6 +25,11 @@ def with_opposite_outcome(row: tuple) -> tuple:
     return *row[:3], {1: 3, 3: 1}.get(row[3], row[3]), *row[4:]
 
 
+def area_under_curve(scores_and_labels: list[tuple[float, bool]]) -> float:
+    score, label = np.array(scores_and_labels).T
+    return (np.sign(np.subtract.outer(score[label == 1], score[label == 0])).mean() + 1) / 2
+
+
 def logged_quality(warehouse) -> dict[str, float]:
     return {name: float(value) for name, value in warehouse.log.read().first().details.items()}
 
@@ -50,9 +56,9 @@ def test_denial_risk_ranks_later_denials_higher_and_can_be_repeated_from_the_sto
     later = "dm_status_id BETWEEN 1 AND 5 AND event_ts >= '2024-03-18'"
     outcomes = query(medium_dir, f"SELECT id, dm_status_id >= 3 FROM passage WHERE {later}")
     assert rows_of(scored, "id", "denied") == outcomes
-    risk, denied = np.array(rows_of(scored, "risk", "denied")).T
-    area = (np.sign(np.subtract.outer(risk[denied == 1], risk[denied == 0])).mean() + 1) / 2
-    assert 0 <= risk.min() <= risk.max() <= 1
+    risks = rows_of(scored, "risk", "denied")
+    area = area_under_curve(risks)
+    assert all(0 <= risk <= 1 for risk, _ in risks)
     assert area >= 0.65
     assert logged_quality(warehouse) == pytest.approx({"area_under_curve": area})
 
@@ -137,6 +143,23 @@ def test_only_the_wild_night_needs_a_check(spark, office_dir):
     assert rows_of(flagged, "dm_passcard_key", "event_date", "denied") == [(1, date(2024, 2, 18), 1)]
 
 
+def test_days_of_someone_else_on_a_card_score_higher_than_the_holders_own(spark, medium_dir, tmp_path):
+    def rows(table: str) -> list[tuple]:
+        return rows_of(InputTables(spark, medium_dir).read(table))
+
+    # The misuse is made up for the test: some cards' days are put on another card.
+    random, passages = Random(1), [row for row in rows("passages") if row[5]]
+    card_days = sorted({(row[2], row[5].date()) for row in passages})
+    borrowed = {card_day: random.choice(card_days)[0] for card_day in random.sample(card_days, 80)}
+    passages = [(*row[:2], borrowed.get((row[2], row[5].date()), row[2]), *row[3:]) for row in passages]
+    landings = {name: rows(name) for name in ("person_landing", "passcard_landing", "location_landing")}
+    scores = misuse.card_misuse_anomaly_scores(spark, write_tables(tmp_path, passages=passages, **landings))
+
+    misused = {(card, day) for (_, day), card in borrowed.items()}
+    days = rows_of(scores, "dm_passcard_key", "event_date", "score")
+    assert area_under_curve([(score, (card, day) in misused) for card, day, score in days]) >= 0.8
+
+
 def test_misuse_scores_follow_their_definition(spark, odd_dir):
     visits = query(
         odd_dir,
@@ -176,3 +199,20 @@ def test_rights_shrink_to_what_holder_and_peers_use_and_never_widen(spark, offic
         (6, 3, "reduce"),
         (7, 1, "no_evidence"),
     ]
+
+
+def test_reduced_rights_still_allow_nearly_all_later_entries(spark, medium_dir):
+    advice = access_rights_recommendation(spark, medium_dir, day=date(2024, 3, 18)).where("action = 'reduce'")
+    levels = {card: both for card, *both in rows_of(advice, "passcard_key", "current_level", "recommended_level")}
+    parents = dict(query(medium_dir, "SELECT security_id, parent_id FROM security_levels"))
+
+    def opens(level: int, room: int) -> bool:
+        return level == room or (parents.get(room, room) != room and opens(level, parents[room]))
+
+    later = query(
+        medium_dir,
+        "SELECT dm_passcard_key, security_id FROM granted_passage JOIN place USING (dm_gate_key) "
+        "WHERE event_ts >= '2024-03-18' AND dm_direction_id = 1",
+    )
+    allowed = [opens(levels[card][1], room) for card, room in later if card in levels and opens(levels[card][0], room)]
+    assert sum(allowed) >= 0.9 * len(allowed) > 0
