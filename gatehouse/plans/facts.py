@@ -74,13 +74,12 @@ def replay_errors(warehouse: Warehouse, dimensions: Dimensions | None = None) ->
     attempts = with_fact_keys(errors.read(), dimensions or stored_dimensions(warehouse))
     with (
         warehouse.log.new_run("replay_errors").step("replay") as counts,
-        temporary_table(attempts, "replay") as retried,
+        temporary_table(attempts.where(is_fact()), "replay") as resolved,
     ):
-        resolved = retried.where(is_fact())
         if days := distinct_days(resolved):
             # If the last replay stopped between these two writes, its facts are stored already.
             counts["facts"] = facts.append(not_stored(resolved, facts.read(days), ["id"]))
-            counts["errors"] = errors.overwrite(retried.where(~is_fact()))
+            counts["errors"] = errors.overwrite(attempts.where(~is_fact()))
 
 
 def fact_passage_load(

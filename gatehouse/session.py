@@ -17,6 +17,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session that was created elsewhere."""
@@ -35,6 +37,8 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
         # The passes of an iterative job and the batches of a stream can then reuse their compiled code.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.codegen.useIdInClassName": "false",
+        # A stream's state has a row per card, which need not fit on the heap.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
     }
     builder = SparkSession.builder.appName("gatehouse").config(map=defaults | (settings or {}))
     return configure(builder.getOrCreate())

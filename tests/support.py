@@ -39,7 +39,8 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
         table = folder / f"{name}.parquet"
         if name in tables or not table.exists():
             table.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(columns, tables.get(name, [])), table / f"{uuid.uuid4().hex}.parquet")
+            pq.write_table(arrow_table(columns, tables.get(name, [])), table / "_unfinished")
+            (table / "_unfinished").rename(table / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -24,7 +24,7 @@ EVENT = {"key": "bigint", "event_ts": "timestamp", "id": "string"}
 
 @pytest.fixture(params=["spark", "crowded_spark"])
 def session(request):
-    """Each test runs once with ordinary keys only and once with key 0 crowded."""
+    """Each test runs once with ordinary keys only and once with the largest key crowded."""
     return request.getfixturevalue(request.param)
 
 
@@ -183,9 +183,10 @@ def exact_ranks(edges: list[tuple]) -> dict[int, float]:
     return dict(zip(nodes, ranks / len(nodes), strict=True))
 
 
-def test_page_rank_converges_on_one_way_loops_and_dead_ends(spark):
+def test_page_rank_converges_on_one_way_loops_and_dead_ends(session):
     edges = [(0, 1, 1), (1, 2, 1), (2, 3, 1), (3, 0, 1), (4, 0, 9), (4, 5, 1), (6, 0, 1), (7, 7, 2), (7, 4, 1)]
-    ranks = page_rank(frame(spark, edges, source="bigint", target="bigint", weight="bigint"))
+    edges += [(4, 6, 1), (4, 8, 1)]
+    ranks = page_rank(frame(session, edges, source="bigint", target="bigint", weight="bigint"))
     assert dict(rows_of(ranks)) == pytest.approx(exact_ranks(edges), rel=1e-3)
 
 

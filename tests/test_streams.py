@@ -1,5 +1,7 @@
 """Streams end with the same tables whatever the order of arrival, the batches and the stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
@@ -64,6 +66,24 @@ def test_landing_logs_the_counts_of_each_batch(spark, tmp_path, warehouse):
     assert (warehouse.read(LANDED_PASSAGES).count(), warehouse.read(DEAD_LETTERS).count()) == (4, 2)
 
 
+def test_a_stream_with_an_interval_takes_files_that_come_while_it_runs(spark, tmp_path, warehouse):
+    data_dir = write_tables(tmp_path / "data")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(passage_stream_landing, spark, data_dir, warehouse.folder.path, every="1 second")
+        try:
+            for number in (1, 2):
+                write_tables(tmp_path / "data", passage_messages=[(number, utc("2024-04-01"), payload())])
+                deadline = time.monotonic() + 120
+                while warehouse.read(LANDED_PASSAGES).count() < number:
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.2)
+        finally:
+            for stream in spark.streams.active:
+                stream.processAllAvailable()
+                stream.stop()
+    assert rows_of(running.result(), "message_id") == [(1,), (2,)]
+
+
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         passage_stream_landing(spark, str(tmp_path))
