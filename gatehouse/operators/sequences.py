@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.times import MINUTE, micros, micros_between, shifted, slice_number
 from gatehouse.operators.lookups import lookup
-from gatehouse.operators.skew import by_crowding
+from gatehouse.operators.skew import by_crowding, shuffle_partitions
 from gatehouse.store.scratch import materialize
 
 
@@ -41,13 +41,12 @@ def with_neighbours(
         return rows.withColumn("_counts", is_first_copy).where("_counts").withColumns(neighbours()).drop("_counts")
 
     def range_by_range(rows: DataFrame) -> DataFrame:
-        return (
-            _with_range(rows.dropDuplicates(["id"]), *keys, "event_ts", "id")
-            .withColumns(neighbours("_range"))
-            .withColumn("_inside", F.when(F.isnotnull("previous") & F.isnotnull("next"), F.col("_range")))
-            .withColumns({side: F.coalesce(side, across) for side, across in neighbours("_inside").items()})
-            .drop("_range", "_inside")
-        )
+        # Grouping by the carried columns too lets Spark drop copies without sorting, even if some are text.
+        ranged = _with_range(rows.dropDuplicates(["id", *columns]), *keys, "event_ts", "id")
+        inside = F.when(F.isnotnull("previous") & F.isnotnull("next"), F.col("_range"))
+        paired = _task_per(ranged, "_range").withColumns(neighbours("_range")).withColumn("_inside", inside)
+        stitched = {side: F.coalesce(side, across) for side, across in neighbours("_inside").items()}
+        return _task_per(paired, "_inside").withColumns(stitched).drop("_range", "_inside")
 
     return by_crowding(events, keys, in_one_window, range_by_range, drawn_from)
 
@@ -148,7 +147,8 @@ def with_running_totals(
         )
         sums = {name: F.col("_offset")[name] + running(value, *group) for name, value in totals.items()}
         # There is an offset per range and at most one more per crowded key: three per shuffle partition.
-        return ranged.join(F.broadcast(offsets), group).withColumns(sums).drop("_task", "_range", "_offset")
+        lifted = _task_per(ranged, "_range").join(F.broadcast(offsets), group)
+        return lifted.withColumns(sums).drop("_task", "_range", "_offset")
 
     return by_crowding(rows, keys, in_one_window, range_by_range)
 
@@ -158,6 +158,11 @@ def _with_range(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
 
 
+def _task_per(rows: DataFrame, range_number: str) -> DataFrame:
+    """Give each range a task of its own. A window's hashing would put several into one and leave others idle."""
+    return rows.repartitionById(shuffle_partitions(rows), range_number)
+
+
 def _slice_width(reach: timedelta) -> timedelta:
     """Wide enough that about one event in eight lies within reach of a border."""
     return max(8 * abs(reach), MINUTE)

@@ -40,9 +40,8 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
     There cannot be more than two such keys per partition, which bounds what the cluster sends back.
     """
-    settings = rows.sparkSession.conf
-    min_rows = int(settings.get(MIN_CROWD_SETTING, str(MIN_CROWD)))
-    most = 2 * int(settings.get("spark.sql.shuffle.partitions"))
+    min_rows = int(rows.sparkSession.conf.get(MIN_CROWD_SETTING, str(MIN_CROWD)))
+    most = 2 * shuffle_partitions(rows)
     fraction = min(1.0, _SAMPLED_PER_CROWD / min_rows)
     sample = Observation()
     largest = (
@@ -58,6 +57,10 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key for key, count in sizeable if count * most >= sample.get["rows"]]
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread rows that are costly to parse if they come in fewer pieces than the cluster has cores.
 

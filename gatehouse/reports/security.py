@@ -50,7 +50,8 @@ def anti_passback_violations(spark: SparkSession, data_dir: str, double_tap: tim
 def impossible_travel(spark: SparkSession, data_dir: str, within: timedelta = 30 * MINUTE) -> DataFrame:
     """Cards seen in two cities too soon after each other, which suggests a copy."""
     inputs = InputTables(spark, data_dir)
-    cities = (
+    # Spark overrates the size of a join's result, and would shuffle all passages to meet it.
+    cities = materialize(
         gate_places(inputs.landed(LOCATION), "building_id")
         .join(inputs.read("buildings").where(F.isnotnull("city")), "building_id")
         .select("dm_gate_key", "city")
