@@ -17,7 +17,7 @@ from gatehouse.functions.times import utc
 from gatehouse.operators.hierarchy import ancestors
 from gatehouse.operators.history import latest_rows
 from gatehouse.operators.lookups import lookup
-from gatehouse.operators.passages import gate_places, with_card
+from gatehouse.operators.passages import gate_places, with_card, without_floods
 from gatehouse.reports.period import REPORT_DAY
 from gatehouse.schemas import TableLayout
 from gatehouse.sources.tables import InputTables
@@ -90,7 +90,7 @@ def _levels_used(inputs: InputTables, until: datetime) -> DataFrame:
     """Per holder, the listed levels of the rooms that they have entered."""
     rooms = gate_places(inputs.landed(LOCATION), "security_id")
     rooms = rooms.join(inputs.read("security_levels"), "security_id", "left_semi")
-    entries = inputs.passages().where(is_granted() & is_entry() & (F.col("event_ts") < until))
+    entries = without_floods(inputs.passages()).where(is_granted() & is_entry() & (F.col("event_ts") < until))
     return (
         lookup(with_card(entries, inputs.landed(PASSCARD), "person_id"), rooms, "dm_gate_key", "inner")
         .groupBy("person_id")

@@ -9,6 +9,7 @@ from gatehouse.functions.times import HOUR, micros, micros_between
 from gatehouse.operators.history import latest_rows, versions
 from gatehouse.operators.lookups import lookup_as_of
 from gatehouse.operators.sequences import close_successors, with_neighbours
+from gatehouse.operators.skew import by_crowding
 
 LONGEST_STAY = 16 * HOUR
 LONGEST_MOVE = 4 * HOUR
@@ -22,6 +23,15 @@ def unique_passages(landed: DataFrame) -> DataFrame:
     return landed.dropDuplicates(["id"])
 
 
+def without_floods(landed: DataFrame) -> DataFrame:
+    """The landed rows, less the copies of any passage that is repeated often enough to swamp a task.
+
+    This is for jobs that save a shuffle by joining first and removing repeats last. Spark finds the hot
+    keys of a join by their compressed size, and so overlooks copies, which compress to almost nothing.
+    """
+    return by_crowding(landed, ["published_at"], lambda rows: rows, unique_passages)
+
+
 def timed_passages(landed: DataFrame) -> DataFrame:
     """The passages that have an event time."""
     return unique_passages(landed.where(F.isnotnull("event_ts")))

@@ -14,7 +14,7 @@ from gatehouse.functions.times import utc, utc_date
 from gatehouse.operators.facts import Dimensions, first_per_id, is_fact, reasons, with_fact_keys
 from gatehouse.operators.history import START
 from gatehouse.operators.lookups import lookup, not_stored
-from gatehouse.operators.passages import unique_passages
+from gatehouse.operators.passages import unique_passages, without_floods
 from gatehouse.plans.dimensions import landed_dimensions, stored_dimensions
 from gatehouse.schemas import FACT_ERRORS, FACTS, LANDED_PASSAGES, STAGED_PASSAGES
 from gatehouse.session import run_together
@@ -102,7 +102,7 @@ def fact_passage_load(
 def fact_error_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the error table: each passage that cannot become a fact, with all reasons why."""
     inputs = InputTables(spark, data_dir)
-    resolved = with_fact_keys(inputs.passages(), landed_dimensions(inputs))
+    resolved = with_fact_keys(without_floods(inputs.passages()), landed_dimensions(inputs))
     errors = Warehouse.at(spark, warehouse_dir).table(FACT_ERRORS)
     # Repeats are removed last, when only the few errors are left to shuffle.
     errors.overwrite(unique_passages(resolved.where(~is_fact())))
@@ -121,7 +121,7 @@ def fact_error_replay(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     facts, errors = warehouse.table(FACTS), warehouse.table(FACT_ERRORS)
     dimensions = landed_dimensions(inputs, GATE, PASSCARD)
     complete = inputs.passages().where(is_complete())
-    failed = materialize(_first_attempts(complete, dimensions).where(~is_fact()).distinct())
+    failed = materialize(_first_attempts(without_floods(complete), dimensions).where(~is_fact()).distinct())
 
     stored_ids = facts.read().select("id").union(errors.read().select("id"))
     new = not_stored(unique_passages(complete), stored_ids, ["id"])

@@ -17,7 +17,7 @@ from gatehouse.functions.times import (
     utc_hour,
     week_start,
 )
-from gatehouse.operators.passages import granted_passages, with_card
+from gatehouse.operators.passages import granted_passages, with_card, without_floods
 from gatehouse.operators.staff import weekly_staff
 from gatehouse.reports.period import FIRST_MONDAY, LAST_MONDAY
 from gatehouse.sources.tables import InputTables
@@ -54,7 +54,7 @@ def department_weekly_attendance(
     passages = inputs.passages().where(is_granted() & (F.col("event_ts") >= start) & (F.col("event_ts") < end))
     day = utc_date("event_ts")
     presence = (
-        with_card(passages, inputs.landed(PASSCARD), "person_id")
+        with_card(without_floods(passages), inputs.landed(PASSCARD), "person_id")
         .groupBy(week_start(day).alias("week_start"), F.col("person_id").alias(PERSON.key))
         .agg(F.count_distinct(day).alias("days"))
     )

@@ -19,7 +19,7 @@ from gatehouse.functions.times import DAY, midnight
 from gatehouse.operators.history import latest_rows
 from gatehouse.operators.intervals import overlapping_pairs
 from gatehouse.operators.lookups import lookup
-from gatehouse.operators.passages import gate_places, unique_passages, with_card
+from gatehouse.operators.passages import gate_places, granted_rows, unique_passages, with_card, without_floods
 from gatehouse.reports.period import REPORT_DAY
 from gatehouse.sources.tables import InputTables
 
@@ -30,7 +30,7 @@ def passcard_validity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     A renewal that was loaded after the passage does not excuse it.
     """
     inputs = InputTables(spark, data_dir)
-    granted = inputs.passages().where(is_granted() & F.isnotnull("event_ts"))
+    granted = granted_rows(without_floods(inputs.passages()))
     day, is_known = utc_date_id("event_ts"), F.isnotnull("person_id")
     verdict = (
         F.when(~is_known, "unknown_card")
@@ -61,7 +61,8 @@ def biometric_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     demanding = inputs.read("security_levels").where(F.col("biometric_verification") == "TRUE")
     gates = gate_places(inputs.landed(LOCATION), "security_id").join(demanding, "security_id", "left_semi")
     status = F.col("dm_status_id")
-    checked = inputs.passages().where(status.isin(GRANTED, GRANTED_DESPITE_BIOMETRICS, BIOMETRICS_FAILED))
+    is_check = status.isin(GRANTED, GRANTED_DESPITE_BIOMETRICS, BIOMETRICS_FAILED)
+    checked = without_floods(inputs.passages()).where(is_check)
     return (
         unique_passages(lookup(checked, gates, "dm_gate_key", "left_semi"))
         .groupBy("dm_passcard_key")

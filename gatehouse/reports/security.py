@@ -18,6 +18,7 @@ from gatehouse.operators.passages import (
     timed_passages,
     unique_passages,
     with_card,
+    without_floods,
 )
 from gatehouse.operators.sequences import close_successors, with_first_after
 from gatehouse.operators.sessions import with_session_start
@@ -56,7 +57,7 @@ def impossible_travel(spark: SparkSession, data_dir: str, within: timedelta = 30
         .join(inputs.read("buildings").where(F.isnotnull("city")), "building_id")
         .select("dm_gate_key", "city")
     )
-    rows = lookup(inputs.passages().where(F.isnotnull("event_ts")), cities, "dm_gate_key", "inner")
+    rows = lookup(without_floods(inputs.passages()).where(F.isnotnull("event_ts")), cities, "dm_gate_key", "inner")
     return (
         close_successors(rows, ["dm_passcard_key"], ["id", "city"], within, drawn_from=inputs.passages())
         .where(F.col("previous.city") != F.col("city"))
@@ -94,7 +95,7 @@ def denial_bursts(
         .where(F.col("attempts") >= min_attempts)
     )
     ends = bursts.withColumn("event_ts", F.col("ended_at"))
-    followed = with_first_after(ends, granted_rows(passages), ["dm_passcard_key"], pause, "success")
+    followed = with_first_after(ends, granted_rows(without_floods(passages)), ["dm_passcard_key"], pause, "success")
     return followed.select(*bursts.columns, F.isnotnull("success").alias("then_granted"))
 
 
@@ -107,7 +108,7 @@ def tailgating_suspects(
     successful retry, which rules the denial out anyway.
     """
     passages = InputTables(spark, data_dir).passages()
-    granted = granted_rows(passages)
+    granted = granted_rows(without_floods(passages))
     denied = materialize(timed_passages(passages.where(is_denied() & has_direction())))
     lane = ["dm_gate_key", "dm_direction_id"]
     with_opener = with_first_after(denied, granted, lane, door_open, "opener", ["id", "dm_passcard_key"])
@@ -136,12 +137,11 @@ def clearance_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumnRenamed("security_id", "needed_level")
         .join(cleared, "needed_level", "left_semi")
     )
-    entries = with_card(
-        inputs.passages().where(is_granted() & is_entry()), inputs.landed(PASSCARD), "person_id", "security_id"
-    ).withColumnRenamed("security_id", "card_level")
+    entries = without_floods(inputs.passages()).where(is_granted() & is_entry())
+    entries = with_card(entries, inputs.landed(PASSCARD), "person_id", "security_id")
     # Repeats are removed last, when only the few violations are left to shuffle.
     return (
-        lookup(entries, rooms, "dm_gate_key", "inner")
+        lookup(entries.withColumnRenamed("security_id", "card_level"), rooms, "dm_gate_key", "inner")
         .join(cleared, cleared.columns, "left_anti")
         .select(
             "id",
@@ -167,7 +167,7 @@ def leaver_access(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     held = lookup(versions(inputs.landed(PASSCARD), PASSCARD, "person_id"), leavers, "person_id", "inner")
     flagged = lookup_as_of(
-        inputs.passages().where(is_granted()),
+        granted_rows(without_floods(inputs.passages())),
         held.withColumnRenamed(PASSCARD.key, "dm_passcard_key"),
         "dm_passcard_key",
         how="inner",

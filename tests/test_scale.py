@@ -4,12 +4,13 @@ import io
 from contextlib import redirect_stdout
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.entities import GATE
 from gatehouse.operators.history import latest_rows, versions
 from gatehouse.operators.lookups import lookup, lookup_as_of
+from gatehouse.operators.passages import without_floods
 from gatehouse.operators.sequences import with_neighbours, with_running_totals
 from gatehouse.operators.skew import crowded_keys
 from gatehouse.reports.buildings import evacuation_roll_call
@@ -86,6 +87,16 @@ def test_lookups_split_a_hot_key_when_the_dimension_is_too_large_to_broadcast(ev
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_flood_of_copies_is_thinned_out_and_a_few_copies_cost_no_shuffle(events):
+    def landed(copied: Column) -> DataFrame:
+        number = F.when(copied, 0).otherwise(F.col("id").cast("bigint"))
+        return events.select(number.alias("id"), F.timestamp_seconds(number).alias("published_at"))
+
+    flooded = landed(F.col("gate_key") == 1)
+    assert without_floods(flooded).count() == flooded.distinct().count()
+    assert "Exchange" not in plan_of(without_floods(landed(F.col("gate_key") == 2)))
+
+
 def test_stays_of_ordinary_keys_take_one_shuffle(spark, small_dir):
     tree = plan_of(passage_stays(spark, small_dir)).split("\n\n")[0]
     assert tree.count("Exchange") == 1
