@@ -53,8 +53,10 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
         .orderBy(F.desc("count"))
         .take(most)
     )
-    sizeable = [(key, count) for key, count in largest if count >= min_rows * fraction]
-    return [key for key, count in sizeable if count * most >= sample.get["rows"]]
+    if not largest:
+        return []
+    bar = max(min_rows * fraction, sample.get["rows"] / most)
+    return [key for key, count in largest if count >= bar]
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
