@@ -7,7 +7,7 @@ They are too few to make a set frequent, so every frequent set is still proposed
 and they are looked up for the proposed sets afterwards, so that all counts are exact.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.operators.lookups import lookup
@@ -44,8 +44,10 @@ def frequent_sets(uses: DataFrame, min_support: int, wide_basket: int = WIDE_BAS
     pair_items = pairs.select(F.col("items")[0].alias("a"), F.col("items")[1].alias("b"))
     kept = materialize(pair_occurrences.join(pair_items, ["a", "b"], "left_semi"))
     # A join that multiplies rows needs a shuffle's many tasks, however small its input is.
+    thirds = kept.select("basket", "a", _every_piece(), F.col("b").alias("c"), F.col("item_support").alias("other"))
     triple_occurrences = (
-        kept.join(kept.withColumnsRenamed({"b": "c", "item_support": "other"}).hint("merge"), ["basket", "a"])
+        kept.select("*", _own_piece("b"))
+        .join(thirds.hint("merge"), ["basket", "a", "piece"])
         .join(pair_items.toDF("b", "c"), ["b", "c"], "left_semi")
         .withColumn("item_support", F.greatest("item_support", "other"))
     )
@@ -66,23 +68,21 @@ def _mark_deferred(uses: DataFrame, min_support: int, wide_basket: int) -> DataF
     return sized.join(deferred, ["basket", "item"], "left").fillna({"deferred": False})
 
 
+def _own_piece(item: str) -> Column:
+    return F.pmod(F.xxhash64(item), "pieces").alias("piece")
+
+
+def _every_piece() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")
+
+
 def _pair_occurrences(uses: DataFrame) -> DataFrame:
-    first = uses.select(
-        "basket",
-        F.pmod(F.xxhash64("item"), "pieces").alias("piece"),
-        F.col("item").alias("a"),
-        "item_support",
-    )
-    second = uses.select(
-        "basket",
-        F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"),
-        F.col("item").alias("b"),
-        F.col("item_support").alias("other"),
-    )
+    first = uses.select("basket", "pieces", _own_piece("item"), F.col("item").alias("a"), "item_support")
+    second = uses.select("basket", _every_piece(), F.col("item").alias("b"), F.col("item_support").alias("other"))
     return (
         first.join(second, ["basket", "piece"])
         .where(F.col("a") < F.col("b"))
-        .select("basket", "a", "b", F.greatest("item_support", "other").alias("item_support"))
+        .select("basket", "pieces", "a", "b", F.greatest("item_support", "other").alias("item_support"))
     )
 
 

@@ -86,36 +86,66 @@ def with_first_after(
         F.struct("event_ts", *columns).alias("_candidate"),
         F.explode(_slices_reached(-within)).alias("_slice"),
     )
-    later = Window.partitionBy(*group).orderBy(F.desc("event_ts")).rowsBetween(Window.unboundedPreceding, -1)
-    answers = (
-        lookup(offered, asked.select(*group).distinct(), group, "left_semi")
-        .unionByName(asked, allowMissingColumns=True)
-        .groupBy(*group, "event_ts")
-        .agg(F.min("_candidate").alias("_candidate"), F.bool_or(F.isnull("_candidate")).alias("_is_asked"))
-        .withColumn(name, F.last("_candidate", ignorenulls=True).over(later))
-        .where(F.col("_is_asked") & (micros_between("event_ts", f"{name}.event_ts") <= micros(within)))
+
+    def next_candidate(order: str, *part: str) -> Column:
+        later = Window.partitionBy(*group, *part).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last("_candidate", ignorenulls=True).over(later)
+
+    def moments(rows: DataFrame) -> DataFrame:
+        is_asked = F.bool_or(F.isnull("_candidate")).alias("_is_asked")
+        return rows.groupBy(*group, "event_ts").agg(F.min("_candidate").alias("_candidate"), is_asked)
+
+    def in_one_window(rows: DataFrame) -> DataFrame:
+        return moments(rows).withColumn(name, next_candidate("event_ts"))
+
+    def range_by_range(rows: DataFrame) -> DataFrame:
+        ranged = materialize(_with_range(moments(rows), *group, "event_ts"))
+        # There is a row per range and at most one more per crowded slice: three per shuffle partition.
+        beyond = (
+            ranged.groupBy(*group, "_range")
+            .agg(F.min("_candidate").alias("_candidate"))
+            .select(*group, "_range", next_candidate("_range").alias("_beyond"))
+        )
+        stitched = _task_per(ranged, "_range").join(F.broadcast(beyond), [*group, "_range"], "left")
+        found = F.coalesce(next_candidate("event_ts", "_range"), "_beyond")
+        return stitched.withColumn(name, found).drop("_range", "_beyond")
+
+    narrowed = lookup(offered, asked.select(*group).distinct(), group, "left_semi")
+    both, unnarrowed = (side.unionByName(asked, allowMissingColumns=True) for side in (narrowed, offered))
+    answers = by_crowding(both, group, in_one_window, range_by_range, unnarrowed).where(
+        F.col("_is_asked") & (micros_between("event_ts", f"{name}.event_ts") <= micros(within))
     )
     return lookup(events, answers.select(*keys, "event_ts", name), [*keys, "event_ts"])
 
 
-def trailing_counts(events: DataFrame, keys: Sequence[str], span: timedelta, name: str) -> DataFrame:
+def trailing_counts(
+    events: DataFrame, keys: Sequence[str], span: timedelta, name: str, drawn_from: DataFrame | None = None
+) -> DataFrame:
     """For each key and distinct `event_ts`, the number of events in the `span` that ends with it.
 
-    The count is the difference of two growing frames, since Spark would add up a sliding frame anew
-    for every row.
+    For an ordinary key the count is the difference of two growing frames, since Spark would add up a
+    sliding frame anew for every row. A crowded key's events each add one at their time and take it
+    back a span later, and the running total of that is split however dense a burst is.
     """
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_micros")
-    so_far = F.sum("count").over(in_slice.rangeBetween(Window.unboundedPreceding, 0))
-    too_old = F.sum("count").over(in_slice.rangeBetween(Window.unboundedPreceding, -micros(span)))
-    return (
-        events.groupBy(*keys, "event_ts")
-        .count()
-        .withColumn("_micros", F.unix_micros("event_ts"))
-        .withColumn("_slice", F.explode(_slices_reached(span)))
-        .withColumn(name, so_far - F.coalesce(too_old, F.lit(0)))
-        .where(F.col("_slice") == _own_slice(span))
-        .select(*keys, "event_ts", name)
-    )
+
+    def in_one_window(rows: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy("_micros")
+        so_far = F.sum("count").over(in_order.rangeBetween(Window.unboundedPreceding, 0))
+        too_old = F.sum("count").over(in_order.rangeBetween(Window.unboundedPreceding, -micros(span)))
+        moments = rows.groupBy(*keys, "event_ts").count().withColumn("_micros", F.unix_micros("event_ts"))
+        return moments.select(*keys, "event_ts", (so_far - F.zeroifnull(too_old)).alias(name))
+
+    def as_running_total(rows: DataFrame) -> DataFrame:
+        steps = (
+            rows.select(*keys, "event_ts", F.explode(F.lit([1, -1])).alias("_step"))
+            .withColumn("event_ts", F.when(F.col("_step") < 0, shifted("event_ts", span)).otherwise(F.col("event_ts")))
+            .groupBy(*keys, "event_ts")
+            .agg(F.sum("_step").alias("_change"), (F.max("_step") > 0).alias("_has_event"))
+        )
+        totals = with_running_totals(materialize(steps), keys, ["event_ts"], {name: F.col("_change")})
+        return totals.where("_has_event").select(*keys, "event_ts", name)
+
+    return by_crowding(events, keys, in_one_window, as_running_total, drawn_from)
 
 
 def with_running_totals(

@@ -111,7 +111,7 @@ def gate_peak_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = InputTables(spark, data_dir)
     highest_and_earliest = F.struct("load", -F.unix_micros("event_ts"))
     peaks = (
-        trailing_counts(granted_passages(inputs.passages()), ["dm_gate_key"], MINUTE, "load")
+        trailing_counts(granted_passages(inputs.passages()), ["dm_gate_key"], MINUTE, "load", inputs.passages())
         .groupBy("dm_gate_key", utc_date("event_ts").alias("event_date"))
         .agg(F.max("load").alias("peak_load"), F.max_by("event_ts", highest_and_earliest).alias("peak_at"))
     )

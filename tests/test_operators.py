@@ -44,10 +44,10 @@ def test_neighbours_are_those_of_the_sorted_key_and_copies_vanish(session):
     assert rows_of(found) == sorted((name, before.get(name), after.get(name)) for *_, name in rows)
 
 
-def test_first_after_is_strictly_later_and_within_reach(spark):
+def test_first_after_is_strictly_later_and_within_reach(session):
     rows, candidates, reach = events(2), events(3), 15 * SECOND
     matched = with_first_after(
-        frame(spark, rows, **EVENT), frame(spark, candidates * 2, **EVENT), ["key"], reach, "first", ["id"]
+        frame(session, rows, **EVENT), frame(session, candidates * 2, **EVENT), ["key"], reach, "first", ["id"]
     )
     expected = {
         name: next((other for k, at, other in candidates if k == key and time < at <= time + reach), None)
