@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.operators.lookups import lookup
 from gatehouse.operators.skew import crowded_keys
-from gatehouse.store.scratch import materialize, materialize_and_measure
+from gatehouse.store.scratch import Passes, materialize
 
 # Passes of PageRank that run as one query before its lineage is cut and its error is checked.
 _PASSES_PER_CHECK = 6
@@ -30,9 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), which flatten even a long chain in a logarithmic number of passes.
     """
     stars = edges.select("source", "target")
-    fingerprint = None
+    passes, fingerprint = Passes(), None
     while True:
-        stars, measured = materialize_and_measure(
+        stars, measured = passes.store(
             _small_star(_large_star(stars)),
             edges=F.count("*"),
             checksum=F.bit_xor(F.xxhash64("source", "target")),
@@ -67,8 +67,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     scores = nodes.withColumns(dict.fromkeys(["score", "last_score"], F.lit(1 / (1 - damping))))
     has_hubs = bool(crowded_keys(links, ["source"]))
     momentum, total_miss = 2 / (1 + sqrt(1 - damping**2)) - 1, inf
+    passes = Passes()
     while True:
-        scores, measured = materialize_and_measure(
+        scores, measured = passes.store(
             _rank_passes(links, scores, momentum, has_hubs),
             worst_miss=F.max("miss"),
             total_miss=F.sum("miss"),
@@ -89,7 +90,8 @@ def earliest_arrivals(contacts: DataFrame, sources: DataFrame, max_hops: int) ->
     `max_hops` contacts reach, with the fewest `hops` and the earliest `reached_at`. Only nodes that
     the last pass reached sooner than before are followed further.
     """
-    reached = materialize(sources.withColumns({"hops": F.lit(0), "improved_by": F.lit(0)}))
+    passes = Passes()
+    reached, _ = passes.store(sources.withColumns({"hops": F.lit(0), "improved_by": F.lit(0)}))
     for hop in range(1, max_hops + 1):
         frontier = reached.where(F.col("improved_by") == hop - 1)
         frontier = frontier.select(F.col("node").alias("source"), "reached_at")
@@ -99,7 +101,7 @@ def earliest_arrivals(contacts: DataFrame, sources: DataFrame, max_hops: int) ->
             .select(F.col("target").alias("node"), F.col("at").alias("reached_at"))
             .withColumns({"hops": F.lit(hop), "improved_by": F.lit(hop)})
         )
-        reached = materialize(
+        reached, _ = passes.store(
             reached.unionByName(arrivals)
             .groupBy("node")
             .agg(F.min("hops").alias("hops"), F.min(F.struct("reached_at", "improved_by")).alias("best"))

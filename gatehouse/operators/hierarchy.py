@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.operators.lookups import lookup
-from gatehouse.store.scratch import materialize, materialize_and_measure
+from gatehouse.store.scratch import Passes
 
 
 def paths_to_top(nodes: DataFrame) -> DataFrame:
@@ -18,7 +18,8 @@ def paths_to_top(nodes: DataFrame) -> DataFrame:
     The status is 'rooted' if the chain ends at a null parent, 'orphaned' if it ends at an unknown
     one, and 'looped' if it never ends; the path is null then.
     """
-    walk = materialize(
+    passes = Passes()
+    walk, _ = passes.store(
         nodes.select(
             "node",
             F.col("parent").alias("ahead"),
@@ -34,7 +35,7 @@ def paths_to_top(nodes: DataFrame) -> DataFrame:
         stepped = _with_node_ahead(walk).select(
             "node", "above.ahead", path.alias("path"), status.alias("status")
         )
-        walk, measured = materialize_and_measure(stepped, walking=F.count("ahead"))
+        walk, measured = passes.store(stepped, walking=F.count("ahead"))
         # Depths have no gaps, so a pass in which no walk ends leaves only those that never will.
         if measured["walking"] == walking:
             break
@@ -54,7 +55,8 @@ def subtree_totals(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
     node on a loop has the whole loop below it, with all that hangs from it.
     """
     own = F.struct(*(F.col(name).cast("decimal(38,0)").alias(name) for name in amounts))
-    walk = materialize(
+    passes = Passes()
+    walk, _ = passes.store(
         nodes.select(
             "node",
             F.col("parent").alias("ahead"),
@@ -64,7 +66,7 @@ def subtree_totals(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
     )
     previous_reached = None
     while True:
-        walk, measured = materialize_and_measure(
+        walk, measured = passes.store(
             _hand_totals_up(walk, amounts),
             reached=F.count_if("reached"),
             lowered=F.count_if("lowered"),
@@ -85,11 +87,11 @@ def subtree_totals(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
 def ancestors(nodes: DataFrame) -> DataFrame:
     """Every `node` with each `ancestor` that following parents reaches, itself included."""
     pairs = nodes.select("node", F.explode(F.array_compact(F.array("node", "parent"))).alias("ancestor"))
-    size = None
+    passes, size = Passes(), None
     while True:
         onward = pairs.toDF("via", "ancestor")
         longer = lookup(pairs.toDF("node", "via"), onward, "via", "inner").drop("via").distinct()
-        pairs, measured = materialize_and_measure(longer, size=F.count("*"))
+        pairs, measured = passes.store(longer, size=F.count("*"))
         if measured["size"] == size:
             return pairs
         size = measured["size"]

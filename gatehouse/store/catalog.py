@@ -5,6 +5,7 @@ from functools import partial
 
 from gatehouse.schemas import AUDIT_TABLES, WAREHOUSE_TABLES, TableLayout, ddl
 from gatehouse.session import run_together
+from gatehouse.store.files import sql_literal
 from gatehouse.store.tables import StoredTable
 from gatehouse.store.warehouse import Warehouse
 
@@ -23,7 +24,7 @@ def register_tables(warehouse: Warehouse, layouts: Iterable[TableLayout]) -> Non
     layouts = list(layouts)
     existing = {}
     for layer in dict.fromkeys(layout.layer for layout in layouts):
-        location = _literal((warehouse.folder / layer).address())
+        location = sql_literal((warehouse.folder / layer).address())
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database(warehouse, layer)} LOCATION {location}")
         existing[layer] = registered_tables(warehouse, layer)
 
@@ -57,7 +58,7 @@ def _create_table(name: str, table: StoredTable) -> None:
     partition_columns = ", ".join(filter(None, ["batch", table.partition_by]))
     table.folder.spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.columns)}, batch string) USING parquet "
-        f"PARTITIONED BY ({partition_columns}) LOCATION {_literal(table.folder.address())}"
+        f"PARTITIONED BY ({partition_columns}) LOCATION {sql_literal(table.folder.address())}"
     )
 
 
@@ -75,8 +76,4 @@ def _point_at_current_rows(name: str, table: StoredTable) -> None:
 
 def _partition(path: str) -> str:
     pairs = (part.split("=") for part in path.split("/"))
-    return "PARTITION (" + ", ".join(f"{name} = {_literal(value)}" for name, value in pairs) + ")"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "PARTITION (" + ", ".join(f"{name} = {sql_literal(value)}" for name, value in pairs) + ")"

@@ -5,6 +5,8 @@ They go through Hadoop's file system classes, so they work on every store that S
 
 import re
 import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +16,16 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+class File(NamedTuple):
+    name: str
+    size: int
+    modified_millis: int
+
+
 class Folder:
     """A folder on a local or shared file system, which need not exist yet."""
 
@@ -36,10 +48,24 @@ class Folder:
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths below this folder that match the pattern, relative to the folder."""
         file_system, path = self._open(f"{escape_glob(self.path)}/{pattern}")
+        if not (statuses := file_system.globStatus(path)):
+            return []
+        # One text for all paths spares a call into the JVM for each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        found = self._java("scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
         depth = pattern.count("/") + 1
-        found = (status.getPath().toString() for status in file_system.globStatus(path) or [])
         return sorted("/".join(match.split("/")[-depth:]) for match in found)
 
+    def files_below(self, name: str) -> Iterator[File]:
+        """All files in and below a subfolder, also the hidden and empty ones that Spark's readers pass over."""
+        file_system, path = self._open(f"{self.path}/{name}")
+        for status in file_system.listStatus(path):
+            child = f"{name}/{status.getPath().getName()}"
+            if status.isDirectory():
+                yield from self.files_below(child)
+            else:
+                yield File(child, status.getLen(), status.getModificationTime())
+
     def read_text(self, name: str) -> str:
         file_system, path = self._open(f"{self.path}/{name}")
         stream = file_system.open(path)
@@ -59,19 +85,34 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
-    def move(self, name: str, new_name: str) -> None:
-        """Rename a file below this folder. An existing file is never replaced."""
+    def note(self, name: str) -> None:
+        """Leave an empty file whose name tells later runs that something is done."""
+        if not self.has(name):
+            self.write_text(name, "")
+
+    def move(self, name: str, new_name: str, into: "Folder | None" = None) -> None:
+        """Rename a file, within this folder or into another on its file system. No file is ever replaced."""
+        new_path = f"{(into or self).path}/{new_name}"
         file_system, source = self._open(f"{self.path}/{name}")
-        _, target = self._open(f"{self.path}/{new_name}")
+        _, target = self._open(new_path)
         if file_system.exists(target):
-            raise FileExistsError(f"{self.path}/{new_name}")
+            raise FileExistsError(new_path)
         if not file_system.exists(target.getParent()):
             file_system.mkdirs(target.getParent())
         if not file_system.rename(source, target):
-            raise OSError(f"could not move {name} to {new_name} in {self.path}")
+            raise OSError(f"could not move {self.path}/{name} to {new_path}")
+
+    def remove_file(self, name: str) -> None:
+        """Remove one file, which the caller must have written itself."""
+        file_system, path = self._open(f"{self.path}/{name}")
+        if not file_system.delete(path, False):
+            raise OSError(f"could not remove {self.path}/{name}")
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
 
     def _open(self, address: str):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(address)
+        path = self._java("org.apache.hadoop.fs.Path")(address)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
@@ -85,5 +126,8 @@ class TemporaryFolder(Folder):
         return self
 
     def __exit__(self, *error) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         file_system, path = self._open(self.path)
         file_system.delete(path, True)

@@ -56,9 +56,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, and compute the given aggregates in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    return materialize(observed), observation.get
+    return _measured(rows, new_folder(rows.sparkSession, "rows"), measures)
+
+
+class Passes:
+    """The tables of a loop. Each must rest only on the one before, which is dropped once it is written."""
+
+    def __init__(self) -> None:
+        self._last: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """Like `materialize_and_measure`."""
+        folder = TemporaryFolder(shared_folder(rows.sparkSession), "pass")
+        stored = _measured(rows, folder, measures)
+        if self._last:
+            self._last.remove()
+        self._last = folder
+        return stored
 
 
 @contextmanager
@@ -68,6 +82,14 @@ def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield _written(rows, folder)
 
 
+def _measured(rows: DataFrame, folder: Folder, measures: dict[str, Column]) -> tuple[DataFrame, dict]:
+    if not measures:
+        return _written(rows, folder), {}
+    observation = Observation()
+    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    return _written(observed, folder), observation.get
+
+
 def _written(rows: DataFrame, folder: Folder) -> DataFrame:
     rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
