@@ -22,8 +22,6 @@ PROFILE_LENGTH = 7
 # k-means can settle on a poor grouping, so the best of several starts is kept.
 SEEDS = (1, 2, 3, 4)
 
-CARDS_PER_TASK = 1_000_000
-
 CLUSTER_CENTRES = TableLayout(
     "models", "card_clusters", {"cluster_no": "int", "cards": "bigint", "centre": "array<double>"}
 )
@@ -43,13 +41,17 @@ def entry_profiles(landed: DataFrame) -> DataFrame:
 
 
 def card_behaviour_clusters(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clusters: int = 5
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clusters: int = 5, partitions: int = 8
 ) -> DataFrame:
-    """Group cards by profile, store the groups' mean profiles, and tell each card's distance to its."""
+    """Group cards by profile, store the groups' mean profiles, and tell each card's distance to its.
+
+    The fit runs in `partitions` tasks. With the same number it finds the same groups on any cluster.
+    """
     profiles, measured = materialize_and_measure(
         entry_profiles(InputTables(spark, data_dir).passages()), cards=F.count("*")
     )
-    found = _k_means(profiles, measured["cards"], clusters) if measured["cards"] else [[0.0] * PROFILE_LENGTH]
+    cards = measured["cards"]
+    found = _k_means(profiles, cards, clusters, partitions) if cards else [[0.0] * PROFILE_LENGTH]
     distances = F.array(*(_distance_to(F.lit(centre)) for centre in found))
     grouped = profiles.withColumn("cluster_no", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
@@ -62,14 +64,14 @@ def card_behaviour_clusters(
     )
 
 
-def _k_means(profiles: DataFrame, cards: int, clusters: int) -> list[list[float]]:
+def _k_means(profiles: DataFrame, cards: int, clusters: int, partitions: int) -> list[list[float]]:
     """The centres of the best start.
 
     Starts are sampled partition by partition, so the cards are first laid out in a way that depends
     only on the data and not on the cluster or the input files.
     """
     points = (
-        profiles.repartition(1 + cards // CARDS_PER_TASK, "dm_passcard_key")
+        profiles.repartition(partitions, "dm_passcard_key")
         .sortWithinPartitions("dm_passcard_key")
         .select(array_to_vector("profile").alias("features"))
     )

@@ -1,5 +1,7 @@
 """Estimates from mergeable sketches, whose size does not grow with the data."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ HLL_PRECISION = 14
 # Positions are off by at most a thousandth of the number of values.
 QUANTILE_ACCURACY = 1000
 
-# Counts are off by at most about 0.02% of all rows.
-TRACKED_KEYS = 10_000
+# A sketch that tracks n keys is off by less than this many n-ths of all rows. Spark allows a million keys.
+SKETCH_ERROR = 3
+MOST_TRACKED_KEYS = 1_000_000
 
 # The sketches of all tasks are merged in this many groups first, not all by one task.
 MERGE_GROUPS = 512
@@ -77,12 +80,14 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.00
     """The gates and cards that carry at least `share` of the landed rows, repeats included.
 
     It takes one scan, and only frequent-item sketches are shuffled. The bar is a tenth below `share`,
-    so that an estimate that is slightly low loses no key.
+    and the sketch is sized to err by less, so no key is lost. A share too small for that is refused.
     """
+    if not 0 < share <= 1 or (needed := ceil(10 * SKETCH_ERROR / share)) > MOST_TRACKED_KEYS:
+        raise ValueError(f"a sketch cannot serve a share of {share}; count the keys exactly instead")
     keys = InputTables(spark, data_dir).passages().select(
         F.col("dm_gate_key").alias("gate"), F.col("dm_passcard_key").alias("card")
     )
-    bar, tracked = 0.9 * share, F.lit(TRACKED_KEYS)
+    bar, tracked = 0.9 * share, F.lit(min(2 * needed, MOST_TRACKED_KEYS))
     return (
         keys.unpivot([], keys.columns, "kind", "key")
         .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.times import utc
 from gatehouse.reports.estimates import approx_active_cards, approx_heavy_hitters, approx_stay_quantiles
-from tests.support import landed, query, rows_of, write_tables
+from tests.support import landed, passage, query, rows_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -80,3 +80,10 @@ def test_heavy_hitters_miss_no_large_key_and_name_no_small_one(spark, data_dir):
     for kind, key, estimate, total_rows in found:
         assert counts[kind, key] >= 0.004 * total
         assert (estimate, total_rows) == (pytest.approx(counts[kind, key], abs=0.001 * total), total)
+
+
+def test_the_sketch_grows_with_a_small_share_and_refuses_one_that_it_cannot_serve(spark, tmp_path):
+    data_dir = write_tables(tmp_path, passages=[passage(str(n), "2024-03-01", card=n) for n in range(20_000)])
+    assert approx_heavy_hitters(spark, data_dir, share=0.00005).where("kind = 'card'").count() == 20_000
+    with pytest.raises(ValueError, match="cannot serve"):
+        approx_heavy_hitters(spark, data_dir, share=0.00001)
