@@ -15,6 +15,8 @@ from gatehouse.functions.times import DAY, HOUR, MINUTE, SECOND, utc
 from gatehouse.jobs import PACKAGES, Job, all_jobs, jobs_in
 from gatehouse.plans.full_run import run_warehouse, table_counts
 from gatehouse.plans.intake import open_inbox
+from gatehouse.plans.marts import gate_analysis_mart, throughput_mart
+from gatehouse.schemas import GATE_ANALYSIS_MART, THROUGHPUT_MART
 from gatehouse.session import build_session
 from gatehouse.sources.tables import InputTables
 from gatehouse.sources.topic import json_line_messages, kafka_messages
@@ -31,6 +33,7 @@ _FOLDER_HELP = {
     "data_dir": "the folder of the input tables",
     "warehouse_dir": "the warehouse to continue; without one, nothing that the job stores is kept",
     "inbox_dir": "a folder of CSV deliveries, instead of the table inbox_lines",
+    "archive_dir": "where loaded deliveries go; by default they stay below the inbox or the warehouse",
     "output_dir": "a new folder for the whole result; without one, its first rows are shown",
 }
 
@@ -68,7 +71,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse, inputs = Warehouse(spark, options.warehouse_dir, options.name), InputTables(spark, options.data_dir)
-    inbox = open_inbox(warehouse, inputs, options.inbox_dir)
+    inbox = open_inbox(warehouse, inputs, options.inbox_dir, options.archive_dir)
     run_warehouse(warehouse, inputs, inbox, ids_may_be_reused=not options.trust_ids, skip=options.skip)
     _deliver(table_counts(warehouse))
 
@@ -79,7 +82,10 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    create_views(Warehouse(spark, options.warehouse_dir))
+    warehouse = Warehouse(spark, options.warehouse_dir)
+    create_views(warehouse)
+    throughput_mart(warehouse).createOrReplaceTempView(THROUGHPUT_MART.name)
+    gate_analysis_mart(warehouse).createOrReplaceTempView(GATE_ANALYSIS_MART.name)
     _deliver(spark.sql(options.statement), options.output_dir)
 
 
@@ -108,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--data-dir", required=True, help=_FOLDER_HELP["data_dir"])
     load.add_argument("--warehouse-dir", required=True)
     load.add_argument("--inbox-dir", help=_FOLDER_HELP["inbox_dir"])
+    load.add_argument("--archive-dir", help=_FOLDER_HELP["archive_dir"])
     load.add_argument("--trust-ids", action="store_true", help="look for a repeated id only on its own event day")
     load.add_argument("--skip", nargs="+", default=(), metavar="JOB", help="such as 'messages' while `land` runs")
     load.add_argument("--name", help="what the warehouse's databases in the catalog start with")

@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions.parsing import evaluated_once, strict_cast
-from gatehouse.operators.lookups import lookup
-from gatehouse.operators.messages import parsed_messages, rejected
-from gatehouse.operators.skew import on_all_cores
+from gatehouse.operators.messages import parsed_messages
 from gatehouse.schemas import DEAD_LETTERS, MESSAGE_FIELDS, ddl
 from gatehouse.sources.tables import InputTables
 from gatehouse.store.warehouse import Warehouse
+from gatehouse.streaming.landing import land_messages
 
 _FORGIVING = {"allowSingleQuotes": "true", "allowUnquotedFieldNames": "true", "columnNameOfCorruptRecord": "damaged"}
 
@@ -18,19 +17,27 @@ def with_repair(dead_letters: DataFrame) -> DataFrame:
     """Add `repaired_payload`: the message in strict JSON, if landing would accept it in that form.
 
     Only spelling is mended: single or missing quotes, an id written as a number, and an integer
-    written as text or with a fraction of zero. Nothing that is absent or cut off is guessed.
+    written as text or with a fraction of zero. Every other field keeps its value, whether it is
+    declared or not. Nothing that is absent or cut off is guessed.
     """
     read = F.col("read")
     values = {
         name: read[name] if kind == "string" else strict_cast(F.regexp_replace(read[name], r"\.0+\z", ""), kind)
         for name, kind in MESSAGE_FIELDS.items()
+        if name != "timestamp"
     }
+
+    def mended(field: Column, sent: Column) -> Column:
+        return F.coalesce(*(F.when(field == name, value.cast("variant")) for name, value in values.items()), sent)
+
     # Read as text, an id that was a list, an object or a truth value would pass for a real one.
     has_id = ~read["id"].rlike(r"\A([\[{]|(true|false)\z)")
-    rewritten = F.when(has_id, F.to_json(F.struct(*(value.alias(name) for name, value in values.items()))))
+    as_text = _forgivingly(f"struct<{ddl(dict.fromkeys(MESSAGE_FIELDS, 'string'))}>")
+    as_sent = _forgivingly("variant").try_cast("map<string, variant>")
+    rewritten = F.when(has_id, F.to_json(F.transform_values(as_sent, mended)))
     attempts = dead_letters.select(
-        F.struct(*dead_letters.columns).alias("letter"), evaluated_once(_fields_as_text()).alias("read")
-    ).select("letter", rewritten.alias("payload"))
+        F.struct(*dead_letters.columns).alias("letter"), evaluated_once(as_text).alias("read"), "payload"
+    ).select("letter", evaluated_once(rewritten).alias("payload"))
     repaired = F.when(F.isnull("reason"), F.col("payload"))
     return parsed_messages(attempts).select("letter.*", repaired.alias("repaired_payload"))
 
@@ -38,24 +45,21 @@ def with_repair(dead_letters: DataFrame) -> DataFrame:
 def passage_dead_letters(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep each rejected door message with its raw text and reason, to be repaired and sent again.
 
-    Messages that the dead-letter table holds from an earlier run are not added a second time.
+    The landing stream is the table's only writer, so this lands whatever is waiting and reads the table.
     """
-    dead_letters = Warehouse.at(spark, warehouse_dir).table(DEAD_LETTERS)
-    rejects = rejected(parsed_messages(on_all_cores(InputTables(spark, data_dir).read("passage_messages"))))
-    stored = dead_letters.read().select("message_id").distinct()
-    dead_letters.append(lookup(rejects, stored, "message_id", "left_anti"))
-    return dead_letters.read()
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    land_messages(warehouse, InputTables(spark, data_dir).stream("passage_messages"))
+    return warehouse.read(DEAD_LETTERS)
 
 
 def dead_letter_repair(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each rejected message once, with the text to send again if only its spelling was at fault."""
-    return with_repair(passage_dead_letters(spark, data_dir, warehouse_dir).drop("id").distinct())
+    return with_repair(passage_dead_letters(spark, data_dir, warehouse_dir).drop("id").dropDuplicates(["message_id"]))
 
 
-def _fields_as_text() -> Column:
+def _forgivingly(data_type: str) -> Column:
     """A forgiving reading of the payload. The seal behind it shows that no part of it was overlooked."""
     seal = F.xxhash64("payload").cast("string")
     sealed = F.concat(F.lit('{"message":'), "payload", F.lit(',"seal":'), seal, F.lit("}"))
-    fields = ddl(dict.fromkeys(MESSAGE_FIELDS, "string"))
-    read = F.from_json(sealed, f"message struct<{fields}>, seal string, damaged string", _FORGIVING)
+    read = F.from_json(sealed, f"message {data_type}, seal string, damaged string", _FORGIVING)
     return F.when(F.isnull(read["damaged"]) & (read["seal"] == seal), read["message"])

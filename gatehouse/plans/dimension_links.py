@@ -30,12 +30,38 @@ DIMENSION_LINKS: dict[Entity, dict[str, Entity]] = {
 }
 
 
+def linked_tables(entity: Entity) -> list[schemas.TableLayout]:
+    return [*STATIC_LINKS[entity].values(), *map(schemas.dimension_of, DIMENSION_LINKS[entity].values())]
+
+
+def keys_with_stale_links(stored: DataFrame, entity: Entity, warehouse: Warehouse) -> DataFrame:
+    """The keys of stored versions that would point elsewhere now, as after a late delivery of their targets."""
+    links = F.struct(
+        *(f"dm_{column}" for column in STATIC_LINKS[entity]),
+        *(other.surrogate_key for other in DIMENSION_LINKS[entity].values()),
+    )
+    narrow = stored.select(entity.key, START, *STATIC_LINKS[entity], *DIMENSION_LINKS[entity], links.alias("stored"))
+    return _pointing(narrow, entity, warehouse).where(links != F.col("stored")).select(entity.key)
+
+
 def with_links(history: DataFrame, entity: Entity, warehouse: Warehouse) -> DataFrame:
     """Complete an entity's versions to the columns of its dimension.
 
     A version points to the version of the other dimension that was in force at its start. A link
     that leads nowhere is null and never drops the version.
     """
+    history = _pointing(history, entity, warehouse)
+    if entity is PERSON:
+        previous = {"department_id": "prev_department_id", "dm_department_id": "prev_dm_department_id"}
+        return with_previous_values(history, PERSON.key, "department_id", previous).withColumns(
+            {"start_date_id": date_id("start_date"), "end_date_id": date_id("end_date")}
+        )
+    if entity is PASSCARD:
+        return history.withColumn("expires_at", last_valid_day())
+    return history
+
+
+def _pointing(history: DataFrame, entity: Entity, warehouse: Warehouse) -> DataFrame:
     for column, layout in STATIC_LINKS[entity].items():
         listed = warehouse.read(layout).select(column, F.col(column).alias(f"dm_{column}"))
         history = history.join(listed, column, "left")
@@ -44,11 +70,4 @@ def with_links(history: DataFrame, entity: Entity, warehouse: Warehouse) -> Data
             F.col(other.key).alias(column), other.surrogate_key, F.col(START).alias(other.since), START, END
         )
         history = lookup_as_of(history, targets, column, at=START)
-    if entity is PERSON:
-        previous = {"department_id": "prev_department_id", "dm_department_id": "prev_dm_department_id"}
-        return with_previous_values(history, PERSON.key, "department_id", previous).withColumns(
-            {"start_date_id": date_id("start_date"), "end_date_id": date_id("end_date")}
-        )
-    if entity is PASSCARD:
-        return history.withColumn("expires_at", last_valid_day())
     return history

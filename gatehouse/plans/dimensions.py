@@ -4,6 +4,7 @@ Each step takes up whatever the step before it has left undone, so a run that st
 completed by the next one, and no file is loaded twice.
 """
 
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,22 @@ from gatehouse.operators.facts import Dimensions
 from gatehouse.operators.history import END, START, broken_keys, merge_versions, versions, with_hash, with_surrogate_key
 from gatehouse.operators.lookups import lookup
 from gatehouse.plans.bootstrap import seed_static_tables
-from gatehouse.plans.dimension_links import DIMENSION_LINKS, STATIC_LINKS, with_links
+from gatehouse.plans.dimension_links import (
+    DIMENSION_LINKS,
+    STATIC_LINKS,
+    keys_with_stale_links,
+    linked_tables,
+    with_links,
+)
 from gatehouse.plans.intake import land_files, open_inbox
 from gatehouse.schemas import dimension_of, landing_of, ledger_of, staging_of
 from gatehouse.session import run_together
+from gatehouse.sources.imports import import_table
 from gatehouse.sources.inbox import Inbox
 from gatehouse.sources.tables import InputTables
 from gatehouse.store.run_log import Run
 from gatehouse.store.scratch import materialize, temporary_table
-from gatehouse.store.tables import ONCE, Mark
+from gatehouse.store.tables import Mark, empty_rows
 from gatehouse.store.warehouse import Warehouse
 
 _VERSION_COLUMNS = (START, END, "current_flag", "hash_key")
@@ -49,71 +57,78 @@ def merge_and_archive(warehouse: Warehouse, entity: Entity, inbox: Inbox) -> Non
     run = warehouse.log.new_run(f"merge_{entity.folder}")
     merge_landed_rows(warehouse, entity, run)
     with run.step("archive"):
-        inbox.archive(entity, warehouse.read(ledger_of(entity)).where(F.col("outcome") != "failed"))
+        inbox.archive(entity, warehouse.table(ledger_of(entity)))
 
 
 def merge_landed_rows(warehouse: Warehouse, entity: Entity, run: Run) -> None:
     """Stage what has landed since the last merge, and merge it into the dimension.
 
-    Normally the stored versions are all that is needed. A delivery that is older than something
-    merged before may split a version, so its keys are rebuilt from their landed rows instead.
+    Only the staged keys are merged, and those whose links a change in another table has made stale.
+    All other versions are copied as they are. A delivery that is older than something merged before
+    may split a version, so then these keys are rebuilt from their landed rows.
     """
     landing, staging = warehouse.table(landing_of(entity)), warehouse.table(staging_of(entity))
     dimension = warehouse.table(dimension_of(entity))
-    mark = Mark("landing", landing.version())
-    if dimension.has(mark):
-        return
-    with run.step("stage") as counts:
-        new_rows = landing.read_written(dimension.mark("landing"), mark.position)
-        counts["rows"] = staging.overwrite(with_hash(new_rows, entity))
-    with run.step("merge") as counts:
-        stored, staged = dimension.read(), staging.read()
-        counts["out_of_order"] = dimension.version() > 0 and _reaches_back(staged, stored)
-        if counts["out_of_order"]:
-            keys = staged.select(entity.key).distinct()
-            stored = stored.join(keys, entity.key, "left_anti")
-            landed = lookup(landing.read(version=mark.position), keys, entity.key, "left_semi")
-            staged = with_hash(landed, entity)
-        merged = with_links(merge_versions(stored, staged, entity), entity, warehouse)
-        counts["versions"] = dimension.overwrite(merged, mark)
-
-
-def rebuild_dimension(warehouse: Warehouse, entity: Entity, verify: bool = True) -> None:
+    mark, links_note = Mark("landing", landing.version()), _links_note(warehouse, entity)
+    exists, has_news = dimension.version() > 0, landing.has_grown(dimension.mark(mark.source))
+    stored, staged = dimension.read(), empty_rows(warehouse.spark, staging.columns)
+    if has_news:
+        with run.step("stage") as counts:
+            new_rows = landing.read_written(dimension.mark("landing"), mark.position)
+            counts["rows"] = staging.overwrite(with_hash(new_rows, entity))
+        staged = staging.read()
+
+    keys = staged.select(entity.key)
+    if exists and linked_tables(entity) and not dimension.folder.has(links_note):
+        keys = keys.union(keys_with_stale_links(stored, entity, warehouse))
+    if has_news or not keys.isEmpty():
+        with run.step("merge") as counts, ExitStack() as scratch:
+            touched = untouched = stored
+            if exists:
+                # As a table of known size, a few keys are sent to the scan and nothing stored is shuffled.
+                keys = scratch.enter_context(temporary_table(keys.distinct(), f"keys-{entity.name}"))
+                touched, untouched = (stored.join(keys, entity.key, how) for how in ("left_semi", "left_anti"))
+            counts["out_of_order"] = exists and _reaches_back(staged, touched)
+            if counts["out_of_order"]:
+                landed = lookup(landing.read(version=mark.position), keys, entity.key, "left_semi")
+                touched, staged = touched.limit(0), with_hash(landed, entity)
+            merged = with_links(merge_versions(touched, staged, entity), entity, warehouse)
+            versions_now = merged.select(*dimension.columns).unionByName(untouched)
+            counts["versions"] = dimension.overwrite(versions_now, mark if has_news else None)
+    dimension.folder.note(links_note)
+
+
+def rebuild_dimension(warehouse: Warehouse, entity: Entity) -> None:
     """Replace a dimension with one built from all landed rows at once.
 
     Versions and surrogate keys are those that loading run by run gives. Readers see the old
-    dimension until the new one is complete and, with `verify`, has been found sound.
+    dimension until the new one is complete and has been found sound.
     """
     landing, dimension = warehouse.table(landing_of(entity)), warehouse.table(dimension_of(entity))
     mark = Mark("landing", landing.version())
     staged = with_hash(landing.read(version=mark.position), entity)
     rebuilt = with_links(merge_versions(dimension.read().limit(0), staged, entity), entity, warehouse)
-    publish = partial(dimension.overwrite, mark=None if dimension.has(mark) else mark)
-    if not verify:
-        publish(rebuilt)
-        return
     with temporary_table(rebuilt, f"rebuild-{entity.name}") as draft:
         if broken := broken_keys(draft, entity.key).first():
             raise ValueError(f"the rebuilt history of {entity.name} {broken[0]} is not sound")
-        publish(draft)
+        dimension.overwrite(draft, None if dimension.has(mark) else mark)
 
 
 def import_landed_rows(warehouse: Warehouse, inputs: InputTables, entity: Entity) -> None:
-    """Take over the rows that were loaded before this warehouse existed. Happens only once."""
-    warehouse.table(landing_of(entity)).append(inputs.landed(entity), ONCE)
+    """Take over the input's landed rows that the warehouse does not have yet."""
+    import_table(warehouse, inputs, entity.input_table, landing_of(entity))
 
 
 def import_and_land(warehouse: Warehouse, inputs: InputTables, entity: Entity, inbox: Inbox) -> None:
-    """Fill an entity's landing table with its past, if that is still missing, and its waiting files."""
+    """Bring an entity's landing table up to date with the input's landed rows and the waiting files."""
     import_landed_rows(warehouse, inputs, entity)
     land_deliveries(warehouse, entity, inbox)
 
 
 def import_dimension(warehouse: Warehouse, inputs: InputTables, entity: Entity) -> None:
-    """Start a dimension from the input's landed rows, unless it exists."""
-    if not warehouse.table(dimension_of(entity)).version():
-        import_landed_rows(warehouse, inputs, entity)
-        rebuild_dimension(warehouse, entity, verify=False)
+    """Bring a dimension up to date with the input's landed rows, leaving the inbox alone."""
+    import_landed_rows(warehouse, inputs, entity)
+    merge_landed_rows(warehouse, entity, warehouse.log.new_run(f"merge_{entity.folder}"))
 
 
 def stored_dimensions(warehouse: Warehouse) -> Dimensions:
@@ -136,10 +151,14 @@ def landed_dimensions(inputs: InputTables, *reused: Entity) -> Dimensions:
 
 
 def person_dimension_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, inbox_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    inbox_dir: str | None = None,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Load the waiting person files and return every version, with the previous department."""
-    return _loaded(PERSON, spark, data_dir, warehouse_dir, inbox_dir).select(
+    return _loaded(PERSON, spark, data_dir, warehouse_dir, inbox_dir, archive_dir).select(
         "dm_person_id",
         "person_key",
         "department_id",
@@ -159,10 +178,14 @@ def person_dimension_load(
 
 
 def department_dimension_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, inbox_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    inbox_dir: str | None = None,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Load the waiting department files and return every version, with its building if known."""
-    return _loaded(DEPARTMENT, spark, data_dir, warehouse_dir, inbox_dir).select(
+    return _loaded(DEPARTMENT, spark, data_dir, warehouse_dir, inbox_dir, archive_dir).select(
         "dm_department_id",
         "department_key",
         "dm_building_id",
@@ -174,18 +197,26 @@ def department_dimension_load(
 
 
 def gate_dimension_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, inbox_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    inbox_dir: str | None = None,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Load the waiting gate files and return every version."""
-    gates = _loaded(GATE, spark, data_dir, warehouse_dir, inbox_dir)
+    gates = _loaded(GATE, spark, data_dir, warehouse_dir, inbox_dir, archive_dir)
     return gates.select("dm_gate_id", *GATE.cells, *_VERSION_COLUMNS)
 
 
 def location_dimension_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, inbox_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    inbox_dir: str | None = None,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Load the waiting location files and return every version, with building, level and gate."""
-    return _loaded(LOCATION, spark, data_dir, warehouse_dir, inbox_dir).select(
+    return _loaded(LOCATION, spark, data_dir, warehouse_dir, inbox_dir, archive_dir).select(
         "dm_location_id",
         "location_key",
         "dm_building_id",
@@ -200,10 +231,14 @@ def location_dimension_load(
 
 
 def passcard_dimension_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, inbox_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    inbox_dir: str | None = None,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Load all waiting passcard files as one run and return every version, with its holder's."""
-    return _loaded(PASSCARD, spark, data_dir, warehouse_dir, inbox_dir).select(
+    return _loaded(PASSCARD, spark, data_dir, warehouse_dir, inbox_dir, archive_dir).select(
         "dm_passcard_id",
         "passcard_key",
         "person_id",
@@ -241,11 +276,16 @@ def person_history_backfill(spark: SparkSession, data_dir: str, warehouse_dir: s
 
 
 def _loaded(
-    entity: Entity, spark: SparkSession, data_dir: str, warehouse_dir: str | None, inbox_dir: str | None
+    entity: Entity,
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None,
+    inbox_dir: str | None,
+    archive_dir: str | None,
 ) -> DataFrame:
     """Import a dimension's past and the tables it points to, then load its waiting files."""
     warehouse, inputs = Warehouse.at(spark, warehouse_dir), InputTables(spark, data_dir)
-    inbox = open_inbox(warehouse, inputs, inbox_dir)
+    inbox = open_inbox(warehouse, inputs, inbox_dir, archive_dir)
     run_together(
         spark,
         partial(import_and_land, warehouse, inputs, entity, inbox),
@@ -256,6 +296,11 @@ def _loaded(
     return warehouse.read(dimension_of(entity))
 
 
+def _links_note(warehouse: Warehouse, entity: Entity) -> str:
+    """The name of a note saying that a dimension's links agree with its targets as they are now."""
+    return "_linked" + "".join(f"-{warehouse.table(layout).version()}" for layout in linked_tables(entity))
+
+
 def _reaches_back(staged: DataFrame, stored: DataFrame) -> bool:
     """Whether a staged row is no newer than the newest row that the stored versions stand for."""
     times = staged.select("loaded_at").unionByName(stored.select("last_confirmed_at"), allowMissingColumns=True)

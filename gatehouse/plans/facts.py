@@ -1,6 +1,6 @@
 """Loading the fact table: every landed passage ends up, once, as a fact or as an error."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -15,70 +15,97 @@ from gatehouse.operators.facts import Dimensions, first_per_id, is_fact, reasons
 from gatehouse.operators.history import START
 from gatehouse.operators.lookups import lookup, not_stored
 from gatehouse.operators.passages import unique_passages, without_floods
-from gatehouse.plans.dimensions import landed_dimensions, stored_dimensions
-from gatehouse.schemas import FACT_ERRORS, FACTS, LANDED_PASSAGES, STAGED_PASSAGES
+from gatehouse.plans.dimensions import import_dimension, landed_dimensions, stored_dimensions
+from gatehouse.schemas import FACT_ERRORS, FACTS, LANDED_PASSAGES, PASSAGE, STAGED_PASSAGES, dimension_of
 from gatehouse.session import run_together
-from gatehouse.sources.feeds import Feed, PublishedPassages, run_times
+from gatehouse.sources.imports import import_in_parts, import_table, periods
 from gatehouse.sources.tables import InputTables
+from gatehouse.store.key_index import KeyIndex
 from gatehouse.store.run_log import Run
 from gatehouse.store.scratch import materialize, temporary_table
-from gatehouse.store.tables import ONCE, distinct_days
+from gatehouse.store.tables import Mark, distinct_days
 from gatehouse.store.warehouse import Warehouse
 
 FIRST_LOAD_ENDS = utc("2024-03-18")
 
 
-def import_passages(warehouse: Warehouse, passages: DataFrame) -> None:
-    """Take over the passages that landed before this warehouse existed. Happens only once."""
-    warehouse.table(LANDED_PASSAGES).append(passages.withColumn("message_id", F.lit(None)), ONCE)
+def import_passages(warehouse: Warehouse, inputs: InputTables) -> None:
+    """Take over the input's landed passages that the warehouse does not have yet."""
+    import_table(warehouse, inputs, "passages", LANDED_PASSAGES)
 
 
-def load_facts(
-    warehouse: Warehouse,
-    landed: Feed | None = None,
-    dimensions: Dimensions | None = None,
-    ids_may_be_reused: bool = False,
-) -> None:
-    """Move what has landed since the last run to the fact table or the error table.
+def loaded_ids(warehouse: Warehouse) -> KeyIndex:
+    """The ids of all facts and errors."""
+    return warehouse.index("passage_ids", {"id": "string"}, warehouse.table(FACTS), warehouse.table(FACT_ERRORS))
+
+
+def load_facts(warehouse: Warehouse, ids_may_be_reused: bool = True, through: int | None = None) -> None:
+    """Retry the errors, and move what has landed since the last run to the fact table or the error table.
 
-    Passages and dimensions are the warehouse's own unless others are given. Repeats of stored facts
-    are looked for on the days of the new passages. If a producer may give an old id to an event of
-    another day, `ids_may_be_reused` searches the ids of all days.
+    The mark is a version of the landing table, by default its last, so the times in a row don't matter.
+    Repeats are looked for in the index of all ids. If no producer ever gives an old id to an event of
+    another day, turning `ids_may_be_reused` off searches only the days of the new passages.
     """
-    landed = landed or warehouse.table(LANDED_PASSAGES)
-    dimensions = dimensions or stored_dimensions(warehouse)
-    staging, facts = warehouse.table(STAGED_PASSAGES), warehouse.table(FACTS)
+    landing, staging = warehouse.table(LANDED_PASSAGES), warehouse.table(STAGED_PASSAGES)
     run = warehouse.log.new_run("load_facts")
 
     # A run that stopped after staging is finished first, with exactly the rows that it had staged.
     _publish_staged(warehouse, run)
+    _replay_if_dimensions_changed(warehouse)
     with run.step("stage") as counts:
-        end = landed.end()
+        end = Mark("version", through) if through else landing.end()
         after = staging.mark(end.source)
         counts.update(old_mark=after, new_mark=end.position)
-        if end.position > after:
-            rows = landed.read_written(after, end.position)
-            by_day = facts.version() and not ids_may_be_reused
-            stored = facts.read(distinct_days(rows, utc_date_id("event_ts")) if by_day else None)
-            stored_ids = stored.select("id").union(warehouse.read(FACT_ERRORS).select("id"))
-            new = not_stored(first_per_id(rows), stored_ids, ["id"])
-            counts["rows"] = staging.overwrite(with_fact_keys(new, dimensions), end)
+        if end.position > after and landing.has_grown(after):
+            new = _not_loaded(warehouse, first_per_id(landing.read_written(after, end.position)), ids_may_be_reused)
+            counts["rows"] = staging.overwrite(with_fact_keys(new, stored_dimensions(warehouse)), end)
     _publish_staged(warehouse, run)
 
 
-def replay_errors(warehouse: Warehouse, dimensions: Dimensions | None = None) -> None:
-    """Retry the error table against the current dimensions and move what resolves to the facts."""
+def catch_up_facts(
+    warehouse: Warehouse, inputs: InputTables, cutoffs: Sequence[datetime] = (), then: Callable[[], None] = lambda: None
+) -> None:
+    """Import the input's new gates, cards and passages, and load the facts.
+
+    New passages are loaded in one run up to each cutoff of publication and a last one for the rest.
+    `then` is called after each run. There is a run even if nothing is new, for what other jobs landed.
+    """
+    landing = warehouse.table(LANDED_PASSAGES)
+    parts = import_in_parts(warehouse, inputs, "passages", LANDED_PASSAGES, periods("published_at", cutoffs))
+    versions, *_ = run_together(
+        warehouse.spark,
+        lambda: [landing.version() for _ in parts],
+        *(partial(import_dimension, warehouse, inputs, entity) for entity in (GATE, PASSCARD)),
+    )
+    for version in (*versions[:-1], None):
+        load_facts(warehouse, through=version)
+        then()
+
+
+def check_balance(warehouse: Warehouse) -> None:
+    """Raise an error unless every landed id is, once, a fact or an error, and nothing else is."""
+    landed = warehouse.read(LANDED_PASSAGES).select("id", F.lit(0).alias("is_loaded"))
+    facts, errors = (warehouse.read(layout).select("id", F.lit(1)) for layout in (FACTS, FACT_ERRORS))
+    is_sound = (F.sum("is_loaded") == 1) & (F.min("is_loaded") == 0)
+    if stray := landed.union(facts).union(errors).groupBy("id").agg(is_sound.alias("sound")).where("NOT sound").first():
+        raise ValueError(f"landing, facts and errors disagree, for example on passage {stray.id}")
+
+
+def replay_errors(warehouse: Warehouse) -> None:
+    """Retry the error table against the current dimensions: move what resolves, and correct the other reasons."""
     facts, errors = warehouse.table(FACTS), warehouse.table(FACT_ERRORS)
     if not errors.version():
         return
-    attempts = with_fact_keys(errors.read(), dimensions or stored_dimensions(warehouse))
+    attempts = with_fact_keys(errors.read().withColumnRenamed("reasons", "old_reasons"), stored_dimensions(warehouse))
     with (
         warehouse.log.new_run("replay_errors").step("replay") as counts,
-        temporary_table(attempts.where(is_fact()), "replay") as resolved,
+        temporary_table(attempts.where(F.col("reasons") != F.col("old_reasons")), "replay") as changed,
     ):
+        resolved = changed.where(is_fact())
         if days := distinct_days(resolved):
             # If the last replay stopped between these two writes, its facts are stored already.
             counts["facts"] = facts.append(not_stored(resolved, facts.read(days), ["id"]))
+        if days or not changed.isEmpty():
             counts["errors"] = errors.overwrite(attempts.where(~is_fact()))
 
 
@@ -90,23 +117,23 @@ def fact_passage_load(
 ) -> DataFrame:
     """Load the passages into the fact table with surrogate, date and time keys, and return it.
 
-    There is one incremental run up to each cutoff of publication and a last one for the rest.
+    There is one incremental run up to each cutoff of publication and a last one for the rest. Messages
+    that the same warehouse has landed are loaded too. Stored facts keep the versions that were current
+    when they were loaded; the result shows those that are current now.
     """
-    warehouse, inputs = Warehouse.at(spark, warehouse_dir), InputTables(spark, data_dir)
-    dimensions = landed_dimensions(inputs, GATE, PASSCARD)
-    for until in run_times(inputs.passages(), cutoffs):
-        load_facts(warehouse, PublishedPassages(inputs.passages(), until), dimensions)
-    return _with_input_codes(warehouse.read(FACTS))
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    catch_up_facts(warehouse, InputTables(spark, data_dir), cutoffs)
+    facts = warehouse.read(FACTS)
+    if any(warehouse.table(dimension_of(entity)).version() > 1 for entity in (GATE, PASSCARD)):
+        facts = with_fact_keys(facts.select(*PASSAGE), stored_dimensions(warehouse)).select(*FACTS.columns)
+    return _with_input_codes(facts)
 
 
 def fact_error_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild the error table: each passage that cannot become a fact, with all reasons why."""
-    inputs = InputTables(spark, data_dir)
-    resolved = with_fact_keys(without_floods(inputs.passages()), landed_dimensions(inputs))
-    errors = Warehouse.at(spark, warehouse_dir).table(FACT_ERRORS)
-    # Repeats are removed last, when only the few errors are left to shuffle.
-    errors.overwrite(unique_passages(resolved.where(~is_fact())))
-    return _with_input_codes(errors.read().drop("published_at"))
+    """Load the facts and return the error table: each passage that cannot become a fact, with all reasons."""
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    catch_up_facts(warehouse, InputTables(spark, data_dir))
+    return _with_input_codes(warehouse.read(FACT_ERRORS).drop("published_at"))
 
 
 def fact_error_replay(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -123,14 +150,15 @@ def fact_error_replay(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     complete = inputs.passages().where(is_complete())
     failed = materialize(_first_attempts(without_floods(complete), dimensions).where(~is_fact()).distinct())
 
-    stored_ids = facts.read().select("id").union(errors.read().select("id"))
-    new = not_stored(unique_passages(complete), stored_ids, ["id"])
+    _publish_staged(warehouse, warehouse.log.new_run("load_facts"))
+    stored = loaded_ids(warehouse)
     run_together(
         spark,
-        partial(facts.append, _first_attempts(new, dimensions).where(is_fact())),
-        partial(errors.append, not_stored(failed, stored_ids, ["id"])),
+        partial(facts.append, _first_attempts(stored.unseen(unique_passages(complete)), dimensions).where(is_fact())),
+        partial(errors.append, stored.unseen(failed)),
+        *(partial(import_dimension, warehouse, inputs, entity) for entity in (GATE, PASSCARD)),
     )
-    replay_errors(warehouse, dimensions)
+    replay_errors(warehouse)
 
     both_come = F.isnotnull("gate_run") & F.isnotnull("passcard_run")
     resolved_run = F.when(both_come, F.greatest("gate_run", "passcard_run"))
@@ -149,8 +177,8 @@ def _publish_staged(warehouse: Warehouse, run: Run) -> None:
     """Append the staged rows to the fact and error tables, unless these have them already."""
     staging = warehouse.table(STAGED_PASSAGES)
     facts, errors = warehouse.table(FACTS), warehouse.table(FACT_ERRORS)
-    mark = staging.batches()[-1].mark if staging.version() else None
-    if not mark or (facts.has(mark) and errors.has(mark)):
+    mark = Mark("version", staging.mark("version"))
+    if facts.has(mark) and errors.has(mark):
         return
     with run.step("publish") as counts:
         staged = staging.read()
@@ -161,6 +189,22 @@ def _publish_staged(warehouse: Warehouse, run: Run) -> None:
         )
 
 
+def _replay_if_dimensions_changed(warehouse: Warehouse) -> None:
+    """Errors can only resolve against other gates and cards than those that they failed with."""
+    folder = warehouse.table(FACT_ERRORS).folder
+    note = "_tried" + "".join(f"-{warehouse.table(dimension_of(entity)).version()}" for entity in (GATE, PASSCARD))
+    if not folder.has(note):
+        replay_errors(warehouse)
+        folder.note(note)
+
+
+def _not_loaded(warehouse: Warehouse, passages: DataFrame, ids_may_be_reused: bool) -> DataFrame:
+    if ids_may_be_reused:
+        return loaded_ids(warehouse).unseen(passages)
+    same_days = warehouse.table(FACTS).read(distinct_days(passages, utc_date_id("event_ts")))
+    return not_stored(passages, same_days.select("id").union(warehouse.read(FACT_ERRORS).select("id")), ["id"])
+
+
 def _first_attempts(passages: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Resolve passages as the first nightly run after their publication does."""
     passages = with_fact_keys(passages, dimensions).withColumn("first_run", F.date_add(utc_date("published_at"), 1))
@@ -176,5 +220,5 @@ def _first_run_with_key(history: DataFrame, entity: Entity) -> DataFrame:
 
 
 def _with_input_codes(passages: DataFrame) -> DataFrame:
-    """The warehouse keeps codes as wide as messages may send them; those of an input table fit an int."""
-    return passages.withColumns({name: F.col(name).cast("int") for name in ("dm_status_id", "dm_direction_id")})
+    """Show codes as ints, as an input table has them. A wider one, which a message may send, shows as null."""
+    return passages.withColumns({name: F.col(name).try_cast("int") for name in ("dm_status_id", "dm_direction_id")})

@@ -10,7 +10,7 @@ from gatehouse import schemas
 from gatehouse.entities import DEPARTMENT, ENTITIES, GATE, LOCATION, PASSCARD, PERSON, Entity
 from gatehouse.plans.bootstrap import set_up
 from gatehouse.plans.dimensions import import_and_land, merge_and_archive
-from gatehouse.plans.facts import import_passages, load_facts, replay_errors
+from gatehouse.plans.facts import import_passages, load_facts
 from gatehouse.plans.intake import open_inbox
 from gatehouse.plans.marts import refresh_gate_analysis_mart, refresh_throughput_mart
 from gatehouse.session import run_together
@@ -75,14 +75,15 @@ def warehouse_full_run(
     warehouse_dir: str | None = None,
     inbox_dir: str | None = None,
     ids_may_be_reused: bool = True,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Bring a warehouse up to date with a data folder and return the sizes of its tables.
 
     Where no producer ever gives an old id to an event of another day, turning `ids_may_be_reused`
-    off spares each run a scan over the ids of all stored facts.
+    off spares each run a scan over the index of all stored ids.
     """
     warehouse, inputs = Warehouse.at(spark, warehouse_dir), InputTables(spark, data_dir)
-    run_warehouse(warehouse, inputs, open_inbox(warehouse, inputs, inbox_dir), ids_may_be_reused)
+    run_warehouse(warehouse, inputs, open_inbox(warehouse, inputs, inbox_dir, archive_dir), ids_may_be_reused)
     return table_counts(warehouse)
 
 
@@ -95,19 +96,15 @@ def _stages(warehouse: Warehouse, inputs: InputTables, inbox: Inbox, ids_may_be_
     def merges(*entities: Entity) -> Chain:
         return {f"merge_{entity.folder}": partial(merge_and_archive, warehouse, entity, inbox) for entity in entities}
 
-    def facts() -> None:
-        replay_errors(warehouse)
-        load_facts(warehouse, ids_may_be_reused=ids_may_be_reused)
-
     door_events = {
-        "passages": lambda: import_passages(warehouse, inputs.passages()),
+        "passages": partial(import_passages, warehouse, inputs),
         "messages": lambda: land_messages(warehouse, inputs.stream("passage_messages")),
     }
     return [
         [{"set_up": partial(set_up, warehouse, inputs)}],
-        [*map(landing, ENTITIES)],
-        [merges(DEPARTMENT, PERSON, PASSCARD), merges(GATE, LOCATION), door_events],
-        [{"facts": facts}],
+        [*map(landing, ENTITIES), door_events],
+        [merges(DEPARTMENT, PERSON, PASSCARD), merges(GATE, LOCATION)],
+        [{"facts": partial(load_facts, warehouse, ids_may_be_reused)}],
         [
             {"throughput_mart": partial(refresh_throughput_mart, warehouse)},
             {"gate_analysis_mart": partial(refresh_gate_analysis_mart, warehouse)},

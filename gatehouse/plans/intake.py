@@ -19,21 +19,17 @@ from gatehouse.operators.deliveries import (
 )
 from gatehouse.operators.lookups import lookup
 from gatehouse.operators.sequences import with_running_totals
-from gatehouse.schemas import TableLayout, landing_of, ledger_of, quarantine_of, run_table_of
+from gatehouse.schemas import TableLayout, landing_of, ledger_of, lenient, quarantine_of, run_table_of
 from gatehouse.session import run_together
 from gatehouse.sources.inbox import FolderInbox, Inbox, TableInbox
 from gatehouse.sources.tables import InputTables
+from gatehouse.store.files import Folder
 from gatehouse.store.scratch import materialize, temporary_table
-from gatehouse.store.tables import Mark
+from gatehouse.store.tables import Mark, StoredTable
 from gatehouse.store.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# So many files are named in the application's log. The audit tables list them all.
-LOGGED_FILES = 100
-
-_FAULTY_FILE = "%(file_path)s %(outcome)s: %(bad_records)d bad records, the first on line %(first_bad_line)d"
-
 UNROUTED_FILES = TableLayout("audit", "unrouted_files", {"file_path": "string", "arrived_at": "timestamp"})
 
 DELIVERY_AUDIT = TableLayout(
@@ -53,11 +49,17 @@ DELIVERY_AUDIT = TableLayout(
 )
 
 
-def open_inbox(warehouse: Warehouse, inputs: InputTables, inbox_dir: str | None = None) -> Inbox:
-    """A folder of CSV files or, without one, the input's table of lines with an archive in the warehouse."""
+def open_inbox(
+    warehouse: Warehouse, inputs: InputTables, inbox_dir: str | None = None, archive_dir: str | None = None
+) -> Inbox:
+    """A folder of CSV files or, without one, the input's table of lines.
+
+    Without `archive_dir`, files are archived inside their inbox and lines inside the warehouse.
+    """
     if inbox_dir:
-        return FolderInbox(warehouse.spark, inbox_dir)
-    return TableInbox(inputs.read("inbox_lines"), warehouse.folder / "archive")
+        return FolderInbox(warehouse.spark, inbox_dir, archive_dir)
+    archive = Folder(warehouse.spark, archive_dir) if archive_dir else warehouse.folder / "archive"
+    return TableInbox(inputs.read("inbox_lines"), archive)
 
 
 def land_files(
@@ -70,18 +72,22 @@ def land_files(
     """Append an entity's waiting files, or the oldest `max_files` of them, to its landing table.
 
     The files are parsed once, into a temporary landing table that is dropped at the end. Bad records
-    go to the quarantine. A file that has any lands nothing, unless `keep_good_records` is set. The
-    ledger is written last and tells later runs which files have been dealt with.
+    go to the quarantine. A file that has any lands nothing, unless `keep_good_records` is set; then
+    the lenient twins of landing table and ledger are used. The ledger is written last and tells later
+    runs which files have been dealt with.
     """
-    ledger, landing = warehouse.table(ledger_of(entity)), warehouse.table(landing_of(entity))
-    waiting = lines_of_files(inbox.lines(entity), ledger.read(), "left_anti")
+    layouts = [lenient(layout) if keep_good_records else layout for layout in (ledger_of(entity), landing_of(entity))]
+    ledger, landing = map(warehouse.table, layouts)
+    dealt_with = ledger.read()
+    waiting = lines_of_files(inbox.lines(entity), dealt_with, "left_anti")
+    unread = lines_of_files(inbox.files_without_lines(entity), dealt_with, "left_anti")
     if max_files:
         waiting = lines_of_files(waiting, _oldest_files(waiting, max_files))
-    if waiting.isEmpty():
+    if waiting.isEmpty() and unread.isEmpty():
         return {"files": 0}
 
     with temporary_table(checked_lines(waiting, entity), f"landing-{entity.name}") as lines:
-        files = file_outcomes(lines)
+        files = file_outcomes(lines).unionByName(unread)
         if keep_good_records:
             files = files.replace("failed", "partly_loaded", "outcome")
         # A run that stopped just before the ledger has landed its files already.
@@ -90,9 +96,9 @@ def land_files(
         good = lines_of_files(lines.where(is_record() & F.isnull("reason")), to_load, "inner")
         landed, quarantined, _ = run_together(
             warehouse.spark,
-            lambda: _land(warehouse, entity, _with_run(good, entity)),
+            lambda: _land(warehouse, entity, _with_run(good, entity), landing),
             lambda: quarantine_bad_records(warehouse, entity, lines),
-            lambda: _warn_of(files.where(F.col("bad_records") > 0), _FAULTY_FILE),
+            lambda: _warn_of(files, _trouble(), layouts[0]),
         )
         listed = ledger.append(files, Mark("landing", landing.version()))
     return {"files": listed, "landed": landed, "quarantined": quarantined}
@@ -120,7 +126,7 @@ def inbox_file_routing(spark: SparkSession, data_dir: str, warehouse_dir: str |
     )
     unrouted = files.where(F.isnull("entity"))
     Warehouse.at(spark, warehouse_dir).table(UNROUTED_FILES).overwrite(unrouted)
-    _warn_of(unrouted, "%(file_path)s has no route and stays in the inbox")
+    _warn_of(unrouted, F.lit("has no route and stays in the inbox"), UNROUTED_FILES)
     queued = with_running_totals(files, ["queue"], ["arrived_at", "file_path"], {"position": F.lit(1)})
     position = F.when(F.isnotnull("entity"), F.col("position"))
     return queued.select("file_path", "entity", "arrived_at", "records", position.alias("queue_position"))
@@ -167,16 +173,16 @@ def delivery_load_audit(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def person_file_landing(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
-    """Land every good record of the waiting person files; bad ones don't hold up their file."""
+    """Land every good record of the waiting person files; bad ones don't hold up their file.
+
+    The rows go to a landing table of their own, so that no part of a failed file reaches the dimension.
+    """
     warehouse = Warehouse.at(spark, warehouse_dir)
     inbox = open_inbox(warehouse, InputTables(spark, data_dir), inbox_dir)
     with warehouse.log.new_run("land_person_files").step("land") as counts:
         counts.update(land_files(warehouse, PERSON, inbox, keep_good_records=True))
-    return (
-        warehouse.read(landing_of(PERSON))
-        .where(F.isnotnull("file_path"))
-        .select("file_path", F.col("row_id").alias("line_no"), "run_id", "loaded_at", *PERSON.cells)
-    )
+    landed = warehouse.read(lenient(landing_of(PERSON)))
+    return landed.select("file_path", F.col("row_id").alias("line_no"), "run_id", "loaded_at", *PERSON.cells)
 
 
 def _oldest_files(lines: DataFrame, count: int) -> DataFrame:
@@ -186,11 +192,11 @@ def _oldest_files(lines: DataFrame, count: int) -> DataFrame:
     return files.orderBy("arrived_at", "file_path").limit(count)
 
 
-def _land(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> int:
+def _land(warehouse: Warehouse, entity: Entity, rows: DataFrame, landing: StoredTable) -> int:
     if entity.has_run_table:
         warehouse.table(run_table_of(entity)).overwrite(rows)
         rows = warehouse.read(run_table_of(entity))
-    return warehouse.table(landing_of(entity)).append(rows)
+    return landing.append(rows)
 
 
 def _with_run(records: DataFrame, entity: Entity) -> DataFrame:
@@ -207,9 +213,19 @@ def _with_run(records: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def _warn_of(files: DataFrame, message: str) -> None:
-    for file in files.orderBy("file_path").take(LOGGED_FILES):
-        logger.warning(message, file.asDict())
+def _trouble() -> Column:
+    """What is wrong with a file of the ledger, if anything."""
+    counted = F.format_string("%s: %d bad records, the first on line %d", "outcome", "bad_records", "first_bad_line")
+    return F.when(F.col("bad_records") > 0, counted).when(F.col("outcome") == "hidden", "is hidden and waits")
+
+
+def _warn_of(files: DataFrame, trouble: Column, listed_in: TableLayout) -> None:
+    """Log every file that is in trouble, fetching a partition of them at a time."""
+    count = 0
+    for count, file in enumerate(files.select("file_path", trouble).dropna().toLocalIterator(), start=1):
+        logger.warning("%s %s", *file)
+    if count:
+        logger.warning("%d such files are listed in %s/%s", count, listed_in.layer, listed_in.name)
 
 
 def _content_fingerprint() -> Column:

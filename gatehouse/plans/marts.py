@@ -2,27 +2,25 @@
 
 A mart's mark tells how far it has taken in the facts. A refresh rewrites only the days on which facts
 have been added since, however old these days are, and stores them together with the new mark in one
-step. So a rerun or a restart never counts a fact twice. A day keeps the gates' surrogate keys and
-ratings as they were at its last refresh.
+step. So a rerun or a restart never counts a fact twice. Counts are stored by the gate's business key;
+its surrogate key and rating are joined on reading, so a changed gate rewrites nothing.
 """
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.entities import GATE, PASSCARD
-from gatehouse.functions.codes import is_complete, is_denied, is_entry, is_exit, is_granted, rated_throughput
+from gatehouse.entities import GATE
+from gatehouse.functions.codes import is_denied, is_entry, is_exit, is_granted, rated_throughput
 from gatehouse.functions.times import MINUTE, slice_start, utc
-from gatehouse.operators.facts import Dimensions, is_fact, with_fact_keys
 from gatehouse.operators.history import END
 from gatehouse.operators.lookups import lookup
-from gatehouse.operators.passages import unique_passages
-from gatehouse.plans.dimensions import landed_dimensions, stored_dimensions
-from gatehouse.schemas import FACTS, GATE_ANALYSIS_MART, THROUGHPUT_MART, TableLayout
-from gatehouse.sources.feeds import Feed, PublishedPassages, run_times
+from gatehouse.plans.facts import catch_up_facts
+from gatehouse.schemas import FACTS, GATE_ANALYSIS_MART, THROUGHPUT_MART, TableLayout, dimension_of
 from gatehouse.sources.tables import InputTables
 from gatehouse.store.warehouse import Warehouse
 
@@ -38,9 +36,7 @@ class Refresh(NamedTuple):
     rows_of_days: DataFrame
 
 
-def refresh_throughput_mart(
-    warehouse: Warehouse, facts: Feed | None = None, dimensions: Dimensions | None = None
-) -> None:
+def refresh_throughput_mart(warehouse: Warehouse) -> None:
     """Add new facts to the counts per gate and minute. Old facts are not read again."""
 
     def minutes(refresh: Refresh) -> DataFrame:
@@ -51,17 +47,15 @@ def refresh_throughput_mart(
             F.lit(1).alias("throughput"),
         )
         return (
-            added.unionByName(refresh.rows_of_days.drop("dm_gate_id"))
+            added.unionByName(refresh.rows_of_days)
             .groupBy("gate_key", "dm_date_id", "minute_start")
             .agg(F.sum("throughput").alias("throughput"))
         )
 
-    _refresh(warehouse, THROUGHPUT_MART, minutes, facts, dimensions)
+    _refresh(warehouse, THROUGHPUT_MART, minutes)
 
 
-def refresh_gate_analysis_mart(
-    warehouse: Warehouse, facts: Feed | None = None, dimensions: Dimensions | None = None
-) -> None:
+def refresh_gate_analysis_mart(warehouse: Warehouse) -> None:
     """Recompute the days that got new facts, since distinct cards cannot be added up."""
 
     def gate_days(refresh: Refresh) -> DataFrame:
@@ -78,7 +72,18 @@ def refresh_gate_analysis_mart(
             .withColumn("denied_share", F.col("denied") / F.col("passages"))
         )
 
-    _refresh(warehouse, GATE_ANALYSIS_MART, gate_days, facts, dimensions)
+    _refresh(warehouse, GATE_ANALYSIS_MART, gate_days)
+
+
+def throughput_mart(warehouse: Warehouse) -> DataFrame:
+    """The stored counts per gate and minute, with each gate's current surrogate key."""
+    return _with_current_gate(warehouse, THROUGHPUT_MART).select("dm_gate_id", *THROUGHPUT_MART.columns)
+
+
+def gate_analysis_mart(warehouse: Warehouse) -> DataFrame:
+    """The stored counts per gate and day, with each gate's current rating."""
+    rows = _with_current_gate(warehouse, GATE_ANALYSIS_MART)
+    return rows.select(*GATE_ANALYSIS_MART.columns, "rated_throughput")
 
 
 def throughput_mart_refresh(
@@ -89,8 +94,8 @@ def throughput_mart_refresh(
 ) -> DataFrame:
     """Passages per gate and minute, refreshed at each cutoff of publication and at the end."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    _refresh_as_published(warehouse, InputTables(spark, data_dir), cutoffs, refresh_throughput_mart)
-    return warehouse.read(THROUGHPUT_MART).drop("dm_date_id")
+    catch_up_facts(warehouse, InputTables(spark, data_dir), cutoffs, partial(refresh_throughput_mart, warehouse))
+    return throughput_mart(warehouse).drop("dm_date_id")
 
 
 def gate_analysis_mart_refresh(
@@ -101,47 +106,25 @@ def gate_analysis_mart_refresh(
 ) -> DataFrame:
     """Daily traffic and denials per gate, refreshed at each cutoff of publication and at the end."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    _refresh_as_published(warehouse, InputTables(spark, data_dir), cutoffs, refresh_gate_analysis_mart)
-    return warehouse.read(GATE_ANALYSIS_MART)
-
-
-def _refresh(
-    warehouse: Warehouse,
-    layout: TableLayout,
-    summarise: Callable[[Refresh], DataFrame],
-    facts: Feed | None,
-    dimensions: Dimensions | None,
-) -> None:
-    """Replace the days that got new facts. Facts and gates are the warehouse's own by default."""
-    mart, facts = warehouse.table(layout), facts or warehouse.table(FACTS)
-    gates = (dimensions or stored_dimensions(warehouse))(GATE).where(F.isnull(END))
-    gates = gates.select("gate_key", "dm_gate_id", rated_throughput().alias("rated_throughput"))
+    catch_up_facts(warehouse, InputTables(spark, data_dir), cutoffs, partial(refresh_gate_analysis_mart, warehouse))
+    return gate_analysis_mart(warehouse)
+
+
+def _refresh(warehouse: Warehouse, layout: TableLayout, summarise: Callable[[Refresh], DataFrame]) -> None:
+    """Replace the days that got new facts, reading no others."""
+    mart, facts = warehouse.table(layout), warehouse.table(FACTS)
     with warehouse.log.new_run(f"refresh_{layout.name}").step("refresh") as counts:
-        end, marks = facts.end(), mart.marks()
-        if marks.keys() - {end.source}:
-            raise ValueError(f"{layout.name} was built from another source, whose facts would count twice")
-        after, through = marks.get(end.source, 0), end.position
+        end = facts.end()
+        after, through = mart.mark(end.source), end.position
         counts.update(old_mark=after, new_mark=through)
         if through > after:
-            days = facts.partitions_written(after, through) if after else None
-            rows = summarise(Refresh(facts.read_written(after, through), facts.read(days, through), mart.read(days)))
-            counts["rows"] = mart.overwrite_partitions(lookup(rows, gates, "gate_key"), end)
-
-
-def _refresh_as_published(
-    warehouse: Warehouse,
-    inputs: InputTables,
-    cutoffs: Sequence[datetime],
-    refresh: Callable[[Warehouse, Feed, Dimensions], None],
-) -> None:
-    """Feed a mart straight from an input's passages, without storing a fact table in between.
-
-    A passage is judged once, by the gates and cards known then. Only a full run retries it later.
-    """
-    dimensions = landed_dimensions(inputs, GATE, PASSCARD)
+            days = facts.partitions_written(after, through)
+            old_rows = mart.read(days if after else ())
+            rows = summarise(Refresh(facts.read_written(after, through), facts.read(days, through), old_rows))
+            counts["rows"] = mart.overwrite_partitions(rows, end)
 
-    def to_facts(passages: DataFrame) -> DataFrame:
-        return with_fact_keys(unique_passages(passages.where(is_complete())), dimensions).where(is_fact())
 
-    for until in run_times(inputs.passages(), cutoffs):
-        refresh(warehouse, PublishedPassages(inputs.passages(), until, to_facts), dimensions)
+def _with_current_gate(warehouse: Warehouse, layout: TableLayout) -> DataFrame:
+    gates = warehouse.read(dimension_of(GATE)).where(F.isnull(END))
+    labels = gates.select("gate_key", "dm_gate_id", rated_throughput().alias("rated_throughput"))
+    return lookup(warehouse.read(layout), labels, "gate_key")

@@ -1,6 +1,7 @@
 """Facts keyed by the card version at event time, and their correction after a late delivery."""
 
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 from gatehouse.entities import PASSCARD
 from gatehouse.functions.keys import utc_date_id
 from gatehouse.functions.times import utc_date
+from gatehouse.operators.facts import first_per_id
 from gatehouse.operators.history import END, START
 from gatehouse.operators.lookups import lookup, lookup_as_of
-from gatehouse.operators.passages import timed_passages
 from gatehouse.plans.dimensions import merge_landed_rows
-from gatehouse.schemas import TableLayout, dimension_of, landing_of
+from gatehouse.plans.facts import import_passages
+from gatehouse.schemas import LANDED_PASSAGES, TableLayout, dimension_of, landing_of
+from gatehouse.sources.imports import import_in_parts
 from gatehouse.sources.tables import InputTables
-from gatehouse.store.tables import ONCE, Mark, distinct_days
+from gatehouse.store.tables import Mark, distinct_days
 from gatehouse.store.warehouse import Warehouse
 
 _PASSAGE = {"id": "string", "dm_passcard_key": "bigint", "event_ts": "timestamp", "dm_date_id": "int"}
@@ -27,12 +30,20 @@ RESTATEMENTS = TableLayout(
 )
 
 
-def build_holder_facts(warehouse: Warehouse, passages: DataFrame) -> None:
-    """Store passages with the version and the holder that their card had at event time."""
-    cards = warehouse.table(dimension_of(PASSCARD))
-    mark = Mark("passcards", cards.version())
-    dated = passages.withColumn("dm_date_id", utc_date_id("event_ts"))
-    warehouse.table(HOLDER_FACTS).overwrite(_with_card_version(dated, cards.read(version=mark.position)), mark)
+def load_holder_facts(warehouse: Warehouse) -> None:
+    """Store newly landed passages with the version and the holder that their card had at event time.
+
+    They are keyed by the same card history as the facts before them, until a restatement moves all on.
+    """
+    cards, facts = warehouse.table(dimension_of(PASSCARD)), warehouse.table(HOLDER_FACTS)
+    landing = warehouse.table(LANDED_PASSAGES)
+    if not facts.version():
+        facts.append(facts.read(), Mark("passcards", cards.version()))
+    if not facts.has(end := landing.end()):
+        landed = first_per_id(landing.read_written(facts.mark(end.source), end.position)).where(F.isnotnull("event_ts"))
+        new = warehouse.index("holder_fact_ids", {"id": "string"}, facts).unseen(landed)
+        history = cards.read(version=facts.mark("passcards"))
+        facts.append(_with_card_version(new.withColumn("dm_date_id", utc_date_id("event_ts")), history), end)
 
 
 def restate_holder_facts(warehouse: Warehouse) -> None:
@@ -68,18 +79,20 @@ def restate_holder_facts(warehouse: Warehouse) -> None:
 def late_delivery_restatement(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, late_day: date = date(2024, 3, 1)
 ) -> DataFrame:
-    """Load the passcard delivery of `late_day` after all others, and return the facts it corrects."""
+    """Load the passcard delivery of `late_day` after all others, and return the facts it corrects.
+
+    On a warehouse that is continued, the result holds every correction made so far. Passages that land
+    after the late delivery are keyed rightly at once and need none.
+    """
     warehouse, inputs = Warehouse.at(spark, warehouse_dir), InputTables(spark, data_dir)
-    landing, run = warehouse.table(landing_of(PASSCARD)), warehouse.log.new_run("late_passcard_delivery")
-    is_late = utc_date("loaded_at") == late_day
-    if not warehouse.table(HOLDER_FACTS).version():
-        landing.append(inputs.landed(PASSCARD).where(~is_late), ONCE)
+    run, is_late = warehouse.log.new_run("late_passcard_delivery"), utc_date("loaded_at") == late_day
+    import_passages(warehouse, inputs)
+    deliveries = import_in_parts(warehouse, inputs, PASSCARD.input_table, landing_of(PASSCARD), [~is_late, is_late])
+    # The last turn finishes what an earlier run left undone if no delivery is new.
+    for _ in chain(deliveries, [0]):
         merge_landed_rows(warehouse, PASSCARD, run)
-        build_holder_facts(warehouse, timed_passages(inputs.passages()))
-
-    landing.append(inputs.landed(PASSCARD).where(is_late), Mark(f"late-{late_day}", 1))
-    merge_landed_rows(warehouse, PASSCARD, run)
-    restate_holder_facts(warehouse)
+        load_holder_facts(warehouse)
+        restate_holder_facts(warehouse)
     return warehouse.read(RESTATEMENTS).select(
         "id",
         "dm_passcard_key",

@@ -56,22 +56,24 @@ def dimension_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that the latest full lists no longer name, and how many loads in a row they missed.
+    """The keys that the latest full lists no longer name, and how many of those in a row they missed.
 
     Absence closes no version, so a gate that was taken down stays current until someone notices it
-    here. Passcards are left out, because their deliveries are not full lists.
+    here. Passcards are left out, because their deliveries are not full lists. Nor need an inbox file
+    be one: it counts for the keys that it names, but not against the others.
     """
     inputs = InputTables(spark, data_dir)
 
     def keys_of(entity: Entity) -> DataFrame:
         rows = inputs.landed(entity).where(F.isnotnull(entity.key))
-        return rows.select(F.lit(entity.folder), F.col(entity.key).cast("string"), "loaded_at")
+        return rows.select(F.lit(entity.folder), F.col(entity.key).cast("string"), "loaded_at", F.isnull("file_path"))
 
     listed = reduce(DataFrame.union, map(keys_of, (PERSON, DEPARTMENT, GATE, LOCATION)))
-    listed = listed.toDF("entity", "entity_key", "last_listed_at")
+    listed = listed.toDF("entity", "entity_key", "last_listed_at", "is_full")
     load = ["entity", "last_listed_at"]
-    later_loads = F.row_number().over(Window.partitionBy("entity").orderBy(F.desc("last_listed_at"))) - 1
-    loads = listed.select(*load).distinct().withColumn("missed_loads", later_loads)
+    later = Window.partitionBy("entity").orderBy(F.desc("last_listed_at")).rowsBetween(Window.unboundedPreceding, -1)
+    loads = listed.groupBy(*load).agg(F.bool_or("is_full").alias("is_full"))
+    loads = loads.withColumn("missed_loads", F.count_if("is_full").over(later))
     keys = listed.groupBy("entity", "entity_key").agg(F.max("last_listed_at").alias("last_listed_at"))
     return lookup(keys, loads.where(F.col("missed_loads") > 0), load, "inner").select(*keys.columns, "missed_loads")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.functions.parsing import has_json_type, json_object, json_type
+from gatehouse.functions.parsing import evaluated_once, has_json_type, json_object, json_type
 from gatehouse.functions.times import utc_date
 from gatehouse.operators.messages import with_declared_fields, with_document
 from gatehouse.operators.skew import on_all_cores
@@ -36,10 +36,14 @@ def message_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every top-level field and JSON type that occurs, how often, and when it was seen."""
-    documents = with_document(InputTables(spark, data_dir).read("passage_messages").distinct())
+    documents = with_document(on_all_cores(InputTables(spark, data_dir).read("passage_messages")))
+    fields = json_object(F.col("document")).try_cast("map<string, variant>")
+    types = F.map_entries(F.transform_values(fields, lambda _, value: json_type(value)))
     return (
-        documents.lateralJoin(spark.tvf.variant_explode(json_object(F.col("document").outer())))
-        .groupBy(F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type"))
+        documents.select("message_id", "published_at", evaluated_once(types).alias("types"))
+        .distinct()
+        .select("published_at", F.inline("types").alias("field_name", "json_type"))
+        .groupBy("field_name", "json_type")
         .agg(
             F.count("*").alias("messages"),
             F.min("published_at").alias("first_seen"),

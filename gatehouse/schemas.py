@@ -1,6 +1,6 @@
 """Declared layouts of the input tables and of every warehouse table."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from gatehouse.entities import DEPARTMENT, ENTITIES, GATE, LOCATION, PASSCARD, PERSON, Entity
 
@@ -182,11 +182,11 @@ TIMES = TableLayout(
     "target", "dm_time", {"id": "string", "hours": "int", "minutes": "int", "seconds": "int"}
 )
 
+# The marts are stored by business key. Reading them adds what the gate's current version says.
 THROUGHPUT_MART = TableLayout(
     "datamart",
     "throughput_datamart",
     {
-        "dm_gate_id": "string",
         "gate_key": "bigint",
         "minute_start": "timestamp",
         "throughput": "bigint",
@@ -208,7 +208,6 @@ GATE_ANALYSIS_MART = TableLayout(
         "denied": "bigint",
         "cards": "bigint",
         "denied_share": "double",
-        "rated_throughput": "int",
     },
     partition_by="dm_date_id",
 )
@@ -250,6 +249,11 @@ def ledger_of(entity: Entity) -> TableLayout:
     return TableLayout("audit", f"{entity.name}_files", columns)
 
 
+def lenient(layout: TableLayout) -> TableLayout:
+    """The twin of a landing table or ledger that also takes the good records of failed files, and feeds nothing."""
+    return replace(layout, name=f"{layout.name}_lenient")
+
+
 def quarantine_of(entity: Entity) -> TableLayout:
     """The bad records of an entity's deliveries, as they were written."""
     columns = INPUT_TABLES["inbox_lines"] | {"reason": "string"}

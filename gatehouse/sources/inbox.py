@@ -5,6 +5,7 @@ so that one large file is checked and loaded by many tasks.
 """
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,27 +13,33 @@ from pyspark.sql import functions as F
 
 from gatehouse.entities import Entity
 from gatehouse.operators.deliveries import is_routed_to, lines_of_files
-from gatehouse.operators.lookups import lookup
-from gatehouse.schemas import INPUT_TABLES
+from gatehouse.schemas import INPUT_TABLES, ledger_of
 from gatehouse.store.files import Folder
-from gatehouse.store.tables import StoredTable, empty_rows
+from gatehouse.store.tables import Mark, StoredTable, empty_rows
 
 LINE_COLUMNS = INPUT_TABLES["inbox_lines"]
 
+# Upload tools give such names to unfinished files, and Spark does not read them.
+_HIDDEN_NAME = r"/[_.]|\._COPYING_$"
+
+_MOVES_AT_ONCE = 16
+
 
 class Inbox(Protocol):
     def lines(self, entity: Entity) -> DataFrame:
-        """The lines of the entity's files that have not been archived."""
+        """The lines of the entity's files. The ledger tells which of these are still waiting."""
+
+    def files_without_lines(self, entity: Entity) -> DataFrame:
+        """Ledger rows for the entity's files of which `lines` shows nothing."""
 
-    def archive(self, entity: Entity, files: DataFrame) -> None:
-        """Put those of the given files that are still waiting under `processed_<folder>/`."""
+    def archive(self, entity: Entity, ledger: StoredTable) -> None:
+        """Put the files that the ledger calls loaded or empty under `processed_<folder>/` in the archive."""
 
 
 class TableInbox:
     """Deliveries that were captured as a table of lines.
 
-    That table is only read. Archiving copies a file's lines to a table below `archive_folder` and
-    hides them from then on.
+    That table is only read. Archiving copies a file's lines to a table below `archive_folder`.
     """
 
     def __init__(self, lines: DataFrame, archive_folder: Folder):
@@ -40,29 +47,36 @@ class TableInbox:
         self._archive_folder = archive_folder
 
     def lines(self, entity: Entity) -> DataFrame:
-        identity = ["file_path", "arrived_at"]
-        archived = self.archived(entity).read().select(*identity).distinct()
-        return lookup(self._lines.where(is_routed_to(entity)), archived, identity, "left_anti")
+        return self._lines.where(is_routed_to(entity))
 
-    def archive(self, entity: Entity, files: DataFrame) -> None:
-        lines = lines_of_files(self.lines(entity), files)
-        if not lines.isEmpty():
-            self.archived(entity).append(lines)
+    def files_without_lines(self, entity: Entity) -> DataFrame:
+        return empty_rows(self._lines.sparkSession, ledger_of(entity).columns)
+
+    def archive(self, entity: Entity, ledger: StoredTable) -> None:
+        archived, mark = self.archived(entity), Mark("ledger", ledger.version())
+        if not archived.has(mark):
+            files = ledger.read_written(archived.mark(mark.source), mark.position).where(_is_done())
+            archived.append(lines_of_files(self.lines(entity), files), mark)
 
     def archived(self, entity: Entity) -> StoredTable:
         return StoredTable(self._archive_folder / f"processed_{entity.folder}", LINE_COLUMNS)
 
 
 class FolderInbox:
-    """Deliveries as UTF-8 files in a folder per entity. A file arrives when it is last written."""
+    """Deliveries as UTF-8 files in a folder per entity. A file arrives when it is last written.
 
-    def __init__(self, spark: SparkSession, path: str):
+    The archive is the inbox itself, or another folder on the same file system. A file whose name starts
+    with `_` or `.` counts as unfinished: it gets the outcome 'hidden' and waits to be renamed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, archive_dir: str | None = None):
         self.folder = Folder(spark, path)
+        self._archive_folder = Folder(spark, archive_dir or path)
 
     def lines(self, entity: Entity) -> DataFrame:
         if not self.folder.has(entity.folder):
             return empty_rows(self.folder.spark, LINE_COLUMNS)
-        lines = self._read(entity, "text").select(
+        lines = self._read(entity).select(
             "file_path",
             "arrived_at",
             F.col("value").alias("line_text"),
@@ -71,23 +85,39 @@ class FolderInbox:
         )
         return _numbered(lines).select(*LINE_COLUMNS)
 
-    def archive(self, entity: Entity, files: DataFrame) -> None:
-        if not self.folder.has(entity.folder):
-            return
-        waiting = self._read(entity, "binaryFile").select("file_path", "arrived_at")
-        for file in lines_of_files(waiting, files).toLocalIterator():
-            target = f"processed_{file.file_path}"
-            if self.folder.has(target):
-                target += f".{uuid.uuid4().hex[:8]}"
-            self.folder.move(file.file_path, target)
-
-    def _read(self, entity: Entity, file_format: str) -> DataFrame:
-        reader = self.folder.spark.read.format(file_format).option("recursiveFileLookup", True)
+    def files_without_lines(self, entity: Entity) -> DataFrame:
+        outcome = F.when(_is_hidden(), "hidden").when(F.col("size") == 0, "empty")
         return (
-            reader.load((self.folder / entity.folder).path)
+            self._files(entity)
+            .withColumns({"completed_at": F.col("arrived_at"), "outcome": outcome, "first_bad_line": F.lit(None)})
+            .withColumns(dict.fromkeys(["records", "bad_records"], F.lit(0)))
+            .where(F.isnotnull("outcome"))
+            .select(*ledger_of(entity).columns)
+        )
+
+    def archive(self, entity: Entity, ledger: StoredTable) -> None:
+        done = lines_of_files(self._files(entity), ledger.read().where(_is_done()))
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(self._put_away, (file.file_path for file in done.collect())))
+
+    def _put_away(self, name: str) -> None:
+        target = f"processed_{name}"
+        if self._archive_folder.has(target):
+            target += f".{uuid.uuid4().hex[:8]}"
+        self.folder.move(name, target, self._archive_folder)
+
+    def _files(self, entity: Entity) -> DataFrame:
+        """All routed files that are in the inbox now."""
+        files = list(self.folder.files_below(entity.folder)) if self.folder.has(entity.folder) else []
+        listed = self.folder.spark.createDataFrame(files, "file_path string, size bigint, modified bigint")
+        return listed.withColumn("arrived_at", F.timestamp_millis("modified")).where(is_routed_to(entity))
+
+    def _read(self, entity: Entity) -> DataFrame:
+        return (
+            self.folder.spark.read.text((self.folder / entity.folder).path, recursiveFileLookup=True)
             .withColumn("file_path", self._relative(F.col("_metadata.file_path")))
             .withColumn("arrived_at", F.col("_metadata.file_modification_time"))
-            .where(is_routed_to(entity))
+            .where(is_routed_to(entity) & ~_is_hidden())
         )
 
     def _relative(self, uri: Column) -> Column:
@@ -97,6 +127,14 @@ class FolderInbox:
         return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
+def _is_hidden() -> Column:
+    return F.col("file_path").rlike(_HIDDEN_NAME)
+
+
+def _is_done() -> Column:
+    return F.col("outcome").isin("loaded", "empty")
+
+
 def _numbered(lines: DataFrame) -> DataFrame:
     """Number each file's lines block by block, so that no task has to see a whole file."""
     earlier_blocks = Window.partitionBy("file_path").orderBy("block")

@@ -7,6 +7,7 @@ from gatehouse import schemas
 from gatehouse.entities import ENTITIES, Entity
 from gatehouse.session import configure
 from gatehouse.store.files import Folder, escape_glob
+from gatehouse.store.tables import StoredTable
 from gatehouse.store.warehouse import Warehouse
 
 # The setting that holds the most input bytes of one batch, and its default. What is left waits for the next.
@@ -35,11 +36,20 @@ class InputTables:
         self.folder = Folder(spark, path)
 
     def read(self, name: str) -> DataFrame:
-        if name in _WAREHOUSE_TABLES and self.folder.has("landing"):
-            return Warehouse(self.spark, self.folder.path).read(_WAREHOUSE_TABLES[name])
+        if landing := self._landing_table(name):
+            return landing.read()
         reader = self.spark.read.schema(schemas.ddl(schemas.INPUT_TABLES[name]))
         return reader.parquet(f"{self.folder.path}/{name}.parquet")
 
+    def files(self, name: str) -> DataFrame:
+        """The `path`, `length` and time `modified` of each file of a table. No file is opened."""
+        if landing := self._landing_table(name):
+            places = [(landing.folder / path).path for path in landing.live_paths()]
+        else:
+            places = [f"{self.folder.path}/{name}.parquet"]
+        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(places)
+        return listed.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
+
     def passages(self) -> DataFrame:
         """The landed door events, redeliveries included."""
         return self.read("passages")
@@ -66,3 +76,8 @@ class InputTables:
             .option("maxFileAge", "36500d")
             .parquet(pattern)
         )
+
+    def _landing_table(self, name: str) -> StoredTable | None:
+        if name in _WAREHOUSE_TABLES and self.folder.has("landing"):
+            return Warehouse(self.spark, self.folder.path).table(_WAREHOUSE_TABLES[name])
+        return None

@@ -6,6 +6,7 @@ into it. Readers never see half a write, a job may read the table that it replac
 that failed leaves only a folder that nobody reads.
 """
 
+import json
 from collections.abc import Iterable
 from itertools import takewhile
 from typing import NamedTuple
@@ -43,26 +44,30 @@ class Mark(NamedTuple):
     position: int
 
 
-# For rows that are put into a table once, however often the job runs.
+# For the rows of a static table, which are put in once however often the job runs.
 ONCE = Mark("import", 1)
 
 _UNMARKED = "direct"
 
+# After this many writes their folders are listed in one file, so that a reader need not look into each.
+_WRITES_PER_SUMMARY = 16
+
 # Some clusters turn this off, which would make every write invisible.
 _WRITES_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class Batch(NamedTuple):
-    """One write, as spelled in the name of its folder."""
+    """One write, as spelled in the name of its folder, and the partitions that it filled."""
 
     version: int
     mode: str
     mark: Mark
+    partitions: tuple[int, ...] = ()
 
     @classmethod
-    def from_path(cls, path: str) -> "Batch":
-        version, mode, source, position = path.split("/")[0].removeprefix("batch=").split(".")
-        return cls(int(version), mode, Mark(source, int(position)))
+    def of_folder(cls, name: str, partitions: Iterable[int] = ()) -> "Batch":
+        version, mode, source, position = name.removeprefix("batch=").split(".")
+        return cls(int(version), mode, Mark(source, int(position)), tuple(partitions))
 
     @property
     def folder(self) -> str:
@@ -72,13 +77,16 @@ class Batch(NamedTuple):
 class StoredTable:
     """A table with one writer at a time, optionally partitioned by an integer such as a date id.
 
-    The three write methods return the number of rows written.
+    The three write methods return the number of rows written, and add their folders to `own_writes`.
     """
 
-    def __init__(self, folder: Folder, columns: Columns, partition_by: str | None = None):
+    def __init__(
+        self, folder: Folder, columns: Columns, partition_by: str | None = None, own_writes: set[str] | None = None
+    ):
         self.folder = folder
         self.columns = columns
         self.partition_by = partition_by
+        self.own_writes = set() if own_writes is None else own_writes
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> int:
         return self._write(rows, APPEND, mark)
@@ -92,7 +100,16 @@ class StoredTable:
 
     def batches(self) -> list[Batch]:
         """The finished writes, oldest first."""
-        return [Batch.from_path(path) for path in self.folder.glob("batch=*/_SUCCESS")]
+        summary, recent = self._listing()
+        finished = json.loads(self.folder.read_text(summary)) if summary else {}
+        if recent:
+            paths = self.folder.glob(f"{{{','.join(recent)}}}/{{_SUCCESS,*=*}}")
+            entries = [path.split("/") for path in paths]
+            finished |= {name: [] for name, entry in entries if entry == "_SUCCESS"}
+            for name, entry in entries:
+                if name in finished and entry != "_SUCCESS":
+                    finished[name].append(int(entry.rpartition("=")[2]))
+        return [Batch.of_folder(name, partitions) for name, partitions in finished.items()]
 
     def version(self) -> int:
         """The number of the last finished write; 0 if there is none."""
@@ -106,6 +123,10 @@ class StoredTable:
         """The mark of a reader that has taken in all of this table."""
         return Mark("version", self.version())
 
+    def has_grown(self, after: int) -> bool:
+        """Whether rows were appended after a version. Rewriting rows, as an erasure does, adds none."""
+        return any(batch.mode == APPEND and batch.version > after for batch in self.batches())
+
     def marks(self) -> dict[str, int]:
         """The position up to which each source is in this table."""
         return dict(sorted(batch.mark for batch in self.batches() if batch.mark.source != _UNMARKED))
@@ -122,8 +143,11 @@ class StoredTable:
         return self.scan(self.live_paths(partitions, version)).drop("batch")
 
     def read_written(self, after: int, through: int) -> DataFrame:
-        """The rows of the writes between two versions, for jobs that take in only what is new."""
-        return self.scan([b.folder for b in self.batches() if after < b.version <= through]).drop("batch")
+        """The rows that were added between two versions, for jobs that take in only what is new."""
+        if not after:
+            return self.read(version=through)
+        appends = [b.folder for b in self.batches() if b.mode == APPEND and after < b.version <= through]
+        return self.scan(appends).drop("batch")
 
     def read_marked(self, mark: Mark) -> DataFrame:
         """The rows that were written under a mark."""
@@ -131,7 +155,7 @@ class StoredTable:
 
     def partitions_written(self, after: int, through: int) -> set[int]:
         """The partitions that the writes between two versions touched."""
-        return {part for b in self.batches() if after < b.version <= through for part in self._paths_of(b)}
+        return {part for b in self.batches() if after < b.version <= through for part in b.partitions}
 
     def live_paths(self, partitions: Iterable[int] | None = None, version: int | None = None) -> list[str]:
         """The folders, relative to the table's, whose rows no later write has replaced."""
@@ -155,40 +179,75 @@ class StoredTable:
         reader = spark.read.schema(ddl(columns)).option("basePath", self.folder.path)
         return reader.parquet(*(f"{self.folder.path}/{path}" for path in paths)).selectExpr(*_typed(columns))
 
+    def drop_own_replaced_files(self) -> list[str]:
+        """Remove the data that was written under `own_writes` and has been replaced since.
+
+        What other runs wrote is never removed. The folders in which replaced or unfinished data of theirs remains
+        are returned.
+        """
+        live = set(self.live_paths())
+        in_batch = f"{self.partition_by}=*/part-*" if self.partition_by else "part-*"
+        remaining = set(self.folder.glob("batch=*/_temporary"))
+        for file in self.folder.glob(f"batch=*/{in_batch}"):
+            if (place := file.rpartition("/")[0]) in live:
+                continue
+            if (self.folder / file.partition("/")[0]).path in self.own_writes:
+                self.folder.remove_file(file)
+            else:
+                remaining.add(place)
+        return [(self.folder / place).path for place in sorted(remaining)]
+
     def _paths_of(self, batch: Batch) -> dict[int | None, str]:
         if not self.partition_by:
             return {None: batch.folder}
-        paths = self.folder.glob(f"{batch.folder}/{self.partition_by}=*")
-        return {int(path.rpartition("=")[2]): path for path in paths}
+        return {partition: f"{batch.folder}/{self.partition_by}={partition}" for partition in batch.partitions}
+
+    def _listing(self) -> tuple[str | None, list[str]]:
+        """The newest summary, and the folders of the writes that were begun after it."""
+        names = self.folder.glob("{_summary-*,batch=*}")
+        summary = max((name for name in names if name.startswith("_")), default=None)
+        covered = int(summary.removeprefix("_summary-")) if summary else 0
+        return summary, [name for name in names if name[0] != "_" and Batch.of_folder(name).version > covered]
+
+    def _next_version(self) -> int:
+        summary, recent = self._listing()
+        last = Batch.of_folder(recent[-1]).version if recent else int((summary or "0").removeprefix("_summary-"))
+        if len(recent) >= _WRITES_PER_SUMMARY:
+            finished = {batch.folder: batch.partitions for batch in self.batches()}
+            self.folder.write_text(f"_summary-{last:09d}", json.dumps(finished))
+        return last + 1
 
     def _write(self, rows: DataFrame, mode: str, mark: Mark | None) -> int:
         if mark and self.has(mark):
             return 0
-        attempts = (Batch.from_path(path).version for path in self.folder.glob("batch=*"))
-        version = max(attempts, default=0) + 1
-        batch = Batch(version, mode, mark or Mark(_UNMARKED, version))
+        version = self._next_version()
+        target = self.folder / Batch(version, mode, mark or Mark(_UNMARKED, version)).folder
         rows = rows.selectExpr(*_typed(self.columns))
         if self.partition_by:
             # Few files for a quiet day, while a busy day is still split over many tasks.
             rows = rows.hint("rebalance", self.partition_by)
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.option(_WRITES_SUCCESS_FILE, True)
-        writer.parquet(f"{self.folder.path}/{batch.folder}", partitionBy=self.partition_by)
+        writer.parquet(target.path, partitionBy=self.partition_by)
+        self.own_writes.add(target.path)
         return written.get["rows"]
 
 
 class KeyedTable:
     """A table with one row per key, for streams that change few of its rows at a time.
 
-    An upsert appends only the changed rows, and reading takes the newest row of each key. Every
-    `compact_every` upserts the changes are folded into one fresh copy.
+    An upsert appends only the changed rows, and reading takes the newest row of each key. A partition
+    that has been changed `compact_every` times is folded into one fresh copy, and the others are left
+    alone. So a table that grows with time should be partitioned by a day that follows from its key.
     """
 
-    def __init__(self, folder: Folder, columns: Columns, key: list[str], compact_every: int = 64):
-        self.columns = columns
+    def __init__(
+        self, folder: Folder, columns: Columns, key: list[str], partition_by: str | None = None, compact_every: int = 64
+    ):
+        self.columns = [name for name in columns if name != partition_by]
         self.key = key
         self.compact_every = compact_every
-        self.changes = StoredTable(folder, columns | {"removed": "boolean"})
+        self.changes = StoredTable(folder, columns | {"removed": "boolean"}, partition_by)
 
     def has(self, mark: Mark) -> bool:
         return self.changes.has(mark)
@@ -197,27 +256,41 @@ class KeyedTable:
         """Store `rows`, at most one per key. Those that meet `remove_if` take their key out."""
         removed = F.lit(False) if remove_if is None else remove_if
         written = self.changes.append(rows.withColumn("removed", removed), mark)
-        if len(self.changes.live_paths()) > self.compact_every:
-            self.changes.overwrite(self.read().withColumn("removed", F.lit(False)))
+        piles = _by_partition(self.changes.live_paths())
+        if crowded := [path for pile in piles if len(pile) > self.compact_every for path in pile]:
+            # Removals are kept, since a partition without rows would not replace the old one.
+            self.changes.overwrite_partitions(self._newest(self.changes.scan(crowded)))
         return written
 
-    def read(self, where: Column | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, narrowed down before anything is shuffled.
+    def read(
+        self, partitions: Iterable[int] | None = None, where: Column | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows without the partition column, narrowed down before anything is shuffled.
 
         `where` must stay true for a key once it is. `matching` holds some of the key columns.
         """
-        paths = self.changes.live_paths()
+        paths = self.changes.live_paths(partitions)
         rows = self.changes.scan(paths)
         if where is not None:
             rows = rows.where(where)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        if len(paths) > 1:
-            version = F.substring_index("batch", ".", 1).cast("bigint")
-            newest = (F.max_by(name, version).alias(name) for name in self.changes.columns if name not in self.key)
-            rows = rows.groupBy(*self.key).agg(*newest)
+        if any(len(pile) > 1 for pile in _by_partition(paths)):
+            rows = self._newest(rows)
         return rows.where(~F.col("removed")).select(*self.columns)
 
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        version = F.substring_index("batch", ".", 1).cast("bigint")
+        newest = (F.max_by(name, version).alias(name) for name in self.changes.columns if name not in self.key)
+        return changes.groupBy(*self.key).agg(*newest)
+
+
+def _by_partition(paths: list[str]) -> list[list[str]]:
+    piles: dict[str, list[str]] = {}
+    for path in paths:
+        piles.setdefault(path.partition("/")[2], []).append(path)
+    return list(piles.values())
+
 
 def _typed(columns: Columns) -> list[str]:
     return [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()]

@@ -4,9 +4,10 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatehouse.schemas import TableLayout
+from gatehouse.schemas import Columns, TableLayout
 from gatehouse.session import configure
 from gatehouse.store.files import Folder
+from gatehouse.store.key_index import KeyIndex
 from gatehouse.store.run_log import RunLog
 from gatehouse.store.scratch import new_folder
 from gatehouse.store.tables import KeyedTable, StoredTable
@@ -24,6 +25,7 @@ class Warehouse:
         self.folder = Folder(spark, path)
         self.name = name or f"gatehouse_{sha256(self.folder.address().encode()).hexdigest()[:12]}"
         self.log = RunLog(self.folder / "audit" / "run_log")
+        self._own_writes: set[str] = set()
 
     @classmethod
     def at(cls, spark: SparkSession, path: str | None) -> "Warehouse":
@@ -32,10 +34,13 @@ class Warehouse:
 
     def table(self, layout: TableLayout) -> StoredTable:
         folder = self.folder / layout.layer / layout.name
-        return StoredTable(folder, layout.columns, layout.partition_by)
+        return StoredTable(folder, layout.columns, layout.partition_by, self._own_writes)
 
     def keyed_table(self, layout: TableLayout, key: list[str]) -> KeyedTable:
-        return KeyedTable(self.folder / layout.layer / layout.name, layout.columns, key)
+        return KeyedTable(self.folder / layout.layer / layout.name, layout.columns, key, layout.partition_by)
+
+    def index(self, name: str, columns: Columns, *tables: StoredTable) -> KeyIndex:
+        return KeyIndex(self.folder / "indexes" / name, columns, tables)
 
     def read(self, layout: TableLayout) -> DataFrame:
         return self.table(layout).read()

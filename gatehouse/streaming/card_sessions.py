@@ -5,19 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
 from gatehouse.functions.codes import is_denied
+from gatehouse.functions.keys import utc_date_id
 from gatehouse.functions.times import HOUR, shifted, slice_number
 from gatehouse.operators.sessions import with_session_start
-from gatehouse.schemas import TableLayout
 from gatehouse.sources.tables import InputTables
 from gatehouse.store.warehouse import Warehouse
-from gatehouse.streaming.passage_log import Arrivals, follow_passages
+from gatehouse.streaming.passage_log import Arrivals, daily_table, follow_passages
 
 LONGEST_PAUSE = 10 * HOUR
 
 _EDGE = "struct<event_ts: timestamp, id: string, dm_gate_key: bigint>"
 
-CARD_SESSIONS = TableLayout(
-    "live",
+CARD_SESSIONS = daily_table(
     "card_sessions",
     {
         "dm_passcard_key": "bigint",
@@ -53,10 +52,11 @@ def track_card_sessions(warehouse: Warehouse, passages: DataFrame, every: str |
             with_session_start(spans, ["dm_passcard_key"], LONGEST_PAUSE)
             .withColumn("removes", F.explode(F.when(is_absorbed, F.lit([False, True])).otherwise(F.lit([False]))))
             .groupBy("dm_passcard_key", row_start, "removes")
-        )
+        ).withColumn("dm_date_id", utc_date_id("started_at"))
         return table.upsert(sessions, arrivals.mark, remove_if=F.col("removes"))
 
-    follow_passages(warehouse, CARD_SESSIONS.name, passages, update, every=every)
+    needed = ["dm_gate_key", "dm_passcard_key", "dm_status_id"]
+    follow_passages(warehouse, CARD_SESSIONS.name, passages, needed, update, every=every)
     gates = {"first_gate_key": F.col("first.dm_gate_key"), "last_gate_key": F.col("last.dm_gate_key")}
     return table.read().withColumns(gates).drop("first", "last")
 

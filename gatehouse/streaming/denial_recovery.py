@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions.codes import is_denied, is_granted
+from gatehouse.functions.keys import utc_date_id
 from gatehouse.functions.times import SECOND, floor_div, micros_between
 from gatehouse.operators.sequences import with_first_after
-from gatehouse.schemas import TableLayout
 from gatehouse.sources.tables import InputTables
 from gatehouse.store.warehouse import Warehouse
-from gatehouse.streaming.passage_log import Arrivals, follow_passages
+from gatehouse.streaming.passage_log import Arrivals, daily_table, follow_passages
 
 LONGEST_WAIT = 120 * SECOND
 
-DENIAL_RECOVERIES = TableLayout(
-    "live",
+DENIAL_RECOVERIES = daily_table(
     "denial_recoveries",
     {
         "id": "string",
@@ -47,7 +46,8 @@ def match_denial_recoveries(warehouse: Warehouse, passages: DataFrame, every: st
         )
         return table.upsert(changed, arrivals.mark)
 
-    follow_passages(warehouse, DENIAL_RECOVERIES.name, passages, update, LONGEST_WAIT, every)
+    needed = [*_CARD_AT_GATE, "dm_status_id"]
+    follow_passages(warehouse, DENIAL_RECOVERIES.name, passages, needed, update, LONGEST_WAIT, every)
     return table.read()
 
 

@@ -9,8 +9,9 @@ from gatehouse.entities import GATE, PASSCARD, PERSON
 from gatehouse.functions.keys import utc_date_id
 from gatehouse.operators.facts import Dimensions, is_fact, with_fact_keys
 from gatehouse.operators.history import END
-from gatehouse.operators.lookups import lookup, not_stored
+from gatehouse.operators.lookups import lookup
 from gatehouse.operators.messages import accepted, rejected
+from gatehouse.operators.skew import on_all_cores
 from gatehouse.plans.dimensions import landed_dimensions, stored_dimensions
 from gatehouse.schemas import DEAD_LETTERS, FACTS, TableLayout
 from gatehouse.session import cached, run_together
@@ -51,7 +52,9 @@ def enrich_messages(
         dated = batch.withColumn("publish_date_id", utc_date_id("published_at"))
         days = distinct_days(dated, "publish_date_id")
         stored = reduce(DataFrame.union, (table.read(days).select("message_id") for table in tables))
-        new = checked_messages(not_stored(dated.distinct(), stored, ["message_id"]))
+        repeated = stored.join(dated, "message_id", "left_semi")
+        parsed = checked_messages(on_all_cores(dated)).dropDuplicates(["message_id"])
+        new = parsed.join(repeated, "message_id", "left_anti")
         with cached(_enriched(new, dimensions or stored_dimensions(warehouse))) as enriched:
             written = run_together(
                 warehouse.spark,

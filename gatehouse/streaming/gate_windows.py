@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions.codes import is_denied, is_entry, is_exit, is_granted
+from gatehouse.functions.keys import utc_date_id
 from gatehouse.functions.times import MINUTE, slice_start
 from gatehouse.operators.lookups import lookup
-from gatehouse.schemas import TableLayout
 from gatehouse.sources.tables import InputTables
 from gatehouse.store.scratch import temporary_table
 from gatehouse.store.warehouse import Warehouse
-from gatehouse.streaming.passage_log import Arrivals, follow_passages
+from gatehouse.streaming.passage_log import Arrivals, daily_table, follow_passages
 
 COUNT_WINDOW = 5 * MINUTE
 MIN_ALERT_DENIALS = 3
@@ -18,10 +18,9 @@ MIN_ALERT_DENIALS = 3
 _WINDOW = {"dm_gate_key": "bigint", "window_start": "timestamp"}
 _COUNTS = {"passages": "bigint", "entries": "bigint", "exits": "bigint", "denied": "bigint"}
 
-GATE_THROUGHPUT = TableLayout("live", "gate_throughput", _WINDOW | _COUNTS)
+GATE_THROUGHPUT = daily_table("gate_throughput", _WINDOW | _COUNTS)
 
-DENIAL_ALERTS = TableLayout(
-    "live",
+DENIAL_ALERTS = daily_table(
     "denial_alerts",
     _WINDOW | {"window_end": "timestamp", "passages": "bigint", "denied": "bigint", "denied_cards": "bigint"},
 )
@@ -41,12 +40,12 @@ def count_gate_throughput(warehouse: Warehouse, passages: DataFrame, every: str
             F.count_if(is_granted() & is_exit()).alias("exits"),
             F.count_if(is_denied()).alias("denied"),
         )
-        is_recent = F.col("window_start") >= slice_start(arrivals.since, COUNT_WINDOW)
-        stored = table.read(where=is_recent, matching=added.select(*_WINDOW))
+        stored = table.read(arrivals.days, matching=added.select(*_WINDOW))
         windows = added.unionByName(stored).groupBy(*_WINDOW).agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        return table.upsert(windows, arrivals.mark)
+        return table.upsert(windows.withColumn("dm_date_id", utc_date_id("window_start")), arrivals.mark)
 
-    follow_passages(warehouse, GATE_THROUGHPUT.name, passages, update, every=every)
+    needed = ["dm_gate_key", "dm_status_id", "dm_direction_id"]
+    follow_passages(warehouse, GATE_THROUGHPUT.name, passages, needed, update, every=every)
     return table.read()
 
 
@@ -77,10 +76,12 @@ def raise_denial_alerts(warehouse: Warehouse, passages: DataFrame, every: str |
                 .groupBy(*suspects.columns, "window_end")
                 .agg(F.count("*").alias("passages"), F.bool_or("is_new").alias("has_changed"))
                 .where("has_changed")
+                .withColumn("dm_date_id", utc_date_id("window_start"))
             )
             return table.upsert(changed, arrivals.mark, remove_if=2 * F.col("denied") < F.col("passages"))
 
-    follow_passages(warehouse, DENIAL_ALERTS.name, passages, update, 10 * MINUTE, every)
+    needed = ["dm_gate_key", "dm_passcard_key", "dm_status_id"]
+    follow_passages(warehouse, DENIAL_ALERTS.name, passages, needed, update, 10 * MINUTE, every)
     return table.read()
 
 

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatehouse.functions.keys import utc_date_id
 from gatehouse.operators.facts import first_per_id
 from gatehouse.operators.messages import accepted, parsed_messages, rejected
 from gatehouse.operators.skew import on_all_cores
@@ -15,7 +16,9 @@ from gatehouse.store.tables import Mark
 from gatehouse.store.warehouse import Warehouse
 from gatehouse.streaming.runner import run_stream
 
-UNIQUE_PASSAGES = TableLayout("live", "unique_passages", {"id": "string"} | LANDED_PASSAGES.columns)
+_CLAIM = {"id": "string", "message_id": "bigint", "publish_date_id": "int"}
+
+UNIQUE_PASSAGES = TableLayout("live", "unique_passages", _CLAIM | LANDED_PASSAGES.columns, "publish_date_id")
 UNIQUE_PASSAGES_DEAD_LETTERS = replace(DEAD_LETTERS, name="unique_passages_dead_letters")
 
 
@@ -51,22 +54,29 @@ def land_messages(
 def land_unique_passages(warehouse: Warehouse, messages: DataFrame, every: str | None = None) -> DataFrame:
     """Keep one row per passage id, that of its lowest message id, and return the table.
 
-    A repeat may come at any time, so no watermark could ever release an id from Spark's state. The
-    stored table itself is the memory: each batch looks up its ids there and writes only new ids and
-    those whose lower message came late.
+    A repeat may come at any time, so no watermark could ever release an id from Spark's state. An
+    index of the stored ids is the memory: each batch looks up its ids there and writes only new ids and
+    those whose lower message came late, removing the rows that these replace.
     """
-    landing = warehouse.keyed_table(UNIQUE_PASSAGES, ["id"])
+    landing = warehouse.keyed_table(UNIQUE_PASSAGES, list(_CLAIM))
+    claims = warehouse.index("unique_passage_ids", _CLAIM, landing.changes)
     dead_letters = warehouse.table(UNIQUE_PASSAGES_DEAD_LETTERS)
 
     def land(batch: DataFrame, mark: Mark) -> dict[str, int]:
         with cached(checked_messages(on_all_cores(batch))) as parsed:
-            offered = first_per_id(accepted(parsed).select(*UNIQUE_PASSAGES.columns))
-            stored = landing.read(matching=offered.select("id")).select("id", F.col("message_id").alias("stored"))
-            winners = offered.join(stored, "id", "left").where(
-                F.isnull("stored") | (F.col("message_id") < F.col("stored"))
+            dated = accepted(parsed).withColumn("publish_date_id", utc_date_id("published_at"))
+            offered = first_per_id(dated.select(*UNIQUE_PASSAGES.columns))
+            claim = F.struct("message_id", "publish_date_id")
+            stored = claims.matching(offered).groupBy("id").agg(F.min(claim).alias("stored"))
+            winners = offered.join(stored, "id", "left").where(F.isnull("stored") | (claim < F.col("stored")))
+            # A winner gives its own row at place 0, and at place 1 the row that it replaces.
+            changes = (
+                winners.select("*", F.posexplode(F.array_compact(F.array(claim, "stored"))).alias("place", "claim"))
+                .drop("message_id", "publish_date_id")
+                .select("*", "claim.*")
             )
             return {
-                "landed": landing.upsert(winners, mark),
+                "landed": landing.upsert(changes, mark, remove_if=F.col("place") == 1),
                 "rejected": dead_letters.append(rejected(parsed), mark),
             }
 

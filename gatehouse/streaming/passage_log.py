@@ -6,7 +6,7 @@ passages are kept in a table by event day instead. A batch reads only the days t
 which in normal operation are the last three, and corrects only the results that it affects.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
 from typing import NamedTuple
@@ -18,7 +18,7 @@ from gatehouse.functions.keys import utc_date_id
 from gatehouse.functions.times import HOUR, micros, micros_between, shifted
 from gatehouse.operators.lookups import not_stored
 from gatehouse.operators.passages import unique_passages
-from gatehouse.schemas import INPUT_TABLES, TableLayout
+from gatehouse.schemas import INPUT_TABLES, Columns, TableLayout
 from gatehouse.session import run_together
 from gatehouse.store.tables import Mark
 from gatehouse.store.warehouse import Warehouse
@@ -30,11 +30,13 @@ LONGEST_DELAY = 48 * HOUR
 class Arrivals(NamedTuple):
     """A batch's passages that were not seen before, and the earlier ones of the days around them.
 
-    No new passage happened before `since`. It is null in the first batch, when nothing is stored.
+    No new passage happened before `since`, or reaches beyond `days`. In the first batch, when nothing is
+    stored, `since` is null and there are no days.
     """
 
     new: DataFrame
     earlier: DataFrame
+    days: list[int]
     since: Column
     mark: Mark
 
@@ -48,20 +50,27 @@ def side_table_of(job: str) -> TableLayout:
     return TableLayout("live", f"{job}_set_aside", INPUT_TABLES["passages"])
 
 
+def daily_table(name: str, columns: Columns) -> TableLayout:
+    """A live table by `dm_date_id`, so that reading and compacting it touch only the days of new passages."""
+    return TableLayout("live", name, columns | {"dm_date_id": "int"}, "dm_date_id")
+
+
 def follow_passages(
     warehouse: Warehouse,
     job: str,
     passages: DataFrame,
+    needed: Sequence[str],
     update: Callable[[Arrivals], int],
     reach: timedelta = timedelta(),
     every: str | None = None,
 ) -> None:
     """Run a stream of passages and let `update` correct its results for each batch's arrivals.
 
-    `reach`, less than a day, is how far from a new passage `update` has to look.
+    Besides id and times, only the `needed` columns are kept. `reach`, less than a day, is how far from a
+    new passage `update` has to look.
     """
-    columns = INPUT_TABLES["passages"] | {"dm_date_id": "int"}
-    log = warehouse.table(TableLayout("live", f"{job}_passages", columns, "dm_date_id"))
+    kept = ("id", "event_ts", "published_at", *needed)
+    log = warehouse.table(daily_table(f"{job}_passages", {name: INPUT_TABLES["passages"][name] for name in kept}))
     set_aside = warehouse.table(side_table_of(job))
 
     def admit(batch: DataFrame, mark: Mark) -> dict[str, int]:
@@ -80,7 +89,7 @@ def follow_passages(
             partial(log.append, unseen(usable, earlier), mark),
             partial(set_aside.append, unseen(batch.where(~_is_usable()), set_aside.read()), mark),
         )
-        updated = update(Arrivals(log.read_marked(mark), earlier, shifted(first, -LONGEST_DELAY), mark))
+        updated = update(Arrivals(log.read_marked(mark), earlier, days, shifted(first, -LONGEST_DELAY), mark))
         return {"admitted": admitted, "set_aside": refused, "updated": updated}
 
     run_stream(warehouse, job, passages, admit, every)

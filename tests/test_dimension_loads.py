@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from gatehouse.entities import DEPARTMENT, GATE, PASSCARD, PERSON
 from gatehouse.functions.times import utc
-from gatehouse.operators.history import END, START, broken_keys
+from gatehouse.operators.history import END, START, broken_keys, merge_versions
 from gatehouse.plans import dimensions, intake
 from gatehouse.plans.dimensions import load_dimension, merge_landed_rows, rebuild_dimension
 from gatehouse.schemas import dimension_of, landing_of, ledger_of, quarantine_of
 from gatehouse.sources.inbox import FolderInbox
 from gatehouse.sources.tables import InputTables
-from tests.support import assert_matches_spec, frame, rows_of
+from tests.support import assert_matches_spec, frame, rows_of, write_tables
 
 MONDAY, TUESDAY, WEDNESDAY, THURSDAY = (utc(f"2024-04-0{day}") for day in range(1, 5))
 
@@ -147,3 +147,45 @@ def test_gaps_overlaps_and_missing_open_versions_are_detected(spark):
     columns = {"key": "string", START: "timestamp", END: "timestamp", "current_flag": "string"}
     history = frame(spark, [(key, *version) for key, versions in histories.items() for version in versions], **columns)
     assert {key for (key,) in rows_of(broken_keys(history, "key"))} == histories.keys() - {"sound"}
+
+
+def test_hidden_and_zero_byte_files_get_an_outcome_and_the_archive_may_lie_apart(spark, warehouse, tmp_path, caplog):
+    inbox = FolderInbox(spark, str(tmp_path / "inbox"), str(tmp_path / "archive"))
+    for name in ("a.csv", "_b.csv", ".c.csv"):
+        deliver(inbox, f"gates/{name}", MONDAY, f"{len(name)},,working,30")
+    (tmp_path / "inbox/gates/zero.csv").touch()
+    load_dimension(warehouse, GATE, inbox)
+    load_dimension(warehouse, GATE, inbox)
+    outcomes = {".c.csv": "hidden", "_b.csv": "hidden", "a.csv": "loaded", "zero.csv": "empty"}
+    ledger = rows_of(warehouse.read(ledger_of(GATE)), "file_path", "outcome")
+    assert ledger == [(f"gates/{name}", outcome) for name, outcome in outcomes.items()]
+    assert "gates/_b.csv is hidden" in caplog.text
+    assert files_in(inbox) == ["gates/.c.csv", "gates/_b.csv"]
+    assert sorted(file.name for file in (tmp_path / "archive/processed_gates").iterdir()) == ["a.csv", "zero.csv"]
+
+    (tmp_path / "inbox/gates/_b.csv").rename(tmp_path / "inbox/gates/b.csv")
+    load_dimension(warehouse, GATE, inbox)
+    assert rows_of(warehouse.read(dimension_of(GATE)), "gate_key") == [(5,), (6,)]
+
+
+def test_every_unrouted_file_is_logged(spark, tmp_path, caplog):
+    lines = [(f"lost/{number}.csv", 1, MONDAY, "header") for number in range(150)]
+    intake.inbox_file_routing(spark, write_tables(tmp_path, inbox_lines=lines))
+    assert caplog.text.count("has no route") == 150
+    assert "150 such files are listed in audit/unrouted_files" in caplog.text
+
+
+def test_only_the_staged_keys_are_merged(warehouse, inbox, monkeypatch):
+    deliver(inbox, "gates/all.csv", MONDAY, *(f"{key},,working,30" for key in range(20)))
+    load_dimension(warehouse, GATE, inbox)
+    merged_keys = []
+
+    def recording_merge(stored, staged, entity):
+        merged_keys.extend(rows_of(stored, entity.key) + rows_of(staged, entity.key))
+        return merge_versions(stored, staged, entity)
+
+    monkeypatch.setattr(dimensions, "merge_versions", recording_merge)
+    deliver(inbox, "gates/one.csv", TUESDAY, "7,,closed,30")
+    load_dimension(warehouse, GATE, inbox)
+    assert merged_keys == [(7,), (7,)]
+    assert warehouse.read(dimension_of(GATE)).count() == 21

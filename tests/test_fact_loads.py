@@ -4,13 +4,14 @@ import pytest
 
 from gatehouse.functions.times import utc
 from gatehouse.plans import full_run
-from gatehouse.plans.facts import fact_error_replay, fact_passage_load
+from gatehouse.plans.facts import fact_error_replay, fact_passage_load, import_passages, load_facts
 from gatehouse.plans.full_run import warehouse_full_run
-from gatehouse.plans.marts import gate_analysis_mart_refresh, refresh_throughput_mart, throughput_mart_refresh
+from gatehouse.plans.marts import gate_analysis_mart_refresh, throughput_mart_refresh
 from gatehouse.plans.restatement import HOLDER_FACTS, late_delivery_restatement
 from gatehouse.reports.star import fact_asof_enrichment
 from gatehouse.reports.stays import passage_stays
 from gatehouse.schemas import FACT_ERRORS, FACTS, STAGED_PASSAGES, THROUGHPUT_MART
+from gatehouse.sources.tables import InputTables
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_spec, landed, passage, payload, query, rows_of, write_tables
 
@@ -44,18 +45,29 @@ def test_every_passage_is_a_fact_or_an_error_and_only_new_ones_are_staged(spark,
 def test_a_late_fact_rewrites_only_its_own_day(spark, tmp_path, warehouse, job):
     passages = [passage("a", "2024-02-05 08:00"), passage("b", "2024-02-06 08:00")]
     data_dir = write_tables(tmp_path / "data", passages=passages, **KNOWN)
-    before = set(job(spark, data_dir, warehouse.folder.path).inputFiles())
+    before = {file for file in job(spark, data_dir, warehouse.folder.path).inputFiles() if "/datamart/" in file}
     write_tables(tmp_path / "data", passages=[passage("late", "2024-02-05 08:00:30", published="2024-02-20")])
     mart = job(spark, data_dir, warehouse.folder.path)
     assert_matches_spec(mart, job.__name__, data_dir)
     assert ["20240206" in file for file in before & set(mart.inputFiles())] == [True]
 
 
-def test_a_mart_refuses_a_second_source_of_facts(spark, tmp_path, warehouse):
+def test_a_mart_job_and_the_full_run_count_each_fact_once(spark, tmp_path, warehouse):
     data_dir = write_tables(tmp_path / "data", passages=[passage("a", "2024-02-05")], **KNOWN)
     throughput_mart_refresh(spark, data_dir, warehouse.folder.path)
-    with pytest.raises(ValueError, match="another source"):
-        refresh_throughput_mart(warehouse)
+    warehouse_full_run(spark, data_dir, warehouse.folder.path)
+    assert rows_of(warehouse.read(THROUGHPUT_MART), "throughput") == [(1,)]
+
+
+@pytest.mark.parametrize(("ids_may_be_reused", "facts"), [(True, 1), (False, 2)])
+def test_an_old_id_on_a_new_day_is_a_repeat_unless_trusted(spark, tmp_path, warehouse, ids_may_be_reused, facts):
+    first, reused = passage("a", "2024-02-05"), passage("a", "2024-03-20")
+    fact_passage_load(spark, write_tables(tmp_path / "data", passages=[first], **KNOWN), warehouse.folder.path, ())
+    import_passages(warehouse, InputTables(spark, write_tables(tmp_path / "data", passages=[first])))
+    load_facts(warehouse, ids_may_be_reused)
+    import_passages(warehouse, InputTables(spark, write_tables(tmp_path / "data", passages=[reused])))
+    load_facts(warehouse, ids_may_be_reused)
+    assert warehouse.read(FACTS).count() == facts
 
 
 def test_replay_moves_each_resolved_passage_once(spark, odd_dir, warehouse, with_stops):

@@ -65,6 +65,12 @@ def test_repair_restores_misspelled_messages_and_guesses_nothing(spark):
     assert repaired == dict.fromkeys(misspelled, json.loads(original)) | dict.fromkeys(lost)
 
 
+def test_repair_keeps_every_field_that_it_does_not_mend(spark):
+    others = {"dm_status_id": 1.5, "dm_direction_id": None, "timestamp": 5, "extra": {"list": [1, "2", True]}}
+    letters = frame(spark, [(payload(dm_gate_key="5", **others).replace('"', "'"),)], payload="string")
+    assert json.loads(with_repair(letters).first().repaired_payload) == json.loads(payload(dm_gate_key=5, **others))
+
+
 def test_repaired_messages_are_accepted_and_no_dead_letter_is_stored_twice(spark, medium_dir, warehouse):
     letters = rows_of(dead_letter_repair(spark, medium_dir, warehouse.folder.path), "message_id", "repaired_payload")
     stored = passage_dead_letters(spark, medium_dir, warehouse.folder.path)

@@ -1,22 +1,28 @@
 """Properties of plans that small results don't show but large inputs depend on."""
 
-import io
-from contextlib import redirect_stdout
+import re
+from math import comb
 
 import pytest
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.entities import GATE
+from gatehouse.functions.times import MINUTE
 from gatehouse.operators.history import latest_rows, versions
+from gatehouse.operators.itemsets import frequent_sets
 from gatehouse.operators.lookups import lookup, lookup_as_of
 from gatehouse.operators.passages import without_floods
-from gatehouse.operators.sequences import with_neighbours, with_running_totals
+from gatehouse.operators.sequences import trailing_counts, with_first_after, with_neighbours, with_running_totals
 from gatehouse.operators.skew import crowded_keys
 from gatehouse.reports.buildings import evacuation_roll_call
 from gatehouse.reports.gates import gate_silence_gaps
+from gatehouse.reports.messages import message_field_drift
 from gatehouse.reports.stays import passage_stays
+from gatehouse.schemas import TableLayout
 from gatehouse.sources.tables import InputTables
+from gatehouse.store.warehouse import Warehouse
+from tests.support import plan_of
 
 ROWS = 300_000
 
@@ -50,12 +56,6 @@ def events(cluster) -> DataFrame:
     )
 
 
-def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
 def largest_share(rows: DataFrame) -> float:
     """The share of all events that the fullest task of the last stage ends up with."""
     tasks = rows.select(F.spark_partition_id().alias("task"), F.xxhash64(*rows.columns)).toArrow()["task"]
@@ -105,3 +105,35 @@ def test_stays_of_ordinary_keys_take_one_shuffle(spark, small_dir):
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
     assert "LessThanOrEqual(event_ts," in plan_of(evacuation_roll_call(spark, small_dir))
     assert "ReadSchema: struct<dm_gate_key:bigint,event_ts:timestamp>" in plan_of(gate_silence_gaps(spark, small_dir))
+
+
+def test_a_dense_burst_at_one_gate_is_spread_over_many_tasks(events):
+    burst = events.withColumn("event_ts", F.timestamp_micros(F.col("id").cast("bigint")))
+    assert largest_share(trailing_counts(burst, ["gate_key"], MINUTE, "load")) < MAX_SHARE
+    followed = with_first_after(burst, burst, ["gate_key"], MINUTE, "first", ["id"])
+    assert "shufflepartitionidpassthrough" in plan_of(followed).lower()
+    assert followed.where("gate_key = 1 AND first IS NULL").count() == 1
+
+
+def test_the_triples_of_a_wide_basket_are_made_in_pieces(cluster):
+    uses = cluster.range(24).select((F.col("id") % 2).alias("basket"), F.floor(F.col("id") / 2).alias("item"))
+    sets = frequent_sets(uses, min_support=1, wide_basket=4)
+    assert re.search(r"hashpartitioning\(basket#\w+, a#\w+, piece#", plan_of(sets))
+    assert sets.where("support = 2").count() == comb(12, 2) + comb(12, 3)
+
+
+def test_stored_ids_are_searched_where_they_lie(cluster, events, tmp_path):
+    warehouse = Warehouse(cluster, str(tmp_path))
+    table = warehouse.table(TableLayout("test", "ids", {"id": "string"}))
+    index = warehouse.index("ids", table.columns, table)
+    batch = cluster.range(ROWS - 2, ROWS + 2).select(F.col("id").cast("string"))
+    for stored, unseen in ((events, 2), (batch, 0)):
+        table.append(stored)
+        assert index.unseen(batch).count() == unseen
+    plan = plan_of(index.matching(batch))
+    above_the_scan = plan.partition("Scan parquet")[0]
+    assert "Bucketed: true" in plan and "Exchange" not in above_the_scan and "Sort" not in above_the_scan
+
+
+def test_no_shuffle_is_keyed_on_raw_messages(spark, small_dir):
+    assert not re.search(r"hashpartitioning\(.*payload", plan_of(message_field_drift(spark, small_dir)))

@@ -5,12 +5,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from gatehouse.operators.graphs import connected_components
 from gatehouse.plans.bootstrap import set_up, table_sizes
 from gatehouse.schemas import BUILDINGS, TableLayout
 from gatehouse.session import run_together
 from gatehouse.sources.tables import InputTables
+from gatehouse.store import tables
 from gatehouse.store.catalog import database, register_tables
-from gatehouse.store.scratch import materialize, scratch_space, temporary_table
+from gatehouse.store.files import Folder
+from gatehouse.store.scratch import materialize, scratch_space, shared_folder, temporary_table
 from gatehouse.store.tables import Mark
 from gatehouse.store.warehouse import Warehouse
 from tests.support import assert_matches_spec, frame, rows_of
@@ -122,3 +125,33 @@ def test_actions_that_run_together_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: ended.append(spark.range(3).count()))
     assert ended == [3]
+
+
+def test_a_read_looks_into_few_folders_however_many_writes_there_were(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(tables, "_WRITES_PER_SUMMARY", 3)
+    table = warehouse.table(BY_DAY)
+    for day in range(1, 11):
+        table.append(rows(("a", day)), Mark("source", day))
+    glob, found = Folder.glob, []
+    monkeypatch.setattr(Folder, "glob", lambda folder, pattern: found.append(glob(folder, pattern)) or found[-1])
+    assert rows_of(table.read([2, 10])) == [("a", 2), ("a", 10)]
+    assert len(found) == 2 and len({path.partition("/")[0] for path in found[1]}) <= 3
+    assert table.marks() == {"source": 10}
+
+
+def test_compaction_rewrites_only_the_days_that_keep_changing(warehouse, rows):
+    table = warehouse.keyed_table(BY_DAY, ["name"])
+    table.compact_every = 2
+    table.upsert(rows(("old", 1), ("new", 2)), Mark("stream", 1))
+    quiet_day = table.read([1]).inputFiles()
+    table.upsert(rows(("new", 2)), Mark("stream", 2))
+    table.upsert(rows(("new", 2)), Mark("stream", 3), remove_if=F.lit(True))
+    assert len(table.changes.live_paths()) == 2
+    assert (rows_of(table.read()), table.read([1]).inputFiles()) == ([("old",)], quiet_day)
+
+
+def test_a_loop_keeps_only_its_last_pass(spark):
+    with scratch_space(spark):
+        chain = spark.range(40).select(F.col("id").alias("source"), (F.col("id") + 1).alias("target"))
+        assert set(rows_of(connected_components(chain), "component")) == {(0,)}
+        assert len(shared_folder(spark).glob("*")) == 1

@@ -13,7 +13,7 @@ from gatehouse.sources.tables import BATCH_BYTES_SETTING
 from gatehouse.streaming.card_sessions import stream_card_sessions
 from gatehouse.streaming.denial_recovery import stream_denial_recovery
 from gatehouse.streaming.gate_windows import GATE_THROUGHPUT, stream_denial_alerts, stream_gate_throughput
-from gatehouse.streaming.landing import passage_stream_landing
+from gatehouse.streaming.landing import passage_stream_landing, stream_deduplicated_landing
 from gatehouse.streaming.passage_log import side_table_of
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_spec, passage, payload, rows_of, write_tables
@@ -84,6 +84,13 @@ def test_a_stream_with_an_interval_takes_files_that_come_while_it_runs(spark, tm
     assert rows_of(running.result(), "message_id") == [(1,), (2,)]
 
 
+def test_a_lower_message_from_another_day_replaces_the_landed_one(spark, tmp_path, warehouse):
+    for number, day in ((5, "2024-04-03"), (3, "2024-04-01"), (4, "2024-04-02")):
+        data_dir = write_tables(tmp_path / "data", passage_messages=[(number, utc(day), payload())])
+        landing = stream_deduplicated_landing(spark, data_dir, warehouse.folder.path)
+    assert rows_of(landing, "id", "message_id") == [("a", 3)]
+
+
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         passage_stream_landing(spark, str(tmp_path))
