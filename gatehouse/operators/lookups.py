@@ -44,6 +44,21 @@ def lookup_as_of(
     return rows.join(splittable(versions, "_key"), in_force, how).drop("_key", "_from", "_until")
 
 
+def overlay(periods: DataFrame, versions: DataFrame, on: str) -> DataFrame:
+    """Cut periods wherever the version that they point to changes, and add that version's columns.
+
+    Both sides have the column `on` and the effective dates. The added columns are null while a key has
+    no version yet, and for a key that is null or unknown.
+    """
+    before_the_first = versions.groupBy(on).agg(F.min(START).alias(END))
+    versions = versions.unionByName(before_the_first, allowMissingColumns=True)
+    versions = versions.withColumnsRenamed({on: "_key", START: "_from", END: "_until"})
+    start, end = F.greatest(START, "_from"), F.least(END, "_until")
+    overlap = (F.col(on) == F.col("_key")) & (F.isnull(end) | (start < end))
+    joined = periods.join(splittable(versions, "_key"), overlap, "left")
+    return joined.withColumns({START: start, END: end}).drop("_key", "_from", "_until")
+
+
 def not_stored(rows: DataFrame, stored: DataFrame, on: list[str]) -> DataFrame:
     """The rows whose key a much larger stored table does not hold yet.
 

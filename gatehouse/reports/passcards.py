@@ -1,11 +1,11 @@
-"""Housekeeping of passcards: invalid use, failing biometrics, idle cards and double issues."""
+"""Housekeeping of passcards: invalid use, failing biometrics, idle cards, double issues and holders."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.entities import LOCATION, PASSCARD, PERSON
+from gatehouse.entities import DEPARTMENT, LOCATION, PASSCARD, PERSON
 from gatehouse.functions.codes import (
     BIOMETRICS_FAILED,
     GRANTED,
@@ -16,9 +16,9 @@ from gatehouse.functions.codes import (
 )
 from gatehouse.functions.keys import utc_date_id
 from gatehouse.functions.times import DAY, midnight
-from gatehouse.operators.history import latest_rows
+from gatehouse.operators.history import END, START, latest_rows, to_versions, versions
 from gatehouse.operators.intervals import overlapping_pairs
-from gatehouse.operators.lookups import lookup
+from gatehouse.operators.lookups import lookup, overlay
 from gatehouse.operators.passages import gate_places, granted_rows, unique_passages, with_card, without_floods
 from gatehouse.reports.period import REPORT_DAY
 from gatehouse.sources.tables import InputTables
@@ -115,3 +115,21 @@ def overlapping_passcards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.least("earlier.expires_at", "later.expires_at").alias("overlap_to"),
         (F.col("earlier.security_id") == F.col("later.security_id")).alias("same_level"),
     )
+
+
+def card_holder_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every card, the periods in which its holder, level, position and department stayed the same.
+
+    The histories of cards, persons and departments are laid over each other. What a link would supply
+    is null while it leads nowhere. A card's periods leave no gaps, and its last one is open.
+    """
+    inputs = InputTables(spark, data_dir)
+    cards = versions(inputs.landed(PASSCARD), PASSCARD, "person_id", "security_id")
+    persons = versions(inputs.landed(PERSON), PERSON, "department_id", "position_id")
+    departments = versions(inputs.landed(DEPARTMENT), DEPARTMENT, "name", "building_id")
+    departments = departments.withColumnsRenamed({DEPARTMENT.key: "department_id", "name": "department_name"})
+    held = overlay(cards, persons.withColumnRenamed(PERSON.key, "person_id"), "person_id")
+    pieces = overlay(held, departments, "department_id").withColumnRenamed(START, "loaded_at")
+    state = ["person_id", "security_id", "department_id", "position_id", "department_name", "building_id"]
+    periods = to_versions(pieces, PASSCARD.key, state)
+    return periods.select(PASSCARD.key, F.col(START).alias("valid_from"), F.col(END).alias("valid_to"), *state)
