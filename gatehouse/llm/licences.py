@@ -97,7 +97,8 @@ def fit_licences(
 
     ordinary = _sample(docs, ngrams, max_paragraphs)
     ordinary = ordinary.take(np.flatnonzero(ngrams.matrix(ordinary).times(shares).max(axis=1) < MIN_SIMILARITY))
-    examples, labels = _examples(ngrams, [*texts, *LOOKALIKES], np.append(classes, [0] * len(LOOKALIKES)), ordinary)
+    no_notices = ["", *LOOKALIKES]
+    examples, labels = _examples(ngrams, texts + no_notices, np.append(classes, [0] * len(no_notices)), ordinary)
     learning, held_out = (np.flatnonzero((np.arange(len(labels)) % 5 == 4) == part) for part in (False, True))
     weights, bias = _regress(ngrams.matrix(examples.take(learning)), labels[learning], len(templates) + 1)
     sharpness, lean = _calibrate(ngrams.matrix(examples.take(held_out)).times(weights) + bias, labels[held_out])

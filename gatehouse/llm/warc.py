@@ -93,7 +93,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     is_http = F.lower(_field("Content-Type")).startswith("application/http").eqNullSafe(True)
     payload = F.arrow_udf(_payloads, "binary")(F.when(has_payload, F.col("block")), is_http)
     return whole.withColumn("payload", payload).select(
-        _field("WARC-Record-ID").alias("record_id"),
+        _origin().alias("record_id"),
         _field("WARC-Type").alias("record_type"),
         _field("WARC-Target-URI").alias("url"),
         _field("WARC-Refers-To").alias("refers_to"),
@@ -106,9 +106,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 def reassemble(segments: DataFrame) -> DataFrame:
     """Turn the `fields`, `block` and `fault` of segments into those of the records that they were cut from."""
     number = _field("WARC-Segment-Number").try_cast("int")
-    origin = F.coalesce(_field("WARC-Segment-Origin-ID"), _field("WARC-Record-ID"))
     gathered = (
-        segments.select(origin.alias("origin"), number.alias("number"), "fields", "block", "fault")
+        segments.select(_origin().alias("origin"), number.alias("number"), "fields", "block", "fault")
         .repartition("origin")
         # Of the copies of a segment an intact one is kept.
         .groupBy("origin", "number")
@@ -135,7 +134,8 @@ def reassemble(segments: DataFrame) -> DataFrame:
 def page_index(archived: DataFrame) -> DataFrame:
     """List the records that `read_warc` gives by `page_id`, with the size and SHA-1 of their whole payloads.
 
-    A revisit takes these from the response that it `refers_to`, which is named by its page too.
+    A revisit takes these from the response that it `refers_to`, which is named by its page too. A record that was
+    stored twice is listed once.
     """
     listed = materialize(
         archived.select(
@@ -146,7 +146,7 @@ def page_index(archived: DataFrame) -> DataFrame:
             "record_type",
             "refers_to",
             "fault",
-        )
+        ).distinct()
     )
     responses = (
         listed.where(F.col("record_type") == "response")
@@ -168,6 +168,11 @@ def _field(name: str) -> Column:
     return F.col("fields")[name.lower()]
 
 
+def _origin() -> Column:
+    """The id of a record, which its continuation records name too."""
+    return F.coalesce(_field("WARC-Segment-Origin-ID"), _field("WARC-Record-ID"))
+
+
 def _header(revisits: Column, captured_at: datetime) -> Column:
     """The header fields of a page's record. Those that are null are not written."""
 
