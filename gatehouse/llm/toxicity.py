@@ -4,7 +4,7 @@ A word stands for itself and for its character n-grams. A text is the mean of th
 and a linear softmax classifies that mean; vectors and softmax are learnt together. A misspelling that was never
 seen still shares most of its n-grams, and so their vectors, with the word that it imitates.
 
-Spark counts the subwords of the sample and gives vectors to those that tell most about the label. The others
+Spark counts the subwords of the sample and gives vectors to those that point most to toxic texts. The others
 have the zero vector. So a training row has a bounded size however long its text is, and the model is small.
 """
 
@@ -29,6 +29,8 @@ _NGRAM_SIZES = (3, 4, 5)
 _BUCKETS = 1 << 22
 # One subword is a tiny share of a text. Shares are given per thousand, which keeps vectors near unit length.
 _PER_THOUSAND = 1000.0
+# When vectors are handed out, one text's use of a subword is evidence up to this many times.
+_TELLING_USES = 3
 _STEPS = 100
 _LEARNING_RATE = 0.05
 _WEIGHT_DECAY = 1e-4
@@ -79,20 +81,23 @@ def score_toxicity(docs: DataFrame, model: SubwordModel, threshold: float = THRE
 
 
 def _evidence(sample: DataFrame) -> DataFrame:
-    """Dunning's log-likelihood ratio of each bucket: how unevenly its texts fall between the two labels."""
-    uses = sample.select("label", F.explode_outer(map_texts("text", _distinct_buckets, "array<int>")).alias("bucket"))
+    """Dunning's log-likelihood ratio of each bucket that toxic texts use more than their share of."""
+    tallies = map_texts("text", _bucket_uses, "array<struct<bucket: int, uses: bigint>>")
+    toxic, uses = F.col("toxic"), F.col("uses")
     counts, totals = materialize_and_measure(
-        uses.groupBy("bucket").agg(F.sum("label").alias("toxic"), F.count("*").alias("texts")).dropna(),
-        toxic=F.sum("toxic"),
-        texts=F.sum("texts"),
+        sample.select("label", F.inline(tallies))
+        .groupBy("bucket")
+        .agg(F.sum(uses * F.col("label")).alias("toxic"), F.sum(uses).alias("uses")),
+        toxic=F.sum(toxic),
+        uses=F.sum(uses),
     )
-    usual = ((totals["toxic"] or 0) + 1) / ((totals["texts"] or 0) + 2)
-    toxic, texts = F.col("toxic"), F.col("texts")
+    usual = ((totals["toxic"] or 0) + 1) / ((totals["uses"] or 0) + 2)
 
     def surprise(seen: Column, share: float) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / (texts * share))).otherwise(0)
+        return F.when(seen > 0, seen * F.log(seen / (uses * share))).otherwise(0)
 
-    return counts.select("bucket", (surprise(toxic, usual) + surprise(texts - toxic, 1 - usual)).alias("evidence"))
+    evidence = surprise(toxic, usual) + surprise(uses - toxic, 1 - usual)
+    return counts.where(toxic > uses * usual).select("bucket", evidence.alias("evidence"))
 
 
 def _train(bags: SparseRows, labels: np.ndarray, evidence: np.ndarray, dimensions: int) -> list[np.ndarray]:
@@ -134,9 +139,10 @@ def _per_text(words: Words, of_words: Ragged) -> Ragged:
     return Ragged(spread.values, spread.offsets[words.codes.offsets])
 
 
-def _distinct_buckets(texts: pa.Array) -> pa.Array:
-    distinct, _ = _per_text(*_words_and_subwords(texts)).counted()
-    return distinct.to_arrow()
+def _bucket_uses(texts: pa.Array) -> pa.Array:
+    buckets, uses = _per_text(*_words_and_subwords(texts)).counted()
+    fields = [buckets.values, np.minimum(uses, _TELLING_USES)]
+    return buckets.to_arrow(pa.StructArray.from_arrays(fields, ["bucket", "uses"]))
 
 
 def _bags(texts: pa.Array, buckets: np.ndarray) -> tuple[Ragged, np.ndarray]:
