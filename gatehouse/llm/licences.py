@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from gatehouse.llm.licence_templates import LOOKALIKES, TEMPLATES
 from gatehouse.llm.ragged import Ragged, places_in
 from gatehouse.llm.texts import NON_ALPHANUMERIC, Words, map_texts
-from gatehouse.llm.training import Adam, SparseRows, softmax
+from gatehouse.llm.training import Adam, SparseRows, lowest_lots, softmax
 
 UNKNOWN = "unknown"
 MAX_PARAGRAPHS = 2000
@@ -172,7 +172,7 @@ def _numbered_ngrams(texts: pa.Array, known_words: pa.Array) -> tuple[np.ndarray
 
 def _sample(docs: DataFrame, ngrams: Ngrams, max_paragraphs: int) -> Ragged:
     """The n-grams of paragraphs that are chosen by hashes: first as many documents, then among their paragraphs."""
-    some_docs = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id", "text")).limit(max_paragraphs)
+    some_docs = lowest_lots(docs.select("doc_id", "text"), F.xxhash64("doc_id", "text"), max_paragraphs)
     lot = F.xxhash64("doc_id", "position", "paragraph").alias("lot")
     chosen = _paragraphs(some_docs).select(lot, "paragraph").orderBy("lot").limit(max_paragraphs)
     found = map_texts("paragraph", lambda texts: ngrams.found_in(texts).to_arrow(), "array<bigint>")

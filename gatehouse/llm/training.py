@@ -1,7 +1,7 @@
 """What the classifiers share: a bounded sample to learn from, sparse products and an optimiser."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.llm.ragged import Ragged
@@ -9,6 +9,15 @@ from gatehouse.llm.ragged import Ragged
 MAX_TRAINING_ROWS = 20_000
 
 
+def lowest_lots(rows: DataFrame, lot: Column, max_rows: int) -> DataFrame:
+    """A repeatable sample: at most `max_rows` rows, those whose 64-bit hash `lot` is lowest.
+
+    Rows far above the expected cut go first, or else every task would send its own `max_rows` to one place.
+    """
+    share = min((1.1 * max_rows + 100) / max(rows.count(), 1), 1.0)
+    return rows.where(lot <= (2 * share - 1) * 2.0**63).orderBy(lot).limit(max_rows)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """The `text` and `label` of at most `max_rows` documents, chosen by a hash of their ids.
 
@@ -16,18 +25,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     are ignored. A repeated id counts once, with its highest label and its least text. Only the chosen ids
     are broadcast, and only their texts are shuffled.
     """
-    chosen = (
+    usable = (
         labels.select("doc_id", F.col("label").cast("int").alias("label"))
         .where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
     return (
         docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(lowest_lots(usable, F.xxhash64("doc_id"), max_rows)), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.min("text").alias("text"))
     )
