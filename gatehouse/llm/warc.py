@@ -55,17 +55,10 @@ def write_warc(
     spark = configure(pages.sparkSession)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha1("payload"))
-    repeated = (
-        pages.where(F.isnotnull("page_id") & (F.length("payload") >= min_revisit_bytes))
-        .groupBy("digest")
-        .agg(F.max("page_id").alias("original"), F.min("page_id").alias("first"))
-        .where(F.col("first") < F.col("original"))
-        .drop("first")
-    )
-    with temporary_table(repeated, "originals") as originals:
-        revisits = F.coalesce(F.col("page_id") < F.col("original"), F.lit(False))
+    with temporary_table(_revisits(pages, min_revisit_bytes), "revisits") as originals:
+        revisits = F.isnotnull("original")
         members = (
-            lookup(pages, originals, "digest")
+            lookup(pages, originals, ["page_id", "digest"])
             .select(_header(revisits, captured_at or datetime.now(UTC)), F.when(~revisits, F.col("payload")))
             .toDF("fields", "payload")
             .mapInArrow(partial(_members, segment_bytes=segment_bytes), "member binary")
@@ -164,6 +157,14 @@ def page_index(archived: DataFrame) -> DataFrame:
     )
 
 
+def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
+    """The `original` of each page that repeats one. Payloads then meet this table by page, not all by one digest."""
+    eligible = pages.where(F.isnotnull("page_id") & (F.length("payload") >= min_bytes))
+    digests = materialize(eligible.select("page_id", "digest"))
+    originals = digests.groupBy("digest").agg(F.max("page_id").alias("original"))
+    return lookup(digests, originals, "digest", "inner").where(F.col("page_id") < F.col("original")).distinct()
+
+
 def _field(name: str) -> Column:
     return F.col("fields")[name.lower()]
 
