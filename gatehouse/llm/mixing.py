@@ -150,14 +150,15 @@ def _targets(sizes: DataFrame, weights: DataFrame, max_epochs: int) -> DataFrame
     weight, limit = F.col("weight"), F.col("source_size") * max_epochs
     in_order = Window.orderBy(limit / weight, "source")
     words = F.sum("source_size").over(in_order.rowsBetween(*_ALL_ROWS))
-    used_up = F.sum(F.when(weight > 0, limit)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    sharing = F.sum(weight).over(in_order.rowsBetween(0, Window.unboundedFollowing))
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    used_up = F.sum(F.when(weight > 0, limit)).over(before)
+    sharing = F.sum(weight).over(in_order.rowsBetween(*_ALL_ROWS)) - F.zeroifnull(F.sum(weight).over(before))
     target = F.least(limit, F.zeroifnull(weight * F.max("per_weight").over(Window.partitionBy())))
     return (
         sizes.groupBy("source")
         .agg(F.sum("size").alias("source_size"))
         .join(stated.where(weight > 0), "source", "left")
-        .withColumn("per_weight", (words - F.zeroifnull(used_up)) / sharing)
+        .withColumn("per_weight", F.try_divide(words - F.zeroifnull(used_up), sharing))
         .select("source", "source_size", target.alias("target"))
     )
 
