@@ -9,6 +9,8 @@ whole: a task draws just the rows that it needs. Parts and permutations come fro
 where they lie, so a retried task deals the same way and any cluster gives the same shards.
 """
 
+from collections.abc import Iterator
+from functools import lru_cache
 from math import isqrt
 
 import numpy as np
@@ -36,29 +38,35 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, key: str
     cell_shards, cell_starts, cell_sizes = cells(n_rows, n_shards, -(-n_parts // n_shards))
 
     @F.arrow_udf("shard int, start bigint")
-    def cell_of(parts: pa.Array, places: pa.Array) -> pa.Array:
-        parts, places = parts.to_numpy(), places.to_numpy()
-        chosen = np.zeros(len(parts), np.int64)
-        for number in np.unique(parts):
-            sent = matrix_row(part_sizes, cell_sizes, int(number), seed).cumsum()
-            chosen[parts == number] = np.searchsorted(sent, places[parts == number])
-        return pa.StructArray.from_arrays([cell_shards[chosen], cell_starts[chosen]], ["shard", "start"])
+    def cell_of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        # A part's rows come together, but may fill many batches.
+        sent_by = lru_cache(1)(lambda number: matrix_row(part_sizes, cell_sizes, number, seed).cumsum())
+        for parts, places in (map(np.asarray, batch) for batch in batches):
+            chosen = np.zeros(len(parts), np.int64)
+            for number in np.unique(parts).tolist():
+                chosen[parts == number] = np.searchsorted(sent_by(number), places[parts == number])
+            yield pa.StructArray.from_arrays([cell_shards[chosen], cell_starts[chosen]], ["shard", "start"])
 
     # Hashing all columns leaves ties only between rows that cannot be told apart.
-    fields = rows.toDF(*map(str, range(len(rows.columns))))
-    lot = F.xxhash64(F.lit(seed), *(F.col(name).cast("string") for name in fields.columns))
+    fields = [f"field{number}" for number in range(len(rows.columns))]
+    lot = F.xxhash64(F.lit(seed), *(F.col(name).cast("string") for name in fields), *map(F.isnull, fields))
     in_part = Window.partitionBy("part").orderBy(lot)
     in_cell = Window.partitionBy("cell").orderBy(F.xxhash64(F.lit(seed), "part", "place"), "part", "place")
     return (
         rows.select("*", part)
-        .toDF(*fields.columns, "part")
+        .toDF(*fields, "part")
         .withColumn("place", F.row_number().over(in_part))
         .withColumn("cell", cell_of("part", "place"))
-        .select(*fields.columns, "cell.shard", F.col("cell.start") + F.row_number().over(in_cell) - 1)
+        .select(*fields, "cell.shard", F.col("cell.start") + F.row_number().over(in_cell) - 1)
         .toDF(*rows.columns, "shard", "slot")
     )
 
 
+def write_shards(placed: DataFrame, path: str) -> None:
+    """Write shuffled rows to a new Parquet table with a folder per shard, each file in the order of its slots."""
+    placed.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
+
+
 def cells(n_rows: int, n_shards: int, per_shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The shard, first slot and size of every cell."""
     sizes = np.stack([_even_split(size, per_shard) for size in _even_split(n_rows, n_shards)])
