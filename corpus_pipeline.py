@@ -5,6 +5,9 @@ last return the columns that they were given. `run` stores every stage's result,
 the work back beyond the stage that is running.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +16,9 @@ from gatehouse.llm.jaccard_join import drop_near_duplicates
 from gatehouse.llm.mixing import apply_mix, plan_mix
 from gatehouse.llm.quality import drop_poor_documents, fit_quality
 from gatehouse.llm.queries import N_SHARDS, cyclic_weights, read_table, training_labels
-from gatehouse.llm.sharding import shuffle_into_shards
-from gatehouse.store.scratch import materialize
+from gatehouse.llm.sharding import shuffle_into_shards, write_shards
+from gatehouse.session import build_session
+from gatehouse.store.scratch import Passes, scratch_space
 
 # Documents are cut only between blocks, so a block is about as long as a training sequence.
 MIX_BLOCK_WORDS = 1024
@@ -70,7 +74,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result as Parquet to the shared scratch folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, results = read_table(spark, sf_dir, "documents"), Passes()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs, _ = results.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new folder for the shards")
+    options, spark = parser.parse_args(arguments), build_session()
+    with scratch_space(spark):
+        write_shards(run(spark, options.data_dir), options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
