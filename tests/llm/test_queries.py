@@ -92,10 +92,11 @@ def test_each_filtering_stage_drops_its_own_case_and_no_other(spark, medium_dir)
         assert sorted(by_id(stage(spark, docs, medium_dir))) == [n for n in range(23) if n != dropped]
 
 
-def test_the_pipeline_ends_in_even_shards_of_clean_passages(spark, medium_dir):
+def test_the_pipeline_ends_in_even_shards_of_clean_passages(spark, medium_dir, tmp_path):
     texts = {row["doc_id"]: row["text"] for row in table(medium_dir, "documents")}
-    shards = corpus_pipeline.run(spark, medium_dir).toArrow()
-    assert shards.column_names == ["doc_id", "text", "lang", "source", "n_chars", "shard", "slot"]
+    corpus_pipeline.main([medium_dir, str(tmp_path / "shards")])
+    shards = spark.read.parquet(str(tmp_path / "shards")).toArrow()
+    assert shards.column_names == ["doc_id", "text", "lang", "source", "n_chars", "slot", "shard"]
     assert rows_of(shards, "slot", "shard") == [divmod(number, 24) for number in range(shards.num_rows)]
     assert all(row["text"] in texts[row["doc_id"]] and len(row["text"]) == row["n_chars"] for row in shards.to_pylist())
     kept = set(shards["doc_id"].to_pylist())
