@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatehouse.functions.parsing import evaluated_once
 from gatehouse.llm.ragged import Ragged, ngram_hashes
 from gatehouse.llm.texts import WHITE_SPACE, Words, map_texts
 from gatehouse.llm.token_groups import LINKS, PACKED, pack, search
@@ -55,7 +56,8 @@ def jaccard_components(
     Jaccard similarity is `threshold` or more, compared in whole numbers. A component is named by its least id.
 
     A null or blank text has no shingles and is its own component. A row without an id links to nothing and has
-    no component. A repeated row is a copy like any other. Different texts under one id may share a component.
+    no component. A repeated row is a copy like any other, and two texts whose least id is the same are in one
+    component.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
@@ -67,12 +69,14 @@ def jaccard_components(
         def stored(rows: DataFrame) -> DataFrame:
             return scratch.enter_context(temporary_table(rows, "jaccard"))
 
-        outlines = stored(_with_sets(docs, shingle_words, screened=True))
-        searchable = outlines.where(F.isnotnull("doc_id") & (F.col("size") > 0))
-        sets = stored(_whole_sets(docs, _hopeful_sets(searchable, share), shingle_words))
+        # Rows are numbered, since their ids may be null or repeated. Storing them fixes the numbers.
+        numbered = _with_sets(docs, shingle_words, screened=True).withColumn("row_id", F.monotonically_increasing_id())
+        with temporary_table(numbered, "screen") as screened:
+            outlines, hopeful = stored(screened.drop("tokens")), stored(_hopeful_sets(_searchable(screened), share))
+        sets = stored(_whole_sets(docs, hopeful, shingle_words))
         groups = stored(_groups(stored(_ranked_sets(sets, share)), group_sets))
         links = stored(_meetings(groups, share).mapInArrow(partial(search, threshold=share), LINKS))
-        return materialize(_per_document(outlines, searchable, sets, links))
+        return materialize(_per_document(outlines, sets, links))
 
 
 def drop_near_duplicates(
@@ -108,8 +112,12 @@ def _set_structs(texts: pa.Array, shingle_words: int, screened: bool) -> pa.Arra
 def _with_sets(rows: DataFrame, shingle_words: int, screened: bool) -> DataFrame:
     """Replace `text` by its set's `digest`, `size` and `tokens`: all of them, or the screened ones."""
     compute = partial(_set_structs, shingle_words=shingle_words, screened=screened)
-    made = rows.withColumn("text", map_texts("text", compute, "digest binary, size bigint, tokens array<bigint>"))
-    return made.select("*", "text.*").drop("text")
+    made = map_texts("text", compute, "digest binary, size bigint, tokens array<bigint>")
+    return rows.withColumn("set", evaluated_once(made)).select("*", "set.*").drop("text", "set")
+
+
+def _searchable(outlines: DataFrame) -> DataFrame:
+    return outlines.where(F.isnotnull("doc_id") & (F.col("size") > 0))
 
 
 def _least_overlap(size: str, share: Fraction) -> Column:
@@ -124,30 +132,30 @@ def _hopeful_sets(outlines: DataFrame, share: Fraction) -> DataFrame:
     too few others are left. What they cannot decide goes on to the search.
     """
     own_tokens = (
-        outlines.select("doc_id", F.explode("tokens").alias("token"))
+        outlines.select("row_id", F.explode("tokens").alias("token"))
         .groupBy("token")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+        .agg(F.min("row_id").alias("row_id"), F.count("*").alias("holders"))
         .where(F.col("holders") == 1)
-        .groupBy("doc_id")
+        .groupBy("row_id")
         .agg(F.count("*").alias("own"))
     )
     return (
         outlines.groupBy("digest", "size")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-        .join(own_tokens, "doc_id", "left")
+        .agg(F.min("doc_id").alias("doc_id"), F.min("row_id").alias("row_id"), F.count("*").alias("copies"))
+        .join(own_tokens, "row_id", "left")
         .where(F.col("size") - F.zeroifnull("own") >= _least_overlap("size", share))
-        .select("doc_id", F.col("digest").alias("wanted"), "copies")
+        .select("doc_id", F.col("row_id").alias("set_id"), F.col("digest").alias("wanted"), "copies")
     )
 
 
 def _whole_sets(docs: DataFrame, hopeful: DataFrame, shingle_words: int) -> DataFrame:
-    """All tokens of the hopeful sets. A set's `node` is its first document; `set_id` is fixed once stored."""
+    """All tokens of the hopeful sets. A set's `node` is its first document."""
     return (
         _with_sets(lookup(docs, hopeful.hint("shuffle_hash"), "doc_id", "inner"), shingle_words, screened=False)
         .where(F.col("digest") == F.col("wanted"))
         .dropDuplicates(["digest"])
-        .withColumns({"set_id": F.monotonically_increasing_id(), "node": F.col("doc_id")})
-        .drop("doc_id", "wanted")
+        .withColumnRenamed("doc_id", "node")
+        .drop("wanted")
     )
 
 
@@ -217,11 +225,12 @@ def _meetings(groups: DataFrame, share: Fraction) -> DataFrame:
     return apart.select("queries", "group").union(within.select("queries", "group"))
 
 
-def _per_document(outlines: DataFrame, searchable: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+def _per_document(outlines: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
     components = connected_components(links.select(F.col("node").alias("source"), F.col("root").alias("target")))
     degrees = links.groupBy("set_id").agg(F.sum("links").alias("links")).join(sets.select("set_id", "digest"), "set_id")
     of_sets = (
-        searchable.groupBy("digest")
+        _searchable(outlines)
+        .groupBy("digest")
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
         .join(degrees, "digest", "left")
         .join(components, "node", "left")
