@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SYLLABLES = ["an", "be", "ché", "do", "el", "fa", "gü", "ha", "in", "ko", "lu", "me", "ño", "or", "pa", "ri", "su", "te"]
+_SYLLABLES = "an be ché do el fa gü ha in ko lu me ño or pa ri su te".split()
 
 # Names that operators use inside or add to their results, and two that need quoting.
 CLASHING_NAMES = """

@@ -102,7 +102,9 @@ def test_odd_rows_are_learnt_from_and_scored(odd_docs, no_docs, fit, score):
     assert score(no_docs, model).toArrow().num_rows == 0
 
 
-@pytest.mark.parametrize(("fit", "score", "verdict"), [(fit_quality, score_quality, 1), (fit_toxicity, score_toxicity, 0)])
+@pytest.mark.parametrize(
+    ("fit", "score", "verdict"), [(fit_quality, score_quality, 1), (fit_toxicity, score_toxicity, 0)]
+)
 def test_without_labels_nothing_is_condemned(odd_docs, no_docs, fit, score, verdict):
     model = fit(no_docs, no_docs.withColumn("label", F.lit(1)))
     assert set(rows_of(score(odd_docs, model), "predicted")) == {(verdict,)}

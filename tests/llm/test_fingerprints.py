@@ -4,7 +4,6 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from gatehouse.llm.fingerprints import (
     WINDOW,

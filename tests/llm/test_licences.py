@@ -7,7 +7,7 @@ import pytest
 
 from gatehouse.llm.licence_templates import TEMPLATES
 from gatehouse.llm.licences import fit_licences, licence_notices, scan_licences
-from tests.llm.support import by_id, documents, prose
+from tests.llm.support import documents, prose
 from tests.support import rows_of
 
 UNSEEN = {
@@ -59,8 +59,8 @@ def test_a_prediction_without_enough_of_a_template_is_reported_but_not_confirmed
     docs = documents(spark, ["Intro.\nGNU Affero General Public.\nAll rights reserved.\nLicensed under CC BY-ND 4.0."])
     notices = [(1, "AGPL", False), (2, "proprietary", True), (3, "CC-BY-ND", True)]
     assert rows_of(licence_notices(docs, model), "position", "family", "confirmed") == notices
-    summary = by_id(scan_licences(docs, model))[0]
-    assert (summary["families"], summary["n_confirmed"], summary["n_unconfirmed"]) == (["CC-BY-ND", "proprietary"], 2, 1)
+    summary = rows_of(scan_licences(docs, model), "families", "n_confirmed", "n_unconfirmed")
+    assert summary == [(["CC-BY-ND", "proprietary"], 2, 1)]
 
 
 def test_a_notice_at_the_end_of_a_very_long_text_is_found(spark, model):

@@ -69,7 +69,7 @@ def test_every_source_of_the_sample_comes_near_its_target(spark, medium_dir):
 
 
 def test_the_samples_licence_lines_are_found_and_nothing_else(spark, medium_dir):
-    marks = {"Apache": "Apache", "CC-BY-NC": "CC BY-NC", "GPL": "GNU", "MIT": "MIT License", "proprietary": "All rights"}
+    marks = {"Apache": "Apache", "CC-BY-NC": "CC BY-NC", "GPL": "GNU", "MIT": "MIT Lic", "proprietary": "All rights"}
     found = by_id(queries.document_licences(spark, medium_dir))
     for row in table(medium_dir, "documents"):
         assert found[row["doc_id"]]["families"] == [name for name, mark in marks.items() if mark in row["text"]]
@@ -86,7 +86,8 @@ def test_each_filtering_stage_drops_its_own_case_and_no_other(spark, medium_dir)
     random = Random(1)
     clean = [prose(random, 40) for _ in range(20)]
     # Three documents that are spoiled for the test: junk, a near copy and a leaked item.
-    spoiled = ["BUY!! NOW!! " * 200, clean[0] + " Thanks.", prose(random, 9) + table(medium_dir, "benchmark")[0]["text"]]
+    item = table(medium_dir, "benchmark")[0]["text"]
+    spoiled = ["BUY!! NOW!! " * 200, clean[0] + " Thanks.", prose(random, 9) + item]
     docs = documents(spark, clean + spoiled)
     for dropped, (_, stage) in enumerate(corpus_pipeline.STAGES[:3], start=20):
         assert sorted(by_id(stage(spark, docs, medium_dir))) == [n for n in range(23) if n != dropped]

@@ -5,7 +5,6 @@ from functools import cache
 from random import Random
 
 import pyarrow as pa
-import pytest
 from tokenizers import Tokenizer, models
 
 from gatehouse.llm.texts import utf8
@@ -13,7 +12,7 @@ from gatehouse.llm.token_counts import UnigramModel, count_tokens, read_pieces
 from tests.llm.support import by_id, documents, prose
 from tests.support import rows_of
 
-PIECES = {"▁": -1.0, "a": -2.0, "b": -2.0, "ab": -4.0, "ba": -3.0, "aab": -7.0, "▁a": -2.0, "bbbb": -1.0, "é": -3.0}
+PIECES = {"▁": -1, "a": -2, "b": -2, "ab": -4, "ba": -3, "aab": -7, "▁a": -2, "bbbb": -1, "é": -3}
 
 
 @cache

@@ -77,7 +77,8 @@ def test_scattered_segments_are_reassembled_and_damage_is_named(spark, tmp_path)
     Random(2).shuffle(stored)
     Path(tmp_path, "a.warc.gz").write_bytes(b"".join(map(gzip.compress, stored[0::3])))
     Path(tmp_path, "b.warc.gz").write_bytes(gzip.compress(b"".join(stored[1::3])))
-    Path(tmp_path, "c.warc").write_bytes(b"noise" + b"".join(stored[2::3]) + record(b"x" * 50, "WARC-Record-ID: end")[:-20])
+    cut_off = record(b"x" * 50, "WARC-Record-ID: end")[:-20]
+    Path(tmp_path, "c.warc").write_bytes(b"".join([b"noise", *stored[2::3], cut_off]))
     assert rows_of(read_warc(spark, str(tmp_path)), "record_id", "payload", "fault") == [
         (None, None, "not a record"),
         ("cut", None, "broken HTTP framing"),
@@ -92,7 +93,9 @@ def test_scattered_segments_are_reassembled_and_damage_is_named(spark, tmp_path)
     ]
 
 
-@pytest.mark.parametrize("body", [b"", b"2\r\nab\r\n", b"3\r\nab\r\n0\r\n\r\n", b"-1\r\n\r\n0\r\n\r\n", b"0x1\r\na\r\n0\r\n"])
+@pytest.mark.parametrize(
+    "body", [b"", b"2\r\nab\r\n", b"3\r\nab\r\n0\r\n\r\n", b"-1\r\n\r\n0\r\n\r\n", b"0x1\r\na\r\n0\r\n"]
+)
 def test_broken_chunk_framing_gives_no_payload(body):
     assert unchunked(body) is None
 
