@@ -26,6 +26,7 @@ from gatehouse.operators.lookups import lookup, lookup_as_of
 from gatehouse.plans.dimensions import import_dimension, merge_landed_rows
 from gatehouse.plans.facts import catch_up_facts, load_facts, loaded_ids
 from gatehouse.plans.marts import refresh_throughput_mart
+from gatehouse.plans.restatement import HOLDER_FACTS, load_holder_facts
 from gatehouse.schemas import TableLayout
 from gatehouse.session import run_together
 from gatehouse.sources.tables import InputTables
@@ -58,6 +59,8 @@ def erase_leavers(warehouse: Warehouse, left_before: date) -> list[str]:
     loaded_ids(warehouse).catch_up()
     if warehouse.table(schemas.THROUGHPUT_MART).version():
         refresh_throughput_mart(warehouse)
+    if warehouse.table(HOLDER_FACTS).version():
+        load_holder_facts(warehouse)
 
     leavers = materialize(_leavers(warehouse, left_before))
     tenures = materialize(_card_tenures(warehouse).join(leavers.select(PERSON.key), PERSON.key, "left_semi"))

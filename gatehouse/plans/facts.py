@@ -68,7 +68,8 @@ def catch_up_facts(
     """Import the input's new gates, cards and passages, and load the facts.
 
     New passages are loaded in one run up to each cutoff of publication and a last one for the rest.
-    `then` is called after each run. There is a run even if nothing is new, for what other jobs landed.
+    `then` is called after each run, while the next one stages. There is a run even if nothing is new, for
+    what other jobs landed.
     """
     landing = warehouse.table(LANDED_PASSAGES)
     parts = import_in_parts(warehouse, inputs, "passages", LANDED_PASSAGES, periods("published_at", cutoffs))
@@ -77,9 +78,11 @@ def catch_up_facts(
         lambda: [landing.version() for _ in parts],
         *(partial(import_dimension, warehouse, inputs, entity) for entity in (GATE, PASSCARD)),
     )
-    for version in (*versions[:-1], None):
-        load_facts(warehouse, through=version)
-        then()
+    first, *later = (partial(load_facts, warehouse, through=version) for version in (*versions[:-1], None))
+    first()
+    for load in later:
+        run_together(warehouse.spark, then, load)
+    then()
 
 
 def check_balance(warehouse: Warehouse) -> None:

@@ -73,5 +73,6 @@ def _imported_after(table: StoredTable, position: int) -> DataFrame:
 def _not_among(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Take away a row for each stored copy of it. Rows are known by their ids, which an erasure leaves alone."""
     identity = ["id"] if "id" in rows.columns else ["row_id", "run_id", "loaded_at"]
-    surplus = rows.select(*identity).exceptAll(stored.select(*identity))
+    offered = rows.select(*identity)
+    surplus = offered.exceptAll(stored.select(*identity).join(offered, identity, "left_semi"))
     return lookup(surplus, rows.dropDuplicates(identity), identity, "inner")

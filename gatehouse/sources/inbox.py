@@ -8,6 +8,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ LINE_COLUMNS = INPUT_TABLES["inbox_lines"]
 # Upload tools give such names to unfinished files, and Spark does not read them.
 _HIDDEN_NAME = r"/[_.]|\._COPYING_$"
 
+_LISTED_FILE = pa.struct({"file_path": pa.string(), "size": pa.int64(), "arrived_at": pa.timestamp("ms", "UTC")})
+
 _MOVES_AT_ONCE = 16
 
 
@@ -109,8 +112,8 @@ class FolderInbox:
     def _files(self, entity: Entity) -> DataFrame:
         """All routed files that are in the inbox now."""
         files = list(self.folder.files_below(entity.folder)) if self.folder.has(entity.folder) else []
-        listed = self.folder.spark.createDataFrame(files, "file_path string, size bigint, modified bigint")
-        return listed.withColumn("arrived_at", F.timestamp_millis("modified")).where(is_routed_to(entity))
+        listed = pa.Table.from_struct_array(pa.array(files, _LISTED_FILE))
+        return self.folder.spark.createDataFrame(listed).where(is_routed_to(entity))
 
     def _read(self, entity: Entity) -> DataFrame:
         return (

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.functions.codes import is_denied, is_granted
-from gatehouse.functions.keys import utc_date_id
 from gatehouse.functions.times import SECOND, floor_div, micros_between
 from gatehouse.operators.sequences import with_first_after
 from gatehouse.sources.tables import InputTables

@@ -228,7 +228,7 @@ GATES_AND_BUILDINGS = {
         "gate_key bigint, state string, state_from timestamp, state_to timestamp, passages bigint, granted bigint",
         {
             "gate_landing": monthly([gate(1)], [gate(1, " Working", "9")], [gate(1, None)], [gate(1, None)]),
-            "passages": [swipe("a", "02-29 23:59:59.999999"), swipe("b", "03-01", status=3), passage("c", "2023-12-31")],
+            "passages": [swipe("a", "02-29 23:59:59.999"), swipe("b", "03-01", status=3), passage("c", "2023-12-31")],
         },
         [(1, "working", JAN, MAR, 1, 1), (1, None, MAR, None, 1, 0)],
     ),
@@ -327,7 +327,9 @@ PEOPLE = {
         "building_id bigint, city string, position_name string, employed boolean, valid_cards bigint",
         {
             "person_landing": monthly([person("p", end=date(2024, 4, 1)), person("q", "Z", start=date(2024, 4, 2))]),
-            "passcard_landing": monthly([card(1, expires=20240401), card(2, expires=20240331), card(3, start=20240402)]),
+            "passcard_landing": monthly(
+                [card(1, expires=20240401), card(2, expires=20240331), card(3, start=20240402)]
+            ),
             "buildings": [building(1, "Oslo")],
         }
         | _TREE,
