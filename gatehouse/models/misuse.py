@@ -4,9 +4,14 @@ A day shows habits: the doors it used, their buildings, and the times at which i
 chance of a habit is the share of the holder's other days that show it. Where the holder has few other
 days, the share among the colleagues in the department takes over, so a newcomer who behaves like the
 team surprises nobody. Surprise is minus the logarithm of that chance.
+
+Two counts are held against the days of all cards instead: the refusals, which give away someone trying
+doors, and the buildings, which give away a copied card. Their chance is that of at least as many.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatehouse.entities import LOCATION, PASSCARD, PERSON
@@ -38,8 +43,8 @@ _DAYS_PER_WORD = 64
 def card_misuse_anomaly_scores(spark: SparkSession, data_dir: str, alarm_score: float = ALARM_SCORE) -> DataFrame:
     """One row per card, holder and day, with the surprise of its oddest door, building and time.
 
-    `score` is their sum. Passages of cards without a known holder have nothing to be compared with;
-    `passcard_validity_check` reports those.
+    `score` adds to these the surprise of its numbers of refusals and buildings. Passages of cards without
+    a known holder have nothing to be compared with; `passcard_validity_check` reports those.
     """
     inputs = InputTables(spark, data_dir)
     visits = materialize(_visits(inputs))
@@ -52,16 +57,29 @@ def card_misuse_anomaly_scores(spark: SparkSession, data_dir: str, alarm_score:
     for kind in kinds:
         of_kind = surprises.where(F.col("kind") == kind).select("person_id", "habit", F.struct("surprise", "team"))
         visits = lookup(visits, of_kind.toDF("person_id", _HABITS[kind], kind), ["person_id", _HABITS[kind]])
-    score = sum(F.col(f"{kind}_surprise") for kind in kinds)
-    return (
+    days = materialize(
         visits.groupBy("dm_passcard_key", "event_date", "person_id", "door.team.department_id")
         .agg(
             F.count("*").alias("passages"),
             F.count_if("denied").alias("denied"),
+            F.count_distinct("building_id").alias("buildings"),
             *(F.zeroifnull(F.max(f"{kind}.surprise")).alias(f"{kind}_surprise") for kind in kinds),
         )
-        .withColumns({"score": score, "needs_check": score >= alarm_score})
     )
+    counts = ("denied", "buildings")
+    scored = reduce(lambda rows, count: lookup(rows, _tail_surprises(days, count), count), counts, days)
+    score = sum(F.col(f"{kind}_surprise") for kind in (*kinds, *counts))
+    return scored.select(*days.columns, *(f"{count}_surprise" for count in counts)).withColumns(
+        {"score": score, "needs_check": score >= alarm_score}
+    )
+
+
+def _tail_surprises(days: DataFrame, count: str) -> DataFrame:
+    """For each value of a count, the surprise of a day that reaches it."""
+    from_the_top = Window.orderBy(F.desc(count))
+    all_days = F.sum("count").over(from_the_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    surprise = F.log(all_days / F.sum("count").over(from_the_top))
+    return days.groupBy(count).count().select(count, surprise.alias(f"{count}_surprise"))
 
 
 def _visits(inputs: InputTables) -> DataFrame:

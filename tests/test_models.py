@@ -163,13 +163,14 @@ def test_days_of_someone_else_on_a_card_score_higher_than_the_holders_own(spark,
 def test_misuse_scores_follow_their_definition(spark, odd_dir):
     visits = query(
         odd_dir,
-        """SELECT dm_passcard_key, event_ts::DATE, person_id, department_id, dm_gate_key, building_id,
+        """SELECT dm_passcard_key, event_ts::DATE, person_id, department_id, dm_status_id, dm_gate_key, building_id,
                   hour(event_ts) // 3 + 8 * (isodow(event_ts) > 5)::INT
            FROM timed_passage ASOF JOIN passcard_row c ON passcard_key = dm_passcard_key AND c.loaded_at <= event_ts
            LEFT JOIN latest_person ON person_key = person_id LEFT JOIN place USING (dm_gate_key)""",
     )
-    shown = defaultdict(set)
-    for card, day, person, team, *habits in visits:
+    shown, refusals = defaultdict(set), Counter()
+    for card, day, person, team, status, *habits in visits:
+        refusals[card, day, person, team] += status in (3, 4, 5)
         shown[card, day, person, team] |= {habit for habit in enumerate([*habits, "present"]) if habit[1] is not None}
     habit_days = {(*key[1:], habit) for key, habits in shown.items() for habit in habits}
     own = Counter((person, habit) for _, person, _, habit in habit_days)
@@ -180,8 +181,10 @@ def test_misuse_scores_follow_their_definition(spark, odd_dir):
         prior = misuse.COLLEAGUE_DAYS * (others + 1) / (other_days + misuse.UNSEEN_DAYS)
         return -log((own[person, habit] - 1 + prior) / (own[person, present] - 1 + misuse.COLLEAGUE_DAYS))
 
+    buildings = {key: sum(kind == 1 for kind, _ in habits) for key, habits in shown.items()}
     expected = {
         key: sum(max((surprise(*key[2:], h) for h in habits if h[0] == kind), default=0) for kind in range(3))
+        + sum(log(len(shown) / sum(n >= count[key] for n in count.values())) for count in (refusals, buildings))
         for key, habits in shown.items()
     }
     columns = ("dm_passcard_key", "event_date", "person_id", "department_id", "score")
@@ -189,6 +192,14 @@ def test_misuse_scores_follow_their_definition(spark, odd_dir):
     assert {row[:4]: row[4] for row in scores} == pytest.approx(expected)
 
 
+def test_misuse_scores_rank_confirmed_cases_above_days_without_a_case(spark, medium_dir):
+    cases = rows_of(spark.read.parquet(f"{medium_dir}/misuse_cases.parquet"), "passcard_key", "case_date", "outcome")
+    suspected, confirmed = {case[:2] for case in cases}, {case[:2] for case in cases if case[2] == "confirmed"}
+    days = rows_of(misuse.card_misuse_anomaly_scores(spark, medium_dir), "dm_passcard_key", "event_date", "score")
+    judged = [(day[2], day[:2] in confirmed) for day in days if day[:2] not in suspected - confirmed]
+    assert area_under_curve(judged) > 0.8
+
+
 def test_rights_shrink_to_what_holder_and_peers_use_and_never_widen(spark, office_dir):
     assert rows_of(access_rights_recommendation(spark, office_dir), "passcard_key", "recommended_level", "action") == [
         (1, 3, "reduce"),
