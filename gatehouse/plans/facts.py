@@ -185,8 +185,8 @@ def _publish_staged(warehouse: Warehouse, run: Run) -> None:
         return
     with run.step("publish") as counts:
         staged = staging.read()
-        counts["facts"], counts["errors"] = run_together(
-            warehouse.spark,
+        counts["facts"], counts["errors"] = loaded_ids(warehouse).alongside(
+            staged,
             partial(facts.append, staged.where(is_fact()), mark),
             partial(errors.append, staged.where(~is_fact()), mark),
         )

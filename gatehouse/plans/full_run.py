@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse import schemas
-from gatehouse.entities import DEPARTMENT, ENTITIES, GATE, LOCATION, PASSCARD, PERSON, Entity
+from gatehouse.entities import ENTITIES
 from gatehouse.plans.bootstrap import set_up
 from gatehouse.plans.dimensions import import_and_land, merge_and_archive
 from gatehouse.plans.facts import import_passages, load_facts
@@ -23,8 +23,14 @@ from gatehouse.streaming.landing import land_messages
 
 FULL_RUN = "full_run"
 
-# Jobs by name that run one after another.
-Chain = dict[str, Callable[[], None]]
+# A job's name, a tuple of plans that run one after another, or a list of plans that run side by side.
+Plan = str | tuple | list
+
+_DIMENSIONS: Plan = (
+    ["set_up", *(f"land_{entity.folder}" for entity in ENTITIES)],
+    [("merge_departments", "merge_persons", "merge_passcards"), ("merge_gates", "merge_locations")],
+)
+_ORDER: Plan = ([_DIMENSIONS, ("passages", "messages")], "facts", ["throughput_mart", "gate_analysis_mart"], "catalog")
 
 
 def run_warehouse(
@@ -35,16 +41,15 @@ def run_warehouse(
     A failed job ends the run before anything that depends on it. The next call continues that run
     under its id and leaves out the jobs that succeeded.
     """
-    stages = _stages(warehouse, inputs, inbox, ids_may_be_reused)
-    if unknown := set(skip).difference(*(chain for chains in stages for chain in chains)):
+    jobs = _jobs(warehouse, inputs, inbox, ids_may_be_reused)
+    if unknown := set(skip).difference(jobs):
         raise ValueError(f"a full run has no job named {', '.join(sorted(unknown))}")
     run = warehouse.log.last_run(FULL_RUN)
     done = run.succeeded_steps() if run else set()
     if not run or FULL_RUN in done:
         run, done = warehouse.log.new_run(FULL_RUN), set()
     with run.step(FULL_RUN):
-        for chains in stages:
-            run_together(warehouse.spark, *(partial(_run_chain, run, chain, done.union(skip)) for chain in chains))
+        _run_plan(warehouse.spark, run, {name: jobs[name] for name in jobs.keys() - done.union(skip)}, _ORDER)
 
 
 def table_counts(warehouse: Warehouse) -> DataFrame:
@@ -87,35 +92,27 @@ def warehouse_full_run(
     return table_counts(warehouse)
 
 
-def _stages(warehouse: Warehouse, inputs: InputTables, inbox: Inbox, ids_may_be_reused: bool) -> list[list[Chain]]:
-    """The jobs of a run. A stage starts when the one before has ended; its chains are independent."""
-
-    def landing(entity: Entity) -> Chain:
-        return {f"land_{entity.folder}": partial(import_and_land, warehouse, inputs, entity, inbox)}
-
-    def merges(*entities: Entity) -> Chain:
-        return {f"merge_{entity.folder}": partial(merge_and_archive, warehouse, entity, inbox) for entity in entities}
-
-    door_events = {
+def _jobs(warehouse: Warehouse, inputs: InputTables, inbox: Inbox, ids_may_be_reused: bool) -> dict[str, Callable]:
+    return {
+        "set_up": partial(set_up, warehouse, inputs),
+        **{f"land_{entity.folder}": partial(import_and_land, warehouse, inputs, entity, inbox) for entity in ENTITIES},
+        **{f"merge_{entity.folder}": partial(merge_and_archive, warehouse, entity, inbox) for entity in ENTITIES},
         "passages": partial(import_passages, warehouse, inputs),
         "messages": lambda: land_messages(warehouse, inputs.stream("passage_messages")),
+        "facts": partial(load_facts, warehouse, ids_may_be_reused),
+        "throughput_mart": partial(refresh_throughput_mart, warehouse),
+        "gate_analysis_mart": partial(refresh_gate_analysis_mart, warehouse),
+        "catalog": partial(register_tables, warehouse, schemas.WAREHOUSE_TABLES),
     }
-    return [
-        [{"set_up": partial(set_up, warehouse, inputs)}],
-        [*map(landing, ENTITIES), door_events],
-        [merges(DEPARTMENT, PERSON, PASSCARD), merges(GATE, LOCATION)],
-        [{"facts": partial(load_facts, warehouse, ids_may_be_reused)}],
-        [
-            {"throughput_mart": partial(refresh_throughput_mart, warehouse)},
-            {"gate_analysis_mart": partial(refresh_gate_analysis_mart, warehouse)},
-        ],
-        [{"catalog": partial(register_tables, warehouse, schemas.WAREHOUSE_TABLES)}],
-    ]
-
-
-def _run_chain(run: Run, chain: Chain, done: set[str]) -> None:
-    for name, job in chain.items():
-        if name not in done:
-            run.record(name, "started")
-            with run.step(name):
-                job()
+
+
+def _run_plan(spark: SparkSession, run: Run, due: dict[str, Callable], plan: Plan) -> None:
+    if isinstance(plan, list):
+        run_together(spark, *(partial(_run_plan, spark, run, due, part) for part in plan))
+    elif isinstance(plan, tuple):
+        for part in plan:
+            _run_plan(spark, run, due, part)
+    elif plan in due:
+        run.record(plan, "started")
+        with run.step(plan):
+            due[plan]()

@@ -29,25 +29,26 @@ GATE_ANALYSIS_REFRESHES = (utc("2024-03-18 12:00"),)
 
 
 class Refresh(NamedTuple):
-    """What a refresh may use: the new facts, and all facts and mart rows of the days that they touch."""
+    """The versions of the fact table between which a refresh moves its mart, and the days that it touches."""
 
-    new_facts: DataFrame
-    facts_of_days: DataFrame
-    rows_of_days: DataFrame
+    after: int
+    through: int
+    days: set[int]
 
 
 def refresh_throughput_mart(warehouse: Warehouse) -> None:
     """Add new facts to the counts per gate and minute. Old facts are not read again."""
 
     def minutes(refresh: Refresh) -> DataFrame:
-        added = refresh.new_facts.select(
+        new_facts = warehouse.table(FACTS).read_written(refresh.after, refresh.through)
+        added = new_facts.select(
             F.col("dm_gate_key").alias("gate_key"),
             "dm_date_id",
             slice_start("event_ts", MINUTE).alias("minute_start"),
             F.lit(1).alias("throughput"),
         )
         return (
-            added.unionByName(refresh.rows_of_days)
+            added.unionByName(warehouse.table(THROUGHPUT_MART).read(refresh.days))
             .groupBy("gate_key", "dm_date_id", "minute_start")
             .agg(F.sum("throughput").alias("throughput"))
         )
@@ -59,8 +60,9 @@ def refresh_gate_analysis_mart(warehouse: Warehouse) -> None:
     """Recompute the days that got new facts, since distinct cards cannot be added up."""
 
     def gate_days(refresh: Refresh) -> DataFrame:
+        facts = warehouse.table(FACTS).read(refresh.days, refresh.through)
         return (
-            refresh.facts_of_days.groupBy(F.col("dm_gate_key").alias("gate_key"), "dm_date_id")
+            facts.groupBy(F.col("dm_gate_key").alias("gate_key"), "dm_date_id")
             .agg(
                 F.count("*").alias("passages"),
                 F.count_if(is_entry()).alias("entries"),
@@ -118,9 +120,7 @@ def _refresh(warehouse: Warehouse, layout: TableLayout, summarise: Callable[[Ref
         after, through = mart.mark(end.source), end.position
         counts.update(old_mark=after, new_mark=through)
         if through > after:
-            days = facts.partitions_written(after, through)
-            old_rows = mart.read(days if after else ())
-            rows = summarise(Refresh(facts.read_written(after, through), facts.read(days, through), old_rows))
+            rows = summarise(Refresh(after, through, facts.partitions_written(after, through)))
             counts["rows"] = mart.overwrite_partitions(rows, end)
 
 

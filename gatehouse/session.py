@@ -41,7 +41,11 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
     }
     builder = SparkSession.builder.appName("gatehouse").config(map=defaults | (settings or {}))
-    return configure(builder.getOrCreate())
+    spark = configure(builder.getOrCreate())
+    if spark.sparkContext.master.startswith("local"):
+        # On one machine, a job that lists a table's folders only takes longer than listing them directly.
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", 10_000)
+    return spark
 
 
 @contextmanager

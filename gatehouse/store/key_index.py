@@ -1,12 +1,13 @@
 """Asking which keys a large table holds, without shuffling that table."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial, reduce
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
 from gatehouse.schemas import Columns, ddl
+from gatehouse.session import run_together
 from gatehouse.store.files import Folder, sql_literal
 from gatehouse.store.tables import StoredTable, empty_rows
 
@@ -17,8 +18,8 @@ BUCKETS_SETTING = "spark.gatehouse.indexBuckets"
 class KeyIndex:
     """A narrow copy of all that was appended to some tables, as a Spark table bucketed by its first column.
 
-    It catches up when it is asked. An attempt that was cut off may leave rows twice, but never a row that the
-    tables did not hold, so its appends need not be atomic.
+    It catches up when it is asked. An attempt that was cut off may leave rows twice, which does no harm, so
+    its appends need not be atomic.
     """
 
     def __init__(self, folder: Folder, columns: Columns, tables: Sequence[StoredTable]):
@@ -29,7 +30,7 @@ class KeyIndex:
         """The entries for the keys of `rows`. Only those keys are shuffled, each to its bucket."""
         if not self.catch_up():
             return empty_rows(self.spark, self.columns)
-        name, buckets = self._declared()
+        name, buckets = self._declared
         keys = rows.select(self.key).distinct().repartition(buckets, self.key)
         return self.spark.table(name).join(keys.hint("shuffle_hash"), self.key, "left_semi")
 
@@ -43,13 +44,29 @@ class KeyIndex:
         notes = self.folder.glob("_through-*")
         indexed = [int(version) for version in notes[-1].split("-")[1:]] if notes else [0] * len(versions)
         if versions != indexed:
-            name, buckets = self._declared()
             gains = map(StoredTable.read_written, self.tables, indexed, versions)
-            entries = reduce(DataFrame.union, (rows.select(*self.columns) for rows in gains))
-            entries.repartition(buckets, self.key).write.insertInto(name)
-            self.folder.note("_through-" + "-".join(f"{version:09d}" for version in versions))
+            self._insert(reduce(DataFrame.union, (rows.select(*self.columns) for rows in gains)))
+            self._note(versions)
         return any(versions)
 
+    def alongside(self, rows: DataFrame, *writes: Callable[[], int]) -> list[int]:
+        """Index `rows` while the writes append just these to the tables, and return the writes' results.
+
+        If this is cut off, the index may be ahead of the tables, so it must be repeated before the index is asked.
+        """
+        self.catch_up()
+        *written, _ = run_together(self.spark, *writes, partial(self._insert, rows))
+        self._note([table.version() for table in self.tables])
+        return written
+
+    def _insert(self, rows: DataFrame) -> None:
+        name, buckets = self._declared
+        rows.select(*self.columns).repartition(buckets, self.key).write.insertInto(name)
+
+    def _note(self, versions: list[int]) -> None:
+        self.folder.note("_through-" + "-".join(f"{version:09d}" for version in versions))
+
+    @cached_property
     def _declared(self) -> tuple[str, int]:
         """The table's name in the catalog, through which alone Spark knows of buckets, and their number."""
         conf = self.spark.conf

@@ -115,7 +115,9 @@ def test_clusters_are_tight_stored_and_reproducible(spark, medium_dir, warehouse
     assert (distances**2).sum() <= 0.45 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
     stored = [centre for _, centre in rows_of(warehouse.read(CLUSTER_CENTRES), "cluster_no", "centre")]
     assert np.array(stored) == pytest.approx(centres, abs=1e-9)
-    assert rows_of(card_behaviour_clusters(spark, medium_dir)) == rows
+    other_layout = spark.newSession()
+    other_layout.conf.set("spark.sql.shuffle.partitions", "3")
+    assert rows_of(card_behaviour_clusters(other_layout, medium_dir, partitions=8)) == rows
 
 
 @pytest.fixture(scope="module")
