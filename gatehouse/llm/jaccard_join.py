@@ -42,8 +42,12 @@ _GROUP_TOKENS = 1 << 18
 # The tokens below this value, a third of all, are counted over the corpus to find the sets without a partner.
 _SCREENED_BELOW = -(2**63) // 3
 
-# Every step ends in a table, so its shuffle files can go as soon as it is done.
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    # Every step ends in a table, so its shuffle files can go as soon as it is done.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts or sets is held several times over outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def jaccard_components(
@@ -64,7 +68,7 @@ def jaccard_components(
     share = Fraction(threshold).limit_denominator(10**6)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
 
-    with with_settings(configure(docs.sparkSession), _DROP_SHUFFLE_FILES), ExitStack() as scratch:
+    with with_settings(configure(docs.sparkSession), _SETTINGS), ExitStack() as scratch:
 
         def stored(rows: DataFrame) -> DataFrame:
             return scratch.enter_context(temporary_table(rows, "jaccard"))
