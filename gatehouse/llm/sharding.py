@@ -5,8 +5,11 @@ under a uniform permutation of all rows. Each part permutes its rows and deals t
 and each cell permutes what it gets. A cell is a run of slots of one shard, so no task holds a whole shard.
 
 There are about as many parts and cells as the square root of the number of rows. The matrix is never held
-whole: a task draws just the rows that it needs. Parts and permutations come from hashes of the rows, not from
-where they lie, so a retried task deals the same way and any cluster gives the same shards.
+whole: a task draws just the rows that it needs.
+
+A retried task must deal the same way, so parts are not Spark's partitions. Rows lie numbered in piles, and a part
+is a run of the piles laid end to end. The files of a stored table are such piles already, and its rows are
+exchanged just once. Computed rows have no lasting order, and are first put into piles by their hashes.
 """
 
 from collections.abc import Iterator
@@ -15,51 +18,50 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# A pile of hashed rows is crowded if it holds more than this many times its share.
+_CROWDED = 4
+
+
+def shuffle_table_into_shards(spark: SparkSession, path: str, n_shards: int, seed: int = 0) -> DataFrame:
+    """The rows of a Parquet table with their `shard`, from 0, and `slot`, gapless from 0 in each shard.
+
+    Columns of those names are replaced. Shard sizes differ by one at most, the larger ones first. Every row gets a
+    slot of its own, also a repeated one or one with nulls; without rows there are none. The result follows from
+    the seed and the order of the files and their rows, however Spark splits them and whatever the rows hold.
+    """
+    table = spark.read.parquet(path)
+    stored = table.metadataColumn("_metadata")
+    pile = F.xxhash64(stored["file_path"])
+    sizes = {name: size for _, name, size in sorted(table.groupBy(stored["file_path"], pile).count().collect())}
+    rows = table.drop("shard", "slot")
+    piled = rows.select("*", pile, stored["row_index"]).toDF(*_fields(rows), "pile", "index")
+    return _exchanged(piled, sizes, n_shards, seed).toDF(*rows.columns, "shard", "slot")
+
 
 def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, key: str = "doc_id") -> DataFrame:
-    """Add `shard`, from 0, and `slot`, gapless from 0 in each shard, replacing columns of those names.
+    """Like `shuffle_table_into_shards` for any rows, with a result that does not depend on their order or layout.
 
-    Shard sizes differ by one at most, the larger ones first. Every row gets a slot of its own, also a repeated
-    one or one with nulls; without rows there are none. `key` spreads rows over the parts. Rows with one key,
-    or with none, start in one part, so it should be a column with few repeats.
+    That costs one more shuffle. `key` spreads rows over the piles, so that sizing them reads no other column.
+    Where many rows have one key or none, they are spread by all columns, and copies of one row in runs.
     """
-    if n_shards < 1:
-        raise ValueError("there must be at least one shard")
     rows = rows.drop("shard", "slot")
-    n_rows = rows.count()
-    n_parts = isqrt(n_rows) + 1
-    part = F.pmod(F.xxhash64(key, F.lit(seed)), n_parts).alias("part")
-    part_sizes = np.zeros(n_parts, np.int64)
-    for number, size in rows.groupBy(part).count().collect():
-        part_sizes[number] = size
-    cell_shards, cell_starts, cell_sizes = cells(n_rows, n_shards, -(-n_parts // n_shards))
-
-    @F.arrow_udf("shard int, start bigint")
-    def cell_of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        # A part's rows come together, but may fill many batches.
-        sent_by = lru_cache(1)(lambda number: matrix_row(part_sizes, cell_sizes, number, seed).cumsum())
-        for parts, places in (map(np.asarray, batch) for batch in batches):
-            chosen = np.zeros(len(parts), np.int64)
-            for number in np.unique(parts).tolist():
-                chosen[parts == number] = np.searchsorted(sent_by(number), places[parts == number])
-            yield pa.StructArray.from_arrays([cell_shards[chosen], cell_starts[chosen]], ["shard", "start"])
-
+    fields, n_piles = _fields(rows), isqrt(rows.count()) + 1
     # Hashing all columns leaves ties only between rows that cannot be told apart.
-    fields = [f"field{number}" for number in range(len(rows.columns))]
     lot = F.xxhash64(F.lit(seed), *(F.col(name).cast("string") for name in fields), *map(F.isnull, fields))
-    in_part = Window.partitionBy("part").orderBy(lot)
-    in_cell = Window.partitionBy("cell").orderBy(F.xxhash64(F.lit(seed), "part", "place"), "part", "place")
-    return (
-        rows.select("*", part)
-        .toDF(*fields, "part")
-        .withColumn("place", F.row_number().over(in_part))
-        .withColumn("cell", cell_of("part", "place"))
-        .select(*fields, "cell.shard", F.col("cell.start") + F.row_number().over(in_cell) - 1)
-        .toDF(*rows.columns, "shard", "slot")
-    )
+    runs = rows.select("*", F.pmod(F.xxhash64(key, F.lit(seed)), n_piles), F.lit(1)).toDF(*fields, "pile", "copies")
+    sizes = _pile_sizes(runs)
+    if crowded := [pile for pile, size in sizes.items() if size > _CROWDED * n_piles]:
+        is_crowded = F.col("pile").isin(crowded)
+        runs = runs.where(~is_crowded).union(_spread(runs.where(is_crowded).select(*fields), lot, n_piles))
+        sizes = _pile_sizes(runs)
+
+    so_far = Window.partitionBy("pile").orderBy(lot).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    indexes = F.explode(F.sequence(F.col("end") - F.col("copies"), F.col("end") - 1))
+    piled = runs.withColumn("end", F.sum("copies").over(so_far)).select(*fields, "pile", indexes.alias("index"))
+    return _exchanged(piled, sizes, n_shards, seed).toDF(*rows.columns, "shard", "slot")
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
@@ -103,5 +105,61 @@ def hypergeometric(random: np.random.Generator, urn: np.ndarray, draws: int) ->
     return taken
 
 
+def _exchanged(piled: DataFrame, pile_sizes: dict[int, int], n_shards: int, seed: int) -> DataFrame:
+    """Replace each row's `pile` and `index` in it by a shard and a slot. `pile_sizes` has the piles in order."""
+    if n_shards < 1:
+        raise ValueError("there must be at least one shard")
+    names, sizes = np.fromiter(pile_sizes, np.int64), np.fromiter(pile_sizes.values(), np.int64)
+    by_name, pile_starts, n_rows = np.argsort(names), sizes.cumsum() - sizes, int(sizes.sum())
+    part_rows = isqrt(n_rows) + 1
+    part_sizes = np.minimum(n_rows - np.arange(0, n_rows, part_rows), part_rows)
+    cell_shards, cell_starts, cell_sizes = cells(n_rows, n_shards, -(-part_rows // n_shards))
+
+    def destinations(part: int) -> np.ndarray:
+        sent = np.repeat(np.arange(len(cell_sizes)), matrix_row(part_sizes, cell_sizes, part, seed))
+        return np.random.default_rng([seed % 2**64, part, part + 1]).permutation(sent)
+
+    @F.arrow_udf("position bigint, shard int, start bigint")
+    def dealt(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        # A part's rows come together, but may fill many batches.
+        destinations_of = lru_cache(1)(destinations)
+        for piles, indexes in (map(np.asarray, batch) for batch in batches):
+            positions = pile_starts[by_name[np.searchsorted(names, piles, sorter=by_name)]] + indexes
+            parts, places = np.divmod(positions, part_rows)
+            chosen = np.zeros(len(parts), np.int64)
+            for part in np.unique(parts).tolist():
+                chosen[parts == part] = destinations_of(part)[places[parts == part]]
+            arrays = [positions, cell_shards[chosen], cell_starts[chosen]]
+            yield pa.StructArray.from_arrays(arrays, ["position", "shard", "start"])
+
+    in_cell = Window.partitionBy("shard", "start").orderBy(F.xxhash64(F.lit(seed), "position"), "position")
+    return (
+        piled.withColumn("dealt", dealt("pile", "index"))
+        .select("*", "dealt.*")
+        .withColumn("slot", F.col("start") + F.row_number().over(in_cell) - 1)
+        .drop("pile", "index", "dealt", "position", "start")
+    )
+
+
+def _fields(rows: DataFrame) -> list[str]:
+    """Names for the caller's columns that clash with none that are used here."""
+    return [f"field{number}" for number in range(len(rows.columns))]
+
+
+def _pile_sizes(runs: DataFrame) -> dict[int, int]:
+    return dict(sorted(runs.groupBy("pile").agg(F.sum("copies")).collect()))
+
+
+def _spread(rows: DataFrame, lot: Column, n_piles: int) -> DataFrame:
+    """Count the copies of each row before anything is shuffled, and give each run of `n_piles` of them a pile."""
+    copies, first = F.col("count"), F.col("first")
+    return (
+        rows.groupBy(*rows.columns)
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(n_piles))))
+        .select(*rows.columns, F.pmod(F.xxhash64(lot, first), n_piles), F.least(copies - first, F.lit(n_piles)))
+    )
+
+
 def _even_split(total: int, pieces: int) -> np.ndarray:
     return total // pieces + (np.arange(pieces) < total % pieces)

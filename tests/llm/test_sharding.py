@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gatehouse.llm.sharding import hypergeometric, matrix_row, shuffle_into_shards
-from tests.support import rows_of
+from gatehouse.llm import sharding
+from gatehouse.llm.sharding import hypergeometric, matrix_row, shuffle_into_shards, shuffle_table_into_shards
+from tests.llm.support import with_clashing_columns
+from tests.support import plan_of, rows_of
 
 
 def test_the_matrix_has_the_distribution_of_a_uniform_permutation():
@@ -60,3 +62,44 @@ def test_odd_rows_keep_their_values_and_clashing_columns_are_replaced(odd_docs,
     assert rows_of(placed, "doc_id", "text", "part", "a.b") == rows_of(odd_docs, "doc_id", "text", "part", "a.b")
     assert rows_of(placed, "slot", "shard") == [divmod(number, 3) for number in range(odd_docs.count())]
     assert shuffle_into_shards(no_docs, 3).toArrow().num_rows == 0
+
+
+@pytest.mark.parametrize("copies", [False, True], ids=["no id", "one row"])
+def test_a_third_of_all_rows_under_one_key_fill_no_pile(spark, monkeypatch, copies):
+    number, is_hot = F.col("id"), F.col("id") % 3 == 0
+    text = F.when(is_hot & F.lit(copies), "the same").otherwise(number.cast("string"))
+    rows = spark.range(9000).select(F.when(~is_hot, number).alias("doc_id"), text.alias("text"))
+    rows = rows.withColumn("tags", F.create_map(F.lit("a"), F.lit(1)))
+    pile_sizes, seen = sharding._pile_sizes, []
+    monkeypatch.setattr(sharding, "_pile_sizes", lambda runs: seen.append(pile_sizes(runs)) or seen[-1])
+    placed = shuffle_into_shards(rows, 4).toArrow()
+    assert max(seen[0].values()) >= 3000 and max(seen[-1].values()) < 500
+    assert rows_of(placed, *rows.columns) == rows_of(rows)
+    assert rows_of(placed, "slot", "shard") == [divmod(number, 4) for number in range(9000)]
+    assert rows_of(placed) == rows_of(shuffle_into_shards(rows.repartition(3), 4))
+
+
+def test_a_stored_table_is_exchanged_once_and_alike_however_it_is_split(spark, tmp_path):
+    path = str(tmp_path / "the table")
+    spark.range(6001, numPartitions=3).write.option("parquet.block.size", 2048).parquet(path)
+    finely = spark.newSession()
+    finely.conf.set("spark.sql.files.maxPartitionBytes", "3k")
+    shuffled = shuffle_table_into_shards(spark, path, 6)
+    assert plan_of(shuffled).split("\n\n")[0].count("Exchange") == 1
+    placed = rows_of(shuffled)
+    assert placed == rows_of(shuffle_table_into_shards(finely, path, 6))
+    assert placed != rows_of(shuffle_table_into_shards(spark, path, 6, seed=1))
+    ids, shards, slots = np.array(placed).T
+    assert ids.tolist() == sorted(6 * slots + shards) == list(range(6001))
+    assert np.abs(np.corrcoef([ids, shards, slots])[0, 1:]).max() < 0.05
+    assert (shards[1:] == shards[:-1]).mean() == pytest.approx(1 / 6, abs=0.02)
+
+
+@pytest.mark.parametrize("table", ["odd_docs", "no_docs"])
+def test_a_stored_table_may_be_odd_or_empty(spark, tmp_path, request, table):
+    rows = with_clashing_columns(request.getfixturevalue(table).select("doc_id", "text", F.lit(7).alias("_metadata")))
+    rows.write.parquet(path := str(tmp_path / "table"))
+    placed = shuffle_table_into_shards(spark, path, 3).toArrow()
+    assert sorted(placed.column_names) == sorted(rows.columns)
+    assert rows_of(placed, "doc_id", "text", "_metadata") == rows_of(rows, "doc_id", "text", "_metadata")
+    assert rows_of(placed, "slot", "shard") == [divmod(number, 3) for number in range(rows.count())]
