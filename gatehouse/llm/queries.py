@@ -17,7 +17,7 @@ from gatehouse.llm.jaccard_join import jaccard_components
 from gatehouse.llm.licences import fit_licences, scan_licences
 from gatehouse.llm.mixing import plan_mix
 from gatehouse.llm.quality import fit_quality, score_quality
-from gatehouse.llm.sharding import shuffle_into_shards
+from gatehouse.llm.sharding import shuffle_table_into_shards
 from gatehouse.llm.token_counts import UnigramModel, count_tokens, read_pieces
 from gatehouse.llm.toxicity import fit_toxicity, score_toxicity
 from gatehouse.llm.warc import page_index, read_warc, write_warc
@@ -57,7 +57,7 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     numbers of rows, so adding a shard would deal all rows anew and there is no `grown_shard`.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
-    return shuffle_into_shards(read_table(spark, data_dir, "documents").select("doc_id", "text"), N_SHARDS).select(
+    return shuffle_table_into_shards(spark, table_path(data_dir, "documents"), N_SHARDS).select(
         "doc_id",
         (F.length(text).cast("bigint") + 8).alias("size"),
         F.crc32(text).alias("text_crc32"),
@@ -107,8 +107,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(docs, cyclic_weights(docs), N_SHARDS).select("doc_id", "size", "source_size", "target", "taken")
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
