@@ -8,7 +8,8 @@
 
 A token is the 64-bit hash of a shingle. No step samples or caps candidates. A large family of near copies is
 spread over many groups whose pairs are separate tasks' work; counting its links still takes time in proportion
-to the square of its size, though no row is made for a link.
+to the square of its size, though no row is made for a link. Where only components are wanted, such a family is
+first connected by a few comparisons per group, and then compared only with what lies outside it.
 """
 
 from contextlib import ExitStack
@@ -31,6 +32,7 @@ from gatehouse.operators.graphs import connected_components
 from gatehouse.operators.lookups import lookup
 from gatehouse.session import configure, with_settings
 from gatehouse.store.scratch import materialize, temporary_table
+from gatehouse.store.tables import empty_rows
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -39,6 +41,9 @@ THRESHOLD = 0.8
 GROUP_SETS = 256
 _GROUP_TOKENS = 1 << 18
 
+# Large families are looked for under the anchors that fill more than this many groups.
+_CROWDED_GROUPS = 4
+
 # The tokens below this value, a third of all, are counted over the corpus to find the sets without a partner.
 _SCREENED_BELOW = -(2**63) // 3
 
@@ -51,9 +56,13 @@ _SETTINGS = {
 
 
 def jaccard_components(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, group_sets: int = GROUP_SETS
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    group_sets: int = GROUP_SETS,
+    count_links: bool = True,
 ) -> DataFrame:
-    """For each row its `doc_id`, `n_shingles`, `component_id` and `n_links`. Other columns are ignored.
+    """For each row its `doc_id`, `n_shingles`, `component_id` and, if counted, `n_links`. Other columns are ignored.
 
     Words are split at ASCII white space, with A-Z in lower case. A document's set holds its distinct runs of
     `shingle_words` words, or all its words as one shingle if it has fewer. Two documents link when their
@@ -78,9 +87,15 @@ def jaccard_components(
         with temporary_table(numbered, "screen") as screened:
             outlines, hopeful = stored(screened.drop("tokens")), stored(_hopeful_sets(_searchable(screened), share))
         sets = stored(_whole_sets(docs, hopeful, shingle_words))
-        groups = stored(_groups(stored(_ranked_sets(sets, share)), group_sets))
-        links = stored(_meetings(groups, share).mapInArrow(partial(search, threshold=share), LINKS))
-        return materialize(_per_document(outlines, sets, links))
+        ranked = stored(_ranked_sets(sets, share))
+        families = empty_rows(docs.sparkSession, {"node": "bigint", "family": "bigint"})
+        if not count_links and not (crowded := _crowded_anchors(ranked, group_sets)).isEmpty():
+            crowds = stored(_groups(lookup(ranked, crowded, "anchor", "left_semi"), families, group_sets))
+            families = stored(_large_families(stored(_links(crowds, _pairs_with_hubs(crowds), share)), group_sets))
+        groups = stored(_groups(ranked, families, group_sets))
+        links = stored(_links(groups, _admitted_pairs(groups, share), share))
+        found = _per_document(outlines, sets, links, families)
+        return materialize(found if count_links else found.drop("n_links"))
 
 
 def drop_near_duplicates(
@@ -90,7 +105,7 @@ def drop_near_duplicates(
 
     Of rows that share an id one stays, chosen by a hash of its text. Rows without an id all stay.
     """
-    components = jaccard_components(docs, shingle_words, threshold)
+    components = jaccard_components(docs, shingle_words, threshold, count_links=False)
     dropped = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     named = docs.where(F.isnotnull("doc_id")).select("doc_id", F.struct("*").alias("row"))
     once = named.groupBy("doc_id").agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))
@@ -190,18 +205,33 @@ def _ranked_sets(sets: DataFrame, share: Fraction) -> DataFrame:
     )
 
 
-def _groups(ranked: DataFrame, group_sets: int) -> DataFrame:
-    """The matrix, with a row per group. The sets of a crowded anchor are dealt out over several groups."""
+def _pieces(ranked: DataFrame, group_sets: int) -> DataFrame:
+    """The number of groups that each anchor's sets fill."""
     room = F.greatest(F.size("tokens"), F.lit(_GROUP_TOKENS // group_sets))
-    pieces = ranked.groupBy("anchor").agg(F.ceil(F.sum(room) / _GROUP_TOKENS).alias("pieces"))
+    return ranked.groupBy("anchor").agg(F.ceil(F.sum(room) / _GROUP_TOKENS).alias("pieces"))
+
+
+def _crowded_anchors(ranked: DataFrame, group_sets: int) -> DataFrame:
+    return _pieces(ranked, group_sets).where(F.col("pieces") > _CROWDED_GROUPS)
+
+
+def _groups(ranked: DataFrame, families: DataFrame, group_sets: int) -> DataFrame:
+    """The matrix, with a row per group. The sets of a crowded anchor are dealt out over several groups.
+
+    The sets of a known `family` are anchored by it, and share no group with others.
+    """
+    ranked = lookup(ranked.withColumn("node", F.col("member.node")), families, "node")
+    ranked = ranked.withColumn("anchor", F.coalesce("family", "anchor"))
     return (
-        lookup(ranked, pieces, "anchor", "inner")
+        lookup(ranked, _pieces(ranked, group_sets), "anchor", "inner")
         .withColumn("piece", F.pmod(F.xxhash64("member.set_id"), "pieces"))
         .repartition("anchor", "piece")
-        .groupBy("anchor", "piece")
+        .groupBy("anchor", "piece", "family")
         .agg(F.collect_list(F.struct("member", "tokens", "prefix")).alias("sets"))
         .withColumn("packed", F.arrow_udf(pack, PACKED)("sets.tokens"))
         .select(
+            "anchor",
+            "family",
             F.array_min("sets.member.set_id").alias("group_id"),
             F.array_min("sets.member.size").alias("least"),
             F.array_max("sets.member.size").alias("most"),
@@ -211,26 +241,60 @@ def _groups(ranked: DataFrame, group_sets: int) -> DataFrame:
     )
 
 
-def _meetings(groups: DataFrame, share: Fraction) -> DataFrame:
-    """Each group as `queries` beside itself, and beside each later `group` that a rare token and its sizes admit."""
-    columns = groups.select(F.explode("prefix").alias("token"), "group_id", "least", "most")
-    asking = columns.toDF("token", "queries_id", "queries_least", "queries_most")
-    pairs = (
-        asking.join(columns, "token")
-        .where(F.col("queries_id") < F.col("group_id"))
-        .where(F.col("most") >= _least_overlap("queries_least", share))
-        .where(F.col("queries_most") >= _least_overlap("least", share))
-        .select("queries_id", "group_id")
+def _pairs_with_hubs(groups: DataFrame) -> DataFrame:
+    """Two likely partners of each group: the first of its anchor, and the first that shares a rare token with it."""
+
+    def with_first_holder(key: Column) -> DataFrame:
+        held = groups.select(key.alias("key"), F.col("group_id").alias("queries_id"))
+        hubs = held.groupBy("key").agg(F.min("queries_id").alias("hub"))
+        return lookup(held, hubs, "key", "inner").groupBy("queries_id").agg(F.min("hub").alias("group_id"))
+
+    pairs = with_first_holder(F.col("anchor")).union(with_first_holder(F.explode("prefix")))
+    return pairs.where(F.col("queries_id") != F.col("group_id")).distinct()
+
+
+def _admitted_pairs(groups: DataFrame, share: Fraction) -> DataFrame:
+    """Each pair of groups, once, that a rare token and their sizes admit and that is not of one family.
+
+    In each column of the matrix, the groups of the commonest family are asked but do not ask. So their pairs
+    are never even formed.
+    """
+    columns = groups.select(F.explode("prefix").alias("token"), "group_id", "family", "least", "most")
+    commonest = columns.where(F.isnotnull("family")).groupBy("token").agg(F.mode("family", True).alias("commonest"))
+    asks = F.isnull("family") | (F.col("family") != F.col("commonest"))
+    columns = lookup(columns, commonest, "token").withColumn("asks", asks)
+    ids = F.col("asking.group_id"), F.col("group_id")
+    return (
+        columns.where("asks")
+        .select("token", F.struct("group_id", "family", "least", "most").alias("asking"))
+        .join(columns, "token")
+        .where((F.col("asking.group_id") < F.col("group_id")) | ~F.col("asks"))
+        .where(F.isnull("family") | ~F.col("family").eqNullSafe(F.col("asking.family")))
+        .where(F.col("most") >= _least_overlap("asking.least", share))
+        .where(F.col("asking.most") >= _least_overlap("least", share))
+        .select(F.least(*ids).alias("queries_id"), F.greatest(*ids).alias("group_id"))
         .distinct()
     )
+
+
+def _links(groups: DataFrame, pairs: DataFrame, share: Fraction) -> DataFrame:
+    """Search the given pairs of groups, and each group in itself unless it is known to be of one family."""
     rows = groups.select("group_id", "group")
     apart = pairs.join(rows.toDF("queries_id", "queries"), "queries_id").join(rows, "group_id")
-    within = rows.where(F.size("group.members") > 1).withColumn("queries", F.col("group"))
-    return apart.select("queries", "group").union(within.select("queries", "group"))
+    within = groups.where(F.isnull("family") & (F.size("group.members") > 1)).withColumn("queries", F.col("group"))
+    meetings = apart.select("queries", "group").union(within.select("queries", "group"))
+    return meetings.mapInArrow(partial(search, threshold=share), LINKS)
+
+
+def _large_families(links: DataFrame, group_sets: int) -> DataFrame:
+    """The `family` of each node that the links connect with more sets than a group is meant to hold."""
+    members = connected_components(links.select("node", "root").toDF("source", "target"))
+    large = members.groupBy("component").count().where(F.col("count") > group_sets)
+    return lookup(members, large, "component", "left_semi").select("node", F.col("component").alias("family"))
 
 
-def _per_document(outlines: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
-    components = connected_components(links.select(F.col("node").alias("source"), F.col("root").alias("target")))
+def _per_document(outlines: DataFrame, sets: DataFrame, links: DataFrame, families: DataFrame) -> DataFrame:
+    components = connected_components(links.select("node", "root").union(families).toDF("source", "target"))
     degrees = links.groupBy("set_id").agg(F.sum("links").alias("links")).join(sets.select("set_id", "digest"), "set_id")
     of_sets = (
         _searchable(outlines)

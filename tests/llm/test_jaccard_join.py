@@ -9,6 +9,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from gatehouse.llm import jaccard_join
 from gatehouse.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from gatehouse.llm.token_groups import Group, linked_members
 from tests.llm.support import documents, words
@@ -51,6 +52,36 @@ def test_components_and_links_equal_those_of_all_pairs(spark, n, percent, group_
     assert rows_of(found) == by_all_pairs(texts, n, percent)
 
 
+@pytest.fixture
+def searched_pairs(monkeypatch) -> list[int]:
+    """The number of pairs of groups in each search that the join makes."""
+    links, counts = jaccard_join._links, []
+
+    def counting(groups, pairs, share):
+        counts.append(pairs.count())
+        return links(groups, pairs, share)
+
+    monkeypatch.setattr(jaccard_join, "_links", counting)
+    return counts
+
+
+@pytest.mark.parametrize(("n", "percent", "group_sets"), [(5, 80, 7), (4, 90, 3), (1, 50, 2)])
+def test_components_are_the_same_when_large_families_are_connected_first(spark, searched_pairs, n, percent, group_sets):
+    texts = corpus(n) + corpus(n + 10)
+    found = jaccard_components(documents(spark, texts), n, percent / 100, group_sets, count_links=False)
+    assert rows_of(found) == [row[:3] for row in by_all_pairs(texts, n, percent)]
+    assert len(searched_pairs) == 2
+
+
+def test_a_large_family_is_connected_by_a_few_comparisons_per_group(spark, searched_pairs):
+    random = Random(0)
+    page = words(random, 200)
+    texts = [" ".join([*page[: number % 200], f"w{number}", *page[number % 200 :]]) for number in range(1600)]
+    found = jaccard_components(documents(spark, texts), group_sets=8, count_links=False)
+    assert set(rows_of(found, "component_id")) == {(0,)}
+    assert sum(searched_pairs) < 10 * len(texts) / 8
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     texts = [" ".join(f"{letter}{n}" for n in range(size)) for letter, size in zip("aabb", (100, 85, 100, 84))]
     assert rows_of(jaccard_components(documents(spark, texts), 1, 0.85), "component_id") == [(0,), (0,), (2,), (3,)]
