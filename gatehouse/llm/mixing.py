@@ -92,8 +92,10 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     spaced_words = F.regexp_extract_all("row.text", F.lit(rf"{_WORD}\s*"), 0)
     passage = F.btrim(F.array_join(F.slice(spaced_words, start + 1, length), ""), F.lit(" \t\n\v\f\r"))
     text = F.when(length == F.col("size"), F.col("row.text")).otherwise(passage)
+    # With the plan's very type, down to which fields may be null, the join reuses the shuffle before it.
+    identity = _identity().cast(wanted.schema["doc"].dataType)
     return (
-        docs.select(_identity().alias("doc"), F.struct("*").alias("row"))
+        docs.select(identity.alias("doc"), F.struct("*").alias("row"))
         .dropDuplicates(["doc"])
         .join(wanted, "doc")
         .select("row", "size", F.inline("passages").alias("start", "end"))

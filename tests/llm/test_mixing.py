@@ -91,3 +91,12 @@ def test_odd_rows_and_no_rows(odd_docs, no_docs):
     whole = Counter(rows_of(mixed.where("NOT source <=> 'b'"), "doc_id", "text"))
     assert whole.keys() < set(rows_of(odd_docs, "doc_id", "text")) and list(whole.values()) == [3] * 5
     assert apply_mix(no_docs, plan_mix(no_docs, cyclic_weights(no_docs))).count() == 0
+
+
+def test_texts_are_shuffled_once_also_when_the_plan_is_too_large_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = documents(session, ["one two", "three"], source=["a", "b"])
+    steps = plan_of(apply_mix(docs, plan_mix(docs, cyclic_weights(docs)))).split("\n\n")[1:]
+    # Between the two halves of an aggregation, a row travels under the name of its function.
+    assert sum(") Exchange" in step and ("row#" in step or "first#" in step) for step in steps) == 1
