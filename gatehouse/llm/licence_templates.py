@@ -1,6 +1,6 @@
 """The wording by which documents state their licence."""
 
-# The usual notices and the openings of the licence texts, by family.
+# The usual notices and the openings of the licence texts, by family. One version stands for all.
 TEMPLATES = {
     "AGPL": (
         "Licensed under the GNU Affero General Public License, version 3.",
@@ -17,7 +17,6 @@ TEMPLATES = {
     ),
     "BSD": (
         "Licensed under the BSD 3-Clause License.",
-        "Licensed under the BSD 2-Clause License.",
         "Use of this source code is governed by a BSD-style license",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
@@ -44,14 +43,29 @@ TEMPLATES = {
         "Text is available under the Creative Commons Attribution-ShareAlike License",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ),
+    "EPL": (
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License",
+        "SPDX-License-Identifier: EPL-2.0",
+    ),
+    "GFDL": (
+        "Licensed under the GNU Free Documentation License.",
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+        "Documentation License",
+        "SPDX-License-Identifier: GFDL-1.3",
+    ),
     "GPL": (
-        "Licensed under the GNU General Public License, version 2.",
         "Licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation",
-        "SPDX-License-Identifier: GPL-2.0",
         "SPDX-License-Identifier: GPL-3.0",
     ),
+    "ISC": (
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted",
+        "SPDX-License-Identifier: ISC",
+    ),
     "LGPL": (
         "Licensed under the GNU Lesser General Public License, version 3.",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "

@@ -3,7 +3,8 @@
 A logistic regression over sparse word n-grams gives each paragraph a licence family or `unknown`. It learns the
 families from damaged copies of the templates set in ordinary text, and `unknown` from a bounded sample of the
 corpus's own paragraphs. Held-out examples then calibrate how sure it is and how readily it says `unknown`. A
-prediction is confirmed if the paragraph holds most of a template of that family.
+prediction is confirmed if the paragraph holds most of a template of that family, and also most of the wording that
+sets this template apart from other families.
 """
 
 from collections.abc import Mapping, Sequence
@@ -44,7 +45,7 @@ class Ngrams:
 
     @classmethod
     def of(cls, texts: Sequence[str]) -> "Ngrams":
-        words = _words(pa.array(texts)).vocabulary
+        words = _words(pa.array(texts)).vocabulary.unique()
         return cls(words, np.unique(_numbered_ngrams(pa.array(texts), words)[0]))
 
     def found_in(self, texts: pa.Array) -> Ragged:
@@ -58,25 +59,44 @@ class Ngrams:
         return SparseRows(found, 1.0, len(self.numbers))
 
 
+@dataclass(frozen=True)
+class Templates:
+    """A column per template, which spreads 1 over its n-grams: `evenly`, or `by_rarity` among the families."""
+
+    classes: np.ndarray
+    evenly: np.ndarray
+    by_rarity: np.ndarray
+
+    @classmethod
+    def of(cls, texts: SparseRows, classes: np.ndarray) -> "Templates":
+        held = texts.transposed_times(np.eye(len(classes)))
+        families = np.count_nonzero(held @ np.eye(classes.max() + 1)[classes], axis=1, keepdims=True)
+        rarity = held / np.maximum(families, 1)
+        return cls(classes, held / held.sum(axis=0), rarity / rarity.sum(axis=0))
+
+    def similarities(self, paragraphs: SparseRows) -> np.ndarray:
+        """How much of each template a paragraph holds. Neither a bare name nor another name in its place is much."""
+        return np.minimum(paragraphs.times(self.evenly), paragraphs.times(self.by_rarity))
+
+
 @dataclass(frozen=True)
 class LicenceModel:
-    """Class 0 is `unknown`. `templates` has a column per template, with equal shares on its n-grams."""
+    """`weights` and `bias` have a column for each of the `families`, the first of which is `unknown`."""
 
     families: tuple[str, ...]
     ngrams: Ngrams
     weights: np.ndarray
     bias: np.ndarray
-    templates: np.ndarray
-    template_classes: np.ndarray
+    templates: Templates
 
     def classify(self, paragraphs: pa.Array) -> pa.Array:
         found = self.ngrams.found_in(paragraphs)
         probabilities = softmax(self.ngrams.matrix(found).times(self.weights) + self.bias)
         classes = probabilities.argmax(axis=1)
         notices = np.flatnonzero(classes)
-        held = self.ngrams.matrix(found.take(notices)).times(self.templates)
+        held = self.templates.similarities(self.ngrams.matrix(found.take(notices)))
         similarity = np.zeros(len(paragraphs))
-        similarity[notices] = (held * (self.template_classes == classes[notices, None])).max(axis=1).round(9)
+        similarity[notices] = (held * (self.templates.classes == classes[notices, None])).max(axis=1).round(9)
         fields = [pa.array(self.families).take(classes), probabilities.max(axis=1), similarity]
         return pa.StructArray.from_arrays(fields, ["family", "probability", "similarity"])
 
@@ -92,17 +112,16 @@ def fit_licences(
     texts = [text for family in templates.values() for text in family]
     classes = np.repeat(np.arange(1, len(templates) + 1), [len(family) for family in templates.values()])
     ngrams = Ngrams.of([*texts, *LOOKALIKES])
-    in_templates = ngrams.found_in(pa.array(texts))
-    shares = ngrams.matrix(in_templates).transposed_times(np.diag(1 / in_templates.lengths))
+    known = Templates.of(ngrams.matrix(ngrams.found_in(pa.array(texts))), classes)
 
     ordinary = _sample(docs, ngrams, max_paragraphs)
-    ordinary = ordinary.take(np.flatnonzero(ngrams.matrix(ordinary).times(shares).max(axis=1) < MIN_SIMILARITY))
+    ordinary = ordinary.take(np.flatnonzero(known.similarities(ngrams.matrix(ordinary)).max(axis=1) < MIN_SIMILARITY))
     no_notices = ["", *LOOKALIKES]
     examples, labels = _examples(ngrams, texts + no_notices, np.append(classes, [0] * len(no_notices)), ordinary)
     learning, held_out = (np.flatnonzero((np.arange(len(labels)) % 5 == 4) == part) for part in (False, True))
     weights, bias = _regress(ngrams.matrix(examples.take(learning)), labels[learning], len(templates) + 1)
     sharpness, lean = _calibrate(ngrams.matrix(examples.take(held_out)).times(weights) + bias, labels[held_out])
-    return LicenceModel((UNKNOWN, *templates), ngrams, weights * sharpness, bias * sharpness + lean, shares, classes)
+    return LicenceModel((UNKNOWN, *templates), ngrams, weights * sharpness, bias * sharpness + lean, known)
 
 
 def licence_notices(docs: DataFrame, model: LicenceModel, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -151,7 +170,10 @@ def _paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def _words(texts: pa.Array) -> Words:
-    return Words.split(pc.replace_substring(pc.utf8_lower(texts), "licenc", "licens"), NON_ALPHANUMERIC)
+    """Words in lower case and one spelling. All digits are alike, since a family spans its versions."""
+    words = Words.split(pc.utf8_lower(texts), NON_ALPHANUMERIC)
+    spelled = pc.replace_substring(words.vocabulary, "licenc", "licens")
+    return Words(pc.replace_substring_regex(spelled, "[0-9]", "0"), words.codes)
 
 
 def _numbered_ngrams(texts: pa.Array, known_words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -21,8 +21,26 @@ UNSEEN = {
     "This page is licensed under a Creative Commons Attribution-ShareAlike 4.0 International licence.": "CC-BY-SA",
     "© 2024 Example Ltd - all rights reserved": "proprietary",
     "// SPDX-License-Identifier: MPL-2.0": "MPL",
+    "Licensed under the Mozilla Public License, version 1.1.": "MPL",
+    "Licensed under CC BY 2.5.": "CC-BY",
+    "SPDX-License-Identifier: LGPL-3.0-or-later": "LGPL",
+    "All text is available under the terms of the GNU Free Documentation License.": "GFDL",
+    "The plug-in is licensed under the Eclipse Public License 1.0.": "EPL",
+    "Distributed under the ISC license.": "ISC",
 }
 
+# Licences of no known family, in the very sentences that the templates use.
+FOREIGN = [
+    "Licensed under the Common Public License, version 2.0.",
+    "Licensed under the Artistic License, Version 2.0",
+    "Licensed under the European Union Public Licence, version 1.2.",
+    "Licensed under the Server Side Public License, version 1.",
+    "Released under the Boost 1.0 license.",
+    "Released under the zlib License.",
+    "SPDX-License-Identifier: Artistic-2.0",
+    "SPDX-License-Identifier: OSL-3.0",
+]
+
 HARMLESS = [
     "My driving license expired last May.",
     "The general public has rights, and all of them matter.",
@@ -63,6 +81,10 @@ def test_a_prediction_without_enough_of_a_template_is_reported_but_not_confirmed
     assert summary == [(["CC-BY-ND", "proprietary"], 2, 1)]
 
 
+def test_a_foreign_licence_is_not_confirmed_by_the_words_that_all_notices_share(spark, model):
+    assert rows_of(licence_notices(documents(spark, FOREIGN), model).where("confirmed"), "paragraph", "family") == []
+
+
 def test_a_notice_at_the_end_of_a_very_long_text_is_found(spark, model):
     docs = documents(spark, [prose(Random(3), 20_000) + "\nReleased under the MIT License."])
     assert rows_of(scan_licences(docs, model), "licence") == [("MIT",)]
