@@ -25,10 +25,12 @@ from gatehouse.store.scratch import materialize_and_measure
 
 THRESHOLD = 0.3
 
-_NGRAM_SIZES = (3, 4, 5)
+_NGRAM_SIZES = (3, 4, 5, 6)
 _BUCKETS = 1 << 22
 # One subword is a tiny share of a text. Shares are given per thousand, which keeps vectors near unit length.
 _PER_THOUSAND = 1000.0
+# Every text is padded with this many zero vectors, which bounds the weight of a chance n-gram in a very short one.
+_PADDING = 1000
 # When vectors are handed out, one text's use of a subword is evidence up to this many times.
 _TELLING_USES = 3
 _STEPS = 100
@@ -146,13 +148,13 @@ def _bucket_uses(texts: pa.Array) -> pa.Array:
 
 
 def _bags(texts: pa.Array, buckets: np.ndarray) -> tuple[Ragged, np.ndarray]:
-    """Which of the `buckets` each text fills, and their shares among all its subwords."""
+    """Which of the `buckets` each text fills, and their shares among all its subwords and its padding."""
     words, subwords = _words_and_subwords(texts)
     place_of_bucket = np.full(_BUCKETS, -1, np.int32)
     place_of_bucket[buckets] = np.arange(len(buckets))
     places = place_of_bucket[subwords.values]
     filled, counts = _per_text(words, subwords.holding(places).where(places >= 0)).counted()
-    return filled, _PER_THOUSAND * counts / words.each(subwords.lengths).reduce()[filled.rows]
+    return filled, _PER_THOUSAND * counts / (words.each(subwords.lengths).reduce() + _PADDING)[filled.rows]
 
 
 def _bag_structs(texts: pa.Array, buckets: np.ndarray) -> pa.Array:

@@ -85,6 +85,12 @@ def test_unseen_misspellings_are_caught_through_shared_ngrams(toxicity_model):
     assert (toxicity_model.probabilities(pa.array([clean(random) for _ in range(200)])) < 0.3).all()
 
 
+def test_a_lone_insult_is_enough_but_a_chance_ngram_counts_by_how_often_it_occurs(toxicity_model):
+    assert (toxicity_model.probabilities(pa.array(INSULTS)) >= 0.3).all()
+    never, once, often = toxicity_model.probabilities(pa.array(["", "dark", "dark " * 100]))
+    assert once - never < (often - never) / 2
+
+
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
     docs = documents(spark, ["text"] * 50)
     labels = [(0, 0), (0, 1), (1, None), (2, 7), (99, 1), (None, 1)]
