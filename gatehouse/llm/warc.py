@@ -80,7 +80,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """
     stored = _stored_records(spark, path)
     is_segment = F.map_contains_key("fields", "warc-segment-number")
-    whole = stored.where(~is_segment).unionByName(reassemble(stored.where(is_segment)))
+    can_be_joined = is_segment & F.isnotnull(_origin())
+    fault = F.coalesce("fault", F.when(is_segment, "segment without origin"))
+    whole = stored.where(~can_be_joined).withColumn("fault", fault).unionByName(reassemble(stored.where(can_be_joined)))
 
     has_payload = F.isnull("fault") & ~_field("WARC-Type").eqNullSafe("revisit")
     is_http = F.lower(_field("Content-Type")).startswith("application/http").eqNullSafe(True)
@@ -97,31 +99,30 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def reassemble(segments: DataFrame) -> DataFrame:
-    """Turn the `fields`, `block` and `fault` of segments into those of the records that they were cut from."""
+    """Turn the `fields`, `block` and `fault` of segments into those of the records that they were cut from.
+
+    Copies of a segment are merged before the shuffle, so a record that was stored very often fills no task.
+    """
     number = _field("WARC-Segment-Number").try_cast("int")
-    gathered = (
-        segments.select(_origin().alias("origin"), number.alias("number"), "fields", "block", "fault")
-        .repartition("origin")
-        # Of the copies of a segment an intact one is kept.
-        .groupBy("origin", "number")
-        .agg(F.min_by(F.struct("fields", "block", "fault"), F.struct("fault", F.crc32("block"))).alias("kept"))
-        .select("origin", "number", "kept.*")
-        .groupBy("origin")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("number", "block"))).alias("parts"),
-            F.min_by("fields", F.zeroifnull("number")).alias("fields"),
-            F.max_by(_field("WARC-Segment-Total-Length").try_cast("bigint"), "number").alias("stated_length"),
-            F.sum(F.length("block")).alias("length"),
-            F.min("fault").alias("fault"),
-        )
+    segment = F.struct(number.alias("number"), "fault", F.col("block").cast("string").alias("block"))
+    gathered = segments.groupBy(_origin()).agg(
+        F.sort_array(F.collect_set(segment)).alias("variants"),
+        F.min_by("fields", F.struct(F.zeroifnull(number), "fault")).alias("fields"),
+        F.max_by(_field("WARC-Segment-Total-Length").try_cast("bigint"), number).alias("stated_length"),
     )
+
+    def is_first(variant: Column, place: Column) -> Column:
+        """Of differing copies of a segment an intact one sorts first."""
+        return (place == 0) | ~variant["number"].eqNullSafe(F.get("variants", place - 1)["number"])
+
     is_complete = (F.col("parts.number") == F.sequence(F.lit(1), F.size("parts"))) & F.isnotnull("stated_length")
-    fault = F.coalesce(
-        "fault",
-        F.when(~is_complete, "missing segment").when(F.col("length") != F.col("stated_length"), "wrong total length"),
+    is_misstated = F.length("block") != F.col("stated_length")
+    fault = F.when(~is_complete, "missing segment").when(is_misstated, "wrong total length")
+    return (
+        gathered.withColumn("parts", F.filter("variants", is_first))
+        .withColumn("block", F.array_join("parts.block", "").cast("binary"))
+        .select("fields", "block", F.coalesce(F.array_min("parts.fault"), fault).alias("fault"))
     )
-    block = F.array_join(F.col("parts.block").cast("array<string>"), "").cast("binary")
-    return gathered.select("fields", block.alias("block"), fault.alias("fault"))
 
 
 def page_index(archived: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from gatehouse.llm.warc import page_index, read_warc, write_warc
 from gatehouse.llm.warc_format import records, unchunked
 from tests.llm.support import by_id, prose, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 PAGES = {"page_id": "bigint", "url": "string", "html": "string"}
 
@@ -93,6 +93,23 @@ def test_scattered_segments_are_reassembled_and_damage_is_named(spark, tmp_path)
     ]
 
 
+def test_an_intact_copy_mends_a_cut_segment_and_nameless_segments_stay_apart(spark, tmp_path):
+    nameless = [record(block, "WARC-Segment-Number: 1", "WARC-Segment-Total-Length: 1") for block in (b"a", b"b")]
+    Path(tmp_path, "a.warc").write_bytes(b"".join([*nameless, segments("mended")[1][:-6]]))
+    Path(tmp_path, "b.warc").write_bytes(b"".join(segments("mended")))
+    assert rows_of(read_warc(spark, str(tmp_path)), "record_id", "payload", "fault") == [
+        *[(None, None, "segment without origin")] * 2,
+        ("mended", b"hello, my world", None),
+    ]
+
+
+def test_a_flood_of_copies_is_merged_before_it_is_shuffled(spark, tmp_path):
+    Path(tmp_path, "flood.warc").write_bytes(b"".join(segments("popular")) * 2000)
+    found = read_warc(spark, str(tmp_path))
+    assert rows_of(found, "payload") == [(b"hello, my world",)]
+    assert "partial_collect_set" in plan_of(found).partition("hashpartitioning")[0]
+
+
 @pytest.mark.parametrize(
     "body", [b"", b"2\r\nab\r\n", b"3\r\nab\r\n0\r\n\r\n", b"-1\r\n\r\n0\r\n\r\n", b"0x1\r\na\r\n0\r\n"]
 )
