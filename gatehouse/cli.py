@@ -12,7 +12,8 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from gatehouse.functions.times import DAY, HOUR, MINUTE, SECOND, utc
-from gatehouse.jobs import PACKAGES, Job, all_jobs, jobs_in
+from gatehouse.jobs import PACKAGES, Job, all_jobs, jobs_in, trigger
+from gatehouse.plans.audits import gate_status
 from gatehouse.plans.full_run import run_warehouse, table_counts
 from gatehouse.plans.intake import open_inbox
 from gatehouse.plans.marts import gate_analysis_mart, throughput_mart
@@ -66,7 +67,7 @@ def _list_jobs() -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     given = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(options.job)}
-    _deliver(options.job(spark, **given), options.output_dir)
+    _deliver(trigger(options.job, spark, **given), options.output_dir)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -86,6 +87,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     create_views(warehouse)
     throughput_mart(warehouse).createOrReplaceTempView(THROUGHPUT_MART.name)
     gate_analysis_mart(warehouse).createOrReplaceTempView(GATE_ANALYSIS_MART.name)
+    gate_status(warehouse).createOrReplaceTempView("gate_status")
     _deliver(spark.sql(options.statement), options.output_dir)
 
 

@@ -1,11 +1,13 @@
-"""Finding the library's jobs: the public functions that take a session and a data folder."""
+"""Finding and triggering the library's jobs: the public functions that take a session and a data folder."""
 
 import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from gatehouse.store.warehouse import Warehouse
 
 Job = Callable[..., DataFrame]
 
@@ -23,6 +25,14 @@ def all_jobs() -> dict[str, Job]:
     return {name: job for package in PACKAGES for name, job in jobs_in(package).items()}
 
 
+def trigger(job: Job, spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, **options) -> DataFrame:
+    """Run a job. On a warehouse its start, end and outcome go into the run log, under a new run id."""
+    if warehouse_dir is None:
+        return job(spark, data_dir, **options)
+    with Warehouse(spark, warehouse_dir).log.new_run(job.__name__).job(job.__name__):
+        return job(spark, data_dir, warehouse_dir=warehouse_dir, **options)
+
+
 def _is_job(name: str, value: object) -> bool:
     if name.startswith("_") or not inspect.isfunction(value):
         return False

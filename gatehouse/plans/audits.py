@@ -1,14 +1,15 @@
-"""The audit of dimension loads, derived from the landed rows as a whole."""
+"""Audits of what the loads have done: every dimension load, and how far each gate's passages have come."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gatehouse.entities import ENTITIES, Entity
+from gatehouse.entities import ENTITIES, GATE, Entity
 from gatehouse.functions.keys import row_hash
-from gatehouse.operators.history import load_order
-from gatehouse.schemas import TableLayout
+from gatehouse.operators.history import START, load_order
+from gatehouse.plans.marts import gate_analysis_mart, throughput_mart
+from gatehouse.schemas import FACT_ERRORS, FACTS, TableLayout, dimension_of
 from gatehouse.sources.tables import InputTables
 from gatehouse.store.warehouse import Warehouse
 
@@ -64,3 +65,31 @@ def dimension_run_audit(spark: SparkSession, data_dir: str, warehouse_dir: str |
     audit = Warehouse.at(spark, warehouse_dir).table(DIMENSION_RUNS)
     audit.overwrite(counts)
     return audit.read()
+
+
+def gate_status(warehouse: Warehouse) -> DataFrame:
+    """For each gate with a loaded passage, its stored `facts` and `errors` beside what both marts hold of it.
+
+    `minutes` and `peak_throughput` come from the throughput mart, with `gate_since`, the start of the version that
+    it names. `card_days` and `rated_throughput` come from the analysis mart. They are null until a mart has the gate.
+    """
+
+    def counted(layout: TableLayout, name: str) -> DataFrame:
+        return warehouse.read(layout).groupBy(F.col("dm_gate_key").alias("gate_key")).agg(F.count("*").alias(name))
+
+    starts = warehouse.read(dimension_of(GATE)).select("dm_gate_id", F.col(START).alias("gate_since"))
+    minutes = (
+        throughput_mart(warehouse)
+        .groupBy("gate_key", "dm_gate_id")
+        .agg(F.count("*").alias("minutes"), F.max("throughput").alias("peak_throughput"))
+        .join(starts, "dm_gate_id", "left")
+        .drop("dm_gate_id")
+    )
+    days = gate_analysis_mart(warehouse).groupBy("gate_key", "rated_throughput").agg(F.sum("cards").alias("card_days"))
+    return (
+        counted(FACTS, "facts")
+        .join(counted(FACT_ERRORS, "errors"), "gate_key", "full")
+        .fillna(0, ["facts", "errors"])
+        .join(minutes, "gate_key", "left")
+        .join(days, "gate_key", "left")
+    )

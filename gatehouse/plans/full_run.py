@@ -113,6 +113,5 @@ def _run_plan(spark: SparkSession, run: Run, due: dict[str, Callable], plan: Pla
         for part in plan:
             _run_plan(spark, run, due, part)
     elif plan in due:
-        run.record(plan, "started")
-        with run.step(plan):
+        with run.job(plan):
             due[plan]()

@@ -43,6 +43,13 @@ class Run:
             raise
         self.record(name, "succeeded", details, started_at)
 
+    @contextmanager
+    def job(self, name: str) -> Iterator[dict]:
+        """A step whose start is logged at once, so that a job that is killed still leaves a trace."""
+        self.record(name, "started")
+        with self.step(name) as details:
+            yield details
+
     def record(
         self, step: str, outcome: str, details: dict | None = None, started_at: datetime | None = None
     ) -> None:

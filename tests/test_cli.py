@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from gatehouse.cli import main
 from gatehouse.jobs import all_jobs
@@ -28,6 +29,15 @@ def test_a_mart_does_not_depend_on_when_it_is_refreshed(spark, odd_dir, tmp_path
     assert_matches_spec(spark.read.parquet(output_dir), "throughput_mart_refresh", odd_dir)
 
 
+def test_a_job_on_a_warehouse_logs_its_start_and_its_outcome(spark, odd_dir, tmp_path, warehouse):
+    command = ["run", "dimension_run_audit", "--warehouse-dir", warehouse.folder.path, "--data-dir"]
+    with pytest.raises(AnalysisException):
+        main([*command, str(tmp_path / "nowhere")])
+    main([*command, odd_dir])
+    outcomes = [outcome for _, outcome in rows_of(warehouse.log.read(), "run_id", "outcome")]
+    assert outcomes == ["failed", "started", "started", "succeeded"]
+
+
 def test_a_misspelled_option_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["run", "gate_silence_gaps", "--data-dir", "anywhere", "--longest-pause", "long"])
@@ -59,3 +69,5 @@ def test_message_files_and_csv_files_become_facts(tmp_path, warehouse, capsys):
     star = "fk_passage JOIN dm_gate USING (dm_gate_id) JOIN dm_date ON dm_date.id = dm_date_id"
     main(["sql", *target, f"SELECT state, day_name FROM {star}"])
     assert "|working|  Monday|" in capsys.readouterr().out
+    main(["sql", *target, "SELECT concat_ws(' ', facts, errors, minutes, rated_throughput) FROM gate_status"])
+    assert "1 0 1 30|" in capsys.readouterr().out
