@@ -53,7 +53,7 @@ _UNMARKED = "direct"
 _WRITES_PER_SUMMARY = 16
 
 # Some clusters turn this off, which would make every write invisible.
-_WRITES_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+WRITES_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class Batch(NamedTuple):
@@ -227,7 +227,7 @@ class StoredTable:
             # Few files for a quiet day, while a busy day is still split over many tasks.
             rows = rows.hint("rebalance", self.partition_by)
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.option(_WRITES_SUCCESS_FILE, True)
+        writer = rows.observe(written, F.count("*").alias("rows")).write.option(WRITES_SUCCESS_FILE, True)
         writer.parquet(target.path, partitionBy=self.partition_by)
         self.own_writes.add(target.path)
         return written.get["rows"]
