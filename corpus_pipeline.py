@@ -2,10 +2,11 @@
 
 Each stage takes the documents that the one before it kept, and the data folder for its other tables. All but the
 last return the columns that they were given. `run` stores every stage's result, so a lost executor never sends
-the work back beyond the stage that is running.
+the work back beyond the stage that is running. With `run_resumably` that also holds if the whole job is killed.
 """
 
 import argparse
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,12 @@ from gatehouse.llm.decontamination import drop_contaminated
 from gatehouse.llm.jaccard_join import drop_near_duplicates
 from gatehouse.llm.mixing import apply_mix, plan_mix
 from gatehouse.llm.quality import drop_poor_documents, fit_quality
-from gatehouse.llm.queries import N_SHARDS, cyclic_weights, read_table, training_labels
+from gatehouse.llm.queries import N_SHARDS, cyclic_weights, read_table, table_path, training_labels
 from gatehouse.llm.sharding import shuffle_into_shards, write_shards
 from gatehouse.session import build_session
+from gatehouse.store.files import Folder
 from gatehouse.store.scratch import Passes, scratch_space
+from gatehouse.store.tables import WRITES_SUCCESS_FILE
 
 # Documents are cut only between blocks, so a block is about as long as a training sequence.
 MIX_BLOCK_WORDS = 1024
@@ -80,13 +83,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like `run`, but every stage's table stays in `work_dir`, and another call goes on after the last finished one.
+
+    Tables are filed under a stamp of the input files, so once these have changed all stages run anew.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), Folder(spark, work_dir) / _input_stamp(spark, sf_dir)
+    for name, stage in STAGES:
+        if finished := folder.glob(f"{name}-*/_SUCCESS"):
+            table = folder / finished[0].removesuffix("/_SUCCESS")
+        else:
+            table = folder / f"{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.option(WRITES_SUCCESS_FILE, True).parquet(table.path)
+        docs = spark.read.parquet(table.path)
+    return docs
+
+
+def _input_stamp(spark: SparkSession, sf_dir: str) -> str:
+    """A hash of the names, sizes and times of all input files. Their contents are not read."""
+    tables = [table_path(sf_dir, name) for name in ("documents", "labels", "benchmark")]
+    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder of the tables documents, labels and benchmark")
     parser.add_argument("output_dir", help="a new folder for the shards")
+    parser.add_argument("--work-dir", help="a shared folder that keeps each stage's table, to restart from")
     options, spark = parser.parse_args(arguments), build_session()
+    data_dir, work_dir = options.data_dir, options.work_dir
     with scratch_space(spark):
-        write_shards(run(spark, options.data_dir), options.output_dir)
+        write_shards(run_resumably(spark, data_dir, work_dir) if work_dir else run(spark, data_dir), options.output_dir)
 
 
 if __name__ == "__main__":
