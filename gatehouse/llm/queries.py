@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatehouse.llm.decontamination import find_contamination
+from gatehouse.llm.fingerprints import fingerprint_documents
 from gatehouse.llm.jaccard_join import jaccard_components
 from gatehouse.llm.licences import fit_licences, scan_licences
 from gatehouse.llm.mixing import plan_mix
@@ -95,6 +96,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's winnowed hashes and their positions."""
+    return fingerprint_documents(read_table(spark, data_dir, "documents")).select("doc_id", "fingerprint.*")
+
+
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document states."""
     docs = read_table(spark, data_dir, "documents")

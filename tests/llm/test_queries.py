@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gatehouse.llm import queries
+from gatehouse.llm.__main__ import main
 from tests.llm.support import by_id, documents, prose
 from tests.support import rows_of
 
@@ -82,6 +83,13 @@ def test_every_pre_token_of_the_sample_has_tokens(spark, small_dir):
         assert counts["n_tokens"] >= counts["n_pre_tokens"] == len(re.findall(" +", " " + row["text"]))
 
 
+def test_the_command_line_writes_a_whole_result(spark, small_dir, tmp_path):
+    main(["document_fingerprints", small_dir, str(tmp_path / "out")])
+    found = by_id(spark.read.parquet(str(tmp_path / "out")))
+    assert found.keys() == {row["doc_id"] for row in table(small_dir, "documents")}
+    assert all(len(row["hashes"]) == len(row["positions"]) > 0 for row in found.values())
+
+
 def test_each_filtering_stage_drops_its_own_case_and_no_other(spark, medium_dir):
     random = Random(1)
     clean = [prose(random, 40) for _ in range(20)]
