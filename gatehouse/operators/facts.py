@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.entities import GATE, PASSCARD, Entity
-from gatehouse.functions.keys import utc_date_id, utc_time_id
+from gatehouse.functions.keys import surrogate_key, utc_date_id, utc_time_id
 from gatehouse.operators.history import END, START
-from gatehouse.operators.lookups import lookup
+from gatehouse.operators.lookups import lookup, sift
 from gatehouse.operators.passages import unique_passages
 
 # Gives an entity's versions with their attributes, effective dates and surrogate keys.
@@ -27,6 +27,31 @@ def first_per_id(rows: DataFrame) -> DataFrame:
     return rows.groupBy("id").agg(*firsts)
 
 
+def id_hash() -> Column:
+    """Eight bytes that stand in for an id in a shuffle. Only unequal hashes prove anything."""
+    return F.xxhash64("id")
+
+
+def repeated_hashes(rows: DataFrame) -> DataFrame:
+    """Each `id_hash` that several rows have."""
+    return rows.groupBy(id_hash().alias("id_hash")).count().where(F.col("count") > 1).select("id_hash")
+
+
+def distinct_ids(rows: DataFrame) -> DataFrame:
+    """Every id once. Only those that may be repeated are shuffled in full."""
+    doubtful, single = sift(rows.select("id"), id_hash(), repeated_hashes(rows))
+    return single.union(doubtful.distinct())
+
+
+def derived_keys() -> dict[str, Column]:
+    """The wide columns of a fact that follow from its others, and so need not go through a shuffle."""
+    keys = {"dm_time_id": utc_time_id("event_ts")}
+    for entity in (GATE, PASSCARD):
+        key, since = F.col(f"dm_{entity.key}"), F.col(entity.since)
+        keys[entity.surrogate_key] = F.when(since.isNotNull(), surrogate_key(key, since))
+    return keys
+
+
 def with_fact_keys(passages: DataFrame, dimensions: Dimensions, *attributes: str) -> DataFrame:
     """Resolve passages against the open versions of gates and cards, and add `reasons`.
 
@@ -36,7 +61,6 @@ def with_fact_keys(passages: DataFrame, dimensions: Dimensions, *attributes: str
         current = dimensions(entity).where(F.isnull(END))
         keys = current.select(
             F.col(entity.key).alias(f"dm_{entity.key}"),
-            entity.surrogate_key,
             F.col(START).alias(entity.since),
             *(name for name in attributes if name in entity.attributes),
         )
@@ -44,7 +68,7 @@ def with_fact_keys(passages: DataFrame, dimensions: Dimensions, *attributes: str
     return passages.withColumns(
         {
             "dm_date_id": utc_date_id("event_ts"),
-            "dm_time_id": utc_time_id("event_ts"),
+            **derived_keys(),
             "reasons": reasons(F.isnull(GATE.since), F.isnull(PASSCARD.since)),
         }
     )

@@ -1,11 +1,14 @@
 """Joins from events to dimensions that grow with the data and may have hot keys."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.functions.parsing import evaluated_once
 from gatehouse.operators.history import END, START
 
+# The most 64-bit words in the bitmap of `sift`, which bounds its broadcast. A million hashes set 3% of the bits.
+_SIEVE_WORDS = 2**19
+
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join `rows` to a dimension without forcing a strategy.
@@ -67,3 +70,22 @@ def not_stored(rows: DataFrame, stored: DataFrame, on: list[str]) -> DataFrame:
     """
     repeated = stored.select(*on).join(rows.select(*on), on, "left_semi")
     return rows.join(repeated, on, "left_anti")
+
+
+def sift(rows: DataFrame, key_hash: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide rows, without shuffling them, into those whose hash may be wanted and those whose hash is not.
+
+    `wanted` has one column of 64-bit hashes, which reach the scan as a bitmap of bounded size. The more there
+    are, the more other rows fall into the first part too, so that part still needs an exact treatment.
+    """
+
+    def word(value: Column) -> Column:
+        return F.shiftright(value, 6).bitwiseAND(_SIEVE_WORDS - 1)
+
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), value.bitwiseAND(63).cast("int"))
+
+    listed = F.col(wanted.columns[0])
+    bitmap = F.broadcast(wanted.groupBy(word(listed).alias("_word")).agg(F.bit_or(bit(listed)).alias("_bits")))
+    is_set = (word(key_hash) == F.col("_word")) & (bit(key_hash).bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")

@@ -4,17 +4,27 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatehouse.entities import GATE, PASSCARD, Entity
 from gatehouse.functions.codes import is_complete
 from gatehouse.functions.keys import utc_date_id
 from gatehouse.functions.times import utc, utc_date
-from gatehouse.operators.facts import Dimensions, first_per_id, is_fact, reasons, with_fact_keys
-from gatehouse.operators.history import START
-from gatehouse.operators.lookups import lookup, not_stored
-from gatehouse.operators.passages import unique_passages, without_floods
+from gatehouse.operators.facts import (
+    Dimensions,
+    derived_keys,
+    distinct_ids,
+    first_per_id,
+    id_hash,
+    is_fact,
+    reasons,
+    repeated_hashes,
+    with_fact_keys,
+)
+from gatehouse.operators.history import END, START
+from gatehouse.operators.lookups import lookup, not_stored, sift
+from gatehouse.operators.passages import without_floods
 from gatehouse.plans.dimensions import import_dimension, landed_dimensions, stored_dimensions
 from gatehouse.schemas import FACT_ERRORS, FACTS, LANDED_PASSAGES, PASSAGE, STAGED_PASSAGES, dimension_of
 from gatehouse.session import run_together
@@ -22,12 +32,19 @@ from gatehouse.sources.imports import import_in_parts, import_table, periods
 from gatehouse.sources.tables import InputTables
 from gatehouse.store.key_index import KeyIndex
 from gatehouse.store.run_log import Run
-from gatehouse.store.scratch import materialize, temporary_table
-from gatehouse.store.tables import Mark, distinct_days
+from gatehouse.store.scratch import materialize, materialize_and_measure, temporary_table
+from gatehouse.store.tables import Mark, StoredTable, distinct_days
 from gatehouse.store.warehouse import Warehouse
 
 FIRST_LOAD_ENDS = utc("2024-03-18")
 
+# The setting that holds the most gates, or cards, whose keys a load sends to every executor, and its default.
+BROADCAST_KEYS_SETTING = "spark.gatehouse.maxBroadcastKeys"
+BROADCAST_KEYS = 2_000_000
+
+# A day that has this share of a staged file is written from there, so that no file falls into more than 16.
+_LARGE_DAY_SHARE = 1 / 16
+
 
 def import_passages(warehouse: Warehouse, inputs: InputTables) -> None:
     """Take over the input's landed passages that the warehouse does not have yet."""
@@ -35,8 +52,15 @@ def import_passages(warehouse: Warehouse, inputs: InputTables) -> None:
 
 
 def loaded_ids(warehouse: Warehouse) -> KeyIndex:
-    """The ids of all facts and errors."""
-    return warehouse.index("passage_ids", {"id": "string"}, warehouse.table(FACTS), warehouse.table(FACT_ERRORS))
+    """The hashed ids of all facts and errors, each with the day under which to look for the id itself."""
+    return warehouse.index(
+        "passage_id_hashes",
+        {"id_hash": "bigint", "dm_date_id": "int"},
+        warehouse.table(FACTS),
+        warehouse.table(FACT_ERRORS),
+        id_hash=id_hash(),
+        dm_date_id=utc_date_id("event_ts"),
+    )
 
 
 def load_facts(warehouse: Warehouse, ids_may_be_reused: bool = True, through: int | None = None) -> None:
@@ -57,8 +81,8 @@ def load_facts(warehouse: Warehouse, ids_may_be_reused: bool = True, through: in
         after = staging.mark(end.source)
         counts.update(old_mark=after, new_mark=end.position)
         if end.position > after and landing.has_grown(after):
-            new = _not_loaded(warehouse, first_per_id(landing.read_written(after, end.position)), ids_may_be_reused)
-            counts["rows"] = staging.overwrite(with_fact_keys(new, stored_dimensions(warehouse)), end)
+            new = _not_loaded(warehouse, landing.read_written(after, end.position), ids_may_be_reused)
+            counts["rows"] = staging.overwrite(with_fact_keys(new, partial(_open_versions, warehouse)), end)
     _publish_staged(warehouse, run)
 
 
@@ -86,9 +110,15 @@ def catch_up_facts(
 
 
 def check_balance(warehouse: Warehouse) -> None:
-    """Raise an error unless every landed id is, once, a fact or an error, and nothing else is."""
+    """Raise an error unless every landed id is, once, a fact or an error, and nothing else is.
+
+    The exact numbers of ids and a 128-bit checksum over them must agree. Only if they don't are the tables
+    joined id by id, to name a passage.
+    """
     landed = warehouse.read(LANDED_PASSAGES).select("id", F.lit(0).alias("is_loaded"))
     facts, errors = (warehouse.read(layout).select("id", F.lit(1)) for layout in (FACTS, FACT_ERRORS))
+    if _summary(distinct_ids(landed)) == _summary(facts.union(errors)):
+        return
     is_sound = (F.sum("is_loaded") == 1) & (F.min("is_loaded") == 0)
     if stray := landed.union(facts).union(errors).groupBy("id").agg(is_sound.alias("sound")).where("NOT sound").first():
         raise ValueError(f"landing, facts and errors disagree, for example on passage {stray.id}")
@@ -154,11 +184,10 @@ def fact_error_replay(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     failed = materialize(_first_attempts(without_floods(complete), dimensions).where(~is_fact()).distinct())
 
     _publish_staged(warehouse, warehouse.log.new_run("load_facts"))
-    stored = loaded_ids(warehouse)
     run_together(
         spark,
-        partial(facts.append, _first_attempts(stored.unseen(unique_passages(complete)), dimensions).where(is_fact())),
-        partial(errors.append, stored.unseen(failed)),
+        partial(facts.append, _first_attempts(_not_loaded(warehouse, complete), dimensions).where(is_fact())),
+        partial(errors.append, _not_loaded(warehouse, failed)),
         *(partial(import_dimension, warehouse, inputs, entity) for entity in (GATE, PASSCARD)),
     )
     replay_errors(warehouse)
@@ -187,11 +216,32 @@ def _publish_staged(warehouse: Warehouse, run: Run) -> None:
         staged = staging.read()
         counts["facts"], counts["errors"] = loaded_ids(warehouse).alongside(
             staged,
-            partial(facts.append, staged.where(is_fact()), mark),
+            partial(facts.append, _facts_by_day(staged, facts), mark, gathered=True),
             partial(errors.append, staged.where(~is_fact()), mark),
         )
 
 
+def _facts_by_day(staged: DataFrame, facts: StoredTable) -> DataFrame:
+    """The staged facts, gathered for writing. Only those that lie among the rows of other days are shuffled."""
+    place = F.xxhash64("file", "dm_date_id")
+    rows = staged.withColumn("file", F.xxhash64("_metadata.file_name")).where(is_fact())
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("file"))
+    shares = rows.groupBy("file", "dm_date_id").count().select(place.alias("place"), share.alias("share"))
+    together, scattered = sift(rows, place, shares.where(F.col("share") >= _LARGE_DAY_SHARE).select("place"))
+    keys = derived_keys()
+    narrow = [name for name in facts.columns if name not in keys]
+    gathered = together.select(*narrow).union(facts.gather(scattered.select(*narrow)))
+    # In this order equal surrogate keys lie side by side, and compress however many gates and cards there are.
+    return gathered.sortWithinPartitions("dm_date_id", "dm_gate_key", "dm_passcard_key").withColumns(keys)
+
+
+def _open_versions(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    """A load needs two numbers of each, which up to a bound cost less to broadcast than its passages to shuffle."""
+    current = warehouse.read(dimension_of(entity)).where(F.isnull(END))
+    most = int(warehouse.spark.conf.get(BROADCAST_KEYS_SETTING, str(BROADCAST_KEYS)))
+    return F.broadcast(current) if current.count() <= most else current
+
+
 def _replay_if_dimensions_changed(warehouse: Warehouse) -> None:
     """Errors can only resolve against other gates and cards than those that they failed with."""
     folder = warehouse.table(FACT_ERRORS).folder
@@ -201,11 +251,33 @@ def _replay_if_dimensions_changed(warehouse: Warehouse) -> None:
         folder.note(note)
 
 
-def _not_loaded(warehouse: Warehouse, passages: DataFrame, ids_may_be_reused: bool) -> DataFrame:
-    if ids_may_be_reused:
-        return loaded_ids(warehouse).unseen(passages)
-    same_days = warehouse.table(FACTS).read(distinct_days(passages, utc_date_id("event_ts")))
-    return not_stored(passages, same_days.select("id").union(warehouse.read(FACT_ERRORS).select("id")), ["id"])
+def _not_loaded(warehouse: Warehouse, landed: DataFrame, ids_may_be_reused: bool = True) -> DataFrame:
+    """The first row of each id that is neither a fact nor an error yet.
+
+    A row whose hashed id occurs nowhere else is new for certain, and stays where it is. The others are shuffled
+    and compared by their real ids.
+    """
+    if not ids_may_be_reused:
+        firsts = first_per_id(landed)
+        return not_stored(firsts, _stored_ids(warehouse, distinct_days(firsts, utc_date_id("event_ts"))), ["id"])
+
+    index, ambiguous, stored = loaded_ids(warehouse), repeated_hashes(landed), landed.select("id").limit(0)
+    if index.catch_up():
+        hits, found = materialize_and_measure(index.matching(landed), hits=F.count("*"))
+        if found["hits"]:
+            ambiguous = ambiguous.union(hits.select("id_hash"))
+            stored, _ = sift(_stored_ids(warehouse, distinct_days(hits)), id_hash(), hits.select("id_hash"))
+    doubtful, new = sift(landed, id_hash(), ambiguous)
+    return new.unionByName(first_per_id(doubtful).join(stored, "id", "left_anti"))
+
+
+def _stored_ids(warehouse: Warehouse, days: Sequence[int]) -> DataFrame:
+    """The ids of some days' facts and of all errors."""
+    return warehouse.table(FACTS).read(days).select("id").union(warehouse.read(FACT_ERRORS).select("id"))
+
+
+def _summary(ids: DataFrame) -> tuple:
+    return tuple(ids.agg(F.count("*"), *(F.bit_xor(F.xxhash64(F.lit(seed), "id")) for seed in (1, 2))).first())
 
 
 def _first_attempts(passages: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -150,7 +150,10 @@ FACTS = TableLayout(
 )
 
 FACT_ERRORS = TableLayout("target", "error_fk_passage", PASSAGE | _PUBLISHED | {"reasons": "string"})
-STAGED_PASSAGES = TableLayout("staging", "fk_passage", FACTS.columns | FACT_ERRORS.columns)
+
+# A staged row names its versions by their starts. The wide keys that follow from these are added on publishing.
+_STAGED = {name: kind for name, kind in FACTS.columns.items() if name not in ("dm_gate_id", "dm_passcard_id")}
+STAGED_PASSAGES = TableLayout("staging", "fk_passage", _STAGED | FACT_ERRORS.columns)
 
 BUILDINGS = TableLayout("target", "dm_building", INPUT_TABLES["buildings"])
 POSITIONS = TableLayout("target", "dm_position", INPUT_TABLES["job_positions"])

@@ -4,7 +4,8 @@ from collections.abc import Callable, Sequence
 from functools import cached_property, partial, reduce
 from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gatehouse.schemas import Columns, ddl
 from gatehouse.session import run_together
@@ -19,11 +20,11 @@ class KeyIndex:
     """A narrow copy of all that was appended to some tables, as a Spark table bucketed by its first column.
 
     It catches up when it is asked. An attempt that was cut off may leave rows twice, which does no harm, so
-    its appends need not be atomic.
+    its appends need not be atomic. Columns that the tables don't have are `derived` from their rows.
     """
 
-    def __init__(self, folder: Folder, columns: Columns, tables: Sequence[StoredTable]):
-        self.folder, self.columns, self.tables = folder, columns, tables
+    def __init__(self, folder: Folder, columns: Columns, tables: Sequence[StoredTable], **derived: Column):
+        self.folder, self.columns, self.tables, self.derived = folder, columns, tables, derived
         self.spark, self.key = folder.spark, next(iter(columns))
 
     def matching(self, rows: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ class KeyIndex:
         if not self.catch_up():
             return empty_rows(self.spark, self.columns)
         name, buckets = self._declared
-        keys = rows.select(self.key).distinct().repartition(buckets, self.key)
+        keys = rows.select(self._column(self.key)).distinct().repartition(buckets, self.key)
         return self.spark.table(name).join(keys.hint("shuffle_hash"), self.key, "left_semi")
 
     def unseen(self, rows: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ class KeyIndex:
         indexed = [int(version) for version in notes[-1].split("-")[1:]] if notes else [0] * len(versions)
         if versions != indexed:
             gains = map(StoredTable.read_written, self.tables, indexed, versions)
-            self._insert(reduce(DataFrame.union, (rows.select(*self.columns) for rows in gains)))
+            self._insert(reduce(DataFrame.union, map(self._entries, gains)))
             self._note(versions)
         return any(versions)
 
@@ -55,13 +56,19 @@ class KeyIndex:
         If this is cut off, the index may be ahead of the tables, so it must be repeated before the index is asked.
         """
         self.catch_up()
-        *written, _ = run_together(self.spark, *writes, partial(self._insert, rows))
+        *written, _ = run_together(self.spark, *writes, partial(self._insert, self._entries(rows)))
         self._note([table.version() for table in self.tables])
         return written
 
-    def _insert(self, rows: DataFrame) -> None:
+    def _column(self, name: str) -> Column:
+        return self.derived[name].alias(name) if name in self.derived else F.col(name)
+
+    def _entries(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*map(self._column, self.columns))
+
+    def _insert(self, entries: DataFrame) -> None:
         name, buckets = self._declared
-        rows.select(*self.columns).repartition(buckets, self.key).write.insertInto(name)
+        entries.repartition(buckets, self.key).write.insertInto(name)
 
     def _note(self, versions: list[int]) -> None:
         self.folder.note("_through-" + "-".join(f"{version:09d}" for version in versions))

@@ -55,6 +55,9 @@ _WRITES_PER_SUMMARY = 16
 # Some clusters turn this off, which would make every write invisible.
 WRITES_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# Ids and hashes are most of what is stored, and Spark's default codec leaves such text as long as it is.
+COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 class Batch(NamedTuple):
     """One write, as spelled in the name of its folder, and the partitions that it filled."""
@@ -78,6 +81,7 @@ class StoredTable:
     """A table with one writer at a time, optionally partitioned by an integer such as a date id.
 
     The three write methods return the number of rows written, and add their folders to `own_writes`.
+    They first `gather` the rows, unless told that these are `gathered` already.
     """
 
     def __init__(
@@ -88,15 +92,19 @@ class StoredTable:
         self.partition_by = partition_by
         self.own_writes = set() if own_writes is None else own_writes
 
-    def append(self, rows: DataFrame, mark: Mark | None = None) -> int:
-        return self._write(rows, APPEND, mark)
+    def append(self, rows: DataFrame, mark: Mark | None = None, gathered: bool = False) -> int:
+        return self._write(rows if gathered else self.gather(rows), APPEND, mark)
 
-    def overwrite(self, rows: DataFrame, mark: Mark | None = None) -> int:
-        return self._write(rows, OVERWRITE, mark)
+    def overwrite(self, rows: DataFrame, mark: Mark | None = None, gathered: bool = False) -> int:
+        return self._write(rows if gathered else self.gather(rows), OVERWRITE, mark)
 
-    def overwrite_partitions(self, rows: DataFrame, mark: Mark | None = None) -> int:
+    def overwrite_partitions(self, rows: DataFrame, mark: Mark | None = None, gathered: bool = False) -> int:
         """Replace the partitions that occur in `rows` and keep the others."""
-        return self._write(rows, OVERWRITE_PARTITIONS, mark)
+        return self._write(rows if gathered else self.gather(rows), OVERWRITE_PARTITIONS, mark)
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows by partition: few files for a quiet day, while a busy day is still split over many tasks."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
     def batches(self) -> list[Batch]:
         """The finished writes, oldest first."""
@@ -223,12 +231,9 @@ class StoredTable:
         version = self._next_version()
         target = self.folder / Batch(version, mode, mark or Mark(_UNMARKED, version)).folder
         rows = rows.selectExpr(*_typed(self.columns))
-        if self.partition_by:
-            # Few files for a quiet day, while a busy day is still split over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.option(WRITES_SUCCESS_FILE, True)
-        writer.parquet(target.path, partitionBy=self.partition_by)
+        writer.options(**COMPRESSION).parquet(target.path, partitionBy=self.partition_by)
         self.own_writes.add(target.path)
         return written.get["rows"]
 

@@ -2,7 +2,7 @@
 
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from gatehouse.schemas import Columns, TableLayout
 from gatehouse.session import configure
@@ -39,8 +39,8 @@ class Warehouse:
     def keyed_table(self, layout: TableLayout, key: list[str]) -> KeyedTable:
         return KeyedTable(self.folder / layout.layer / layout.name, layout.columns, key, layout.partition_by)
 
-    def index(self, name: str, columns: Columns, *tables: StoredTable) -> KeyIndex:
-        return KeyIndex(self.folder / "indexes" / name, columns, tables)
+    def index(self, name: str, columns: Columns, *tables: StoredTable, **derived: Column) -> KeyIndex:
+        return KeyIndex(self.folder / "indexes" / name, columns, tables, **derived)
 
     def read(self, layout: TableLayout) -> DataFrame:
         return self.table(layout).read()
