@@ -22,13 +22,13 @@ from gatehouse.entities import PASSCARD, PERSON
 from gatehouse.functions.keys import row_hash
 from gatehouse.functions.times import EPOCH
 from gatehouse.operators.history import END, START
-from gatehouse.operators.lookups import lookup, lookup_as_of
+from gatehouse.operators.lookups import lookup, lookup_as_of, sift
 from gatehouse.plans.dimensions import import_dimension, merge_landed_rows
 from gatehouse.plans.facts import catch_up_facts, load_facts, loaded_ids
 from gatehouse.plans.marts import refresh_throughput_mart
 from gatehouse.plans.restatement import HOLDER_FACTS, load_holder_facts
 from gatehouse.schemas import TableLayout
-from gatehouse.session import run_together
+from gatehouse.session import run_together, with_settings
 from gatehouse.sources.tables import InputTables
 from gatehouse.store.scratch import materialize, temporary_table
 from gatehouse.store.tables import Mark, StoredTable, distinct_days
@@ -45,6 +45,9 @@ _LANDED, _VERSIONS = schemas.landing_of(PERSON), schemas.dimension_of(PERSON)
 _PERSON_TABLES = (_LANDED, schemas.lenient(_LANDED), schemas.staging_of(PERSON), _VERSIONS)
 _PASSAGE_TABLES = (schemas.LANDED_PASSAGES, schemas.STAGED_PASSAGES, schemas.FACTS, schemas.FACT_ERRORS)
 
+# A task that copies the files of a few days keeps a file open for each, instead of sorting and spilling its rows.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def erase_leavers(warehouse: Warehouse, left_before: date) -> list[str]:
     """Erase everyone whose employment, by their latest row, ended before a day.
@@ -73,7 +76,8 @@ def erase_leavers(warehouse: Warehouse, left_before: date) -> list[str]:
 
     steps = [partial(erase, table, partial(_blank, warehouse.table(table), leavers)) for table in _PERSON_TABLES]
     steps += [partial(erase, table, partial(_detach, warehouse, table, tenures)) for table in _PASSAGE_TABLES]
-    remaining = reduce(add, run_together(warehouse.spark, *steps))
+    with with_settings(warehouse.spark, _WRITE_UNSORTED):
+        remaining = reduce(add, run_together(warehouse.spark, *steps))
     if remaining:
         logger.warning("%d folders of earlier runs still hold replaced rows; run %s lists them", len(remaining), run.id)
     return remaining
@@ -148,11 +152,15 @@ def _blank(table: StoredTable, leavers: DataFrame) -> int:
 
 
 def _detach(warehouse: Warehouse, layout: TableLayout, tenures: DataFrame) -> int:
-    """Take the card off the passages made in the given tenures, after noting how many each person loses."""
+    """Take the card off the passages made in the given tenures, after noting how many each person loses.
+
+    The passages of other cards are copied from file to file, without a shuffle.
+    """
     table, tallies = warehouse.table(layout), warehouse.table(_tally_of(layout))
     mark, is_detached = Mark("erasure", table.mark("erasure") + 1), F.isnotnull(PERSON.key)
     day = (F.col(table.partition_by) if table.partition_by else F.lit(0)).alias("dm_date_id")
-    found = _with_holder(table.read(), tenures).where(is_detached).groupBy(PERSON.key, day).count()
+    affected, _ = _sift_by_card(table.read(), tenures)
+    found = _with_holder(affected, tenures).where(is_detached).groupBy(PERSON.key, day).count()
     with temporary_table(found, "erasure") as per_day:
         if not (days := distinct_days(per_day)):
             return 0
@@ -161,11 +169,17 @@ def _detach(warehouse: Warehouse, layout: TableLayout, tenures: DataFrame) -> in
         changed = per_day.agg(F.sum("count")).first()[0]
     card_columns = NO_CARD.keys() & table.columns
     cleared = {name: F.when(is_detached, NO_CARD[name]).otherwise(F.col(name)) for name in card_columns}
-    rows = _with_holder(table.read(days if table.partition_by else None), tenures)
-    table.overwrite_partitions(rows.withColumns(cleared), mark)
+    affected, others = _sift_by_card(table.read(days if table.partition_by else None), tenures)
+    rewritten = _with_holder(affected, tenures).withColumns(cleared).select(*table.columns)
+    table.overwrite_partitions(others.unionByName(table.gather(rewritten)), mark, gathered=True)
     return changed
 
 
+def _sift_by_card(passages: DataFrame, tenures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    card_hash = F.xxhash64("dm_passcard_key")
+    return sift(passages, card_hash, tenures.select(card_hash.alias("card_hash")))
+
+
 def _tally_of(layout: TableLayout) -> TableLayout:
     columns = {PERSON.key: "string", "erasure": "int", "rows": "bigint"}
     return TableLayout("audit", f"detached_{layout.layer}_{layout.name}", columns)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from gatehouse.operators import facts as fact_operators
 from gatehouse.operators import lookups
-from gatehouse.plans import facts
+from gatehouse.plans import erasure, facts
 from gatehouse.schemas import FACT_ERRORS, FACTS
 from tests.records import card, gate, monthly, swipe
 from tests.support import rows_of, write_tables
+from tests.volume import assert_ids_are_only_stored
 
 KNOWN = {"gate_landing": monthly([gate(1)]), "passcard_landing": monthly([card(1)])}
 
@@ -44,3 +45,7 @@ def test_the_balance_check_notices_wrong_ids_in_the_right_number(spark, tmp_path
         errors.overwrite(sound.withColumn("id", wrong))
         with pytest.raises(ValueError, match="disagree"):
             facts.check_balance(warehouse)
+
+
+def test_an_erasure_shuffles_only_the_passages_of_leavers(spark, tmp_path):
+    assert_ids_are_only_stored(spark, tmp_path, erasure.leaver_data_erasure, copies=6)
