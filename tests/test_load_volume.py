@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.operators import facts as fact_operators
 from gatehouse.operators import lookups
-from gatehouse.plans import erasure, facts
+from gatehouse.plans import erasure, facts, full_run
 from gatehouse.schemas import FACT_ERRORS, FACTS
 from tests.records import card, gate, monthly, swipe
 from tests.support import rows_of, write_tables
@@ -49,3 +49,7 @@ def test_the_balance_check_notices_wrong_ids_in_the_right_number(spark, tmp_path
 
 def test_an_erasure_shuffles_only_the_passages_of_leavers(spark, tmp_path):
     assert_ids_are_only_stored(spark, tmp_path, erasure.leaver_data_erasure, copies=6)
+
+
+def test_a_full_run_does_not_shuffle_its_passages(spark, tmp_path):
+    assert_ids_are_only_stored(spark, tmp_path, full_run.warehouse_full_run, copies=3)
