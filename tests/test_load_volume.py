@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gatehouse.entities import GATE, PASSCARD
 from gatehouse.operators import facts as fact_operators
 from gatehouse.operators import lookups
 from gatehouse.plans import erasure, facts, full_run
-from gatehouse.schemas import FACT_ERRORS, FACTS
+from gatehouse.schemas import FACT_ERRORS, FACTS, dimension_of
 from tests.records import card, gate, monthly, swipe
-from tests.support import rows_of, write_tables
+from tests.support import assert_matches_spec, rows_of, write_tables
 from tests.volume import assert_ids_are_only_stored
 
 KNOWN = {"gate_landing": monthly([gate(1)]), "passcard_landing": monthly([card(1)])}
@@ -53,3 +54,26 @@ def test_an_erasure_shuffles_only_the_passages_of_leavers(spark, tmp_path):
 
 def test_a_full_run_does_not_shuffle_its_passages(spark, tmp_path):
     assert_ids_are_only_stored(spark, tmp_path, full_run.warehouse_full_run, copies=3)
+
+
+def test_a_fact_load_does_not_shuffle_its_passages(spark, tmp_path):
+    assert_ids_are_only_stored(spark, tmp_path, facts.fact_passage_load, copies=3)
+
+
+def test_facts_name_stored_versions_also_if_these_are_too_many_to_broadcast(spark, odd_dir, warehouse):
+    session = spark.newSession()
+    session.conf.set(facts.BROADCAST_KEYS_SETTING, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_matches_spec(facts.fact_passage_load(session, odd_dir, warehouse.folder.path), "fact_passage_load", odd_dir)
+    for entity in (GATE, PASSCARD):
+        named = rows_of(warehouse.read(FACTS), f"dm_{entity.key}", entity.surrogate_key)
+        current = warehouse.read(dimension_of(entity)).where("current_flag = 'Y'")
+        assert set() < set(named) <= set(rows_of(current, entity.key, entity.surrogate_key))
+
+
+def test_days_that_are_scattered_over_the_input_get_one_file_each(spark, tmp_path, warehouse):
+    data_dir = write_tables(tmp_path / "data", **KNOWN)
+    for file in "abc":
+        write_tables(tmp_path / "data", passages=[swipe(f"{file}{day}", f"03-{day:02d}") for day in range(1, 31)])
+    assert facts.fact_passage_load(spark, data_dir, warehouse.folder.path, cutoffs=()).count() == 90
+    assert len(warehouse.read(FACTS).inputFiles()) == 30
