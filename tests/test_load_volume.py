@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gatehouse.entities import GATE, PASSCARD
 from gatehouse.operators import facts as fact_operators
 from gatehouse.operators import lookups
-from gatehouse.plans import erasure, facts, full_run
+from gatehouse.plans import erasure, facts, full_run, marts
 from gatehouse.schemas import FACT_ERRORS, FACTS, dimension_of
 from tests.records import card, gate, monthly, swipe
 from tests.support import assert_matches_spec, rows_of, write_tables
@@ -77,3 +77,7 @@ def test_days_that_are_scattered_over_the_input_get_one_file_each(spark, tmp_pat
         write_tables(tmp_path / "data", passages=[swipe(f"{file}{day}", f"03-{day:02d}") for day in range(1, 31)])
     assert facts.fact_passage_load(spark, data_dir, warehouse.folder.path, cutoffs=()).count() == 90
     assert len(warehouse.read(FACTS).inputFiles()) == 30
+
+
+def test_the_throughput_refreshes_do_not_shuffle_their_passages(spark, tmp_path):
+    assert_ids_are_only_stored(spark, tmp_path, marts.throughput_mart_refresh, copies=3)
