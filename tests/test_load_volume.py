@@ -81,3 +81,7 @@ def test_days_that_are_scattered_over_the_input_get_one_file_each(spark, tmp_pat
 
 def test_the_throughput_refreshes_do_not_shuffle_their_passages(spark, tmp_path):
     assert_ids_are_only_stored(spark, tmp_path, marts.throughput_mart_refresh, copies=3)
+
+
+def test_the_gate_analysis_refreshes_do_not_shuffle_their_passages(spark, tmp_path):
+    assert_ids_are_only_stored(spark, tmp_path, marts.gate_analysis_mart_refresh, copies=3)
