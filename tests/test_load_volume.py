@@ -85,3 +85,7 @@ def test_the_throughput_refreshes_do_not_shuffle_their_passages(spark, tmp_path)
 
 def test_the_gate_analysis_refreshes_do_not_shuffle_their_passages(spark, tmp_path):
     assert_ids_are_only_stored(spark, tmp_path, marts.gate_analysis_mart_refresh, copies=3)
+
+
+def test_listing_the_errors_does_not_shuffle_the_passages(spark, tmp_path):
+    assert_ids_are_only_stored(spark, tmp_path, facts.fact_error_table, copies=3)
