@@ -42,8 +42,10 @@ FIRST_LOAD_ENDS = utc("2024-03-18")
 BROADCAST_KEYS_SETTING = "spark.gatehouse.maxBroadcastKeys"
 BROADCAST_KEYS = 2_000_000
 
-# A day that has this share of a staged file is written from there, so that no file falls into more than 16.
+# A day that has this share of a staged file is written from there. So is one with rows for about a megabyte,
+# since the more input there is, the more files of different days Spark packs into one task.
 _LARGE_DAY_SHARE = 1 / 16
+_LARGE_DAY_ROWS = 20_000
 
 
 def import_passages(warehouse: Warehouse, inputs: InputTables) -> None:
@@ -222,12 +224,13 @@ def _publish_staged(warehouse: Warehouse, run: Run) -> None:
 
 
 def _facts_by_day(staged: DataFrame, facts: StoredTable) -> DataFrame:
-    """The staged facts, gathered for writing. Only those that lie among the rows of other days are shuffled."""
+    """The staged facts, gathered for writing. Only days that are spread thinly over the files are shuffled."""
     place = F.xxhash64("file", "dm_date_id")
     rows = staged.withColumn("file", F.xxhash64("_metadata.file_name")).where(is_fact())
     share = F.col("count") / F.sum("count").over(Window.partitionBy("file"))
-    shares = rows.groupBy("file", "dm_date_id").count().select(place.alias("place"), share.alias("share"))
-    together, scattered = sift(rows, place, shares.where(F.col("share") >= _LARGE_DAY_SHARE).select("place"))
+    is_large = (share >= _LARGE_DAY_SHARE) | (F.col("count") >= _LARGE_DAY_ROWS)
+    days = rows.groupBy("file", "dm_date_id").count().select(place.alias("place"), is_large.alias("is_large"))
+    together, scattered = sift(rows, place, days.where("is_large").select("place"))
     keys = derived_keys()
     narrow = [name for name in facts.columns if name not in keys]
     gathered = together.select(*narrow).union(facts.gather(scattered.select(*narrow)))

@@ -10,7 +10,7 @@ from gatehouse.plans import erasure, facts, full_run, marts
 from gatehouse.schemas import FACT_ERRORS, FACTS, dimension_of
 from tests.records import card, gate, monthly, swipe
 from tests.support import assert_matches_spec, rows_of, write_tables
-from tests.volume import assert_ids_are_only_stored
+from tests.volume import STEADY_ID_LENGTH, assert_ids_are_only_stored, shuffled_bytes, steady_traffic
 
 KNOWN = {"gate_landing": monthly([gate(1)]), "passcard_landing": monthly([card(1)])}
 
@@ -89,3 +89,12 @@ def test_the_gate_analysis_refreshes_do_not_shuffle_their_passages(spark, tmp_pa
 
 def test_listing_the_errors_does_not_shuffle_the_passages(spark, tmp_path):
     assert_ids_are_only_stored(spark, tmp_path, facts.fact_error_table, copies=3)
+
+
+def test_busy_days_are_not_shuffled_however_many_share_a_file(spark, tmp_path, warehouse):
+    days, per_day = 17, 21_000
+    data_dir = steady_traffic(spark, tmp_path / "data", days, per_day)
+    moved = shuffled_bytes(spark, tmp_path, lambda: full_run.warehouse_full_run(spark, data_dir, warehouse.folder.path))
+    assert warehouse.read(FACTS).count() == days * per_day
+    assert len(warehouse.read(FACTS).inputFiles()) == days
+    assert 0 < moved < 0.5 * days * per_day * STEADY_ID_LENGTH

@@ -7,6 +7,7 @@ from hashlib import shake_128
 from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from gatehouse.jobs import Job
 from tests.records import FEB, card, gate, monthly, person, swipe
@@ -14,6 +15,8 @@ from tests.support import write_tables
 
 _PASSAGES, _ID_LENGTH, _CARDS = 10_000, 512, 50
 
+STEADY_ID_LENGTH = 128
+
 
 def assert_ids_are_only_stored(spark: SparkSession, folder: Path, job: Job, copies: int) -> None:
     """The job may write the ids, compressed, so many times, and must not shuffle or spill them even once."""
@@ -23,6 +26,31 @@ def assert_ids_are_only_stored(spark: SparkSession, folder: Path, job: Job, copi
     assert 0 < volume["written"] < 0.7 * copies * id_bytes
 
 
+def shuffled_bytes(spark: SparkSession, folder: Path, action: Callable) -> int:
+    volume = _volume_of(spark, folder, action)
+    return volume["shuffled"] + volume["spilled"]
+
+
+def steady_traffic(spark: SparkSession, folder: Path, days: int, per_day: int, gates: int = 1) -> str:
+    """One file of made-up passages at even intervals from 1 February, with ids of `STEADY_ID_LENGTH` characters."""
+    data_dir = write_tables(
+        folder,
+        gate_landing=monthly([gate(key) for key in range(gates)]),
+        passcard_landing=monthly([card(key) for key in range(_CARDS)]),
+    )
+    moment = F.timestamp_micros(F.unix_micros(F.lit(FEB)) + F.col("id") * (86_400_000_000 // per_day + 1))
+    spark.range(0, days * per_day, numPartitions=1).select(
+        F.sha2(F.col("id").cast("string"), 4 * STEADY_ID_LENGTH).alias("id"),
+        F.pmod(F.xxhash64("id"), F.lit(gates)).alias("dm_gate_key"),
+        (F.col("id") % _CARDS).alias("dm_passcard_key"),
+        F.lit(1).alias("dm_status_id"),
+        F.lit(1).alias("dm_direction_id"),
+        moment.alias("event_ts"),
+        moment.alias("published_at"),
+    ).write.parquet(f"{data_dir}/passages.parquet", mode="append")
+    return data_dir
+
+
 def _long_ids(folder: Path) -> str:
     """Ids and persons are made up for the tests. A few passages come twice, and one holder has left."""
     days, cards = ("02-05", "03-05", "03-12", "03-20"), range(1, _CARDS + 1)
