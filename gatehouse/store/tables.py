@@ -56,7 +56,8 @@ _WRITES_PER_SUMMARY = 16
 WRITES_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # Ids and hashes are most of what is stored, and Spark's default codec leaves such text as long as it is.
-COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+# Times come next, and version 2 of the format stores only the differences between them.
+COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.writer.version": "v2"}
 
 
 class Batch(NamedTuple):

@@ -1,5 +1,8 @@
 """Loads leave most passages where they lie, and are exact all the same. All passages are made up for the tests."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,3 +101,16 @@ def test_busy_days_are_not_shuffled_however_many_share_a_file(spark, tmp_path, w
     assert warehouse.read(FACTS).count() == days * per_day
     assert len(warehouse.read(FACTS).inputFiles()) == days
     assert 0 < moved < 0.5 * days * per_day * STEADY_ID_LENGTH
+
+
+def test_times_at_even_intervals_take_less_than_a_byte_in_every_layer(spark, tmp_path, warehouse):
+    data_dir = steady_traffic(spark, tmp_path / "data", days=1, per_day=7_001)
+    assert_matches_spec(facts.fact_passage_load(spark, data_dir, warehouse.folder.path), "fact_passage_load", data_dir)
+    for layer in ("landing", "staging", "target"):
+        files = map(pq.read_metadata, Path(warehouse.folder.path, layer, "fk_passage").rglob("part-*.parquet"))
+        times = [
+            file.row_group(group).column(file.schema.names.index("event_ts"))
+            for file in files
+            for group in range(file.num_row_groups)
+        ]
+        assert 0 < sum(column.total_compressed_size for column in times) < 7_001
