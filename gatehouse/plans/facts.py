@@ -139,7 +139,8 @@ def replay_errors(warehouse: Warehouse) -> None:
         resolved = changed.where(is_fact())
         if days := distinct_days(resolved):
             # If the last replay stopped between these two writes, its facts are stored already.
-            counts["facts"] = facts.append(not_stored(resolved, facts.read(days), ["id"]))
+            stored, _ = sift(facts.read(days), id_hash(), resolved.select(id_hash().alias("id_hash")))
+            counts["facts"] = facts.append(resolved.join(stored.select("id"), "id", "left_anti"))
         if days or not changed.isEmpty():
             counts["errors"] = errors.overwrite(attempts.where(~is_fact()))
 

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from gatehouse.entities import GATE, PASSCARD
 from gatehouse.operators import facts as fact_operators
 from gatehouse.operators import lookups
-from gatehouse.plans import erasure, facts, full_run, marts
+from gatehouse.plans import dimensions, erasure, facts, full_run, marts
 from gatehouse.schemas import FACT_ERRORS, FACTS, dimension_of
+from gatehouse.sources.tables import InputTables
+from gatehouse.store.warehouse import Warehouse
 from tests.records import card, gate, monthly, swipe
 from tests.support import assert_matches_spec, rows_of, write_tables
 from tests.volume import STEADY_ID_LENGTH, assert_ids_are_only_stored, shuffled_bytes, steady_traffic
@@ -114,3 +116,17 @@ def test_times_at_even_intervals_take_less_than_a_byte_in_every_layer(spark, tmp
             for group in range(file.num_row_groups)
         ]
         assert 0 < sum(column.total_compressed_size for column in times) < 7_001
+
+
+def test_replaying_more_errors_than_can_be_broadcast_does_not_shuffle_the_stored_ids(spark, tmp_path, warehouse):
+    data_dir = steady_traffic(spark, tmp_path / "data", days=1, per_day=5_000)
+    write_tables(tmp_path / "data", passages=[swipe("early", "02-01", gate=7)])
+    assert rows_of(facts.fact_error_table(spark, data_dir, warehouse.folder.path), "id") == [("early",)]
+    delivery = write_tables(tmp_path / "delivery", gate_landing=monthly([gate(0)], [gate(7)]))
+    dimensions.import_dimension(warehouse, InputTables(spark, delivery), GATE)
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    moved = shuffled_bytes(session, tmp_path, lambda: facts.replay_errors(Warehouse(session, warehouse.folder.path)))
+    assert (warehouse.read(FACTS).count(), warehouse.read(FACT_ERRORS).count()) == (5_001, 0)
+    assert 0 < moved < 0.1 * 5_000 * STEADY_ID_LENGTH
