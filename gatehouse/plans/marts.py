@@ -47,13 +47,17 @@ def refresh_throughput_mart(warehouse: Warehouse) -> None:
             slice_start("event_ts", MINUTE).alias("minute_start"),
             F.lit(1).alias("throughput"),
         )
+        # A gate's minute has few facts, so counting first saves little. One shuffle both counts and gathers the days.
+        minute = ("dm_date_id", "gate_key", "minute_start")
         return (
             added.unionByName(warehouse.table(THROUGHPUT_MART).read(refresh.days))
-            .groupBy("gate_key", "dm_date_id", "minute_start")
+            .repartitionByRange(*minute)
+            .groupBy(*minute)
             .agg(F.sum("throughput").alias("throughput"))
+            .sortWithinPartitions(*minute)
         )
 
-    _refresh(warehouse, THROUGHPUT_MART, minutes)
+    _refresh(warehouse, THROUGHPUT_MART, minutes, gathered=True)
 
 
 def refresh_gate_analysis_mart(warehouse: Warehouse) -> None:
@@ -112,7 +116,9 @@ def gate_analysis_mart_refresh(
     return gate_analysis_mart(warehouse)
 
 
-def _refresh(warehouse: Warehouse, layout: TableLayout, summarise: Callable[[Refresh], DataFrame]) -> None:
+def _refresh(
+    warehouse: Warehouse, layout: TableLayout, summarise: Callable[[Refresh], DataFrame], gathered: bool = False
+) -> None:
     """Replace the days that got new facts, reading no others."""
     mart, facts = warehouse.table(layout), warehouse.table(FACTS)
     with warehouse.log.new_run(f"refresh_{layout.name}").step("refresh") as counts:
@@ -121,7 +127,7 @@ def _refresh(warehouse: Warehouse, layout: TableLayout, summarise: Callable[[Ref
         counts.update(old_mark=after, new_mark=through)
         if through > after:
             rows = summarise(Refresh(after, through, facts.partitions_written(after, through)))
-            counts["rows"] = mart.overwrite_partitions(rows, end)
+            counts["rows"] = mart.overwrite_partitions(rows, end, gathered)
 
 
 def _with_current_gate(warehouse: Warehouse, layout: TableLayout) -> DataFrame:

@@ -15,7 +15,7 @@ from gatehouse.sources.tables import InputTables
 from gatehouse.store.warehouse import Warehouse
 from tests.records import card, gate, monthly, swipe
 from tests.support import assert_matches_spec, rows_of, write_tables
-from tests.volume import STEADY_ID_LENGTH, assert_ids_are_only_stored, shuffled_bytes, steady_traffic
+from tests.volume import STEADY_ID_LENGTH, assert_ids_are_only_stored, shuffled_bytes, shuffled_rows, steady_traffic
 
 KNOWN = {"gate_landing": monthly([gate(1)]), "passcard_landing": monthly([card(1)])}
 
@@ -130,3 +130,11 @@ def test_replaying_more_errors_than_can_be_broadcast_does_not_shuffle_the_stored
     moved = shuffled_bytes(session, tmp_path, lambda: facts.replay_errors(Warehouse(session, warehouse.folder.path)))
     assert (warehouse.read(FACTS).count(), warehouse.read(FACT_ERRORS).count()) == (5_001, 0)
     assert 0 < moved < 0.1 * 5_000 * STEADY_ID_LENGTH
+
+
+def test_a_throughput_refresh_shuffles_each_new_fact_once(spark, tmp_path, warehouse):
+    data_dir = steady_traffic(spark, tmp_path / "data", days=3, per_day=1_000, gates=20)
+    facts.fact_error_table(spark, data_dir, warehouse.folder.path)
+    moved = shuffled_rows(spark, tmp_path, lambda: marts.refresh_throughput_mart(warehouse))
+    assert_matches_spec(marts.throughput_mart(warehouse).drop("dm_date_id"), "throughput_mart_refresh", data_dir)
+    assert 0 < moved <= 3_000

@@ -31,6 +31,10 @@ def shuffled_bytes(spark: SparkSession, folder: Path, action: Callable) -> int:
     return volume["shuffled"] + volume["spilled"]
 
 
+def shuffled_rows(spark: SparkSession, folder: Path, action: Callable) -> int:
+    return _volume_of(spark, folder, action)["shuffled_rows"]
+
+
 def steady_traffic(spark: SparkSession, folder: Path, days: int, per_day: int, gates: int = 1) -> str:
     """One file of made-up passages at even intervals from 1 February, with ids of `STEADY_ID_LENGTH` characters."""
     data_dir = write_tables(
@@ -68,7 +72,7 @@ def _long_ids(folder: Path) -> str:
 
 
 def _volume_of(spark: SparkSession, folder: Path, action: Callable) -> Counter:
-    """The bytes of an action's tasks, from an event log that is kept just while it runs."""
+    """The bytes and rows of an action's tasks, from an event log that is kept just while it runs."""
     context, java = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     log = java.org.apache.spark.scheduler.EventLoggingListener(
@@ -89,6 +93,7 @@ def _volume_of(spark: SparkSession, folder: Path, action: Callable) -> Counter:
         if task := event.get("Task Metrics"):
             volume.update(
                 shuffled=task["Shuffle Write Metrics"]["Shuffle Bytes Written"],
+                shuffled_rows=task["Shuffle Write Metrics"]["Shuffle Records Written"],
                 spilled=task["Disk Bytes Spilled"],
                 written=task["Output Metrics"]["Bytes Written"],
             )
