@@ -65,8 +65,10 @@ def refresh_gate_analysis_mart(warehouse: Warehouse) -> None:
 
     def gate_days(refresh: Refresh) -> DataFrame:
         facts = warehouse.table(FACTS).read(refresh.days, refresh.through)
+        # In ranges the cards of a gate's day stay together, so its counts leave one task and not each of them.
         return (
-            facts.groupBy(F.col("dm_gate_key").alias("gate_key"), "dm_date_id")
+            facts.repartitionByRange("dm_date_id", "dm_gate_key", "dm_passcard_key")
+            .groupBy(F.col("dm_gate_key").alias("gate_key"), "dm_date_id")
             .agg(
                 F.count("*").alias("passages"),
                 F.count_if(is_entry()).alias("entries"),

@@ -138,3 +138,16 @@ def test_a_throughput_refresh_shuffles_each_new_fact_once(spark, tmp_path, wareh
     moved = shuffled_rows(spark, tmp_path, lambda: marts.refresh_throughput_mart(warehouse))
     assert_matches_spec(marts.throughput_mart(warehouse).drop("dm_date_id"), "throughput_mart_refresh", data_dir)
     assert 0 < moved <= 3_000
+
+
+def test_the_counts_of_a_gates_day_do_not_multiply_with_the_partitions(spark, tmp_path, warehouse):
+    passages, gates, partitions = 1_000, 200, 8
+    data_dir = steady_traffic(spark, tmp_path / "data", days=1, per_day=passages, gates=gates)
+    facts.fact_error_table(spark, data_dir, warehouse.folder.path)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spread = Warehouse(session, warehouse.folder.path)
+    moved = shuffled_rows(session, tmp_path, lambda: marts.refresh_gate_analysis_mart(spread))
+    assert_matches_spec(marts.gate_analysis_mart(warehouse), "gate_analysis_mart_refresh", data_dir)
+    assert 0 < moved <= passages + 2 * gates + partitions
