@@ -151,8 +151,9 @@ FACTS = TableLayout(
 
 FACT_ERRORS = TableLayout("target", "error_fk_passage", PASSAGE | _PUBLISHED | {"reasons": "string"})
 
-# A staged row names its versions by their starts. The wide keys that follow from these are added on publishing.
-_STAGED = {name: kind for name, kind in FACTS.columns.items() if name not in ("dm_gate_id", "dm_passcard_id")}
+# A staged row names its versions by their starts. The text keys, which follow from the row, are added on publishing.
+_TEXT_KEYS = ("dm_gate_id", "dm_passcard_id", "dm_time_id")
+_STAGED = {name: kind for name, kind in FACTS.columns.items() if name not in _TEXT_KEYS}
 STAGED_PASSAGES = TableLayout("staging", "fk_passage", _STAGED | FACT_ERRORS.columns)
 
 BUILDINGS = TableLayout("target", "dm_building", INPUT_TABLES["buildings"])

@@ -10,7 +10,7 @@ from gatehouse.entities import GATE, PASSCARD
 from gatehouse.operators import facts as fact_operators
 from gatehouse.operators import lookups
 from gatehouse.plans import dimensions, erasure, facts, full_run, marts
-from gatehouse.schemas import FACT_ERRORS, FACTS, dimension_of
+from gatehouse.schemas import FACT_ERRORS, FACTS, STAGED_PASSAGES, dimension_of
 from gatehouse.sources.tables import InputTables
 from gatehouse.store.warehouse import Warehouse
 from tests.records import card, gate, monthly, swipe
@@ -151,3 +151,10 @@ def test_the_counts_of_a_gates_day_do_not_multiply_with_the_partitions(spark, tm
     moved = shuffled_rows(session, tmp_path, lambda: marts.refresh_gate_analysis_mart(spread))
     assert_matches_spec(marts.gate_analysis_mart(warehouse), "gate_analysis_mart_refresh", data_dir)
     assert 0 < moved <= passages + 2 * gates + partitions
+
+
+def test_no_key_is_staged_that_publishing_works_out_again(spark, odd_dir, warehouse):
+    assert_matches_spec(facts.fact_error_table(spark, odd_dir, warehouse.folder.path), "fact_error_table", odd_dir)
+    keys, stored = list(fact_operators.derived_keys()), warehouse.read(FACTS)
+    assert set(keys).isdisjoint(warehouse.read(STAGED_PASSAGES).columns)
+    assert stored.dropna(subset=keys).count() == stored.count() > 0
